@@ -1,3 +1,3 @@
-"""Data-center telemetry analytics on PySpark: raw payloads in, efficiency and health figures out."""
+"""Data-center telemetry analytics on PySpark: from raw payloads to efficiency and health."""
 
 __version__ = "0.1.0"

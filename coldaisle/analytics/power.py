@@ -1,9 +1,19 @@
 """Capacity, energy and demand. Readings are totalled per rack before they meet a dimension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import present, pue, safe_ratio, settled, sum_or_zero, value_when
+from coldaisle.functions.measures import (
+    or_zero,
+    present,
+    pue,
+    safe_ratio,
+    settled,
+    sum_or_zero,
+    value_when,
+)
 from coldaisle.functions.time import DAY, HOUR, micros_between, offset_time, time_bucket, utc_date
 from coldaisle.operators.hierarchy import attach_hierarchy, facility_racks
 from coldaisle.operators.ranking import (
@@ -17,6 +27,17 @@ from coldaisle.session import checkpoint
 _HIERARCHY = ("datacenter_id", "facility_id", "rack_id")
 
 
+def power_cooling_stats(power: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, its readings and the sum and mean of power and of cooling."""
+    return power.groupBy(*keys).agg(
+        F.count("*").alias("readings"),
+        F.sum("power_kw").alias("total_power_kw"),
+        F.avg("power_kw").alias("avg_power_kw"),
+        F.sum("cooling_kw").alias("total_cooling_kw"),
+        F.avg("cooling_kw").alias("avg_cooling_kw"),
+    )
+
+
 def rack_capacity_use(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
     """Every listed rack's draw against its rating, the least positive one if it has several."""
     capacity = F.col("capacity_kw")
@@ -42,12 +63,12 @@ def rack_capacity_use(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
     return racks.join(use.join(p95, "rack_id"), "rack_id", "left").select(
         "rack_id",
         "capacity_kw",
-        F.coalesce("group_size", F.lit(0)).alias("readings"),
+        or_zero("group_size").alias("readings"),
         "avg_power_kw",
         "p95_power_kw",
         "max_power_kw",
         (F.col("p95_power_kw") / capacity).alias("p95_use"),
-        value_when(present("capacity_kw"), F.coalesce("overloads", F.lit(0))).alias("overloads"),
+        value_when(present("capacity_kw"), or_zero("overloads")).alias("overloads"),
     )
 
 
@@ -73,7 +94,7 @@ def rack_daily_energy(power: DataFrame) -> DataFrame:
         )
     )
     next_reading = F.lead("first").over(Window.partitionBy("rack_id").orderBy("hour"))
-    tail = F.least(F.coalesce(micros_between("last", next_reading), F.lit(0)), F.lit(HOUR))
+    tail = F.least(or_zero(micros_between("last", next_reading)), F.lit(HOUR))
     midnight = offset_time(time_bucket("last", DAY), DAY)
     tail_today = F.least("tail", micros_between("last", midnight))
     tail_tomorrow = F.col("tail") - tail_today
@@ -103,29 +124,23 @@ def hierarchy_power_rollup(
     power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame, dim_datacenter: DataFrame
 ) -> DataFrame:
     """Power, cooling and PUE of every rack, facility and datacenter, and of the whole fleet."""
-    figures = ("readings", "total_power_kw", "cooling_kw")
-    per_rack = power.groupBy("rack_id").agg(
-        F.count("*").alias("readings"),
-        F.sum("power_kw").alias("total_power_kw"),
-        F.sum("cooling_kw").alias("cooling_kw"),
-    )
-    placed = checkpoint(
-        attach_hierarchy(per_rack, dim_rack, dim_facility).withColumns(
-            {name: F.col(name) * F.col("listings") for name in figures}
-        )
-    )
+    weighted = [
+        (F.col(name) * F.col("listings")).alias(name)
+        for name in ("readings", "total_power_kw", "total_cooling_kw")
+    ]
+    placed = attach_hierarchy(power_cooling_stats(power, ["rack_id"]), dim_rack, dim_facility)
+    members = checkpoint(placed.select(*_HIERARCHY, F.col("rack_id").alias("member"), *weighted))
     sums = [
         sum_or_zero("readings").alias("readings"),
         F.count_distinct("member").alias("racks"),
         F.sum("total_power_kw").alias("total_power_kw"),
-        F.sum("cooling_kw").alias("cooling_kw"),
+        F.sum("total_cooling_kw").alias("cooling_kw"),
     ]
     level = (
         F.when(F.grouping("rack_id") == 0, "rack")
         .when(F.grouping("facility_id") == 0, "facility")
         .otherwise("datacenter")
     )
-    members = placed.withColumn("member", F.col("rack_id"))
     groups = members.groupingSets([_HIERARCHY[:depth] for depth in (1, 2, 3)], *_HIERARCHY)
     # A rollup would give no fleet row for an empty input.
     fleet = members.agg(F.lit("fleet").alias("hierarchy_level"), *sums)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.analytics import power, racks, sensors, sketches, weather, zones
+from coldaisle.analytics import diagnosis, power, racks, sensors, sketches, weather, zones
 from coldaisle.operators.totals import POWER_COLUMNS, SENSOR_COLUMNS
 from coldaisle.plans.views import Views
 from coldaisle.schemas import FACILITY, POWER, SENSOR
@@ -15,6 +15,18 @@ def rack_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return racks.rack_anomaly_episodes(Views(spark, data_dir).rack_performance())
 
 
+def anomaly_cause_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rack incident with its likely cause and the evidence for it."""
+    views = Views(spark, data_dir)
+    return diagnosis.anomaly_cause_diagnosis(
+        views.sensor_readings(*SENSOR.text_keys, "value", "timestamp"),
+        views.power_data(*POWER_COLUMNS),
+        views.facility_readings(),
+        views.table("dim_rack"),
+        views.table("dim_sensor"),
+    )
+
+
 def consistently_hot_racks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Racks that keep running hotter than the rest of their facility."""
     return racks.consistently_hot_racks(Views(spark, data_dir).rack_performance())
@@ -70,6 +82,12 @@ def rack_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.rack_capacity_use(views.power_data("rack_id", "power_kw"), views.table("dim_rack"))
 
 
+def power_cooling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum and mean of power and of cooling for every rack id that reports."""
+    readings = Views(spark, data_dir).power_data("rack_id", "power_kw", "cooling_kw")
+    return power.power_cooling_stats(readings, ["rack_id"])
+
+
 def rack_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily kilowatt-hours per rack."""
     readings = Views(spark, data_dir).power_data("rack_id", "power_kw", "timestamp")

@@ -7,7 +7,14 @@ bounded by the calendar.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import TOLERANCE, present, settled, snap_to_zero, value_when
+from coldaisle.functions.measures import (
+    TOLERANCE,
+    clamp,
+    present,
+    settled,
+    snap_to_zero,
+    value_when,
+)
 from coldaisle.functions.time import HOUR, epoch_hour, micros_between, offset_time, time_bucket
 from coldaisle.operators.alerts import DEFAULT_LIMITS, AlertLimits
 from coldaisle.operators.gold import RACK
@@ -114,7 +121,6 @@ def power_temperature_correlation(rack_hours: DataFrame, min_pairs: int = 3) ->
     by_lag = F.array("avg_temp_c", one_hour_later("avg_temp_c"))
     varies = F.least(F.max(power) - F.min(power), F.max(temp) - F.min(temp)) >= TOLERANCE
     pearson = F.try_divide(F.covar_pop(power, temp), F.stddev_pop(power) * F.stddev_pop(temp))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return (
         rack_hours.withColumn("by_lag", by_lag)
         .select(*RACK, power, F.posexplode("by_lag").alias("lag_hours", temp))
@@ -122,7 +128,7 @@ def power_temperature_correlation(rack_hours: DataFrame, min_pairs: int = 3) ->
         .groupBy(*RACK, "lag_hours")
         .agg(
             F.count("*").alias("pairs"),
-            value_when(varies, snap_to_zero(bounded)).alias("correlation"),
+            value_when(varies, snap_to_zero(clamp(pearson, -1.0, 1.0))).alias("correlation"),
         )
         .where(F.col("pairs") >= min_pairs)
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import DECIMALS, TOLERANCE, present
+from coldaisle.functions.measures import DECIMALS, TOLERANCE, or_zero, present
 from coldaisle.functions.time import epoch_hour
 from coldaisle.operators.components import connected_components
 from coldaisle.operators.gold import RACK
@@ -55,16 +55,16 @@ def thermal_zones(
     )
     node = F.struct(*RACK)
     reached = F.struct("facility_id", F.col("reaches").alias("rack_id"))
-    roots = connected_components(tiles.select(node.alias("node"), reached.alias("root")))
-    racks = (
+    members = connected_components(tiles.select(node.alias("node"), reached.alias("root")))
+    members = members.select("node.*", F.col("root.rack_id").alias("zone_id"))
+    zone = ["facility_id", "zone_id"]
+    return (
         tiles.groupBy(*RACK)
         .agg(F.sum("links").alias("links"))
-        .join(roots.select("node.*", F.col("root.rack_id").alias("root")), list(RACK), "left")
-        .withColumn("zone_id", F.coalesce("root", "rack_id"))
-    )
-    other_members = roots.groupBy("root.facility_id", F.col("root.rack_id").alias("zone_id")).count()
-    return racks.join(other_members, ["facility_id", "zone_id"], "left").select(
-        *RACK, "zone_id", (F.coalesce("count", F.lit(0)) + 1).alias("zone_size"), "links"
+        .join(members, list(RACK), "left")
+        .withColumn("zone_id", F.coalesce("zone_id", "rack_id"))
+        .join(members.groupBy(*zone).agg(F.count("*").alias("further_racks")), zone, "left")
+        .select(*RACK, "zone_id", (or_zero("further_racks") + 1).alias("zone_size"), "links")
     )
 
 
@@ -96,9 +96,13 @@ def _link_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     linked[np.ix_(left, right)] = _correlated(temps[left], temps[right], rule)
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    reaches = tile["rack_id"].take(_least_reached(linked))
-    return tile.select(RACK).append_column("reaches", reaches).append_column(
-        "links", pa.array(linked.sum(axis=1))
+    return pa.table(
+        {
+            "facility_id": tile["facility_id"],
+            "rack_id": tile["rack_id"],
+            "reaches": tile["rack_id"].take(_least_reached(linked)),
+            "links": linked.sum(axis=1),
+        }
     )
 
 

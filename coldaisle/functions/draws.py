@@ -1,0 +1,47 @@
+"""Repeatable random values and labels for generated tables."""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MANTISSA_BITS = 53
+
+
+def seeded_draw(seed: int, tag: str, *identity: Column | str) -> Column:
+    """A uniform number from 0 to below 1.
+
+    It is a hash of the row's identity, so partitioning and retried tasks cannot change it.
+    Draws under different tags are independent.
+    """
+    bits = F.xxhash64(F.lit(seed), F.lit(tag), *identity)
+    return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / 2**_MANTISSA_BITS
+
+
+def uniform(draw: Column, bounds: tuple[float, float]) -> Column:
+    """A draw spread over a range."""
+    low, high = bounds
+    return low + draw * (high - low)
+
+
+def weighted_choice(draw: Column, weights: Mapping[str, float]) -> Column:
+    """One of several words, each with a chance in proportion to its weight."""
+    point = draw * sum(weights.values())
+    *others, last = zip(weights, accumulate(weights.values()))
+    return F.coalesce(*(F.when(point < limit, word) for word, limit in others), F.lit(last[0]))
+
+
+def cyclic_lookup(items: Sequence[str], index: Column) -> Column:
+    """The item at an index from 0, starting over after the last one."""
+    return F.get(F.lit(list(items)), F.pmod(index, len(items)).cast("int"))
+
+
+def padded_id(prefix: str, number: Column) -> Column:
+    """An id such as ``S007``."""
+    return F.format_string("%s%03d", F.lit(prefix), number)
+
+
+def round_reading(value: Column) -> Column:
+    """A value at the two decimals that devices report."""
+    return F.bround(value, 2)

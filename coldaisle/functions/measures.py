@@ -35,9 +35,19 @@ def value_when(condition: Column, value: Column | str) -> Column:
     return F.when(condition, _column(value))
 
 
+def or_zero(figure: Column | str) -> Column:
+    """A figure, or 0 in place of null."""
+    return F.coalesce(figure, F.lit(0))
+
+
 def sum_or_zero(figure: Column | str) -> Column:
     """A sum that is 0, not null, without values."""
-    return F.coalesce(F.sum(figure), F.lit(0))
+    return or_zero(F.sum(figure))
+
+
+def clamp(figure: Column, low: float, high: float) -> Column:
+    """A figure held within bounds. Null stays null."""
+    return F.when(figure < low, low).when(figure > high, high).otherwise(figure)
 
 
 def it_load(power: Column, cooling: Column) -> Column:
@@ -66,9 +76,14 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def holds(condition: Column) -> Column:
+    """A condition that is false, not null, where it cannot be decided."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions holds; never null."""
-    return F.coalesce(reduce(or_, conditions), F.lit(False))
+    return holds(reduce(or_, conditions))
 
 
 def total(terms: Iterable[Column]) -> Column:

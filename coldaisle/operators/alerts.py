@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import any_of, settled
+from coldaisle.functions.measures import any_of, holds, settled
 from coldaisle.operators.gold import RACK
 
 _ZERO_TESTED = ("avg_temp_c", "avg_power_kw", "efficiency", "pue")
@@ -19,10 +19,10 @@ class AlertLimits:
     min_efficiency: float = 0.69
 
     def overheated(self, temp_c: Column | str = "avg_temp_c") -> Column:
-        return any_of([settled(temp_c) > self.max_temp_c])
+        return holds(settled(temp_c) > self.max_temp_c)
 
-    def inefficient(self) -> Column:
-        return any_of([settled("efficiency") < self.min_efficiency])
+    def inefficient(self, efficiency: Column | str = "efficiency") -> Column:
+        return holds(settled(efficiency) < self.min_efficiency)
 
     def exceeded(self) -> Column:
         return self.overheated() | self.inefficient()

@@ -52,5 +52,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a root has no other edge, neither to it nor from it."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("end").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("edges")
+    )
     return degrees.where((F.col("has_root") == 1) & (F.col("edges") > 1)).isEmpty()

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import any_of, sum_or_zero, value_when
+from coldaisle.functions.measures import any_of, or_zero, sum_or_zero, value_when
 from coldaisle.session import checkpoint
 
 # Gives a place in ascending order, counted from 1, for a number of values.
@@ -28,7 +28,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     offsets = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"))
     offsets = offsets.select("_slice", F.sum("_rows").over(earlier_slices).alias("_before"))
     within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    rank = F.coalesce("_before", F.lit(0)) + within_slice
+    rank = or_zero("_before") + within_slice
     return sliced.join(offsets, "_slice").select(*rows.columns, rank.alias(name))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import any_of, present
+from coldaisle.functions.measures import holds, present
 from coldaisle.functions.time import HOUR, micros_between, time_bucket
 from coldaisle.session import checkpoint
 
@@ -86,7 +86,7 @@ def merge_spans(
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_starts", ~any_of([micros_between(reached, "started_at") <= max_gap]))
+        spans.withColumn("_starts", ~holds(micros_between(reached, "started_at") <= max_gap))
         .withColumn("_span", F.count_if("_starts").over(in_order))
         .groupBy(*keys, "_span")
         .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *figures)
@@ -109,7 +109,9 @@ def as_of_join(
     columns = events.columns
     cell = [key, "_hour"]
     hour = time_bucket("timestamp", HOUR)
-    events = checkpoint(events.withColumns({"_hour": hour, "_row": F.monotonically_increasing_id()}))
+    events = checkpoint(
+        events.withColumns({"_hour": hour, "_row": F.monotonically_increasing_id()})
+    )
     details = [name for name in states.columns if name not in (key, "timestamp")]
     states = checkpoint(
         states.groupBy(key, "timestamp").agg(

@@ -95,6 +95,22 @@ def powered_hours(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("power_rows") > 0)
 
 
+def join_same_hour(power: DataFrame, sensor: DataFrame, how: str = "inner") -> DataFrame:
+    """Each power reading with the climate of its rack and hour.
+
+    Its pairs with that hour's sensor readings are folded into one row, and ``pairs`` says how
+    many they are. With ``how="left"`` a reading without any stays, as one pair.
+    """
+    climate = rack_hour_totals(sensor=sensor)
+    readings = power.withColumn("time_window", time_bucket("timestamp", HOUR))
+    return readings.join(climate, list(RACK_HOUR), how).select(
+        *readings.columns,
+        pairs_per_power_reading().alias("pairs"),
+        hourly_mean("temp").alias("avg_temp_c"),
+        hourly_mean("humidity").alias("avg_humidity"),
+    )
+
+
 def _contributions(
     readings: DataFrame, values: Mapping[str, Column], split_by: Sequence[str]
 ) -> DataFrame:

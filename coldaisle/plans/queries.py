@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.payload import payload_text, with_payload_keys
 from coldaisle.functions.time import utc_midnight
+from coldaisle.operators import hierarchy, totals
 from coldaisle.operators.frames import stack
-from coldaisle.operators.hierarchy import dimension_members
-from coldaisle.operators.silver import silver_rows
+from coldaisle.operators.silver import power_data, silver_rows
+from coldaisle.operators.totals import POWER_COLUMNS, SENSOR_COLUMNS
 from coldaisle.plans import deployment, revision
 from coldaisle.plans.deployment import scratch_warehouse
 from coldaisle.plans.views import Views
@@ -64,7 +65,8 @@ def bronze_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four dimensions and list their rows in one table."""
     warehouse = scratch_warehouse(Inputs(spark, data_dir), *DIMENSIONS)
-    return dimension_members({name: warehouse.dimension(name).read() for name in DIMENSIONS})
+    stored = {name: warehouse.dimension(name).read() for name in DIMENSIONS}
+    return hierarchy.dimension_members(stored)
 
 
 def silver_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +84,38 @@ def silver_power_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_silver(Inputs(spark, data_dir), POWER)
 
 
+def silver_power_data_epoch_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power readings timed by epoch milliseconds alone, to show what ISO times add."""
+    return power_data(Inputs(spark, data_dir).raw(POWER), iso_fallback=False)
+
+
 def silver_facility_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather and mains supply readings as typed rows."""
     return _stored_silver(Inputs(spark, data_dir), FACILITY)
 
 
+def join_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power readings that have healthy sensor readings in their rack-hour, with its climate."""
+    return _power_with_climate(Views(spark, data_dir), "inner")
+
+
+def left_join_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All power readings, each with the climate of its rack-hour if there is one."""
+    return _power_with_climate(Views(spark, data_dir), "left")
+
+
+def attach_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The healthy sensor readings of listed racks, once under each of the rack's facilities."""
+    views = Views(spark, data_dir)
+    return hierarchy.attach_facility(views.healthy_readings(), views.table("dim_rack"))
+
+
+def attach_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power readings that reach a listed facility, with it and its datacenter."""
+    views = Views(spark, data_dir)
+    return hierarchy.attach_hierarchy(views.power_data(*POWER_COLUMNS), *views.hierarchy())
+
+
 def gold_rack_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each rack's hourly climate, power and efficiency, from healthy readings."""
     views = Views(spark, data_dir)
@@ -141,6 +170,11 @@ def rack_updates_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold("facility_summary").read()
 
 
+def _power_with_climate(views: Views, how: str) -> DataFrame:
+    power, sensor = views.power_data(*POWER_COLUMNS), views.healthy_readings(*SENSOR_COLUMNS)
+    return totals.join_same_hour(power, sensor, how)
+
+
 def _stored_silver(inputs: Inputs, feed: Feed, profile: Profile = Profile.INITIAL) -> DataFrame:
     table = scratch_warehouse(inputs, profile=profile).silver(feed)
     table.load("first").replace(silver_rows(inputs.raw(feed), feed, profile))

@@ -57,6 +57,16 @@ class Views(Inputs):
     def datacenter_efficiency(self) -> DataFrame:
         return gold.datacenter_efficiency(self.power_totals(), *self.hierarchy())
 
+    def gold_tables(self) -> dict[str, DataFrame]:
+        """All three gold tables by name, from a single checkpointed pass over the feeds."""
+        totals = checkpoint(self.totals())
+        dim_rack, dim_facility = self.hierarchy()
+        return {
+            "datacenter_efficiency": gold.datacenter_efficiency(totals, dim_rack, dim_facility),
+            "facility_summary": gold.facility_summary(totals, dim_rack, dim_facility),
+            "rack_performance": gold.rack_performance(totals, dim_rack),
+        }
+
     def hierarchy(self) -> tuple[DataFrame, DataFrame]:
         """The rack and facility dimensions."""
         return self.table("dim_rack"), self.table("dim_facility")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import present
+from coldaisle.functions.measures import or_zero, present
 from coldaisle.functions.payload import (
     accept_repeated_keys,
     computed_once,
@@ -53,7 +53,8 @@ def validate_payloads(raw: DataFrame, feed: Feed) -> DataFrame:
     )
     return (
         with_payload_keys(raw, text_keys + number_keys)
-        .withColumns({"bad_key": F.coalesce(*unreadable), "epoch_ms": payload_number(EPOCH_TIME_KEY)})
+        .withColumn("bad_key", F.coalesce(*unreadable))
+        .withColumn("epoch_ms", payload_number(EPOCH_TIME_KEY))
         .select(computed_once("raw_payload", "loaded_at", reason.alias("reason"), "bad_key"))
     )
 
@@ -63,7 +64,7 @@ def quarantine_payloads(raw: RawFeeds, folder: str) -> DataFrame:
 
     They go to ``verdict=quarantined``, and the others to ``verdict=accepted/feed=<feed>``.
     """
-    checked = stack("feed", {feed.name: validate_payloads(rows, feed) for feed, rows in raw.items()})
+    checked = stack("feed", {feed.name: validate_payloads(raw[feed], feed) for feed in raw})
     verdict = F.when(present("reason"), "quarantined").otherwise("accepted")
     stored = save(checked.withColumn("verdict", verdict), folder, "verdict", "feed")
     return stored.where(F.col("verdict") == "quarantined").select(*checked.columns)
@@ -102,7 +103,7 @@ def payload_key_profile(raw: RawFeeds) -> DataFrame:
     profile = checkpoint(
         keys.groupBy("feed", "payload_key", _json_type("value").alias("json_type")).agg(
             F.count("*").alias("payload_count"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"),
+            F.count_if(or_zero("place") == 0).alias("objects"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
@@ -126,9 +127,7 @@ def payload_key_profile(raw: RawFeeds) -> DataFrame:
 
 def feed_arrival_delays(raw: RawFeeds, target_seconds: int = FRESHNESS_TARGET_SECONDS) -> DataFrame:
     """Per feed and load date: how many readings came on time, and exact delay percentiles."""
-    times = {
-        feed.name: typed_readings(rows, feed, "timestamp", "loaded_at") for feed, rows in raw.items()
-    }
+    times = {feed.name: typed_readings(raw[feed], feed, "timestamp", "loaded_at") for feed in raw}
     delays = stack("feed", times).select(
         "feed",
         utc_date("loaded_at").alias("load_date"),

@@ -76,7 +76,9 @@ def unplaced_readings(
         .where(unlisted | ~F.col("placed"))
         .withColumns({"reason": reason, "loose_id": value_when(unlisted, _loose_id("rack_id"))})
         .join(spellings, "loose_id", "left")
-        .select("feed", "rack_id", "reason", "readings", "first_time", "last_time", "likely_rack_id")
+        .select(
+            "feed", "rack_id", "reason", "readings", "first_time", "last_time", "likely_rack_id"
+        )
     )
 
 

@@ -89,7 +89,9 @@ def pue_by_facility(facility_hours: DataFrame) -> DataFrame:
     return facility_hours.groupBy("facility_id").agg(F.avg("pue").alias("avg_pue"))
 
 
-def pue_vs_target(rows: DataFrame, column: str = "avg_pue", target: float = TARGET_PUE) -> DataFrame:
+def pue_vs_target(
+    rows: DataFrame, column: str = "avg_pue", target: float = TARGET_PUE
+) -> DataFrame:
     """Add ``efficient``: whether the PUE is below the target; null without a PUE."""
     return rows.withColumn("efficient", settled(column) < target)
 

@@ -123,7 +123,8 @@ def filter_options(
     dim_facility: DataFrame,
 ) -> DataFrame:
     """The members by which each report can be filtered, with the report's default dates."""
-    facilities = facility_with_datacenter(facility_hours.select("facility_id").distinct(), dim_facility)
+    facility_ids = facility_hours.select("facility_id").distinct()
+    facilities = facility_with_datacenter(facility_ids, dim_facility)
     choices = [
         ("datacenter", "datacenter", datacenter_days, datacenter_days),
         ("facility", "facility", facilities, facility_hours),

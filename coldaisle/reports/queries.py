@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.measures import present
-from coldaisle.operators import alerts, gold
+from coldaisle.operators import alerts, gold, hierarchy
 from coldaisle.operators.frames import stack
 from coldaisle.operators.totals import POWER_COLUMNS
 from coldaisle.plans.deployment import scratch_warehouse
@@ -79,6 +79,18 @@ def facility_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.facility_kpis(Views(spark, data_dir).facility_summary())
 
 
+def facility_with_datacenter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole facility summary with each facility's datacenter, oldest first."""
+    views = Views(spark, data_dir)
+    hours, dim_facility = views.facility_summary(), views.table("dim_facility")
+    return selection.oldest_first(hierarchy.facility_with_datacenter(hours, dim_facility))
+
+
+def pue_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's mean hourly PUE over all of its rows, whatever their date."""
+    return figures.pue_by_facility(Views(spark, data_dir).facility_summary())
+
+
 def facility_scope_trend(
     spark: SparkSession,
     data_dir: str,
@@ -132,28 +144,30 @@ def rack_range_trend(
     return pages.rack_trend(selection.filter_date_range(hours, dates))
 
 
+def gold_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three gold tables, newest first, for looking over a deployment."""
+    return selection.newest_first(stack("table_name", Views(spark, data_dir).gold_tables()))
+
+
 def report_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datacenters and facilities that each report offers, with its default dates."""
     views = Views(spark, data_dir)
-    totals = checkpoint(views.totals())
-    dim_rack, dim_facility = views.hierarchy()
+    tables = views.gold_tables()
     buckets = [
-        gold.datacenter_efficiency(totals, dim_rack, dim_facility).select("datacenter_id", "time_window"),
-        gold.facility_summary(totals, dim_rack, dim_facility).select("facility_id", "time_window"),
-        gold.rack_performance(totals, dim_rack).select("facility_id", "time_window").distinct(),
+        tables["datacenter_efficiency"].select("datacenter_id", "time_window"),
+        tables["facility_summary"].select("facility_id", "time_window"),
+        tables["rack_performance"].select("facility_id", "time_window").distinct(),
     ]
     stored = run_together(spark, [partial(checkpoint, rows) for rows in buckets])
-    return pages.filter_options(*stored, dim_facility)
+    return pages.filter_options(*stored, views.table("dim_facility"))
 
 
 def metric_axis_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded value ranges of the facility and rack reports' trend metrics."""
-    views = Views(spark, data_dir)
-    totals = checkpoint(views.totals())
-    dim_rack, dim_facility = views.hierarchy()
-    facilities = selection.filter_date_range(gold.facility_summary(totals, dim_rack, dim_facility))
+    tables = Views(spark, data_dir).gold_tables()
+    facilities = selection.filter_date_range(tables["facility_summary"])
     facilities = figures.hourly_power_per_rack(facilities)
-    racks = selection.filter_date_range(gold.rack_performance(totals, dim_rack))
+    racks = selection.filter_date_range(tables["rack_performance"])
     ranges = {
         "facility": figures.metric_ranges(facilities, figures.FACILITY_AXES),
         "rack": figures.metric_ranges(racks, figures.RACK_AXES, figures.EMPTY_RACK_AXIS),

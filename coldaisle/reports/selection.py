@@ -31,8 +31,8 @@ class DateRange:
         """This range with a missing end set to the first or last date of the rows."""
         if self.start and self.end:
             return self
-        bounds = date_bounds(rows).first()
-        return replace(self, start=self.start or bounds.first_date, end=self.end or bounds.last_date)
+        first_date, last_date = date_bounds(rows).first()
+        return replace(self, start=self.start or first_date, end=self.end or last_date)
 
 
 DEFAULT_DATES = DateRange()

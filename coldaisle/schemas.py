@@ -64,6 +64,8 @@ FRESHNESS_TARGET_SECONDS = 60
 # Words that the devices send. They are compared exactly, case included.
 TEMPERATURE = "temperature"
 HUMIDITY = "humidity"
+CELSIUS = "C"
+PERCENT = "%"
 NORMAL = "Normal"
 WARNING = "WARNING"
 FAULT = "FAULT"

@@ -1,0 +1,63 @@
+"""A five-rack fleet for trying the library without any data of one's own."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coldaisle.schemas import DIMENSIONS
+from coldaisle.sources.inputs import Inputs
+from coldaisle.sources.load_tests import FLEET_SCHEMA, LoadTest
+
+# The demo fleet's dimension rows.
+DEMO_DIMENSIONS = {
+    "dim_datacenter": [("DC01", "Datacenter 1", "Sydney"), ("DC02", "Datacenter 2", "Melbourne")],
+    "dim_facility": [
+        ("F01", "DC01", "Facility 1", 3),
+        ("F02", "DC01", "Facility 2", 2),
+        ("F03", "DC02", "Facility 3", 4),
+    ],
+    "dim_rack": [
+        ("R001", "F01", "A1", 10.0),
+        ("R002", "F01", "A2", 12.0),
+        ("R003", "F02", "B1", 15.0),
+        ("R004", "F03", "C1", 10.0),
+        ("R005", "F03", "C2", 12.0),
+    ],
+    "dim_sensor": [],
+}
+
+# Its racks' draw in kW, its facilities' overhead factors, and where it has trouble.
+RACK_DRAW_KW = {"R001": 12.0, "R002": 14.0, "R003": 10.0, "R004": 9.0, "R005": 11.0}
+FACILITY_OVERHEAD = {"F01": 1.05, "F02": 1.15, "F03": 1.10}
+HOT_RACK = "R002"
+HOT_CLIMATE_FACILITY = "F01"
+
+
+def demo_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
+    return {
+        name: spark.createDataFrame(rows, DIMENSIONS[name]).coalesce(1)
+        for name, rows in DEMO_DIMENSIONS.items()
+    }
+
+
+def demo_fleet(spark: SparkSession) -> DataFrame:
+    """The demo racks as a fleet for :class:`LoadTest`."""
+    racks = [
+        (
+            facility,
+            rack,
+            RACK_DRAW_KW[rack] * FACILITY_OVERHEAD[facility],
+            rack == HOT_RACK,
+            facility == HOT_CLIMATE_FACILITY,
+        )
+        for rack, facility, *_ in DEMO_DIMENSIONS["dim_rack"]
+    ]
+    return spark.createDataFrame(racks, FLEET_SCHEMA)
+
+
+def write_demo_inputs(inputs: Inputs, samples: int, now: datetime, seed: int = 0) -> None:
+    """Fill a new input folder with the demo dimensions and generated feeds."""
+    feeds = LoadTest(demo_fleet(inputs.spark), now, seed).generate_load(samples)
+    tables = demo_dimensions(inputs.spark) | {feed.raw_table: rows for feed, rows in feeds.items()}
+    for name, rows in tables.items():
+        rows.write.parquet(inputs.path(name))

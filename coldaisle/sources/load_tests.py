@@ -1,0 +1,184 @@
+"""Raw feeds of any volume for any fleet, to size a cluster before real devices report.
+
+Rows are column expressions over ``spark.range``, so they are made on the executors, and
+the same seed always gives the same rows.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coldaisle import schemas
+from coldaisle.functions.draws import (
+    cyclic_lookup,
+    padded_id,
+    round_reading,
+    seeded_draw,
+    uniform,
+    weighted_choice,
+)
+from coldaisle.functions.measures import present, value_when
+from coldaisle.functions.time import DAY, SECOND, iso_timestamp, offset_time
+from coldaisle.operators.ranking import with_rank
+from coldaisle.schemas import FACILITY, NORMAL, POWER, SENSOR, Feed
+from coldaisle.session import checkpoint
+
+FLEET_SCHEMA = (
+    "facility_id string, rack_id string, draw_kw double, runs_hot boolean, hot_climate boolean"
+)
+
+# What generated devices report: shares, and the ranges of uniform draws.
+READING_INTERVAL = 10 * SECOND
+SENSOR_IDS = 10
+STATUS_PERCENT = {schemas.WARNING: 3.5, schemas.FAULT: 3.5, schemas.OFFLINE: 7.0, NORMAL: 86.0}
+RACK_TEMP_C = {"usual": (20, 30), "hot": (35, 45)}
+RACK_HUMIDITY = {"usual": (30, 55), "hot": (60, 80)}
+DRAW_NOISE = (0.95, 1.05)
+COOLING_SHARE = (0.25, 0.35)
+VOLTAGE_V = 230
+OUTDOOR_TEMP_C = {"usual": (20, 30), "hot": (30, 38), "heat_wave": (40, 50)}
+OUTDOOR_HUMIDITY = {"usual": (30, 60), "hot": (50, 70), "heat_wave": (70, 90)}
+HEAT_WAVE_CHANCE = 0.15
+HEAT_WAVE_OUTAGE_CHANCE = 0.5
+
+# What a fleet taken from a rack inventory is assumed to be like.
+UNRATED_DRAW_KW = 10.0
+CAPACITY_USE = 0.8
+HOT_RACK_SHARE = 1 / 5
+HOT_CLIMATE_SHARE = 1 / 3
+
+
+def fleet_of(dim_rack: DataFrame, seed: int = 0) -> DataFrame:
+    """A fleet with the placed racks of an inventory, some drawn to be hot or in a hot climate."""
+    rating = F.max(value_when(F.col("capacity_kw") > 0, "capacity_kw"))
+    return (
+        dim_rack.where(present("facility_id", "rack_id"))
+        .groupBy("facility_id", "rack_id")
+        .agg(
+            F.coalesce(rating * CAPACITY_USE, F.lit(UNRATED_DRAW_KW)).alias("draw_kw"),
+            (seeded_draw(seed, "hot rack", "rack_id") < HOT_RACK_SHARE).alias("runs_hot"),
+            (seeded_draw(seed, "climate", "facility_id") < HOT_CLIMATE_SHARE).alias("hot_climate"),
+        )
+    )
+
+
+class LoadTest:
+    """Generates raw rows for a fleet, starting a day before ``now``, which needs a time zone."""
+
+    def __init__(self, fleet: DataFrame, now: datetime, seed: int = 0) -> None:
+        if now.tzinfo is None:
+            raise ValueError("now needs a time zone")
+        self._seed = seed
+        self._now = F.lit(now.isoformat()).cast("timestamp")
+        # A facility's racks get consecutive numbers, so a sample finds its rack by equi-join.
+        self._racks = checkpoint(
+            with_rank(fleet, [F.col("facility_id"), F.col("rack_id")], "rack_number")
+        )
+        facilities = self._racks.groupBy("facility_id").agg(
+            F.min("rack_number").alias("first_rack"),
+            F.count("*").alias("racks_active"),
+            F.bool_or("hot_climate").alias("hot_climate"),
+        )
+        self._facilities = with_rank(facilities, [F.col("facility_id")], "facility_number")
+        count, mean_size = facilities.agg(F.count("*"), F.avg("racks_active")).first()
+        self._facility_count = count or 1
+        self.racks_per_facility = mean_size or 1.0
+
+    def generate_load(self, samples: int) -> dict[Feed, DataFrame]:
+        """All three feeds."""
+        return {
+            SENSOR: self.generate_sensor_table(samples),
+            POWER: self.generate_power_table(samples),
+            FACILITY: self.generate_facility_table(samples),
+        }
+
+    def generate_sensor_table(self, samples: int) -> DataFrame:
+        """A temperature and a humidity row per sample, visiting facilities and racks in turn.
+
+        Both rows share a status, and read zero unless it is healthy.
+        """
+        sample, row = F.col("sample"), F.col("row")
+        visit = F.floor(sample / self._facility_count)
+        rows = (
+            self._at_facilities(samples, sample % self._facility_count)
+            .withColumn("rack_number", F.col("first_rack") + visit % F.col("racks_active"))
+            .join(self._racks.select("rack_number", "rack_id", "runs_hot"), "rack_number")
+            .withColumn("status", weighted_choice(self._draw("status"), STATUS_PERCENT))
+            .withColumn("row", F.explode(F.array(2 * sample, 2 * sample + 1)))
+        )
+        kind = F.when(F.col("runs_hot"), "hot").otherwise("usual")
+        value = (
+            F.when(F.col("status") != NORMAL, 0.0)
+            .when(row % 2 == 0, self._measured("temperature", kind, RACK_TEMP_C))
+            .otherwise(self._measured("humidity", kind, RACK_HUMIDITY))
+        )
+        return self._raw(
+            rows,
+            "facility_id",
+            "rack_id",
+            padded_id("S", sample % SENSOR_IDS + 1).alias("sensor_id"),
+            "status",
+            cyclic_lookup([schemas.TEMPERATURE, schemas.HUMIDITY], row).alias("type"),
+            cyclic_lookup([schemas.CELSIUS, schemas.PERCENT], row).alias("unit"),
+            value.alias("value"),
+            self._steady_clock(row),
+        )
+
+    def generate_power_table(self, samples: int) -> DataFrame:
+        """Per sample, a row for each rack of a random facility, at any time of the past day."""
+        facility = F.floor(self._draw("facility") * self._facility_count)
+        rows = self._at_facilities(samples, facility).join(
+            self._racks.select("facility_id", "rack_id", "draw_kw"), "facility_id"
+        )
+        power = F.col("draw_kw") * uniform(self._draw("noise", "rack_id"), DRAW_NOISE)
+        cooling = power * uniform(self._draw("cooling", "rack_id"), COOLING_SHARE)
+        age = F.floor(self._draw("age", "rack_id") * (DAY // SECOND + 1)) * SECOND
+        return self._raw(
+            rows,
+            "facility_id",
+            "rack_id",
+            "racks_active",
+            round_reading(power).alias("power_kw"),
+            F.lit(VOLTAGE_V).alias("voltage_v"),
+            round_reading(power * 1000 / VOLTAGE_V).alias("current_a"),
+            round_reading(cooling).alias("cooling_kw"),
+            iso_timestamp(offset_time(self._now, -age)).alias(POWER.iso_time_key),
+        )
+
+    def generate_facility_table(self, samples: int) -> DataFrame:
+        """A weather row per sample, visiting facilities in turn. Hot climates have heat waves."""
+        rows = self._at_facilities(samples, F.col("sample") % self._facility_count)
+        heat_wave = F.col("hot_climate") & (self._draw("heat wave") < HEAT_WAVE_CHANCE)
+        outage = heat_wave & (self._draw("outage") < HEAT_WAVE_OUTAGE_CHANCE)
+        kind = F.when(heat_wave, "heat_wave").when(F.col("hot_climate"), "hot").otherwise("usual")
+        return self._raw(
+            rows,
+            "facility_id",
+            self._measured("outdoor temperature", kind, OUTDOOR_TEMP_C).alias("external_temp_c"),
+            self._measured("outdoor humidity", kind, OUTDOOR_HUMIDITY).alias("external_humidity"),
+            F.when(heat_wave, schemas.HEAT_ALERT).otherwise(NORMAL).alias("weather_condition"),
+            F.when(outage, schemas.PARTIAL_OUTAGE).otherwise(NORMAL).alias("power_status"),
+            self._steady_clock(F.col("sample")),
+        )
+
+    def _at_facilities(self, samples: int, facility_index: Column) -> DataFrame:
+        numbered = self._racks.sparkSession.range(samples).toDF("sample")
+        placed = numbered.withColumn("facility_number", facility_index + 1)
+        return placed.join(self._facilities, "facility_number")
+
+    def _draw(self, tag: str, *identity: str) -> Column:
+        return seeded_draw(self._seed, tag, "sample", *identity)
+
+    def _measured(self, tag: str, kind: Column, ranges: dict[str, tuple[int, int]]) -> Column:
+        draw = self._draw(tag)
+        options = [F.when(kind == name, uniform(draw, bounds)) for name, bounds in ranges.items()]
+        return round_reading(F.coalesce(*options))
+
+    def _steady_clock(self, tick: Column) -> Column:
+        instant = offset_time(self._now, tick * READING_INTERVAL - DAY)
+        return F.unix_millis(instant).alias(schemas.EPOCH_TIME_KEY)
+
+    def _raw(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        payload = F.to_json(F.struct(*keys))
+        return rows.select(payload.alias("raw_payload"), self._now.alias("loaded_at"))

@@ -92,7 +92,8 @@ def rack_sliding_power(raw: DataFrame) -> DataFrame:
 def faulty_readings(raw: DataFrame) -> DataFrame:
     """The timed readings with which a sensor reported a warning, a fault or being offline."""
     readings = sensor_readings_all(raw, "sensor_id", "status", "timestamp")
-    return readings.where(present("sensor_id", "timestamp") & F.col("status").isin(*FAULTY_STATUSES))
+    faulty = F.col("status").isin(*FAULTY_STATUSES)
+    return readings.where(faulty & present("sensor_id", "timestamp"))
 
 
 def extend_fault_sessions(sessions: Table, faults: DataFrame) -> Revision:
@@ -102,7 +103,9 @@ def extend_fault_sessions(sessions: Table, faults: DataFrame) -> Revision:
     bucket first, which leaves even a flooding sensor with a short series.
     """
     pieces = faults.groupBy("sensor_id", time_bucket("timestamp", SESSION_GAP).alias("bucket")).agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), *fault_counts()
+        F.min("timestamp").alias("started_at"),
+        F.max("timestamp").alias("ended_at"),
+        *fault_counts(),
     )
     reach = [offset_time("timestamp", gap) for gap in (-SESSION_GAP, SESSION_GAP)]
     days = days_of(faults, *reach)

@@ -63,8 +63,8 @@ def _with_canonical_json(table, name):
 
 
 def _sort_key(row):
-    exact = [repr(value) if value is None else str(value) for value in row if not _is_number(value)]
-    numbers = [float(f"{value:.7g}") if abs(value) > 1e-9 else 0 for value in row if _is_number(value)]
+    exact = [str(value) for value in row if not _is_number(value)]
+    numbers = [float(f"{round(value, 9):.7g}") for value in row if _is_number(value)]
     return [value is None for value in row], exact, numbers
 
 
