@@ -16,7 +16,7 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A percentile's rank is off by at most one part in this many.
 RANK_ACCURACY = 1000
-# 2**14 HyperLogLog buckets give a standard error of about 0.8% in 8 kB.
+# 2**14 HyperLogLog buckets give a standard error of about 0.8% in 16 kB.
 DISTINCT_COUNT_BITS = 14
 # With this many counters, a rack's message count is off by less than 0.04% of its feed.
 TRACKED_RACKS = 10_000

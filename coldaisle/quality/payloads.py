@@ -15,7 +15,7 @@ from coldaisle.functions.payload import (
     with_json_value,
     with_payload_keys,
 )
-from coldaisle.functions.time import SECOND, micros_between, utc_date
+from coldaisle.functions.time import SECOND, epoch_ms_to_timestamp, micros_between, utc_date
 from coldaisle.operators.frames import stack
 from coldaisle.operators.ranking import (
     occurrences_where,
@@ -37,11 +37,11 @@ def validate_payloads(raw: DataFrame, feed: Feed) -> DataFrame:
     ``bad_key`` names the alphabetically first number key whose value cannot be read.
     """
     accept_repeated_keys(raw.sparkSession)
-    number_keys = sorted([*feed.number_keys, EPOCH_TIME_KEY])
-    text_keys = [key for key in (feed.id_key, feed.iso_time_key) if key]
+    readable = {key: payload_number(key) for key in feed.number_keys}
+    readable[EPOCH_TIME_KEY] = epoch_ms_to_timestamp(F.col("epoch_ms"))
     unreadable = [
-        F.when(payload_text(key).isNotNull() & payload_number(key).isNull(), key)
-        for key in number_keys
+        F.when(payload_text(key).isNotNull() & readable[key].isNull(), key)
+        for key in sorted(readable)
     ]
     iso_text = payload_text(feed.iso_time_key) if feed.iso_time_key else None
     not_an_object = F.when(is_whole_json("raw_payload"), "not_object").otherwise("not_json")
@@ -51,10 +51,11 @@ def validate_payloads(raw: DataFrame, feed: Feed) -> DataFrame:
         .when(payload_text(feed.id_key).isNull(), "no_id")
         .when(reading_time(F.col("epoch_ms"), iso_text).isNull(), "no_time")
     )
+    text_keys = [key for key in (feed.id_key, feed.iso_time_key) if key]
     return (
-        with_payload_keys(raw, text_keys + number_keys)
-        .withColumn("bad_key", F.coalesce(*unreadable))
+        with_payload_keys(raw, [*text_keys, *readable])
         .withColumn("epoch_ms", payload_number(EPOCH_TIME_KEY))
+        .withColumn("bad_key", F.coalesce(*unreadable))
         .select(computed_once("raw_payload", "loaded_at", reason.alias("reason"), "bad_key"))
     )
 

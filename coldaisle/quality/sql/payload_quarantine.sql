@@ -2,12 +2,12 @@
 WITH checked AS (
     SELECT *,
            CASE feed
-               WHEN 'sensor' THEN MAP {'timestamp_ms': timestamp_ms, 'value': value}
+               WHEN 'sensor' THEN MAP {'timestamp_ms': epoch(epoch_time), 'value': value}
                WHEN 'power' THEN MAP {
-                   'timestamp_ms': timestamp_ms, 'power_kw': power_kw, 'voltage_v': voltage_v,
+                   'timestamp_ms': epoch(epoch_time), 'power_kw': power_kw, 'voltage_v': voltage_v,
                    'current_a': current_a, 'cooling_kw': cooling_kw}
                ELSE MAP {
-                   'timestamp_ms': timestamp_ms, 'external_temp_c': external_temp_c,
+                   'timestamp_ms': epoch(epoch_time), 'external_temp_c': external_temp_c,
                    'external_humidity': external_humidity}
            END AS numbers
     FROM typed_payloads

@@ -1,12 +1,15 @@
 """A five-rack fleet for trying the library without any data of one's own."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.schemas import DIMENSIONS
+from coldaisle.schemas import DIMENSIONS, RACK_UPDATES
+from coldaisle.session import run_together
 from coldaisle.sources.inputs import Inputs
 from coldaisle.sources.load_tests import FLEET_SCHEMA, LoadTest
+from coldaisle.sources.tables import save
 
 # The demo fleet's dimension rows.
 DEMO_DIMENSIONS = {
@@ -32,6 +35,8 @@ FACILITY_OVERHEAD = {"F01": 1.05, "F02": 1.15, "F03": 1.10}
 HOT_RACK = "R002"
 HOT_CLIMATE_FACILITY = "F01"
 
+RELOAD_FACTOR = 4
+
 
 def demo_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
     return {
@@ -56,8 +61,14 @@ def demo_fleet(spark: SparkSession) -> DataFrame:
 
 
 def write_demo_inputs(inputs: Inputs, samples: int, now: datetime, seed: int = 0) -> None:
-    """Fill a new input folder with the demo dimensions and generated feeds."""
-    feeds = LoadTest(demo_fleet(inputs.spark), now, seed).generate_load(samples)
-    tables = demo_dimensions(inputs.spark) | {feed.raw_table: rows for feed, rows in feeds.items()}
-    for name, rows in tables.items():
-        rows.write.parquet(inputs.path(name))
+    """Fill a new input folder: dimensions, raw feeds, and a larger reload as batches."""
+    spark, fleet = inputs.spark, demo_fleet(inputs.spark)
+    first_load = LoadTest(fleet, now, seed).generate_load(samples)
+    reload = LoadTest(fleet, now, seed + 1).generate_batches(RELOAD_FACTOR * samples)
+    tables = {
+        **demo_dimensions(spark),
+        **{feed.raw_table: rows for feed, rows in first_load.items()},
+        "payload_batches": reload,
+        "rack_updates": spark.createDataFrame([], RACK_UPDATES).coalesce(1),
+    }
+    run_together(spark, [partial(save, rows, inputs.path(name)) for name, rows in tables.items()])

@@ -37,6 +37,7 @@ def replay(inputs: Inputs, name: str, increments: int = REPLAY_INCREMENTS) -> In
     if file_count >= increments:
         return Inbox(inputs.path(name), ceil(file_count / increments))
     inbox = Inbox(new_run_folder(inputs.spark), max(1, rows.rdd.getNumPartitions()))
-    pieces = rows.repartitionByRange(increments * inbox.files_per_increment, "loaded_at")
-    pieces.write.parquet(inbox.path)
+    # The hash spreads rows that share one arrival time.
+    order = ["loaded_at", F.xxhash64(*rows.columns)]
+    rows.repartitionByRange(increments * inbox.files_per_increment, order).write.parquet(inbox.path)
     return inbox

@@ -5,6 +5,7 @@ the same seed always gives the same rows.
 """
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from coldaisle.functions.draws import (
 )
 from coldaisle.functions.measures import present, value_when
 from coldaisle.functions.time import DAY, SECOND, iso_timestamp, offset_time
+from coldaisle.operators.frames import stack
 from coldaisle.operators.ranking import with_rank
 from coldaisle.schemas import FACILITY, NORMAL, POWER, SENSOR, Feed
 from coldaisle.session import checkpoint
@@ -42,6 +44,8 @@ OUTDOOR_HUMIDITY = {"usual": (30, 60), "hot": (50, 70), "heat_wave": (70, 90)}
 HEAT_WAVE_CHANCE = 0.15
 HEAT_WAVE_OUTAGE_CHANCE = 0.5
 
+PAYLOADS_PER_BATCH = 200
+
 # What a fleet taken from a rack inventory is assumed to be like.
 UNRATED_DRAW_KW = 10.0
 CAPACITY_USE = 0.8
@@ -93,6 +97,21 @@ class LoadTest:
             FACILITY: self.generate_facility_table(samples),
         }
 
+    def generate_batches(self, samples: int) -> DataFrame:
+        """All three feeds as a loader would get them, in JSON arrays of a few hundred payloads."""
+        batches = ceil(samples * self.racks_per_facility / PAYLOADS_PER_BATCH) or 1
+        share = F.pmod(F.xxhash64("raw_payload"), batches)
+        numbered = {
+            feed.name: rows.withColumn("batch_id", number * batches + share)
+            for number, (feed, rows) in enumerate(self.generate_load(samples).items())
+        }
+        elements = F.array_join(F.sort_array(F.collect_list("raw_payload")), ",")
+        return (
+            stack("feed", numbered)
+            .groupBy("batch_id", "feed")
+            .agg(F.format_string("[%s]", elements).alias("payloads"), self._now.alias("loaded_at"))
+        )
+
     def generate_sensor_table(self, samples: int) -> DataFrame:
         """A temperature and a humidity row per sample, visiting facilities and racks in turn.
 

@@ -15,8 +15,9 @@ from coldaisle.sources import files
 LOAD_ID = "load_id"
 EVENT_DATE = "event_date"
 
-# A stored day. None stands for the rows without a time.
-Day = date | None
+# A stored day as Spark writes it, such as "2025-04-01"; None stands for rows without a time.
+# It stays text because a window around an unset device clock can leave Python's calendar.
+Day = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOAD_ID_FORM = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -49,7 +50,7 @@ class Table:
     def days(self) -> set[Day]:
         """The days that have a folder."""
         values = self._folder_values(EVENT_DATE)
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        return {None if value == _NULL_PARTITION else value for value in values}
 
     def scan(self) -> DataFrame:
         """All rows, with the partition columns."""
@@ -65,7 +66,7 @@ class Table:
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of some days."""
         day = F.col(EVENT_DATE)
-        wanted = day.isin([date_literal(each) for each in days if each])
+        wanted = day.cast("string").isin([each for each in days if each])
         if None in days:
             wanted |= day.isNull()
         return self.scan().where(wanted).drop(*self._partitions)

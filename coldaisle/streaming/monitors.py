@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldaisle.functions.measures import fault_counts, present, value_when
-from coldaisle.functions.time import HOUR, date_literal, offset_time, time_bucket, utc_date
+from coldaisle.functions.time import HOUR, offset_time, time_bucket, utc_date
 from coldaisle.operators.sequences import merge_spans
 from coldaisle.operators.silver import power_data, sensor_readings_all
 from coldaisle.schemas import FAULTY_STATUSES, NORMAL, RAW
 from coldaisle.sources.inbox import Inbox
-from coldaisle.sources.tables import Table
+from coldaisle.sources.tables import EVENT_DATE, Table
 from coldaisle.streaming.sinks import Revision, RevisingSink, days_of, start_stream, upsert
 
 SESSION_GAP = HOUR
@@ -111,9 +111,10 @@ def extend_fault_sessions(sessions: Table, faults: DataFrame) -> Revision:
     days = days_of(faults, *reach)
     # A session is stored under its last day, which can lie well after the day it is reached on.
     first_day, last_day = utc_date("started_at"), utc_date("ended_at")
-    reached_days = F.array(*map(date_literal, days))
-    is_reached = F.exists(reached_days, lambda day: day.between(first_day, last_day))
-    days |= days_of(sessions.read_between(min(days), None).where(is_reached), "ended_at")
+    reached = F.lit(sorted(days)).cast("array<date>")
+    not_ended = sessions.scan().where(F.col(EVENT_DATE) >= F.array_min(reached))
+    is_reached = F.exists(reached, lambda day: day.between(first_day, last_day))
+    days |= days_of(not_ended.where(is_reached), "ended_at")
 
     spans = sessions.read_days(days).unionByName(pieces.drop("bucket"))
     counts = [F.sum(name).alias(name) for name in ("warnings", "faults", "offline")]

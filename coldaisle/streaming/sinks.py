@@ -4,7 +4,6 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldaisle.functions.time import utc_date
 from coldaisle.schemas import FRESHNESS_TARGET_SECONDS
 from coldaisle.sources import files
-from coldaisle.sources.tables import Table
+from coldaisle.sources.tables import Day, Table
 
 # A file can just miss a trigger, so waiting may use up only a small part of the target.
 TRIGGER_SECONDS = FRESHNESS_TARGET_SECONDS // 6
@@ -60,10 +59,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def days_of(rows: DataFrame, *instants: Column | str) -> set[date]:
+def days_of(rows: DataFrame, *instants: Column | str) -> set[Day]:
     """The UTC dates on which any of the given non-null instants fall."""
     dates = rows.select(F.explode(F.array(*map(utc_date, instants))).alias("day")).distinct()
-    return {row.day for row in dates.collect()}
+    return {row.day for row in dates.select(F.col("day").cast("string")).collect()}
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class Revision:
     """New content for some days of a table or, without ``days``, for all of it."""
 
     rows: DataFrame
-    days: set[date] | None = None
+    days: set[Day] | None = None
 
 
 @dataclass(frozen=True)
@@ -97,13 +96,13 @@ class RevisingSink:
             if note.get("increment") != increment_id:
                 revision = self.revise(self.table, rows)
                 staged.replace(revision.rows)
-                days = None if revision.days is None else sorted(map(str, revision.days))
+                days = None if revision.days is None else sorted(revision.days)
                 note = {"increment": increment_id, "days": days}
                 files.write_text(self.table.spark, self._note_path, json.dumps(note))
         if note["days"] is None:
             self.table.replace(staged.read())
         else:
-            self.table.replace_days(staged.read(), set(map(date.fromisoformat, note["days"])))
+            self.table.replace_days(staged.read(), note["days"])
 
     @property
     def _note_path(self) -> str:

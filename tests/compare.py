@@ -44,12 +44,16 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_definition(rows, name, data_dir, json_columns=()):
-    """The columns, types and rows of a SQL definition. JSON columns compare as JSON values."""
+    """Check for a SQL definition's columns, types and rows, and return their number.
+
+    JSON columns are compared as JSON values.
+    """
     actual, expected = rows.toArrow(), defined_rows(name, data_dir)
     assert _plain_types(actual) == _plain_types(expected)
     for column in json_columns:
         actual, expected = (_with_canonical_json(table, column) for table in (actual, expected))
     assert_same_rows(actual, expected)
+    return len(actual)
 
 
 def _plain_types(table):

@@ -4,12 +4,15 @@ from pathlib import Path
 import pytest
 
 from coldaisle.session import SHARED_FOLDER_SETTING, build_session
+from tests.odd_fleet import odd_tables
+from tests.telemetry import write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone that is off UTC by a fraction of an hour, which no result may show."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
@@ -26,3 +29,50 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keeps small inputs spread over several tasks, as large ones would be."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "7",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )

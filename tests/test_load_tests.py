@@ -1,0 +1,118 @@
+"""Generated feeds: their cycles, ranges and shares, and that they can be repeated."""
+
+import json
+from collections import Counter
+
+import pandas as pd
+import pytest
+
+from coldaisle.operators import gold, silver
+from coldaisle.operators.totals import rack_hour_totals
+from coldaisle.quality.payloads import validate_payloads
+from coldaisle.schemas import FACILITY, POWER, SENSOR
+from coldaisle.sources import demo, queries
+from coldaisle.sources.inputs import Inputs
+from coldaisle.sources.load_tests import LoadTest
+from tests.compare import defined_rows, tuples
+from tests.telemetry import at, epoch_ms
+
+NOW = at(24)
+SAMPLES = 6000
+
+
+@pytest.fixture(scope="module")
+def load_test(spark):
+    return LoadTest(demo.demo_fleet(spark), NOW)
+
+
+def payloads_of(raw):
+    return pd.DataFrame(map(json.loads, raw.toArrow()["raw_payload"].to_pylist()))
+
+
+def spans(values, low, high):
+    margin = (high - low) / 20
+    return low <= values.min() < low + margin and high - margin < values.max() <= high
+
+
+def test_sensors_cycle_through_the_racks_with_one_hot_rack_and_zeroed_faults(load_test):
+    rows = payloads_of(load_test.generate_sensor_table(SAMPLES)).sort_values("timestamp_ms")
+    assert list(rows.timestamp_ms) == [epoch_ms(at(seconds=10 * n)) for n in range(2 * SAMPLES)]
+    assert list(rows.type + rows.unit) == SAMPLES * ["temperatureC", "humidity%"]
+    assert list(rows.rack_id[::2]) == 1000 * ["R001", "R003", "R004", "R002", "R003", "R005"]
+    assert list(rows.sensor_id[::2]) == 600 * [f"S{number:03d}" for number in range(1, 11)]
+    assert list(rows.status[::2]) == list(rows.status[1::2])
+    shares = {"Normal": 0.86, "Offline": 0.07, "WARNING": 0.035, "FAULT": 0.035}
+    assert dict(rows.status.value_counts(normalize=True)) == pytest.approx(shares, abs=0.015)
+    assert set(rows.value[rows.status != "Normal"]) == {0}
+    healthy = rows[rows.status == "Normal"]
+    values = healthy.groupby([healthy.rack_id == "R002", "unit"]).value
+    assert spans(values.get_group((True, "C")), 35, 45)
+    assert spans(values.get_group((True, "%")), 60, 80)
+    assert spans(values.get_group((False, "C")), 20, 30)
+    assert spans(values.get_group((False, "%")), 30, 55)
+
+
+def test_meters_report_whole_facilities_over_the_past_day(load_test):
+    rows = payloads_of(load_test.generate_power_table(SAMPLES))
+    counts = Counter(rows.rack_id)
+    assert counts["R001"] == counts["R002"] and counts["R004"] == counts["R005"]
+    assert counts["R001"] + counts["R003"] + counts["R004"] == SAMPLES
+    assert list(counts.values()) == pytest.approx(5 * [SAMPLES / 3], rel=0.1)
+    assert dict(zip(rows.facility_id, rows.racks_active)) == {"F01": 2, "F02": 1, "F03": 2}
+    usual_kw = rows.rack_id.map(demo.RACK_DRAW_KW) * rows.facility_id.map(demo.FACILITY_OVERHEAD)
+    assert spans(rows.power_kw / usual_kw, 0.949, 1.051)
+    assert spans(rows.cooling_kw / rows.power_kw, 0.249, 0.351)
+    assert (rows.voltage_v * rows.current_a / 1000 - rows.power_kw).abs().max() < 0.01
+    assert spans(pd.to_datetime(rows.timestamp, utc=True), at(0), NOW)
+    assert "timestamp_ms" not in rows
+
+
+def test_only_the_hot_climate_has_heat_waves_and_outages(load_test):
+    rows = payloads_of(load_test.generate_facility_table(SAMPLES)).sort_values("timestamp_ms")
+    assert list(rows.facility_id) == 2000 * ["F01", "F02", "F03"]
+    wave, hot = rows.weather_condition == "Heat Alert", rows.facility_id == "F01"
+    outage = rows.power_status == "Partial Outage"
+    assert not wave[~hot].any() and wave[hot].mean() == pytest.approx(0.15, abs=0.03)
+    assert not outage[~wave].any() and outage[wave].mean() == pytest.approx(0.5, abs=0.1)
+    temp, humidity = rows.external_temp_c, rows.external_humidity
+    assert spans(temp[wave], 40, 50) and spans(humidity[wave], 70, 90)
+    assert spans(temp[hot & ~wave], 30, 38) and spans(humidity[hot & ~wave], 50, 70)
+    assert spans(temp[~hot], 20, 30) and spans(humidity[~hot], 30, 60)
+
+
+def test_only_the_seed_changes_the_rows(spark, load_test, many_partitions):
+    def power_rows(source):
+        return sorted(tuples(source.generate_power_table(200)))
+
+    shuffled_fleet = demo.demo_fleet(spark).repartition(3)
+    assert power_rows(LoadTest(shuffled_fleet, NOW)) == power_rows(load_test)
+    assert power_rows(LoadTest(shuffled_fleet, NOW, seed=1)) != power_rows(load_test)
+
+
+def test_without_iso_times_generated_power_pairs_with_nothing(spark, load_test):
+    load, dimensions = load_test.generate_load(300), demo.demo_dimensions(spark)
+    totals = rack_hour_totals(
+        silver.sensor_readings_normal(load[SENSOR]),
+        silver.power_data(load[POWER], iso_fallback=False),
+    )
+    hierarchy = dimensions["dim_rack"], dimensions["dim_facility"]
+    assert gold.rack_performance(totals, hierarchy[0]).isEmpty()
+    assert tuples(gold.facility_summary(totals, *hierarchy).select("time_window")) == 3 * [(None,)]
+    assert gold.datacenter_efficiency(totals, *hierarchy).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "feed"),
+    [
+        (queries.generate_sensor_table, SENSOR),
+        (queries.generate_power_table, POWER),
+        (queries.generate_facility_table, FACILITY),
+    ],
+)
+def test_a_load_test_mirrors_a_real_fleet_and_volume(spark, odd_dir, query, feed):
+    generated = query(spark, odd_dir)
+    listed = defined_rows("facility_racks", odd_dir)[feed.id_key].to_pylist()
+    rows = payloads_of(generated)
+    assert set(rows[feed.id_key]) == set(listed)
+    assert len(rows) == pytest.approx(Inputs(spark, odd_dir).raw(feed).count(), rel=0.1)
+    assert validate_payloads(generated, feed).where("reason IS NOT NULL").isEmpty()
