@@ -25,7 +25,7 @@ from coldaisle.analytics.weather import with_situation
 from coldaisle.functions.measures import efficiency, holds, present, value_when
 from coldaisle.functions.time import HOUR, time_bucket, utc_date
 from coldaisle.operators.alerts import DEFAULT_LIMITS, AlertLimits
-from coldaisle.operators.frames import join_null_safe
+from coldaisle.operators.frames import join_null_safe, join_skewed
 from coldaisle.operators.gold import RACK
 from coldaisle.operators.hierarchy import attach_facility
 from coldaisle.operators.totals import RACK_HOUR
@@ -56,7 +56,7 @@ def anomaly_cause_diagnosis(
     own_temp = F.col("trusted_temp_c")
     peer_temp = F.try_divide(F.col("summed_temp_c") - own_temp, F.col("measured_racks") - 1)
     incidents = rack_anomaly_episodes(
-        hours.join(_facility_conditions(hours, weather), _FACILITY_HOUR, "left"),
+        join_skewed(hours, _facility_conditions(hours, weather), _FACILITY_HOUR, "left"),
         F.count_if(~still_alerts).alias("untrusted_hours"),
         F.count_if(F.col("situation").isin("heat_alert", "outage")).alias("weather_alert_hours"),
         F.avg("outdoor_excess_c").alias("outdoor_excess_c"),
@@ -106,7 +106,7 @@ def _hourly_climate(readings: DataFrame, dim_sensor: DataFrame) -> DataFrame:
         F.sum(value_when(trusted, name)) for name in ("plausible_sum", "plausible")
     )
     return (
-        sensor_hours.join(calibrations, "sensor_id", "left")
+        join_skewed(sensor_hours, calibrations, ["sensor_id"], "left")
         .where("healthy")
         .groupBy(*RACK_HOUR)
         .agg(

@@ -14,7 +14,16 @@ from coldaisle.functions.measures import (
     sum_or_zero,
     value_when,
 )
-from coldaisle.functions.time import DAY, HOUR, micros_between, offset_time, time_bucket, utc_date
+from coldaisle.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    micros_between,
+    offset_time,
+    time_bucket,
+    utc_date,
+)
+from coldaisle.operators.frames import join_skewed
 from coldaisle.operators.hierarchy import attach_hierarchy, facility_racks
 from coldaisle.operators.ranking import (
     occurrences_where,
@@ -24,6 +33,9 @@ from coldaisle.operators.ranking import (
 )
 from coldaisle.session import checkpoint
 
+MAX_HOLD = HOUR
+
+_STRETCH = 5 * MINUTE
 _HIERARCHY = ("datacenter_id", "facility_id", "rack_id")
 
 
@@ -52,7 +64,7 @@ def rack_capacity_use(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
     p95 = values_at_places(draws, ["rack_id"], "power_kw", {"p95_power_kw": percentile_place(95)})
     summed_kw = F.sum(F.col("power_kw") * F.col("occurrences"))
     use = (
-        racks.join(draws, "rack_id")
+        join_skewed(draws, racks, ["rack_id"])
         .groupBy("rack_id")
         .agg(
             (summed_kw / F.sum("occurrences")).alias("avg_power_kw"),
@@ -76,16 +88,17 @@ def rack_daily_energy(power: DataFrame) -> DataFrame:
     """Kilowatt-hours per rack and UTC date.
 
     A reading's power holds until the rack's next reading, but for an hour at most. Readings
-    at one instant count as their mean. Each clock hour is integrated by itself, so only its
-    last reading needs to look ahead, and only that one can hold past midnight.
+    at one instant count as their mean. Time is integrated in short stretches, which splits
+    even a flooding rack finely. Only a stretch's last reading needs to look ahead, and only
+    that one can hold past midnight.
     """
-    in_hour = Window.partitionBy("rack_id", "hour").orderBy("timestamp")
-    hours = (
+    in_stretch = Window.partitionBy("rack_id", "stretch").orderBy("timestamp")
+    stretches = (
         power.where(present("rack_id", "timestamp", "power_kw"))
         .groupBy("rack_id", "timestamp")
-        .agg(F.avg("power_kw").alias("kw"), time_bucket("timestamp", HOUR).alias("hour"))
-        .withColumn("held", micros_between("timestamp", F.lead("timestamp").over(in_hour)))
-        .groupBy("rack_id", "hour")
+        .agg(F.avg("power_kw").alias("kw"), time_bucket("timestamp", _STRETCH).alias("stretch"))
+        .withColumn("held", micros_between("timestamp", F.lead("timestamp").over(in_stretch)))
+        .groupBy("rack_id", "stretch")
         .agg(
             F.min("timestamp").alias("first"),
             F.max("timestamp").alias("last"),
@@ -93,8 +106,8 @@ def rack_daily_energy(power: DataFrame) -> DataFrame:
             sum_or_zero(F.col("kw") * F.col("held")).alias("inner_work"),
         )
     )
-    next_reading = F.lead("first").over(Window.partitionBy("rack_id").orderBy("hour"))
-    tail = F.least(or_zero(micros_between("last", next_reading)), F.lit(HOUR))
+    next_reading = F.lead("first").over(Window.partitionBy("rack_id").orderBy("stretch"))
+    tail = F.least(or_zero(micros_between("last", next_reading)), F.lit(MAX_HOLD))
     midnight = offset_time(time_bucket("last", DAY), DAY)
     tail_today = F.least("tail", micros_between("last", midnight))
     tail_tomorrow = F.col("tail") - tail_today
@@ -109,7 +122,7 @@ def rack_daily_energy(power: DataFrame) -> DataFrame:
         (F.col("last_kw") * tail_tomorrow).alias("work"),
     )
     return (
-        hours.withColumn("tail", tail)
+        stretches.withColumn("tail", tail)
         .select("rack_id", F.inline(F.array(today, tomorrow)))
         .where(F.col("held") > 0)
         .groupBy("rack_id", "reading_date")
@@ -142,12 +155,12 @@ def hierarchy_power_rollup(
         .otherwise("datacenter")
     )
     groups = members.groupingSets([_HIERARCHY[:depth] for depth in (1, 2, 3)], *_HIERARCHY)
+    levels = groups.agg(level.alias("hierarchy_level"), *sums)
     # A rollup would give no fleet row for an empty input.
     fleet = members.agg(F.lit("fleet").alias("hierarchy_level"), *sums)
     names = dim_datacenter.groupBy("datacenter_id").agg(F.min("name").alias("datacenter_name"))
     return (
-        groups.agg(level.alias("hierarchy_level"), *sums)
-        .join(names, "datacenter_id", "left")
+        join_skewed(levels, names, ["datacenter_id"], "left")
         .unionByName(fleet, allowMissingColumns=True)
         .select(
             "hierarchy_level",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import present, value_when
 from coldaisle.functions.time import HOUR, micros_between, time_bucket
+from coldaisle.operators.frames import join_skewed
 from coldaisle.operators.hierarchy import facility_racks
 from coldaisle.operators.sequences import as_of_join, equal_value_runs, with_next_time
 from coldaisle.schemas import FACILITY, HEAT_ALERT, NORMAL, PARTIAL_OUTAGE
@@ -14,7 +15,7 @@ from coldaisle.session import checkpoint
 def with_hourly_weather(hours: DataFrame, weather: DataFrame) -> DataFrame:
     """Add each facility-hour's mean ``external_temp_c``; null without a reading."""
     hourly = _per_hour(weather).agg(F.avg("external_temp_c").alias("external_temp_c"))
-    return hours.join(hourly, ["facility_id", "time_window"], "left")
+    return join_skewed(hours, hourly, ["facility_id", "time_window"], "left")
 
 
 def with_situation(hours: DataFrame, weather: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def with_situation(hours: DataFrame, weather: DataFrame) -> DataFrame:
     hourly = _per_hour(weather).agg(
         F.avg("external_temp_c").alias("external_temp_c"), situation.alias("situation")
     )
-    joined = hours.join(hourly, ["facility_id", "time_window"], "left")
+    joined = join_skewed(hours, hourly, ["facility_id", "time_window"], "left")
     return joined.fillna({"situation": "unknown"})
 
 

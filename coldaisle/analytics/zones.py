@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coldaisle.functions.measures import DECIMALS, TOLERANCE, or_zero, present
 from coldaisle.functions.time import epoch_hour
 from coldaisle.operators.components import connected_components
+from coldaisle.operators.frames import join_skewed
 from coldaisle.operators.gold import RACK
 from coldaisle.session import checkpoint, send_code_with_tasks
 
@@ -57,14 +58,16 @@ def thermal_zones(
     reached = F.struct("facility_id", F.col("reaches").alias("rack_id"))
     members = connected_components(tiles.select(node.alias("node"), reached.alias("root")))
     members = members.select("node.*", F.col("root.rack_id").alias("zone_id"))
-    zone = ["facility_id", "zone_id"]
-    return (
+    racks = (
         tiles.groupBy(*RACK)
         .agg(F.sum("links").alias("links"))
         .join(members, list(RACK), "left")
         .withColumn("zone_id", F.coalesce("zone_id", "rack_id"))
-        .join(members.groupBy(*zone).agg(F.count("*").alias("further_racks")), zone, "left")
-        .select(*RACK, "zone_id", (or_zero("further_racks") + 1).alias("zone_size"), "links")
+    )
+    zone = ["facility_id", "zone_id"]
+    sizes = members.groupBy(*zone).agg(F.count("*").alias("further_racks"))
+    return join_skewed(racks, sizes, zone, "left").select(
+        *RACK, "zone_id", (or_zero("further_racks") + 1).alias("zone_size"), "links"
     )
 
 
@@ -74,7 +77,7 @@ def _dealt_to_tiles(series: DataFrame, racks_per_block: int) -> DataFrame:
         F.ceil(F.count("*") / racks_per_block).alias("blocks")
     )
     return (
-        series.join(blocks, "facility_id")
+        join_skewed(series, blocks, ["facility_id"])
         .withColumn("block", F.pmod(F.xxhash64("rack_id"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(

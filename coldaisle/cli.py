@@ -25,11 +25,7 @@ from coldaisle.streaming.warehouse import stream_batches, stream_feeds
 
 Options = argparse.Namespace
 
-_MONITORS = {
-    "sensor-state": SENSOR_STATE,
-    "fault-sessions": FAULT_SESSIONS,
-    "sliding-power": SLIDING_POWER,
-}
+_MONITORS = {monitor.name: monitor for monitor in (SENSOR_STATE, FAULT_SESSIONS, SLIDING_POWER)}
 _POSITIONAL_HELP = {
     "inputs": "folder with a <table>.parquet for each input table",
     "warehouse": "root folder of the warehouse",

@@ -17,21 +17,48 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]+'
+_PLAIN_NUMBER = r"-?(?:[1-9]\d*|0)(?:\.\d+)?"
+_JSON_NUMBER = rf"^{_PLAIN_NUMBER}(?:[eE][+-]?\d+)?\z"
 
 
-def with_payload_keys(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``payload``: a struct with the text under some top-level keys of ``raw_payload``.
+def with_payload_values(
+    raw: DataFrame, texts: Sequence[str], numbers: Sequence[str], key_order: Sequence[str]
+) -> DataFrame:
+    """Add a column for each of some top-level keys of ``raw_payload``, and ``is_object``.
 
-    The struct is null unless the payload is, as a whole, a JSON object.
+    A value is null if its key is missing or JSON null, or the payload is not wholly an
+    object. A number must be a finite JSON number, bare or quoted; ``<key>_text`` has what
+    stood under its key, readable or not.
+
+    Nearly all payloads are plain: flat, in ``key_order`` and without escapes. One pattern
+    checks and splits those in less than half the time of the JSON parser, which gets the rest.
     """
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, _MARKER_KEY))
-    wrapped = F.concat(F.lit('{"items":['), "raw_payload", F.lit(f",{_MARKER}]}}"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, damaged string", _STRICT_JSON)
-    whole = F.isnull("_parsed.damaged") & F.get("_parsed.items", 1)[_MARKER_KEY].isNotNull()
-    return raw.select("*", parsed.alias("_parsed")).select(
-        *raw.columns, F.when(whole, F.get("_parsed.items", 0)).alias("payload")
+    captured = [key for key in key_order if key in (*texts, *numbers)]
+    plain_or_anything = rf"^(?:{_plain_payload(key_order, texts, numbers)}|(?s:.*))\z"
+    # This leaves a plain payload's values with quotes between them, and of others only the quotes.
+    template = '"'.join(f"${number}" for number in range(1, len(captured) + 1))
+    rewritten = F.regexp_replace("raw_payload", plain_or_anything, template)
+    is_plain = F.octet_length("_rewritten") > template.count('"')
+    read = raw.select("*", rewritten.alias("_rewritten")).select(
+        "*",
+        F.when(is_plain, F.split("_rewritten", '"')).alias("_plain"),
+        _marked_object(F.when(~is_plain, F.col("raw_payload")), captured).alias("_parsed"),
     )
+    whole = f"_parsed.damaged IS NULL AND get(_parsed.items, 1).{_MARKER_KEY} IS NOT NULL"
+    read = read.selectExpr("*", f"if({whole}, get(_parsed.items, 0), NULL) AS _object")
+
+    values = ["_plain IS NOT NULL OR _object IS NOT NULL AS is_object"]
+    for place, key in enumerate(captured):
+        plain, parsed = f"nullif(_plain[{place}], '')", f"_object.{key}"
+        if key in texts:
+            values.append(f"coalesce({plain}, {parsed}) AS {key}")
+        else:
+            well_formed = f"if({parsed} RLIKE r'{_JSON_NUMBER}', {parsed}, NULL)"
+            values.append(f"double(coalesce({plain}, {well_formed})) AS {key}")
+            values.append(f"coalesce({plain}, {parsed}) AS {key}_text")
+    finite = {key: F.expr(f"if(abs({key}) < double('inf'), {key}, NULL)") for key in numbers}
+    return read.selectExpr(*raw.columns, *values).withColumns(finite)
 
 
 def with_json_value(rows: DataFrame, text_column: str, name: str) -> DataFrame:
@@ -53,18 +80,6 @@ def is_whole_json(text: Column | str) -> Column:
     return _has_marker(_marked_variant(text))
 
 
-def payload_text(key: str) -> Column:
-    """The text under a key of ``payload``; null if the key is missing or JSON null."""
-    return F.col(f"payload.`{key}`")
-
-
-def payload_number(key: str) -> Column:
-    """The finite JSON number, bare or quoted, under a key of ``payload``; else null."""
-    text = payload_text(key)
-    number = text.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & text.rlike(_JSON_NUMBER), number)
-
-
 def computed_once(*columns: Column | str) -> Column:
     """Select columns through a one-row generator.
 
@@ -74,6 +89,26 @@ def computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def _plain_payload(key_order: Sequence[str], texts: Sequence[str], numbers: Sequence[str]) -> str:
+    """A pattern for plain payloads that captures the wanted values. Keys may be missing."""
+
+    def member(key: str) -> str:
+        if key in texts:
+            return f'"{key}": ?"({_PLAIN_TEXT})"'
+        if key in numbers:
+            return f'"{key}": ?({_PLAIN_NUMBER})'
+        return f'"{key}": ?(?:"{_PLAIN_TEXT}"|{_PLAIN_NUMBER})'
+
+    first, *others = map(member, key_order)
+    return r"\{" + first + "".join(f"(?:, ?{other})?" for other in others) + r"\}"
+
+
+def _marked_object(text: Column, keys: Sequence[str]) -> Column:
+    fields = ", ".join(f"{key}: string" for key in (*keys, _MARKER_KEY))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_MARKER}]}}"))
+    return F.from_json(wrapped, f"items array<struct<{fields}>>, damaged string", _STRICT_JSON)
+
+
 def _marked_variant(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARKER}]")))
 

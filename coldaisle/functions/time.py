@@ -15,7 +15,7 @@ DAY = 24 * HOUR
 _FIRST_MS = -62_135_596_800_000
 _LAST_MS = 253_402_300_799_999
 
-_ISO_DATE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
+_ISO_DATE_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -29,9 +29,9 @@ def parse_iso_timestamp(text: Column) -> Column:
     """The instant of an ISO-8601 date and time, UTC unless it states an offset; else null."""
     lacks_offset = text.rlike(rf"{_ISO_DATE_TIME}\z")
     has_offset = text.rlike(rf"{_ISO_DATE_TIME}{_ISO_OFFSET}\z")
-    with_offset = F.when(lacks_offset, F.concat(text, F.lit("Z"))).when(has_offset, text)
-    instant = with_offset.try_cast("timestamp")
-    return F.when(F.unix_millis(instant).between(_FIRST_MS, _LAST_MS), instant)
+    as_utc, as_stated = F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp")
+    in_calendar = F.unix_millis(as_stated).between(_FIRST_MS, _LAST_MS)
+    return F.when(lacks_offset, as_utc).when(has_offset & in_calendar, as_stated)
 
 
 def iso_timestamp(instant: Column | str) -> Column:

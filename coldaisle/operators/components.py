@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldaisle.operators.frames import join_skewed
 from coldaisle.session import checkpoint
 
 
@@ -36,14 +37,14 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own least neighbour."""
     onward = _least_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
+    return join_skewed(edges, onward, ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all of its lower neighbours, to the least of them."""
-    tied = edges.join(_least_roots(edges), "node").select(
+    tied = join_skewed(edges, _least_roots(edges), ["node"]).select(
         F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
     )
     return _pointing_down(tied)

@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldaisle.functions.measures import present
+
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of several DataFrames, with a first column that says which one each is from.
@@ -23,3 +25,15 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def join_skewed(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join in which Spark is free to split the rows of a hot key.
+
+    Adaptive execution does not split a join that shares its partitioning with an aggregate
+    before or after it, as a join to a per-key summary does. A null-safe join is partitioned
+    by expressions of its own, so this uses one, after removing the summary's null keys.
+    """
+    return join_null_safe(rows, summary.where(present(*keys)), keys, how)

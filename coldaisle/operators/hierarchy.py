@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import present
-from coldaisle.operators.frames import stack
+from coldaisle.operators.frames import join_skewed, stack
 
 _MEMBER_COLUMNS = {
     "dim_datacenter": {"datacenter_id": "member_id", "name": "label"},
@@ -87,6 +87,6 @@ def _placements(dim_rack: DataFrame, facilities: DataFrame) -> DataFrame:
     racks = dim_rack.groupBy("rack_id", "facility_id").agg(F.count("*").alias("rack_listings"))
     parents = facilities.groupBy(*facilities.columns).agg(F.count("*").alias("facility_listings"))
     listings = F.col("rack_listings") * F.col("facility_listings")
-    return racks.join(parents, "facility_id").select(
+    return join_skewed(racks, parents, ["facility_id"]).select(
         "rack_id", *facilities.columns, listings.alias("listings")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import holds, present
 from coldaisle.functions.time import HOUR, micros_between, time_bucket
+from coldaisle.operators.frames import join_skewed
 from coldaisle.session import checkpoint
 
 EVENTS_PER_TASK = 2_000_000
@@ -120,9 +121,11 @@ def as_of_join(
     )
     shares = events.groupBy(*cell).agg(F.ceil(F.count("*") / events_per_task).alias("_shares"))
 
-    salted_events = events.join(shares, cell).withColumn("_share", F.pmod("_row", "_shares"))
+    salted_events = join_skewed(events, shares, cell).withColumn(
+        "_share", F.pmod("_row", "_shares")
+    )
     salted_states = (
-        states.join(shares, cell)
+        join_skewed(states, shares, cell)
         .unionByName(_opening_states(states, shares, key), allowMissingColumns=True)
         .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
     )
@@ -130,6 +133,7 @@ def as_of_join(
     in_order = Window.partitionBy(*cell, "_share").orderBy("timestamp", "_row")
     return (
         salted_events.unionByName(salted_states, allowMissingColumns=True)
+        .repartition(*cell, "_share")
         .withColumn("state", F.last("state", ignorenulls=True).over(in_order))
         .where(present("_row"))
         .select(*columns, "state")

@@ -10,12 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.payload import (
-    computed_once,
-    payload_number,
-    payload_text,
-    with_payload_keys,
-)
+from coldaisle.functions.payload import computed_once, with_payload_values
 from coldaisle.functions.time import epoch_ms_to_timestamp, parse_iso_timestamp
 from coldaisle.schemas import (
     EPOCH_TIME_KEY,
@@ -37,22 +32,19 @@ def typed_readings(raw: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     if "timestamp" in columns:
         numbers.append(EPOCH_TIME_KEY)
         texts.extend([feed.iso_time_key] if feed.iso_time_key else [])
-    values = with_payload_keys(raw, texts + numbers).select(
-        *raw.columns,
-        *(payload_text(key).alias(key) for key in texts),
-        *(payload_number(key).alias(key) for key in numbers),
-    )
-    iso_text = F.col(feed.iso_time_key) if feed.iso_time_key else None
-    instant = reading_time(F.col(EPOCH_TIME_KEY), iso_text).alias("timestamp")
+    values = with_payload_values(raw, texts, numbers, feed.key_order)
+    instant = reading_time(feed).alias("timestamp")
     return values.select(
         computed_once(*(instant if name == "timestamp" else name for name in columns))
     )
 
 
-def reading_time(epoch_ms: Column, iso_text: Column | None) -> Column:
+def reading_time(feed: Feed) -> Column:
     """When a reading was taken: by its epoch milliseconds if readable, else by its ISO text."""
-    instant = epoch_ms_to_timestamp(epoch_ms)
-    return instant if iso_text is None else F.coalesce(instant, parse_iso_timestamp(iso_text))
+    instant = epoch_ms_to_timestamp(F.col(EPOCH_TIME_KEY))
+    if feed.iso_time_key is None:
+        return instant
+    return F.coalesce(instant, parse_iso_timestamp(F.col(feed.iso_time_key)))
 
 
 def sensor_readings_normal(raw: DataFrame, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import present, value_when
 from coldaisle.functions.time import HOUR, time_bucket
+from coldaisle.operators.frames import join_skewed
 from coldaisle.schemas import HUMIDITY, RACK_HOUR_TOTALS, TEMPERATURE, column_names
 
 RACK_HOUR = ("rack_id", "time_window")
@@ -103,7 +104,7 @@ def join_same_hour(power: DataFrame, sensor: DataFrame, how: str = "inner") -> D
     """
     climate = rack_hour_totals(sensor=sensor)
     readings = power.withColumn("time_window", time_bucket("timestamp", HOUR))
-    return readings.join(climate, list(RACK_HOUR), how).select(
+    return join_skewed(readings, climate, RACK_HOUR, how).select(
         *readings.columns,
         pairs_per_power_reading().alias("pairs"),
         hourly_mean("temp").alias("avg_temp_c"),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldaisle.functions.payload import payload_text, with_payload_keys
+from coldaisle.functions.payload import with_payload_values
 from coldaisle.functions.time import utc_midnight
 from coldaisle.operators import hierarchy, totals
 from coldaisle.operators.frames import stack
@@ -52,13 +52,8 @@ def bronze_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment.bronze_append(warehouse, payloads_by_feed(inputs.batches()))
     landed = stack("feed", {feed.name: warehouse.bronze(feed).read() for feed in FEEDS})
     ids = ("facility_id", "rack_id")
-    return with_payload_keys(landed, ids).select(
-        "batch_id",
-        "element_index",
-        "feed",
-        "loaded_at",
-        "raw_payload",
-        *(payload_text(key).alias(key) for key in ids),
+    return with_payload_values(landed, texts=ids, numbers=(), key_order=ids).select(
+        "batch_id", "element_index", "feed", "loaded_at", "raw_payload", *ids
     )
 
 

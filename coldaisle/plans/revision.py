@@ -35,7 +35,8 @@ def merge_load(
     be partly counted already, so its days are recounted from silver instead. Rerunning a
     merge is thus safe wherever it stopped.
 
-    ``keep_raw=False`` skips bronze, for raw feeds that are archived elsewhere.
+    ``keep_raw=False`` skips bronze, for raw feeds that are archived elsewhere. A later
+    deployment rebuilds from bronze, and so leaves such loads out.
     """
     first_attempt = warehouse.begin_load(load_id)
     if keep_raw:

@@ -10,10 +10,8 @@ from coldaisle.functions.payload import (
     accept_repeated_keys,
     computed_once,
     is_whole_json,
-    payload_number,
-    payload_text,
     with_json_value,
-    with_payload_keys,
+    with_payload_values,
 )
 from coldaisle.functions.time import SECOND, epoch_ms_to_timestamp, micros_between, utc_date
 from coldaisle.operators.frames import stack
@@ -37,24 +35,21 @@ def validate_payloads(raw: DataFrame, feed: Feed) -> DataFrame:
     ``bad_key`` names the alphabetically first number key whose value cannot be read.
     """
     accept_repeated_keys(raw.sparkSession)
-    readable = {key: payload_number(key) for key in feed.number_keys}
-    readable[EPOCH_TIME_KEY] = epoch_ms_to_timestamp(F.col("epoch_ms"))
+    readable = {key: F.col(key) for key in feed.number_keys}
+    readable[EPOCH_TIME_KEY] = epoch_ms_to_timestamp(F.col(EPOCH_TIME_KEY))
     unreadable = [
-        F.when(payload_text(key).isNotNull() & readable[key].isNull(), key)
-        for key in sorted(readable)
+        F.when(present(f"{key}_text") & readable[key].isNull(), key) for key in sorted(readable)
     ]
-    iso_text = payload_text(feed.iso_time_key) if feed.iso_time_key else None
     not_an_object = F.when(is_whole_json("raw_payload"), "not_object").otherwise("not_json")
     reason = (
-        F.when(F.isnull("payload"), not_an_object)
+        F.when(~F.col("is_object"), not_an_object)
         .when(present("bad_key"), "bad_number")
-        .when(payload_text(feed.id_key).isNull(), "no_id")
-        .when(reading_time(F.col("epoch_ms"), iso_text).isNull(), "no_time")
+        .when(F.isnull(feed.id_key), "no_id")
+        .when(reading_time(feed).isNull(), "no_time")
     )
     text_keys = [key for key in (feed.id_key, feed.iso_time_key) if key]
     return (
-        with_payload_keys(raw, [*text_keys, *readable])
-        .withColumn("epoch_ms", payload_number(EPOCH_TIME_KEY))
+        with_payload_values(raw, text_keys, list(readable), feed.key_order)
         .withColumn("bad_key", F.coalesce(*unreadable))
         .select(computed_once("raw_payload", "loaded_at", reason.alias("reason"), "bad_key"))
     )

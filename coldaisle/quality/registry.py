@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import present, value_when
-from coldaisle.operators.frames import stack
+from coldaisle.operators.frames import join_skewed, stack
 from coldaisle.operators.hierarchy import dimension_members
 from coldaisle.session import checkpoint
 
@@ -74,8 +74,8 @@ def unplaced_readings(
     return (
         per_rack.join(racks, "rack_id", "left")
         .where(unlisted | ~F.col("placed"))
-        .withColumns({"reason": reason, "loose_id": value_when(unlisted, _loose_id("rack_id"))})
-        .join(spellings, "loose_id", "left")
+        .join(spellings, _loose_id("rack_id") == F.col("loose_id"), "left")
+        .withColumns({"reason": reason, "likely_rack_id": value_when(unlisted, "likely_rack_id")})
         .select(
             "feed", "rack_id", "reason", "readings", "first_time", "last_time", "likely_rack_id"
         )
@@ -113,7 +113,7 @@ def sensor_registry_mismatches(readings: DataFrame, dim_sensor: DataFrame) -> Da
 def _with_match(rows: DataFrame, listing: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add a flag that says whether the listing has a row with these keys."""
     listed = listing.select(*keys, F.lit(True).alias(flag)).distinct()
-    return rows.join(listed, keys, "left").fillna({flag: False})
+    return join_skewed(rows, listed, keys, "left").fillna({flag: False})
 
 
 def _loose_id(name: str) -> Column:

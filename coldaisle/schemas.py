@@ -18,7 +18,11 @@ class Profile(StrEnum):
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of telemetry payload, and the keys that its silver table takes from it."""
+    """One kind of telemetry payload, and the keys that its silver table takes from it.
+
+    ``key_order`` is the order in which devices usually write their keys. It only makes such
+    payloads faster to read.
+    """
 
     name: str
     raw_table: str
@@ -26,6 +30,7 @@ class Feed:
     id_key: str
     text_keys: tuple[str, ...]
     number_keys: tuple[str, ...]
+    key_order: tuple[str, ...]
     iso_time_key: str | None = None
 
 
@@ -38,6 +43,16 @@ SENSOR = Feed(
     id_key="rack_id",
     text_keys=("sensor_id", "rack_id", "type", "status", "unit"),
     number_keys=("value",),
+    key_order=(
+        "facility_id",
+        "rack_id",
+        "sensor_id",
+        "status",
+        "type",
+        "unit",
+        "value",
+        EPOCH_TIME_KEY,
+    ),
 )
 POWER = Feed(
     name="power",
@@ -46,6 +61,17 @@ POWER = Feed(
     id_key="rack_id",
     text_keys=("rack_id",),
     number_keys=("power_kw", "voltage_v", "current_a", "cooling_kw"),
+    key_order=(
+        "facility_id",
+        "rack_id",
+        "racks_active",
+        "power_kw",
+        "voltage_v",
+        "current_a",
+        "cooling_kw",
+        "timestamp",
+        EPOCH_TIME_KEY,
+    ),
     iso_time_key="timestamp",
 )
 FACILITY = Feed(
@@ -55,6 +81,14 @@ FACILITY = Feed(
     id_key="facility_id",
     text_keys=("facility_id", "weather_condition", "power_status"),
     number_keys=("external_temp_c", "external_humidity"),
+    key_order=(
+        "facility_id",
+        "external_temp_c",
+        "external_humidity",
+        "weather_condition",
+        "power_status",
+        EPOCH_TIME_KEY,
+    ),
 )
 FEEDS = (SENSOR, POWER, FACILITY)
 

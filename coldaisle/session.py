@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these settings, so the library works in any other session too.
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams run the same plans every few seconds. These make them cheap to build and compile.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Start or join a session. No result of this library depends on its time zone."""
-    builder = (
-        SparkSession.builder.appName("coldaisle")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config(map=settings)
-    )
+    """Start or join a session that is tuned for these jobs, with any further Spark settings."""
+    builder = SparkSession.builder.appName("coldaisle").config(map=_DEFAULT_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

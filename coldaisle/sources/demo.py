@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.schemas import DIMENSIONS, RACK_UPDATES
 from coldaisle.session import run_together
 from coldaisle.sources.inputs import Inputs
-from coldaisle.sources.load_tests import FLEET_SCHEMA, LoadTest
+from coldaisle.sources.synthetic import FLEET_SCHEMA, LoadTest
 from coldaisle.sources.tables import save
 
 # The demo fleet's dimension rows.

@@ -36,7 +36,7 @@ def replay(inputs: Inputs, name: str, increments: int = REPLAY_INCREMENTS) -> In
     file_count = len(rows.inputFiles())
     if file_count >= increments:
         return Inbox(inputs.path(name), ceil(file_count / increments))
-    inbox = Inbox(new_run_folder(inputs.spark), max(1, rows.rdd.getNumPartitions()))
+    inbox = Inbox(new_run_folder(inputs.spark), inputs.spark.sparkContext.defaultParallelism)
     # The hash spreads rows that share one arrival time.
     order = ["loaded_at", F.xxhash64(*rows.columns)]
     rows.repartitionByRange(increments * inbox.files_per_increment, order).write.parquet(inbox.path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.sources import batches
 from coldaisle.sources.inputs import Inputs
-from coldaisle.sources.load_tests import LoadTest, fleet_of
+from coldaisle.sources.synthetic import LoadTest, fleet_of
 
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,12 +64,10 @@ class Table:
         return self.scan().drop(*self._partitions)
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of some days."""
-        day = F.col(EVENT_DATE)
-        wanted = day.cast("string").isin([each for each in days if each])
-        if None in days:
-            wanted |= day.isNull()
-        return self.scan().where(wanted).drop(*self._partitions)
+        """The rows of some days. The files of other days are not even listed."""
+        parts = map(self.load, self.load_ids()) if self.by_load else [self]
+        paths = [part._day(day).path for part in parts for day in part.days().intersection(days)]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_between(self, first: date | None, last: date | None) -> DataFrame:
         """The rows from one day to another, both included. None leaves that end open."""

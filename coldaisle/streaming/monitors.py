@@ -6,7 +6,6 @@ there when it is started again.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,10 @@ from coldaisle.functions.time import HOUR, offset_time, time_bucket, utc_date
 from coldaisle.operators.sequences import merge_spans
 from coldaisle.operators.silver import power_data, sensor_readings_all
 from coldaisle.schemas import FAULTY_STATUSES, NORMAL, RAW
+from coldaisle.sources import files
 from coldaisle.sources.inbox import Inbox
 from coldaisle.sources.tables import EVENT_DATE, Table
-from coldaisle.streaming.sinks import Revision, RevisingSink, days_of, start_stream, upsert
+from coldaisle.streaming.sinks import Revision, RevisingSink, days_of, start_stream
 
 SESSION_GAP = HOUR
 WINDOW_LENGTH = "60 minutes"
@@ -30,6 +30,7 @@ WINDOW_STEP = "30 minutes"
 class Monitor:
     """A live table: what is streamed from the raw payloads, and how it revises stored rows."""
 
+    name: str
     schema: str
     time_column: str | None
     changes: Callable[[DataFrame], DataFrame]
@@ -41,8 +42,11 @@ class Monitor:
     def start(
         self, spark: SparkSession, inbox: Inbox, folder: str, continuous: bool = True
     ) -> StreamingQuery:
-        progress = f"{folder}/progress"
-        sink = RevisingSink(self.table(spark, folder), progress, self.revise)
+        """Start or resume. A table that this monitor has no progress for is left alone."""
+        table, progress = self.table(spark, folder), f"{folder}/progress-{self.name}"
+        if files.exists(spark, table.path) and not files.exists(spark, progress):
+            raise FileExistsError(f"{table.path} was not written by the {self.name} monitor")
+        sink = RevisingSink(table, progress, self.revise)
         return start_stream(self.changes(inbox.stream(spark, RAW)), progress, sink, continuous)
 
 
@@ -67,26 +71,55 @@ def sensor_current_state(raw: DataFrame) -> DataFrame:
     )
 
 
-def rack_sliding_power(raw: DataFrame) -> DataFrame:
-    """Each rack's power over rolling windows, counting a redelivered payload once.
+def upsert_sensor_states(states: Table, changed: DataFrame) -> Revision:
+    """Replace the stored states of the sensors that reported, and add those of new ones."""
+    unchanged = states.read().join(changed, ["sensor_id", "type"], "left_anti")
+    return Revision(unchanged.unionByName(changed))
+
+
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """The power readings of a stream, each in the increment in which its text first arrives.
 
     A copy can come at any later time, so streaming state keeps a digest of every payload.
+    This is an aggregate because ``dropDuplicates`` would shuffle all copies of a text to one
+    task. Within a stream, the current time is the same for a whole increment and its replays.
     """
-    needed = ("rack_id", "timestamp", "power_kw")
+    reading = ("rack_id", "timestamp", "power_kw")
     digested = raw.withColumn("digest", F.unhex(F.sha2("raw_payload", 256)))
     return (
-        power_data(digested, *needed, "digest")
-        .where(present(*needed))
-        .dropDuplicates(["digest"])
-        .groupBy("rack_id", F.window("timestamp", WINDOW_LENGTH, WINDOW_STEP))
+        power_data(digested, *reading, "digest")
+        .where(present(*reading))
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*reading, "digest")
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .select(*reading)
+    )
+
+
+def add_to_power_windows(windows: Table, readings: DataFrame) -> Revision:
+    """Add new power readings to the stored rolling windows that they fall in."""
+    window = F.window("timestamp", WINDOW_LENGTH, WINDOW_STEP)
+    added = readings.select(
+        "rack_id",
+        window["start"].alias("window_start"),
+        F.lit(1).alias("readings"),
+        F.col("power_kw").alias("avg_power_kw"),
+        F.col("power_kw").alias("max_power_kw"),
+    )
+    days = days_of(added, "window_start")
+    summed_kw = F.sum(F.col("avg_power_kw") * F.col("readings"))
+    revised = (
+        windows.read_days(days)
+        .unionByName(added)
+        .groupBy("rack_id", "window_start")
         .agg(
-            F.col("window.start").alias("window_start"),
-            F.count("*").alias("readings"),
-            F.avg("power_kw").alias("avg_power_kw"),
-            F.max("power_kw").alias("max_power_kw"),
+            F.sum("readings").alias("readings"),
+            (summed_kw / F.sum("readings")).alias("avg_power_kw"),
+            F.max("max_power_kw").alias("max_power_kw"),
         )
-        .drop("window")
     )
+    return Revision(revised, days)
 
 
 def faulty_readings(raw: DataFrame) -> DataFrame:
@@ -122,15 +155,17 @@ def extend_fault_sessions(sessions: Table, faults: DataFrame) -> Revision:
 
 
 SENSOR_STATE = Monitor(
+    name="sensor-state",
     schema=(
         "sensor_id string, type string, timestamp timestamp, rack_id string, status string, "
         "value double, last_normal_time timestamp, readings bigint"
     ),
     time_column=None,
     changes=sensor_current_state,
-    revise=partial(upsert, ("sensor_id", "type")),
+    revise=upsert_sensor_states,
 )
 FAULT_SESSIONS = Monitor(
+    name="fault-sessions",
     schema=(
         "sensor_id string, started_at timestamp, ended_at timestamp, warnings bigint, "
         "faults bigint, offline bigint"
@@ -140,11 +175,12 @@ FAULT_SESSIONS = Monitor(
     revise=extend_fault_sessions,
 )
 SLIDING_POWER = Monitor(
+    name="sliding-power",
     schema=(
         "rack_id string, window_start timestamp, readings bigint, avg_power_kw double, "
         "max_power_kw double"
     ),
     time_column="window_start",
-    changes=rack_sliding_power,
-    revise=partial(upsert, ("rack_id", "window_start")),
+    changes=first_deliveries,
+    revise=add_to_power_windows,
 )

@@ -1,13 +1,14 @@
 """The streaming jobs as one-call runs: each replays an input folder and returns its table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.plans.deployment import scratch_warehouse
 from coldaisle.plans.warehouse import GOLD_TABLES, Warehouse
 from coldaisle.schemas import FACILITY, FEEDS, POWER, SENSOR, Feed, Profile
-from coldaisle.session import new_run_folder
+from coldaisle.session import new_run_folder, run_together
 from coldaisle.sources.inbox import replay
 from coldaisle.sources.inputs import Inputs
 from coldaisle.streaming.freshness import refresh_lag
@@ -84,7 +85,8 @@ def stream_rack_sliding_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed(inputs: Inputs, feeds: Sequence[Feed], gold_tables: tuple[str, ...]) -> Warehouse:
     dimensions = _HIERARCHY if gold_tables else ()
     warehouse = scratch_warehouse(inputs, *dimensions, gold_tables=gold_tables)
-    inboxes = {feed: replay(inputs, feed.raw_table) for feed in feeds}
+    replays = [partial(replay, inputs, feed.raw_table) for feed in feeds]
+    inboxes = dict(zip(feeds, run_together(inputs.spark, replays)))
     stream_feeds(warehouse, inboxes, continuous=False, keep_raw=False).awaitTermination()
     return warehouse
 

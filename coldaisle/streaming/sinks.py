@@ -1,7 +1,7 @@
 """Starting a stream, and writing its increments into stored tables exactly once."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -118,16 +118,6 @@ class RevisingSink:
             return {}
 
 
-def upsert(keys: Sequence[str], table: Table, changed: DataFrame) -> Revision:
-    """Replace the stored rows that have the changed rows' keys, and add the others.
-
-    In a table stored by day, the time column must be one of the keys.
-    """
-    days = days_of(changed, table.time_column) if table.time_column else None
-    stored = table.read() if days is None else table.read_days(days)
-    return Revision(stored.join(changed, list(keys), "left_anti").unionByName(changed), days)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give streams started here a state store off the heap, unless the session chose one."""

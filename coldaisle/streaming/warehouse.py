@@ -15,6 +15,7 @@ from coldaisle.operators.frames import stack
 from coldaisle.plans.revision import merge_load
 from coldaisle.plans.warehouse import Warehouse
 from coldaisle.schemas import FEEDS, PAYLOAD_BATCHES, RAW, Feed
+from coldaisle.sources import files
 from coldaisle.sources.batches import flatten_payloads
 from coldaisle.sources.inbox import Inbox
 from coldaisle.sources.inputs import spread
@@ -37,12 +38,16 @@ def stream_feeds(
     """Keep silver and gold current as raw payloads arrive on any of the given feeds.
 
     The feeds grow independently but share one query, so the warehouse has a single writer.
+    Its progress belongs to that set of feeds, so they must be resumed together.
     ``keep_raw=False`` skips bronze, for inboxes that are themselves the raw archive.
     """
     streams = {
         feed.name: inboxes[feed].stream(warehouse.spark, RAW) for feed in FEEDS if feed in inboxes
     }
     name = "-".join(streams)
+    for earlier in files.list_names(warehouse.spark, warehouse.progress_folder("streams")):
+        if earlier != name and streams.keys() & earlier.split("-"):
+            raise ValueError(f"Streaming {name} would reload what was streamed as {earlier}")
     return _start(warehouse, name, stack("feed", streams), lambda raw: raw, keep_raw, continuous)
 
 
@@ -62,4 +67,5 @@ def _start(
             merge_load(warehouse, load, load_id, keep_raw=keep_raw, on_refresh=log.note)
             log.save()
 
-    return start_stream(arrivals, warehouse.progress_folder(name), merge_increment, continuous)
+    progress = warehouse.progress_folder(f"streams/{name}")
+    return start_stream(arrivals, progress, merge_increment, continuous)

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     """A session in a zone that is off UTC by a fraction of an hour, which no result may show."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coldaisle.functions.time import MINUTE
 from coldaisle.operators import ranking, sequences
 from coldaisle.operators.components import connected_components
-from coldaisle.operators.frames import join_null_safe
+from coldaisle.operators.frames import join_null_safe, join_skewed
 from tests.compare import assert_same_rows, tuples
 from tests.telemetry import at, frame
 
@@ -131,6 +131,22 @@ def test_components_follow_long_chains_hubs_and_cycles(spark, chance):
     assert sorted(tuples(roots)) == sorted(expected)
 
 
+def test_a_skewed_join_is_split_although_aggregates_surround_it(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(30_000).selectExpr("if(id % 10 = 0, nullif(id, 10), -1) AS key", "id")
+    summary = rows.groupBy("key").agg(F.max("id").alias("top"))
+    spans = join_skewed(rows, summary, ["key"]).groupBy("key").agg(F.max(F.expr("top - id")))
+    found = dict(spans.collect())
+    spans.explain()
+    assert "skew=true" in capsys.readouterr().out
+    assert found[-1] == 29_998 and None not in found
+
+
 def test_null_keys_match_in_a_null_safe_join(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("x", 2)])
     right = frame(spark, "key string, b int", [(None, 3)])

@@ -36,7 +36,8 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, odd_dir, plan
 
 def test_only_the_needed_payload_keys_are_parsed(spark, odd_dir, plan_of):
     plan = plan_of(Views(spark, odd_dir).datacenter_efficiency())
-    assert "cooling_kw" in plan and "voltage_v" not in plan and "sensor_raw" not in plan
+    extracted = {*re.findall(r"StructField\((\w+)", plan), *re.findall(r"(\w+)#", plan)}
+    assert "cooling_kw" in extracted and "voltage_v" not in extracted and "sensor_raw" not in plan
 
 
 def test_an_input_with_enough_splits_is_not_shuffled(spark):
@@ -50,8 +51,9 @@ def test_reports_and_merges_read_only_their_days(spark, odd_dir, plan_of):
     table = warehouse.gold("rack_performance")
     table.replace(views.rack_performance())
     report = pages.rack_health_report(warehouse, DateRange(date(2025, 4, 2), date(2025, 4, 3)))
-    for rows in (report["broken_sensors"], table.read_days({"2025-04-02", None})):
-        assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan_of(rows))
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan_of(report["broken_sensors"]))
+    listed = table.read_days({"2025-04-02", None}).inputFiles()
+    assert listed and all("/event_date=2025-04-02/" in path for path in listed)
 
 
 @pytest.mark.parametrize(

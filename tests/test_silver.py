@@ -1,6 +1,7 @@
 """Reading payloads. The damaged and hostile texts here are made up for the tests."""
 
 import json
+import math
 from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
@@ -45,9 +46,12 @@ def read(spark, feed, column, payloads):
 
 
 def read_values(spark, feed, key, json_values, column=None):
-    payloads = {text: f'{{"{key}": {text}}}' for text in json_values}
-    found = read(spark, feed, column or key, payloads.values())
-    return {text: found[payload] for text, payload in payloads.items()}
+    """What each JSON value reads as, which must not depend on the order of the keys."""
+    usual = {text: f'{{"facility_id":"F","{key}":{text}}}' for text in json_values}
+    unusual = {text: f'{{"{key}":{text},"facility_id":"F"}}' for text in json_values}
+    found = read(spark, feed, column or key, [*usual.values(), *unusual.values()])
+    assert all(found[usual[text]] == found[unusual[text]] for text in json_values)
+    return {text: found[payload] for text, payload in usual.items()}
 
 
 def test_only_whole_objects_have_keys(spark):
@@ -139,6 +143,32 @@ def test_epoch_time_wins_and_the_iso_fallback_can_be_switched_off(spark):
     assert times == {"both": at(2), "unreadable": None, "iso": None}
 
 
+def test_plain_and_nearly_plain_payloads_read_as_a_json_parser_reads_them(spark):
+    plain = '{"facility_id":"F","rack_id": "R 1", "status":7,"unit":"%","value":-10.5}'
+    payloads = {plain, plain.replace("-10.5", "9" * 400), plain.replace("R 1", "")}
+    for place in range(len(plain) + 1):
+        for character in ["", *'0 -.,:e"\\{}\n$𝐑']:
+            payloads.update(plain[:place] + character + plain[place + cut :] for cut in (0, 1))
+
+    def parsed(text):
+        try:
+            keys = json.loads(text, parse_int=float)
+        except json.JSONDecodeError:
+            return text, None, None
+        value = keys.get("value")
+        return text, keys.get("rack_id"), None if value in (None, math.inf) else value
+
+    columns = ("raw_payload", "rack_id", "value")
+    rows = silver.typed_readings(raw_frame(spark, payloads), SENSOR, *columns)
+    assert_same_rows(rows, list(map(parsed, payloads)))
+
+
+def test_a_payload_cut_off_inside_a_character_reads_as_nulls(spark):
+    cut_off = '{"facility_id":"F","rack_id":"é'.encode()[:-1]
+    raw = spark.range(1).select(F.lit(cut_off).cast("string").alias("raw_payload"))
+    assert tuples(silver.power_data(raw)) == [6 * (None,)]
+
+
 def test_only_the_exact_word_normal_is_healthy(spark):
     statuses = ["Normal", "Normal", "normal", "Normal ", "FAULT", None]
     raw = raw_frame(spark, [json.dumps({"status": status}) for status in statuses])

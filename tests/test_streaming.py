@@ -135,6 +135,20 @@ def test_a_reset_makes_a_stream_start_afresh(spark, demo_inputs, tmp_path):
     assert warehouse.gold("datacenter_efficiency").read().first().total_power_kw == 10
 
 
+def test_a_feed_cannot_be_streamed_again_in_other_company(demo_inputs, tmp_path):
+    warehouse = deployment.scratch_warehouse(demo_inputs)
+    inboxes = {feed: Deliveries(tmp_path / feed.name).inbox for feed in (SENSOR, POWER)}
+    stream_feeds(warehouse, {POWER: inboxes[POWER]}, continuous=False).awaitTermination()
+    with pytest.raises(ValueError, match="would reload"):
+        stream_feeds(warehouse, inboxes)
+
+
+def test_a_monitor_refuses_a_table_that_is_not_its_own(monitored):
+    monitored(FAULT_SESSIONS, fault(0))
+    with pytest.raises(FileExistsError):
+        monitored(SENSOR_STATE)
+
+
 def test_a_later_reading_withdraws_a_days_only_alert(demo_inputs, tmp_path):
     warehouse = deployment.scratch_warehouse(demo_inputs, "dim_rack", gold_tables=("rack_alerts",))
     deliveries = {feed: Deliveries(tmp_path / feed.name) for feed in (SENSOR, POWER)}

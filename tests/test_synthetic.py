@@ -12,7 +12,7 @@ from coldaisle.quality.payloads import validate_payloads
 from coldaisle.schemas import FACILITY, POWER, SENSOR
 from coldaisle.sources import demo, queries
 from coldaisle.sources.inputs import Inputs
-from coldaisle.sources.load_tests import LoadTest
+from coldaisle.sources.synthetic import LoadTest
 from tests.compare import defined_rows, tuples
 from tests.telemetry import at, epoch_ms
 
