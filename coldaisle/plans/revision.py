@@ -14,7 +14,7 @@ from coldaisle.plans.warehouse import Warehouse
 from coldaisle.schemas import POWER, SENSOR, Feed
 from coldaisle.session import run_together
 from coldaisle.sources import files
-from coldaisle.sources.tables import Table
+from coldaisle.sources.tables import Day, Table
 
 # Told the layer and name of each table as soon as it reflects a load.
 RefreshListener = Callable[[str, str], None]
@@ -39,6 +39,7 @@ def merge_load(
     deployment rebuilds from bronze, and so leaves such loads out.
     """
     first_attempt = warehouse.begin_load(load_id)
+    days_of_earlier_attempt = _load_days(warehouse, load_id)
     if keep_raw:
         load = bronze_append(warehouse, load, load_id)
 
@@ -49,7 +50,7 @@ def merge_load(
 
     run_together(warehouse.spark, [partial(append_silver, feed) for feed in load])
 
-    days = set().union(*(table.days() for table in _totalled_tables(warehouse, load_id)))
+    days = _load_days(warehouse, load_id) | days_of_earlier_attempt
     if not days or not warehouse.gold_tables:
         return
     totals = warehouse.totals()
@@ -113,5 +114,9 @@ def _totalled_tables(warehouse: Warehouse, load_id: str) -> list[Table]:
     return [warehouse.silver(feed).load(load_id) for feed in (SENSOR, POWER)]
 
 
+def _load_days(warehouse: Warehouse, load_id: str) -> set[Day]:
+    return set().union(*(table.days() for table in _totalled_tables(warehouse, load_id)))
+
+
 def _load_totals(warehouse: Warehouse, load_id: str) -> DataFrame:
     return rack_hour_totals(*(table.read() for table in _totalled_tables(warehouse, load_id)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coldaisle.session import new_run_folder
 from coldaisle.sources.inputs import Inputs
 
+FILES_PER_INCREMENT = 1000
 REPLAY_INCREMENTS = 3
 
 
@@ -17,7 +18,7 @@ class Inbox:
     """A folder of Parquet files. ``files_per_increment`` bounds the size of a micro-batch."""
 
     path: str
-    files_per_increment: int = 1000
+    files_per_increment: int = FILES_PER_INCREMENT
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of present and future files, each with its file's time as ``arrived_at``."""
@@ -35,7 +36,7 @@ def replay(inputs: Inputs, name: str, increments: int = REPLAY_INCREMENTS) -> In
     rows = inputs.table(name)
     file_count = len(rows.inputFiles())
     if file_count >= increments:
-        return Inbox(inputs.path(name), ceil(file_count / increments))
+        return Inbox(inputs.path(name), min(ceil(file_count / increments), FILES_PER_INCREMENT))
     inbox = Inbox(new_run_folder(inputs.spark), inputs.spark.sparkContext.defaultParallelism)
     # The hash spreads rows that share one arrival time.
     order = ["loaded_at", F.xxhash64(*rows.columns)]

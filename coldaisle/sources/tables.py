@@ -64,9 +64,12 @@ class Table:
         return self.scan().drop(*self._partitions)
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of some days. The files of other days are not even listed."""
-        parts = map(self.load, self.load_ids()) if self.by_load else [self]
-        paths = [part._day(day).path for part in parts for day in part.days().intersection(days)]
+        """The rows of some days. Without load folders, other days' files are not even listed."""
+        if self.by_load:
+            folder = F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(_NULL_PARTITION))
+            wanted = folder.isin([day or _NULL_PARTITION for day in days])
+            return self.scan().where(wanted).drop(*self._partitions)
+        paths = [self._day(day).path for day in self.days().intersection(days)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_between(self, first: date | None, last: date | None) -> DataFrame:

@@ -7,19 +7,26 @@ from coldaisle.session import SHARED_FOLDER_SETTING, build_session
 from tests.odd_fleet import odd_tables
 from tests.telemetry import write_inputs
 
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone that is off UTC by a fraction of an hour, which no result may show."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[4]", **settings)
+    session = build_session("local[*]", **settings)
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
@@ -70,10 +77,4 @@ def settings(spark):
 @pytest.fixture
 def many_partitions(settings):
     """Keeps small inputs spread over several tasks, as large ones would be."""
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(MANY_PARTITIONS)

@@ -103,6 +103,13 @@ def test_merging_a_load_again_counts_it_once(spark, deployed, both_loads):
     assert_holds_all_of(deployed, both_loads)
 
 
+def test_a_corrected_load_replaces_its_first_version_on_every_day(spark, deployed, both_loads):
+    misdated = {"sensor_raw": [sensor("R001", at(99), 20)], "power_raw": [power("R001", at(99), 9)]}
+    for tables in (misdated, LATE_LOAD):
+        revision.merge_load(deployed, as_load(spark, tables), "late")
+    assert_holds_all_of(deployed, both_loads)
+
+
 @pytest.mark.parametrize(
     ("table_name", "lose_days"),
     [("rack_hour_totals", False), ("rack_hour_totals", True), ("facility_summary", True)],
