@@ -14,8 +14,8 @@ from coldaisle.schemas import HUMIDITY, TEMPERATURE
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# A percentile's rank is off by at most one part in this many.
-RANK_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and off by about 0.2% in rank beyond.
+QUANTILE_SKETCH_SIZE = 2000
 # 2**14 HyperLogLog buckets give a standard error of about 0.8% in 16 kB.
 DISTINCT_COUNT_BITS = 14
 # With this many counters, a rack's message count is off by less than 0.04% of its feed.
@@ -25,17 +25,28 @@ MERGE_LANES = 64
 
 
 def climate_percentiles(readings: DataFrame, dim_rack: DataFrame) -> DataFrame:
-    """The estimated median and tails of temperature and humidity per facility and UTC date."""
-    estimates = F.percentile_approx("value", list(PERCENTILES.values()), RANK_ACCURACY)
-    return (
+    """The estimated median and tails of temperature and humidity per facility and UTC date.
+
+    Each rack's day is sketched first, so only sketches are shuffled and joined.
+    """
+    rack_days = (
         readings.where(F.col("type").isin(TEMPERATURE, HUMIDITY) & present("timestamp", "value"))
-        .join(facility_racks(dim_rack), "rack_id")
-        .groupBy("facility_id", utc_date("timestamp").alias("reading_date"), "type")
+        .groupBy("rack_id", utc_date("timestamp").alias("reading_date"), "type")
         .agg(
             F.count("*").alias("readings"),
-            *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)),
+            F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
+    group = ["facility_id", "reading_date", "type"]
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(PERCENTILES.values())))
+    named = [F.get("estimates", place).alias(name) for place, name in enumerate(PERCENTILES)]
+    return (
+        rack_days.join(facility_racks(dim_rack), "rack_id")
+        .groupBy(*group)
+        .agg(F.sum("readings").alias("readings"), estimates.alias("estimates"))
+        .select(*group, "readings", *named)
+    )
 
 
 def daily_sensor_sketches(
@@ -44,10 +55,12 @@ def daily_sensor_sketches(
     """Per datacenter and UTC date, its number of readings and a sketch of their sensor ids."""
     return (
         readings.where(present("sensor_id", "timestamp"))
+        .groupBy("rack_id", "sensor_id", utc_date("timestamp").alias("reading_date"))
+        .agg(F.count("*").alias("readings"))
         .join(datacenter_racks(dim_rack, dim_facility), "rack_id")
-        .groupBy("datacenter_id", utc_date("timestamp").alias("reading_date"))
+        .groupBy("datacenter_id", "reading_date")
         .agg(
-            F.count("*").alias("readings"),
+            F.sum("readings").alias("readings"),
             F.hll_sketch_agg(F.xxhash64("sensor_id"), DISTINCT_COUNT_BITS).alias("sketch"),
         )
     )

@@ -4,12 +4,14 @@ Rows are range-partitioned into slices of similar size, however the values are s
 Only one count per slice is then added up in order; the rest is work within a slice.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import any_of, or_zero, sum_or_zero, value_when
+from coldaisle.functions.measures import any_of, sum_or_zero, value_when
 from coldaisle.session import checkpoint
 
 # Gives a place in ascending order, counted from 1, for a number of values.
@@ -24,12 +26,12 @@ def percentile_place(percent: int) -> Place:
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in an order that has no ties."""
     sliced = _sliced(rows, order)
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"))
-    offsets = offsets.select("_slice", F.sum("_rows").over(earlier_slices).alias("_before"))
+    # One count per shuffle partition, however many rows there are.
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    offsets = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    rows_before = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("_slice")]
     within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    rank = or_zero("_before") + within_slice
-    return sliced.join(offsets, "_slice").select(*rows.columns, rank.alias(name))
+    return sliced.select(*rows.columns, (rows_before + within_slice).alias(name))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 A window over a whole series would put a flooding sensor or facility into one task. These
 work hour by hour, and only the rows at the edges of each hour meet the rest of the series.
+For that step a row is keyed by the hour that it lies inside of, which is null at an edge.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import holds, present
@@ -24,7 +25,8 @@ def with_next_time(points: DataFrame, keys: Sequence[str], time: str, name: str)
     local = points.withColumns(
         {"_previous": F.lag(time).over(in_hour), "_next": F.lead(time).over(in_hour)}
     )
-    edges = _across_hours(keys, hour, ~present("_previous", "_next")).orderBy(time)
+    inside_hour = F.when(present("_previous", "_next"), hour)
+    edges = Window.partitionBy(*keys, inside_hour).orderBy(time)
     return local.select(*points.columns, F.coalesce("_next", F.lead(time).over(edges)).alias(name))
 
 
@@ -149,8 +151,3 @@ def _opening_states(states: DataFrame, shares: DataFrame, key: str) -> DataFrame
         .withColumn("state", F.last("state", ignorenulls=True).over(earlier))
         .where(present("_shares", "state"))
     )
-
-
-def _across_hours(keys: Sequence[str], hour: Column, at_edge: Column) -> WindowSpec:
-    """A window in which a series' edge rows meet, while the others stay in their own hour."""
-    return Window.partitionBy(*keys, F.when(~at_edge, hour))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle import schemas
 from coldaisle.operators import gold
 from coldaisle.operators.alerts import rack_alerts
-from coldaisle.schemas import DIMENSIONS, FEEDS, Feed, Profile
+from coldaisle.schemas import DIMENSIONS, FEEDS, POWER, SENSOR, Feed, Profile
 from coldaisle.sources import files
 from coldaisle.sources.tables import Table, checked_load_id
 
 LAYERS = ("bronze", "silver", "gold")
-GOLD_TABLES = ("rack_performance", "facility_summary", "datacenter_efficiency")
 
-_GOLD_SCHEMAS = {
-    "rack_performance": schemas.RACK_PERFORMANCE,
-    "facility_summary": schemas.FACILITY_SUMMARY,
-    "datacenter_efficiency": schemas.DATACENTER_EFFICIENCY,
-    "rack_alerts": schemas.RACK_ALERTS,
-}
 _SETTINGS_FILE = "_warehouse.json"
 
 
+@dataclass(frozen=True)
+class GoldDefinition:
+    """A gold table's inputs, and its rows as a function of profile, totals and dimensions."""
+
+    schema: str
+    feeds: tuple[Feed, ...]
+    dimensions: tuple[str, ...]
+    rows: Callable[..., DataFrame]
+
+
+GOLD_DEFINITIONS = {
+    "rack_performance": GoldDefinition(
+        schemas.RACK_PERFORMANCE,
+        feeds=(SENSOR, POWER),
+        dimensions=("dim_rack",),
+        rows=lambda profile, *inputs: gold.rack_performance(*inputs),
+    ),
+    "facility_summary": GoldDefinition(
+        schemas.FACILITY_SUMMARY,
+        feeds=(SENSOR, POWER),
+        dimensions=("dim_rack", "dim_facility"),
+        rows=lambda profile, *inputs: gold.facility_summary(*inputs, profile),
+    ),
+    "datacenter_efficiency": GoldDefinition(
+        schemas.DATACENTER_EFFICIENCY,
+        feeds=(POWER,),
+        dimensions=("dim_rack", "dim_facility"),
+        rows=lambda profile, *inputs: gold.datacenter_efficiency(*inputs),
+    ),
+    "rack_alerts": GoldDefinition(
+        schemas.RACK_ALERTS,
+        feeds=(SENSOR, POWER),
+        dimensions=("dim_rack",),
+        rows=lambda profile, *inputs: rack_alerts(gold.rack_performance(*inputs)),
+    ),
+}
+
+# The gold tables that a warehouse keeps unless it is created with others.
+GOLD_TABLES = ("rack_performance", "facility_summary", "datacenter_efficiency")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Parquet tables under ``<root>/<layer>/<table>``, to be written by one job at a time.
@@ -65,7 +100,7 @@ class Warehouse:
             return cls.open(spark, root)
         if any(files.list_names(spark, f"{root}/{layer}") for layer in LAYERS):
             raise FileExistsError(f"{root} holds tables that are not part of a warehouse")
-        if unknown := set(gold_tables) - set(_GOLD_SCHEMAS):
+        if unknown := set(gold_tables) - set(GOLD_DEFINITIONS):
             raise ValueError(f"Unknown gold tables: {sorted(unknown)}")
         for layer in LAYERS:
             files.make_folder(spark, f"{root}/{layer}")
@@ -97,19 +132,14 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/gold/{name}", DIMENSIONS[name])
 
     def gold(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/gold/{name}", _GOLD_SCHEMAS[name], "time_window")
+        path = f"{self.root}/gold/{name}"
+        return Table(self.spark, path, GOLD_DEFINITIONS[name].schema, "time_window")
 
     def gold_rows(self, name: str, totals: DataFrame) -> DataFrame:
         """What a gold table holds for these totals, under the stored dimensions."""
-        dim_rack = self.dimension("dim_rack").read()
-        if name == "rack_performance":
-            return gold.rack_performance(totals, dim_rack)
-        if name == "rack_alerts":
-            return rack_alerts(gold.rack_performance(totals, dim_rack))
-        dim_facility = self.dimension("dim_facility").read()
-        if name == "facility_summary":
-            return gold.facility_summary(totals, dim_rack, dim_facility, self.profile)
-        return gold.datacenter_efficiency(totals, dim_rack, dim_facility)
+        definition = GOLD_DEFINITIONS[name]
+        dimensions = [self.dimension(each).read() for each in definition.dimensions]
+        return definition.rows(self.profile, totals, *dimensions)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """Every table by layer and name."""

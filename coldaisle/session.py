@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +55,10 @@ def new_run_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, for a plan that reads them several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    in_use = urlparse(context.getCheckpointDir() or "").path
+    if not PurePosixPath(in_use).is_relative_to(urlparse(folder).path):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

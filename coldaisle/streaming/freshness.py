@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.functions.time import SECOND
-from coldaisle.plans.warehouse import Warehouse
-from coldaisle.schemas import FEEDS, FRESHNESS_TARGET_SECONDS, POWER, SENSOR
+from coldaisle.plans.warehouse import GOLD_DEFINITIONS, Warehouse
+from coldaisle.schemas import FEEDS, FRESHNESS_TARGET_SECONDS
 from coldaisle.sources import files
 
 _LOG_FOLDER = "refresh_log"
@@ -17,10 +17,7 @@ _LOG_SCHEMA = (
 )
 _FEEDS_OF_TABLE = {
     **{feed.silver_table: (feed,) for feed in FEEDS},
-    "rack_performance": (SENSOR, POWER),
-    "rack_alerts": (SENSOR, POWER),
-    "facility_summary": (SENSOR, POWER),
-    "datacenter_efficiency": (POWER,),
+    **{name: definition.feeds for name, definition in GOLD_DEFINITIONS.items()},
 }
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.plans.deployment import scratch_warehouse
-from coldaisle.plans.warehouse import GOLD_TABLES, Warehouse
+from coldaisle.plans.warehouse import GOLD_DEFINITIONS, GOLD_TABLES, Warehouse
 from coldaisle.schemas import FACILITY, FEEDS, POWER, SENSOR, Feed, Profile
 from coldaisle.session import new_run_folder, run_together
 from coldaisle.sources.inbox import replay
@@ -15,13 +15,11 @@ from coldaisle.streaming.freshness import refresh_lag
 from coldaisle.streaming.monitors import FAULT_SESSIONS, SENSOR_STATE, SLIDING_POWER, Monitor
 from coldaisle.streaming.warehouse import stream_batches, stream_feeds
 
-_HIERARCHY = ("dim_rack", "dim_facility")
-
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered batches through all layers, and give the facility summary."""
     inputs = Inputs(spark, data_dir)
-    warehouse = scratch_warehouse(inputs, *_HIERARCHY, profile=Profile.REFRESH)
+    warehouse = scratch_warehouse(inputs, "dim_rack", "dim_facility", profile=Profile.REFRESH)
     inbox = replay(inputs, "payload_batches")
     stream_batches(warehouse, inbox, continuous=False).awaitTermination()
     return warehouse.gold("facility_summary").read()
@@ -83,7 +81,7 @@ def stream_rack_sliding_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed(inputs: Inputs, feeds: Sequence[Feed], gold_tables: tuple[str, ...]) -> Warehouse:
-    dimensions = _HIERARCHY if gold_tables else ()
+    dimensions = {name for table in gold_tables for name in GOLD_DEFINITIONS[table].dimensions}
     warehouse = scratch_warehouse(inputs, *dimensions, gold_tables=gold_tables)
     replays = [partial(replay, inputs, feed.raw_table) for feed in feeds]
     inboxes = dict(zip(feeds, run_together(inputs.spark, replays)))

@@ -39,6 +39,18 @@ def test_percentile_estimates_are_within_a_percent_of_their_rank(spark, data_dir
             assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 
+def test_percentile_estimates_hold_when_a_flooding_rack_is_merged_with_small_ones(spark):
+    readings = spark.range(600_000).selectExpr(
+        "string(if(id < 200000, 0, id % 50)) AS rack_id",
+        "'humidity' AS type",
+        "timestamp_millis(id) AS timestamp",
+        "id / 600000 AS value",
+    )
+    dim_rack = frame(spark, DIMENSIONS["dim_rack"], [(str(n), "F", None, None) for n in range(50)])
+    [(*_, count, p50, p95, p99)] = tuples(sketches.climate_percentiles(readings, dim_rack))
+    assert count == 600_000 and (p50, p95, p99) == pytest.approx((0.5, 0.95, 0.99), abs=0.005)
+
+
 def test_sensor_estimates_match_exact_counts_per_day_and_overall(spark, data_dir):
     listings = Views(spark, data_dir).table("dim_facility").select("facility_id", "datacenter_id")
     parents = set(tuples(listings.dropna()))

@@ -9,7 +9,7 @@ import pytest
 from coldaisle.plans import deployment, queries, revision
 from coldaisle.plans.warehouse import GOLD_TABLES, Warehouse
 from coldaisle.schemas import POWER, RACK_UPDATES, RAW, SENSOR, Profile
-from coldaisle.session import shared_folder
+from coldaisle.session import checkpoint, shared_folder
 from coldaisle.sources.batches import payloads_by_feed
 from coldaisle.sources.demo import DEMO_DIMENSIONS
 from coldaisle.sources.inputs import Inputs
@@ -187,6 +187,12 @@ def test_one_off_runs_write_under_the_shared_folder(spark, odd_dir):
     assert stored and all(urlparse(path).path.startswith(folder) for path in stored)
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("coldaisle.session.shared_folder", lambda session: tmp_path.as_uri())
+    assert checkpoint(spark.range(3)).count() == 3
+    assert list(tmp_path.rglob("part-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(
