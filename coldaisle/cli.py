@@ -39,7 +39,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.run(spark or build_session(options.master), options)
+    try:
+        result = options.run(spark or build_session(options.master), options)
+    except (FileExistsError, FileNotFoundError) as wrong_folder:
+        raise SystemExit(str(wrong_folder)) from wrong_folder
     if result is not None:
         result.show(options.rows, truncate=60)
 

@@ -45,6 +45,11 @@ def sum_or_zero(figure: Column | str) -> Column:
     return or_zero(F.sum(figure))
 
 
+def finite(figure: Column | str) -> Column:
+    """A figure, or null where absurd readings have made it overflow."""
+    return value_when(F.abs(figure) < float("inf"), figure)
+
+
 def clamp(figure: Column, low: float, high: float) -> Column:
     """A figure held within bounds. Null stays null."""
     return F.when(figure < low, low).when(figure > high, high).otherwise(figure)

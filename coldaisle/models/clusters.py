@@ -6,10 +6,10 @@ from math import ceil
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import DECIMALS, present
+from coldaisle.functions.measures import DECIMALS, finite, present
 from coldaisle.functions.time import hour_of_day
 from coldaisle.session import checkpoint, run_together
 from coldaisle.sources.tables import save
@@ -54,10 +54,11 @@ def daily_profiles(power: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("hour", "kw"))).alias("curve"),
         )
     )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(23)),
-        lambda hour: F.coalesce(F.try_element_at("curve", hour) / F.col("mean_kw"), F.lit(1.0)),
-    )
+
+    def relative_power(hour: Column) -> Column:
+        return F.coalesce(finite(F.try_element_at("curve", hour) / F.col("mean_kw")), F.lit(1.0))
+
+    profile = F.transform(F.sequence(F.lit(0), F.lit(23)), relative_power)
     return racks.where(F.col("readings") >= MIN_READINGS).select(
         "rack_id", "readings", profile.alias("profile")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldaisle.analytics.weather import with_hourly_weather
-from coldaisle.functions.measures import clamp, or_zero, present, safe_ratio
+from coldaisle.functions.measures import clamp, finite, or_zero, present, safe_ratio
 from coldaisle.functions.time import DAY, micros_between, utc_midnight
 from coldaisle.models.evaluation import ModelRun, absolute_errors, publish_run
 from coldaisle.operators.frames import join_null_safe
@@ -65,7 +65,7 @@ def cooling_load_model(
 def _fit_racks(hours: DataFrame) -> DataFrame:
     """Each rack's means, and the covariances of its ratio, the weather and time."""
     rack = Window.partitionBy(*RACK)
-    ratio = F.col("avg_cooling_kw") / F.col("avg_power_kw")
+    ratio = finite(F.col("avg_cooling_kw") / F.col("avg_power_kw"))
     median = F.col("median_ratio")
     warmer = or_zero(F.col("outdoor") - F.avg("outdoor").over(rack))
     return (
@@ -116,5 +116,5 @@ def _predict(hours: DataFrame, racks: DataFrame, fleet: DataFrame) -> DataFrame:
         "avg_power_kw",
         "avg_cooling_kw",
         (power * F.col("overall_ratio")).alias("baseline_cooling_kw"),
-        (power * ratio).alias("predicted_cooling_kw"),
+        or_zero(finite(power * ratio)).alias("predicted_cooling_kw"),
     )

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import or_zero, present, total
+from coldaisle.functions.measures import finite, or_zero, present, total
 from coldaisle.functions.time import HOUR, hour_of_day, offset_time, time_bucket, utc_midnight
 from coldaisle.models.evaluation import ModelRun, absolute_errors, publish_run
 from coldaisle.operators.totals import RACK_HOUR
@@ -48,7 +48,7 @@ def _daily_curves(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("rack_id", hour_of_day("time_window").alias("hour"))
         .agg(
-            F.median("actual_power_kw").alias("median_kw"),
+            F.median(finite("actual_power_kw")).alias("median_kw"),
             F.sum("actual_power_kw").alias("summed_kw"),
             F.count("*").alias("days"),
         )
@@ -77,5 +77,5 @@ def _forecast(curves: DataFrame, day: date) -> DataFrame:
         "rack_id",
         offset_time(utc_midnight(day), hour * HOUR).alias("time_window"),
         "baseline_power_kw",
-        F.coalesce(smoothed, "baseline_power_kw").alias("forecast_power_kw"),
+        or_zero(finite(F.coalesce(smoothed, "baseline_power_kw"))).alias("forecast_power_kw"),
     )

@@ -12,6 +12,9 @@ from coldaisle.sources.inputs import Inputs
 FILES_PER_INCREMENT = 1000
 REPLAY_INCREMENTS = 3
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -22,8 +25,8 @@ class Inbox:
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of present and future files, each with its file's time as ``arrived_at``."""
-        reader = spark.readStream.schema(schema)
-        rows = reader.option("maxFilesPerTrigger", self.files_per_increment).parquet(self.path)
+        limits = {"maxFilesPerTrigger": self.files_per_increment, "maxFileAge": _ANY_AGE}
+        rows = spark.readStream.schema(schema).options(**limits).parquet(self.path)
         return rows.select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 

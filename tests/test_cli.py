@@ -58,3 +58,8 @@ def test_loading_a_live_warehouse_in_every_way(spark, run, tmp_path):
 def test_a_stream_needs_exactly_one_kind_of_inbox(run, tmp_path):
     with pytest.raises(SystemExit, match="either"):
         run("stream", tmp_path)
+
+
+def test_a_missing_warehouse_is_named(run, tmp_path):
+    with pytest.raises(SystemExit, match="No warehouse at"):
+        run("inventory", tmp_path)

@@ -1,6 +1,7 @@
 """Models against brute force where their result is exact, and on held-out rows elsewhere."""
 
 import math
+import sys
 from datetime import UTC, date, datetime
 
 import numpy as np
@@ -12,7 +13,9 @@ from coldaisle.models import clusters, cooling, evaluation, forecast, outliers,
 from coldaisle.models.weather_fit import HUBER_DELTA, huber_line
 from coldaisle.plans.views import Views
 from coldaisle.schemas import FACILITY_READINGS, RACK_PERFORMANCE
+from tests import telemetry
 from tests.compare import assert_same_rows, defined_rows, tuples
+from tests.odd_fleet import odd_tables
 from tests.telemetry import at, frame
 
 CUTOFF = date(2025, 4, 6)
@@ -191,6 +194,23 @@ def test_the_forecast_covers_a_whole_day_from_a_lopsided_history(spark, tmp_path
     assert_same_rows(run.scores, expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (queries.rack_load_clusters, "distance"),
+        (queries.rack_power_forecast, "forecast_power_kw"),
+        (queries.cooling_load_model, "predicted_cooling_kw"),
+    ],
+)
+def test_readings_that_overflow_a_sum_leave_results_finite(spark, tmp_path, query, column):
+    tables = odd_tables()
+    largest = sys.float_info.max
+    for hour in (10, 34, 130):
+        tables["power_raw"] += 2 * [telemetry.power("R1", at(hour), largest, largest)]
+    values = tuples(query(spark, telemetry.write_inputs(tmp_path, **tables)).select(column))
+    assert values and all(math.isfinite(value) for (value,) in values)
+
+
 def test_overheating_is_labelled_by_the_very_next_hour(spark, odd_dir):
     expected = [
         (*rack, time, round(hours[time + ONE_HOUR][0], 9) > 41)

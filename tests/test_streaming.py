@@ -1,5 +1,6 @@
 """Streams end where the batch definitions do, across late data, restarts and crashes."""
 
+import os
 import random
 import time
 from datetime import UTC, datetime
@@ -32,10 +33,12 @@ class Deliveries:
         self._paths = (folder / f"{number}.parquet" for number in count())
         self._schema = schema
 
-    def add(self, rows):
+    def add(self, rows, days_old=0):
         path = next(self._paths)
         hidden = path.with_name(f".{path.name}")
         write_file(hidden, self._schema, rows)
+        written_at = time.time() - days_old * 86_400
+        os.utime(hidden, (written_at, written_at))
         hidden.rename(path)
 
 
@@ -135,6 +138,24 @@ def test_a_reset_makes_a_stream_start_afresh(spark, demo_inputs, tmp_path):
     assert warehouse.gold("datacenter_efficiency").read().first().total_power_kw == 10
 
 
+def test_a_file_written_weeks_before_it_arrives_is_still_read(demo_inputs, tmp_path):
+    warehouse = deployment.scratch_warehouse(demo_inputs, gold_tables=())
+    deliveries = Deliveries(tmp_path / "inbox")
+    for days_old in (0, 30):
+        deliveries.add([power("R001", at(1), 10, 3)], days_old)
+        stream_feeds(warehouse, {POWER: deliveries.inbox}, continuous=False).awaitTermination()
+    assert warehouse.silver(POWER).read().count() == 2
+
+
+def test_a_repeated_key_costs_a_streamed_batch_none_of_its_payloads(spark, demo_inputs, tmp_path):
+    fresh = Inputs(spark.newSession(), demo_inputs.folder)
+    warehouse = deployment.scratch_warehouse(fresh, gold_tables=())
+    deliveries = Deliveries(tmp_path / "inbox", PAYLOAD_BATCHES)
+    deliveries.add([(1, "power", '[{"a": 1, "a": 2, "rack_id": "R1"}, {"rack_id": "R2"}]', START)])
+    stream_batches(warehouse, deliveries.inbox, continuous=False).awaitTermination()
+    assert_same_rows(warehouse.silver(POWER).read().select("rack_id"), [("R1",), ("R2",)])
+
+
 def test_a_feed_cannot_be_streamed_again_in_other_company(demo_inputs, tmp_path):
     warehouse = deployment.scratch_warehouse(demo_inputs)
     inboxes = {feed: Deliveries(tmp_path / feed.name).inbox for feed in (SENSOR, POWER)}
