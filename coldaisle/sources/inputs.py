@@ -39,9 +39,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores if their scan would leave half of the cores idle.
 
     JSON text compresses so well that a few file splits can hold a lot of parsing. An input
-    with enough splits, as every large one has, is not shuffled.
+    with enough splits, as every large one has, is not shuffled. Rows are dealt in turn, not
+    by a key, because a bulk load has the same arrival time throughout.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, "loaded_at")
+    return rows.repartition(cores)
