@@ -157,8 +157,8 @@ class PassageIndex:
         firsts = offsets(list(map(len, points)))
         folded, origins = fold(np.concatenate(points))
         bounds = np.searchsorted(origins, firsts)
-        # Texts are searched as one line, with gaps between them that no edit budget bridges.
-        gap = np.zeros(self.overlap + 1, folded.dtype)
+        # Texts are searched as one line, with gaps so wide that no band holds copies from two.
+        gap = np.zeros(self.band_width, folded.dtype)
         pieces = np.split(folded, bounds[1:-1])
         line = np.concatenate([gap, *(part for piece in pieces for part in (piece, gap))])
         shifts = len(gap) * np.arange(1, len(bounds) + 1)
@@ -167,7 +167,7 @@ class PassageIndex:
         stretches = [[] for _ in texts]
         latest = {}
         for start, end, edits, passage in sorted(self._verified(line)):
-            row = np.searchsorted(gap_starts, start + len(gap), side="right") - 1
+            row = np.searchsorted(gap_starts, start, side="right") - 1
             first = max(start - shifts[row], bounds[row])
             last = min(end - shifts[row], bounds[row + 1] - 1) - 1
             start, end = origins[first] - firsts[row], origins[last] + 1 - firsts[row]

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -212,7 +213,7 @@ def _read_records(
 def _open(path: str, content: pa.Scalar) -> BinaryIO:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
-    store, location = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    store, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), ":/@"))
     return io.BufferedReader(store.open_input_file(location), BATCH_BYTES)
 
 
