@@ -8,6 +8,7 @@ A few terms decide among millions, so the model is grown by grafting (Perkins, L
 Theiler, JMLR 2003). Spark ranks all terms of the sample by how much they would mend the
 current mistakes, the best ones join the model, and a lasso penalty drops those that turn out
 idle. The rare words of one much-copied text thus give way to terms that explain many texts.
+The commonest terms are always tried too, because a term may matter in pairs only.
 """
 
 from dataclasses import dataclass
@@ -27,10 +28,13 @@ STEM_BYTES = 5
 FACTORS = 4
 GRAFTS = 3
 TERMS_PER_GRAFT = 256
+COMMON_TERMS = 32
 BATCH_EXAMPLES = 1024
-# What a unit of weight or of factor length costs, in nats of the whole sample's likelihood.
-WEIGHT_PENALTY = 0.5
-FACTOR_PENALTY = 1.5
+# Penalties in nats of the whole sample's likelihood. A term pays the first two times the root
+# of the number of clean examples that hold it, which is how its chance evidence grows.
+WEIGHT_LASSO = 0.3
+FACTOR_RIDGE = 0.25
+WEIGHT_RIDGE = 0.02
 
 _IN_WORD = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
@@ -63,7 +67,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 30_000,
     factors: int = FACTORS,
-    steps: int = 600,
+    steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents.
@@ -79,9 +83,9 @@ def train_toxicity_model(
         )
     )
     random, no_terms = np.random.default_rng(seed), np.zeros(0, np.int64)
-    model = _fit(sample, no_terms, factors, steps, random)
+    model, common = _fit(sample, no_terms, factors, steps, random), _common_terms(sample)
     for _ in range(GRAFTS):
-        terms = np.union1d(model.terms, _promising_terms(sample, model))
+        terms = np.unique(np.concatenate([model.terms, common, _promising_terms(sample, model)]))
         model = _fit(sample, terms, factors, steps, random)
     return model
 
@@ -107,6 +111,11 @@ def _known_terms(term_lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, n
     return rows.to_numpy(), places.drop_null().to_numpy()
 
 
+def _common_terms(sample: DataFrame) -> np.ndarray:
+    counts = sample.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return _top_terms(counts, "count", COMMON_TERMS)
+
+
 def _promising_terms(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
     """The new terms whose own weight would lower the model's loss most, by a score test."""
 
@@ -116,15 +125,18 @@ def _promising_terms(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
 
     chance = F.col("chance")
     gain = F.sum(F.col("label") - chance) ** 2 / (F.sum(chance * (1 - chance)) + 1)
-    best = (
+    gains = (
         sample.withColumn("chance", probability.asNondeterministic()("terms"))
         .select("label", "chance", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.round(gain, 6).alias("gain"), F.count("*").alias("texts"))
         .where((F.col("texts") > 1) & ~F.col("term").isin(model.terms.tolist()))
-        .orderBy(F.desc("gain"), "term")
-        .limit(TERMS_PER_GRAFT)
     )
+    return _top_terms(gains, "gain", TERMS_PER_GRAFT)
+
+
+def _top_terms(terms: DataFrame, measure: str, count: int) -> np.ndarray:
+    best = terms.orderBy(F.desc(measure), "term").limit(count)
     return np.array([row.term for row in best.collect()], np.int64)
 
 
@@ -175,15 +187,17 @@ def _fit(
     }
     if not len(targets):
         return ToxicityModel(terms, start | {"bias": np.array([-np.inf])})
+    in_clean = lists.filter(targets == 0).flatten().to_numpy()
+    costs = np.sqrt(np.bincount(in_clean, minlength=len(terms)) + 1)
 
     def batch_gradient(weights: Weights) -> Weights:
         chosen = random.choice(len(targets), min(BATCH_EXAMPLES, len(targets)), replace=False)
         batch = lists.take(chosen)
         rows, columns = pc.list_parent_indices(batch).to_numpy(), batch.flatten().to_numpy()
         slopes = _gradient(weights, rows, columns.astype(np.intp), targets[chosen])
-        linear = WEIGHT_PENALTY * weights["linear"] / (np.abs(weights["linear"]) + 0.01)
-        lengths = np.linalg.norm(weights["factors"], axis=1, keepdims=True)
-        paired = FACTOR_PENALTY * weights["factors"] / (lengths + 0.3)
+        signs = weights["linear"] / (np.abs(weights["linear"]) + 0.01)
+        linear = WEIGHT_LASSO * costs * signs + WEIGHT_RIDGE * weights["linear"]
+        paired = FACTOR_RIDGE * costs[:, None] * weights["factors"]
         return slopes | {
             "linear": slopes["linear"] + linear / len(targets),
             "factors": slopes["factors"] + paired / len(targets),
