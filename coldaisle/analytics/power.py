@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import (
+    net_mean,
+    net_sum,
     or_zero,
     present,
     pue,
@@ -43,7 +45,7 @@ def power_cooling_stats(power: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, its readings and the sum and mean of power and of cooling."""
     return power.groupBy(*keys).agg(
         F.count("*").alias("readings"),
-        F.sum("power_kw").alias("total_power_kw"),
+        net_sum("power_kw").alias("total_power_kw"),
         F.avg("power_kw").alias("avg_power_kw"),
         F.sum("cooling_kw").alias("total_cooling_kw"),
         F.avg("cooling_kw").alias("avg_cooling_kw"),
@@ -96,7 +98,7 @@ def rack_daily_energy(power: DataFrame) -> DataFrame:
     stretches = (
         power.where(present("rack_id", "timestamp", "power_kw"))
         .groupBy("rack_id", "timestamp")
-        .agg(F.avg("power_kw").alias("kw"), time_bucket("timestamp", _STRETCH).alias("stretch"))
+        .agg(net_mean("power_kw").alias("kw"), time_bucket("timestamp", _STRETCH).alias("stretch"))
         .withColumn("held", micros_between("timestamp", F.lead("timestamp").over(in_stretch)))
         .groupBy("rack_id", "stretch")
         .agg(
@@ -146,7 +148,7 @@ def hierarchy_power_rollup(
     sums = [
         sum_or_zero("readings").alias("readings"),
         F.count_distinct("member").alias("racks"),
-        F.sum("total_power_kw").alias("total_power_kw"),
+        net_sum("total_power_kw").alias("total_power_kw"),
         F.sum("total_cooling_kw").alias("cooling_kw"),
     ]
     level = (
@@ -183,10 +185,10 @@ def facility_peak_demand(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
     demand = (
         power.where(present("timestamp", "power_kw"))
         .groupBy("rack_id", time_bucket("timestamp", HOUR).alias("hour"))
-        .agg(F.avg("power_kw").alias("kw"))
+        .agg(net_mean("power_kw").alias("kw"))
         .join(facility_racks(dim_rack), "rack_id")
         .groupBy("facility_id", "hour")
-        .agg(F.sum("kw").alias("kw"))
+        .agg(net_sum("kw").alias("kw"))
     )
     return demand.groupBy("facility_id", utc_date("hour").alias("reading_date")).agg(
         F.count("*").alias("hours_observed"),
@@ -206,14 +208,14 @@ def top_cooling_racks(power: DataFrame, dim_rack: DataFrame, count: int = 3) ->
     rack_days = checkpoint(
         power.where(present("timestamp", "cooling_kw"))
         .groupBy("rack_id", utc_date("timestamp").alias("reading_date"))
-        .agg(F.avg("cooling_kw").alias("avg_cooling_kw"))
+        .agg(net_mean("cooling_kw").alias("avg_cooling_kw"))
         .join(facility_racks(dim_rack), "rack_id")
     )
     highest_first = Window.partitionBy(*facility_day).orderBy(
         settled("avg_cooling_kw").desc(), "rack_id"
     )
     facility_cooling = rack_days.groupBy(*facility_day).agg(
-        F.sum("avg_cooling_kw").alias("facility_kw")
+        net_sum("avg_cooling_kw").alias("facility_kw")
     )
     return (
         rack_days.withColumn("cooling_rank", F.row_number().over(highest_first))

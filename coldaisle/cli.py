@@ -3,25 +3,27 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.catalog import QUERIES
 from coldaisle.plans import deployment, revision
+from coldaisle.plans.stock import inventory
 from coldaisle.plans.warehouse import Warehouse
+from coldaisle.quality.audit import audit_gold
 from coldaisle.reports import pages
 from coldaisle.reports.selection import DateRange
 from coldaisle.schemas import FEEDS, Profile
 from coldaisle.session import build_session
-from coldaisle.sources.batches import payloads_by_feed
-from coldaisle.sources.demo import write_demo_inputs
+from coldaisle.sources.batches import with_redeliveries
+from coldaisle.sources.compaction import TARGET_FILE_BYTES
 from coldaisle.sources.inbox import Inbox
 from coldaisle.sources.inputs import Inputs
 from coldaisle.sources.tables import save
 from coldaisle.streaming.freshness import refresh_lag
 from coldaisle.streaming.monitors import FAULT_SESSIONS, SENSOR_STATE, SLIDING_POWER
-from coldaisle.streaming.warehouse import stream_batches, stream_feeds
+from coldaisle.streaming.warehouse import stream_batches, stream_feeds, stream_rack_updates
 
 Options = argparse.Namespace
 
@@ -31,7 +33,7 @@ _POSITIONAL_HELP = {
     "warehouse": "root folder of the warehouse",
     "inbox": "folder into which Parquet files of raw payloads arrive",
     "out": "folder for the results",
-    "statement": "Spark SQL over views such as gold_rack_performance",
+    "statement": "Spark SQL over names such as gold.rack_performance",
 }
 
 
@@ -47,11 +49,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(options.rows, truncate=60)
 
 
-def _demo(spark: SparkSession, options: Options) -> None:
-    """Write generated inputs for a five-rack fleet."""
-    write_demo_inputs(Inputs(spark, options.inputs), options.samples, datetime.now(UTC))
-
-
 def _deploy(spark: SparkSession, options: Options) -> DataFrame:
     """Append a load to bronze, replace the dimensions and rebuild silver and gold."""
     warehouse = deployment.deploy(
@@ -62,18 +59,18 @@ def _deploy(spark: SparkSession, options: Options) -> DataFrame:
         profile=options.profile,
         load_id=options.load_id,
     )
-    return deployment.inventory(warehouse)
+    return inventory(warehouse)
 
 
 def _reset(spark: SparkSession, options: Options) -> DataFrame:
     """Discard all readings and start over with a new load, keeping the dimensions."""
     load = _load(spark, options)
     warehouse = deployment.reset_and_reload(spark, options.warehouse, load, options.profile)
-    return deployment.inventory(warehouse)
+    return inventory(warehouse)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
-    """Add a load and revise only the days that it touches."""
+    """Add a load and revise only the rows that it touches."""
     warehouse = Warehouse.open(spark, options.warehouse)
     revision.merge_load(warehouse, _load(spark, options), options.load_id)
 
@@ -84,6 +81,40 @@ def _update_racks(spark: SparkSession, options: Options) -> None:
     revision.update_racks(Warehouse.open(spark, options.warehouse), updates)
 
 
+def _load_dimensions(spark: SparkSession, options: Options) -> None:
+    """Replace the dimensions and restate gold."""
+    dimensions = Inputs(spark, options.inputs).dimensions()
+    deployment.load_dimensions(Warehouse.open(spark, options.warehouse), dimensions)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge small files, without changing a row."""
+    deployment.compact_warehouse(Warehouse.open(spark, options.warehouse), options.target_bytes)
+
+
+def _unused(spark: SparkSession, options: Options) -> None:
+    """Print the folders that no table lists, for a cleanup to remove once they are old enough."""
+    for table in Warehouse.open(spark, options.warehouse).all_tables():
+        for path in table.unused_folders():
+            print(path)
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Give the tables lasting names in Spark's catalog, such as gold.rack_performance."""
+    Warehouse.open(spark, options.warehouse).publish()
+
+
+def _audit(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the gold rows that disagree with silver and the dimensions."""
+    return audit_gold(Warehouse.open(spark, options.warehouse), options.out)
+
+
+def _deliveries(spark: SparkSession, options: Options) -> DataFrame:
+    """Show what each delivered batch loaded, or why it was refused, newest first."""
+    ledger = with_redeliveries(Warehouse.open(spark, options.warehouse).deliveries().read())
+    return ledger.orderBy("loaded_at", ascending=False)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a warehouse current from an inbox of batches, or from inboxes of raw feeds."""
     paths = {feed: getattr(options, feed.name) for feed in FEEDS}
@@ -91,10 +122,16 @@ def _stream(spark: SparkSession, options: Options) -> None:
     if bool(inboxes) == bool(options.batches):
         raise SystemExit("Give either --batches or at least one feed's inbox")
     warehouse = Warehouse.open(spark, options.warehouse)
+    continuous = not options.once
     if inboxes:
-        stream_feeds(warehouse, inboxes, not options.once).awaitTermination()
+        streams = [stream_feeds(warehouse, inboxes, continuous)]
     else:
-        stream_batches(warehouse, Inbox(options.batches), not options.once).awaitTermination()
+        streams = [stream_batches(warehouse, Inbox(options.batches), continuous)]
+    if options.rack_updates:
+        streams.append(stream_rack_updates(warehouse, Inbox(options.rack_updates), continuous))
+    # Waiting in turns raises the failure of either stream.
+    while streams:
+        streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
 
 
 def _monitor(spark: SparkSession, options: Options) -> DataFrame:
@@ -127,7 +164,7 @@ def _rack_report(spark: SparkSession, options: Options) -> DataFrame:
 
 def _inventory(spark: SparkSession, options: Options) -> DataFrame:
     """Show what each stored table holds."""
-    return deployment.inventory(Warehouse.open(spark, options.warehouse))
+    return inventory(Warehouse.open(spark, options.warehouse))
 
 
 def _lag(spark: SparkSession, options: Options) -> DataFrame:
@@ -137,7 +174,7 @@ def _lag(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run Spark SQL over a warehouse."""
-    Warehouse.open(spark, options.warehouse).register_views()
+    Warehouse.open(spark, options.warehouse).publish()
     return spark.sql(options.statement)
 
 
@@ -149,7 +186,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _load(spark: SparkSession, options: Options) -> deployment.Load:
     inputs = Inputs(spark, options.inputs)
-    return payloads_by_feed(inputs.batches()) if options.from_batches else inputs.raw_feeds()
+    return inputs.batches() if options.from_batches else inputs.raw_feeds()
 
 
 def _dates(options: Options) -> DateRange:
@@ -181,7 +218,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    command(_demo, "inputs").add_argument("--samples", type=int, default=20_000)
     jobs = (_deploy, _reset, _merge)
     deploy, reset, merge = (command(run, "inputs", "warehouse") for run in jobs)
     for loading in (deploy, reset, merge):
@@ -195,11 +231,16 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
             "--load-id", required=naming is merge, help="a name under which a rerun counts once"
         )
     command(_update_racks, "inputs", "warehouse")
+    command(_load_dimensions, "inputs", "warehouse")
+    compacting = command(_compact, "warehouse")
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    command(_unused, "warehouse")
+    command(_publish, "warehouse")
 
 
 def _add_streaming_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     stream = command(_stream, "warehouse")
-    for name in ("batches", *(feed.name for feed in FEEDS)):
+    for name in ("batches", "rack-updates", *(feed.name for feed in FEEDS)):
         stream.add_argument(f"--{name}", metavar="INBOX")
     monitor = command(_monitor, "inbox", "out")
     monitor.add_argument("kind", choices=_MONITORS)
@@ -221,6 +262,8 @@ def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
         report.add_argument("--end", type=date.fromisoformat)
         report.add_argument("--whole-end-day", action="store_true", help="not just its first hour")
     command(_inventory, "warehouse")
+    command(_deliveries, "warehouse")
+    command(_audit, "warehouse", "out")
     command(_sql, "warehouse", "statement")
     query = command(_query, "inputs")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

@@ -1 +1 @@
-"""Column expressions: payload values, time buckets, efficiency measures and seeded draws."""
+"""Column expressions: payload values, time buckets and efficiency measures."""

@@ -13,6 +13,8 @@ from coldaisle.schemas import FAULT, OFFLINE, WARNING
 # compared at this precision, so that partitioning cannot tip a result.
 DECIMALS = 9
 TOLERANCE = 1e-9
+# A sum this small beside the sizes of its terms is what rounding leaves of zero.
+CANCELLED = 1e-13
 
 
 def settled(figure: Column | str) -> Column:
@@ -25,9 +27,20 @@ def snap_to_zero(figure: Column) -> Column:
     return F.when(F.abs(figure) <= TOLERANCE, 0.0).otherwise(figure)
 
 
+def net_sum(terms: Column | str) -> Column:
+    """A sum that is exactly 0 where its terms cancel out, in whatever order they are added."""
+    summed = F.sum(terms)
+    return F.when(F.abs(summed) < F.sum(F.abs(terms) * CANCELLED), 0.0).otherwise(summed)
+
+
+def net_mean(terms: Column | str) -> Column:
+    """The mean that goes with :func:`net_sum`."""
+    return F.try_divide(net_sum(terms), F.count(terms))
+
+
 def safe_ratio(dividend: Column | str, divisor: Column | str) -> Column:
-    """A quotient, or null where the divisor is zero or a sum that cancels out to noise."""
-    return F.try_divide(dividend, F.when(F.abs(divisor) >= TOLERANCE, _column(divisor)))
+    """A quotient, or null where the divisor is zero. Sum a divisor with :func:`net_sum`."""
+    return F.try_divide(dividend, divisor)
 
 
 def value_when(condition: Column, value: Column | str) -> Column:

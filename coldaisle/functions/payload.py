@@ -1,25 +1,34 @@
 """Strict reading of JSON payloads.
 
-Spark's JSON readers stop after the first value, so they accept ``{"a": 1} junk``. Here
-a text is parsed as the first item of an array whose second item is a marker. It is one
-whole JSON value exactly if the marker is found in that place.
+Spark's JSON readers stop after the first value, so they accept ``{"a": 1} junk``. Here a text
+is parsed as the first item of an array whose second item is a marker that no input can know.
+It is one whole JSON object exactly if the array has just those two items.
 """
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MARKER_KEY = "__end__"
-_MARKER = f'{{"{_MARKER_KEY}":""}}'
+from coldaisle.functions.json_text import CHARACTERS, NUMBER, SPACE
+
+_MARKER = f"end_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]+'
 _PLAIN_NUMBER = r"-?(?:[1-9]\d*|0)(?:\.\d+)?"
-_JSON_NUMBER = rf"^{_PLAIN_NUMBER}(?:[eE][+-]?\d+)?\z"
+_JSON_NUMBER = rf"^{NUMBER}\z"
+# The parser respells numbers, and refuses very long numbers and keys. So numbers are put in
+# quotes first, and keys far longer than any that is read are emptied.
+_LONG_KEY = rf'"(?=(?:[^"\\]|\\.){{1000}}+){CHARACTERS}"(?={SPACE}:)'
+_ANY_STRING = r'"((?:[^"\\]++|\\.?)*+)"?'
+_TO_QUOTE = rf"{_LONG_KEY}|{_ANY_STRING}|(?<![0-9])({NUMBER})(?={SPACE}[,\]}}])"
 
 
 def with_payload_values(
@@ -45,8 +54,7 @@ def with_payload_values(
         F.when(is_plain, F.split("_rewritten", '"')).alias("_plain"),
         _marked_object(F.when(~is_plain, F.col("raw_payload")), captured).alias("_parsed"),
     )
-    whole = f"_parsed.damaged IS NULL AND get(_parsed.items, 1).{_MARKER_KEY} IS NOT NULL"
-    read = read.selectExpr("*", f"if({whole}, get(_parsed.items, 0), NULL) AS _object")
+    read = read.select("*", _whole_object(F.col("_parsed")).alias("_object"))
 
     values = ["_plain IS NOT NULL OR _object IS NOT NULL AS is_object"]
     for place, key in enumerate(captured):
@@ -61,23 +69,25 @@ def with_payload_values(
     return read.selectExpr(*raw.columns, *values).withColumns(finite)
 
 
-def with_json_value(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add a text's JSON value as a variant; null unless the whole text is valid JSON."""
-    accept_repeated_keys(rows.sparkSession)
-    value = F.when(_has_marker("_parsed"), F.try_variant_get("_parsed", "$[0]", "variant"))
-    return rows.select("*", _marked_variant(text_column).alias("_parsed")).select(
-        *rows.columns, computed_once(value.alias(name))
-    )
+def is_whole_json(text: Column | str) -> Column:
+    """Whether a text is one valid JSON value: nothing else fits both an object and an array."""
 
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(before), text, F.lit(after))
+        return _whole_object(_marked_object(wrapped, ())).isNotNull()
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let a session's variants hold objects that have a key twice, which is valid JSON."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return fits('{"value":', "}") & fits('{"value":[', "]}")
 
 
-def is_whole_json(text: Column | str) -> Column:
-    """Whether a text is one valid JSON value, given :func:`accept_repeated_keys`."""
-    return _has_marker(_marked_variant(text))
+def payload_shape(text: Column | str) -> Column:
+    """A payload with ``0`` for its leading numbers and ``"0"`` for its leading strings.
+
+    Keys, JSON types and validity stay as they are, and most payloads of a feed become equal.
+    """
+    key = rf'[{{,]{SPACE}"{CHARACTERS}"{SPACE}:{SPACE}'
+    return F.regexp_replace(
+        text, rf'\G({key})(?:("){CHARACTERS}"|{NUMBER}){SPACE}(?=[,}}])', r"$1$2\0$2"
+    )
 
 
 def computed_once(*columns: Column | str) -> Column:
@@ -104,14 +114,13 @@ def _plain_payload(key_order: Sequence[str], texts: Sequence[str], numbers: Sequ
 
 
 def _marked_object(text: Column, keys: Sequence[str]) -> Column:
-    fields = ", ".join(f"{key}: string" for key in (*keys, _MARKER_KEY))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_MARKER}]}}"))
-    return F.from_json(wrapped, f"items array<struct<{fields}>>, damaged string", _STRICT_JSON)
-
-
-def _marked_variant(text: Column | str) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARKER}]")))
+    fields = ", ".join(f"{key}: string" for key in (*keys, _MARKER))
+    quoted = F.regexp_replace(text, _TO_QUOTE, '"$1$2"')
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), quoted, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    return F.from_json(wrapped, f"{_MARKER} array<struct<{fields}>>, damaged string", _STRICT_JSON)
 
 
-def _has_marker(parsed: Column | str) -> Column:
-    return F.try_variant_get(parsed, f"$[1].{_MARKER_KEY}", "string").isNotNull()
+def _whole_object(parsed: Column) -> Column:
+    items = parsed[_MARKER]
+    whole = parsed["damaged"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARKER].isNotNull()
+    return F.when(whole, F.get(items, 0))

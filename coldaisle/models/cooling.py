@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldaisle.analytics.weather import with_hourly_weather
-from coldaisle.functions.measures import clamp, finite, or_zero, present, safe_ratio
+from coldaisle.functions.measures import clamp, finite, or_zero, present, safe_ratio, snap_to_zero
 from coldaisle.functions.time import DAY, micros_between, utc_midnight
 from coldaisle.models.evaluation import ModelRun, absolute_errors, publish_run
 from coldaisle.operators.frames import join_null_safe
@@ -93,7 +93,7 @@ def _fit_fleet(racks: DataFrame) -> DataFrame:
         F.sum(F.col("hours") * F.col(name)) for name in ("ratio_with_weather", "weather_variance")
     )
     return racks.agg(
-        or_zero(safe_ratio(covariance, variance)).alias("per_degree"),
+        or_zero(safe_ratio(covariance, snap_to_zero(variance))).alias("per_degree"),
         F.coalesce(F.avg("level"), F.lit(DEFAULT_RATIO)).alias("level"),
         F.avg("usual_outdoor").alias("usual_outdoor"),
     )

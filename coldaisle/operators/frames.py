@@ -21,7 +21,7 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which a null key equals a null key."""
+    """An inner, left, semi or anti equi-join in which a null key equals a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -6,8 +6,9 @@ All of them start from :mod:`coldaisle.operators.totals`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import efficiency, it_load, pue
+from coldaisle.functions.measures import efficiency, it_load, net_sum, pue
 from coldaisle.functions.time import DAY, local_midnight, time_bucket, wall_clock
+from coldaisle.operators.frames import stack
 from coldaisle.operators.hierarchy import attach_facility, attach_hierarchy, attach_listed_facility
 from coldaisle.operators.totals import (
     hourly_mean,
@@ -88,6 +89,20 @@ def datacenter_efficiency(
     )
 
 
+def add_datacenter_days(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The rows of :func:`datacenter_efficiency` that further readings change, from both sums."""
+    sums = {"total_power_kw": "power_sum", "cooling_kw": "cooling_sum"}
+    return (
+        stack("origin", {"stored": stored, "added": added})
+        .withColumnsRenamed(sums)
+        .withColumn("listings", F.lit(1))
+        .groupBy("datacenter_id", "time_window")
+        .agg(*_efficiency_figures(), F.bool_or(F.col("origin") == "added").alias("changed"))
+        .where("changed")
+        .drop("changed")
+    )
+
+
 def datacenter_local_days(
     power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame, zone: str
 ) -> DataFrame:
@@ -97,7 +112,7 @@ def datacenter_local_days(
     """
     rack_days = power.groupBy(
         "rack_id", wall_clock("timestamp", zone).cast("date").alias("local_date")
-    ).agg(F.sum("power_kw").alias("power_sum"), F.sum("cooling_kw").alias("cooling_sum"))
+    ).agg(net_sum("power_kw").alias("power_sum"), F.sum("cooling_kw").alias("cooling_sum"))
     return (
         attach_hierarchy(rack_days, dim_rack, dim_facility)
         .groupBy("datacenter_id", "local_date")
@@ -122,7 +137,7 @@ def _efficiency_figures() -> list[Column]:
 
 
 def _weighted_sum(name: str, weight: Column) -> Column:
-    return F.sum(F.col(name) * weight)
+    return net_sum(F.col(name) * weight)
 
 
 def _weighted_mean(measure: str, weight: Column) -> Column:

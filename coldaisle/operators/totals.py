@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import present, value_when
+from coldaisle.functions.measures import net_sum, present, value_when
 from coldaisle.functions.time import HOUR, time_bucket
 from coldaisle.operators.frames import join_skewed
 from coldaisle.schemas import HUMIDITY, RACK_HOUR_TOTALS, TEMPERATURE, column_names
@@ -58,7 +58,7 @@ def rack_hour_totals(
         .groupBy(*RACK_HOUR, *split_by)
         .agg(
             *(F.count(name).alias(name) for name in _ROW_COUNTS),
-            *(F.sum(name).alias(f"{name}_sum") for name in _MEASURES),
+            *(_total(f"{name}_sum", name) for name in _MEASURES),
             *(F.count(name).alias(f"{name}_count") for name in _MEASURES),
         )
     )
@@ -67,7 +67,7 @@ def rack_hour_totals(
 def add_totals(*parts: DataFrame) -> DataFrame:
     """Partial totals added up to one row per rack-hour."""
     figures = [name for name in column_names(RACK_HOUR_TOTALS) if name not in RACK_HOUR]
-    sums = [F.sum(name).alias(name) for name in figures]
+    sums = [_total(name, name) for name in figures]
     return reduce(DataFrame.unionByName, parts).groupBy(*RACK_HOUR).agg(*sums)
 
 
@@ -112,6 +112,11 @@ def join_same_hour(power: DataFrame, sensor: DataFrame, how: str = "inner") -> D
     )
 
 
+def _total(name: str, terms: str) -> Column:
+    """Power is the one sum that is divided by, so it must come to exactly 0 if it cancels out."""
+    return (net_sum if name == "power_sum" else F.sum)(terms).alias(name)
+
+
 def _contributions(
     readings: DataFrame, values: Mapping[str, Column], split_by: Sequence[str]
 ) -> DataFrame:

@@ -1,32 +1,25 @@
-"""Deploying a warehouse, resetting it and taking stock of it."""
+"""Deploying a warehouse, resetting it and keeping its tables in order."""
 
 import uuid
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldaisle.operators.silver import silver_rows
-from coldaisle.operators.totals import rack_hour_totals
+from coldaisle.operators.totals import add_totals, rack_hour_totals
 from coldaisle.plans.warehouse import GOLD_TABLES, Warehouse
 from coldaisle.schemas import FEEDS, POWER, SENSOR, Feed, Profile, column_names
-from coldaisle.session import new_run_folder, run_together
+from coldaisle.session import cached, new_run_folder, run_together
+from coldaisle.sources import files
+from coldaisle.sources.batches import LOADED, deliveries, element_rows, open_batches
+from coldaisle.sources.compaction import TARGET_FILE_BYTES, compact
 from coldaisle.sources.inputs import Inputs
-from coldaisle.sources.tables import LOAD_ID, Table
+from coldaisle.sources.tables import LOAD_ID, State, Table
 
-# Raw rows per feed: ``raw_payload``, ``loaded_at`` and, from batches, their place in one.
-Load = Mapping[Feed, DataFrame]
-
-# The column whose sum stands for a derived table in the inventory.
-_CONTROL_MEASURES = {
-    "sensor_readings": "value",
-    "power_data": "power_kw",
-    "facility_readings": "external_temp_c",
-    "rack_performance": "avg_temp_c",
-    "facility_summary": "total_power_kw",
-    "datacenter_efficiency": "total_power_kw",
-}
+# The ``raw_payload`` and ``loaded_at`` of each feed, or a DataFrame of delivered batches.
+Load = Mapping[Feed, DataFrame] | DataFrame
 
 
 def deploy(
@@ -47,14 +40,10 @@ def deploy(
     inputs = Inputs(spark, source)
     warehouse = Warehouse.open_or_create(spark, target, profile).with_profile(profile)
     load = inputs.raw_feeds() if load is None else load
-    run_together(
-        spark,
-        [
-            partial(bronze_append, warehouse, load, load_id),
-            partial(load_dimensions, warehouse, inputs.dimensions()),
-        ],
-    )
-    rebuild(warehouse)
+    landing = partial(bronze_append, warehouse, load, load_id)
+    with warehouse.writing():
+        run_together(spark, [landing, partial(_store_dimensions, warehouse, inputs.dimensions())])
+        rebuild(warehouse)
     return warehouse
 
 
@@ -63,9 +52,11 @@ def reset_and_reload(
 ) -> Warehouse:
     """Start the warehouse at ``target`` over with a new load, keeping only its dimensions."""
     warehouse = Warehouse.open_or_create(spark, target).with_profile(profile).with_new_generation()
-    run_together(spark, [warehouse.bronze(feed).empty for feed in FEEDS])
-    bronze_append(warehouse, load)
-    rebuild(warehouse)
+    with warehouse.writing():
+        for table in warehouse.landing_tables():
+            table.empty()
+        bronze_append(warehouse, load)
+        rebuild(warehouse)
     return warehouse
 
 
@@ -82,38 +73,43 @@ def scratch_warehouse(
     return warehouse
 
 
-def bronze_append(warehouse: Warehouse, load: Load, load_id: str | None = None) -> Load:
+def bronze_append(
+    warehouse: Warehouse, load: Load, load_id: str | None = None
+) -> dict[Feed, DataFrame]:
     """Append raw rows to bronze as they are, and return them as stored.
 
+    Batches are split into their elements, and each is entered in the warehouse's deliveries.
     Appending again under the same ``load_id`` replaces the earlier attempt.
     """
     load_id = load_id or f"load-{uuid.uuid4().hex}"
+    if warehouse.has_begun(load_id):
+        for table in warehouse.landing_tables():
+            withdraw_load(table.state().holding(load_id), load_id)
+    warehouse.begin_load(load_id)
+    if isinstance(load, DataFrame):
+        return _land_batches(warehouse, load, load_id)
+    nothing = F.lit(None)
+    no_batch = {"batch_id": nothing.cast("bigint"), "element_index": nothing.cast("int")}
+    raw = {feed: rows.withColumns(no_batch) for feed, rows in load.items()}
+    return _land(warehouse, raw, load_id)
 
-    def append(feed: Feed) -> DataFrame:
-        raw = load[feed]
-        if "batch_id" not in raw.columns:
-            nothing = F.lit(None)
-            raw = raw.withColumns(
-                {"batch_id": nothing.cast("bigint"), "element_index": nothing.cast("int")}
-            )
-        stored = warehouse.bronze(feed).load(load_id)
-        stored.replace(raw)
-        return stored.read()
 
-    return dict(zip(load, run_together(warehouse.spark, [partial(append, feed) for feed in load])))
+def withdraw_load(holding: State, load_id: str) -> None:
+    """Take a load out of the folders that hold it. After compaction they hold others too."""
+    if holding.folders:
+        others = holding.scan().where(~F.col(LOAD_ID).eqNullSafe(load_id))
+        holding.table.state().swap(holding.folders, holding.table.write(others))
 
 
 def load_dimensions(warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:
-    """Replace stored dimensions with these rows, unchanged. Gold is not restated."""
-    jobs = [partial(warehouse.dimension(name).replace, rows) for name, rows in dimensions.items()]
-    run_together(warehouse.spark, jobs)
+    """Replace stored dimensions with these rows, unchanged, and restate all history under them."""
+    with warehouse.writing():
+        _store_dimensions(warehouse, dimensions)
+        follow_dimensions(warehouse)
 
 
 def rebuild(warehouse: Warehouse) -> None:
     """Replace the silver tables from stored bronze, then the gold tables from stored silver."""
-    for load_id in set().union(*(warehouse.bronze(feed).load_ids() for feed in FEEDS)):
-        # These loads are about to be counted, so a later merge must not add them again.
-        warehouse.begin_load(load_id)
     run_together(warehouse.spark, [partial(_rebuild_silver, warehouse, feed) for feed in FEEDS])
     sensor, power = warehouse.silver(SENSOR).read(), warehouse.silver(POWER).read()
     warehouse.totals().replace(rack_hour_totals(sensor, power))
@@ -122,34 +118,63 @@ def rebuild(warehouse: Warehouse) -> None:
 
 def restate_gold(warehouse: Warehouse) -> None:
     """Replace every gold table from the stored totals and the current dimensions."""
-    totals = warehouse.totals().read()
+    totals, done = warehouse.totals().state(), _restatement_mark(warehouse)
 
     def restate(name: str) -> None:
-        warehouse.gold(name).replace(warehouse.gold_rows(name, totals))
+        if totals.folders:
+            warehouse.gold(name).replace(warehouse.gold_rows(name, totals.read()))
+        else:
+            warehouse.gold(name).empty()
 
     run_together(warehouse.spark, [partial(restate, name) for name in warehouse.gold_tables])
+    files.make_folder(warehouse.spark, done)
+
+
+def follow_dimensions(warehouse: Warehouse) -> None:
+    """Restate gold unless it was last restated under the dimensions as they are now.
+
+    Every merge does this too, which finishes a dimension change whose own job died.
+    """
+    if not files.exists(warehouse.spark, _restatement_mark(warehouse)):
+        restate_gold(warehouse)
+
+
+def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of all tables. Streams keep their progress, and may be running."""
+
+    def compact_table(table: Table) -> None:
+        compact(table, target_bytes, add_totals if table == warehouse.totals() else None)
+
+    with warehouse.writing():
+        jobs = [partial(compact_table, table) for table in warehouse.all_tables()]
+        run_together(warehouse.spark, jobs)
+
+
+def _land(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], load_id: str) -> dict:
+    jobs = [partial(warehouse.bronze(feed).append, rows, load_id) for feed, rows in raw.items()]
+    return {feed: added.read() for feed, added in zip(raw, run_together(warehouse.spark, jobs))}
+
+
+def _land_batches(warehouse: Warehouse, batches: DataFrame, load_id: str) -> dict:
+    with cached(open_batches(batches)) as opened:
+        warehouse.deliveries().append(deliveries(opened), load_id)
+        warehouse.refused_batches().append(opened.where(F.col("outcome") != LOADED), load_id)
+        raw = {feed: element_rows(opened.where(F.col("feed") == feed.name)) for feed in FEEDS}
+        return _land(warehouse, raw, load_id)
+
+
+def _store_dimensions(warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:
+    if "dim_rack" in dimensions:
+        warehouse.rack_edits().empty()
+    jobs = [partial(warehouse.dimension(name).replace, rows) for name, rows in dimensions.items()]
+    run_together(warehouse.spark, jobs)
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """One row per stored table: its size and, if derived, its time span and a control total."""
-    rows = [_stock(layer, name, table) for (layer, name), table in warehouse.tables().items()]
-    return reduce(DataFrame.unionByName, rows)
+def _restatement_mark(warehouse: Warehouse) -> str:
+    rack, facility = (warehouse.dimension(name).state() for name in ("dim_rack", "dim_facility"))
+    return f"{warehouse.root}/_state/restated/racks-{rack.version}-facilities-{facility.version}"
 
 
 def _rebuild_silver(warehouse: Warehouse, feed: Feed) -> None:
-    table = warehouse.silver(feed)
-    columns = (*column_names(table.schema), LOAD_ID)
-    table.replace(silver_rows(warehouse.bronze(feed).scan(), feed, warehouse.profile, *columns))
-
-
-def _stock(layer: str, name: str, table: Table) -> DataFrame:
-    instant = table.time_column or F.lit(None).cast("timestamp")
-    measure = _CONTROL_MEASURES.get(name) or F.lit(None).cast("double")
-    return table.read().agg(
-        F.lit(layer).alias("layer"),
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.min(instant).alias("first_time"),
-        F.max(instant).alias("last_time"),
-        F.sum(measure).alias("measure_total"),
-    )
+    table, raw = warehouse.silver(feed), warehouse.bronze(feed).state().scan()
+    table.replace(silver_rows(raw, feed, warehouse.profile, *column_names(table.stored_schema)))

@@ -7,56 +7,66 @@ returns rows read back from there.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldaisle.functions.payload import with_payload_values
-from coldaisle.functions.time import utc_midnight
 from coldaisle.operators import hierarchy, totals
 from coldaisle.operators.frames import stack
 from coldaisle.operators.silver import power_data, silver_rows
 from coldaisle.operators.totals import POWER_COLUMNS, SENSOR_COLUMNS
 from coldaisle.plans import deployment, revision
 from coldaisle.plans.deployment import scratch_warehouse
+from coldaisle.plans.names import describe_columns
+from coldaisle.plans.stock import inventory
 from coldaisle.plans.views import Views
-from coldaisle.schemas import DIMENSIONS, FACILITY, FEEDS, POWER, SENSOR, Feed, Profile
+from coldaisle.schemas import DIMENSIONS, FACILITY, POWER, SENSOR, Feed, Profile
 from coldaisle.session import new_run_folder
-from coldaisle.sources.batches import payloads_by_feed
-from coldaisle.sources.inputs import Inputs
+from coldaisle.sources.batches import with_redeliveries
+from coldaisle.sources.inputs import Inputs, arrival_periods
 
 SECOND_LOAD_FROM = date(2025, 4, 5)
 
 
 def first_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers from the raw feeds and dimensions, and list what they hold."""
-    return deployment.inventory(deployment.deploy(spark, data_dir, new_run_folder(spark)))
+    return inventory(deployment.deploy(spark, data_dir, new_run_folder(spark)))
 
 
 def redeploy_with_new_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy, then deploy again with the delivered batches, and list what the tables hold."""
     target = deployment.deploy(spark, data_dir, new_run_folder(spark)).root
-    load = payloads_by_feed(Inputs(spark, data_dir).batches())
-    return deployment.inventory(deployment.deploy(spark, data_dir, target, load))
+    load = Inputs(spark, data_dir).batches()
+    return inventory(deployment.deploy(spark, data_dir, target, load))
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy, then start over with the delivered batches, and list what the tables hold."""
     target = deployment.deploy(spark, data_dir, new_run_folder(spark)).root
-    load = payloads_by_feed(Inputs(spark, data_dir).batches())
-    return deployment.inventory(deployment.reset_and_reload(spark, target, load))
+    load = Inputs(spark, data_dir).batches()
+    return inventory(deployment.reset_and_reload(spark, target, load))
 
 
 def bronze_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered batches in bronze, and list each row with the ids it claims."""
     inputs = Inputs(spark, data_dir)
     warehouse = scratch_warehouse(inputs)
-    deployment.bronze_append(warehouse, payloads_by_feed(inputs.batches()))
-    landed = stack("feed", {feed.name: warehouse.bronze(feed).read() for feed in FEEDS})
     ids = ("facility_id", "rack_id")
-    return with_payload_values(landed, texts=ids, numbers=(), key_order=ids).select(
+    landed = {
+        feed.name: with_payload_values(raw, ids, (), feed.key_order)
+        for feed, raw in deployment.bronze_append(warehouse, inputs.batches()).items()
+    }
+    return stack("feed", landed).select(
         "batch_id", "element_index", "feed", "loaded_at", "raw_payload", *ids
     )
 
 
+def batch_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered batches, and say of each what it loaded or why it was refused."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = scratch_warehouse(inputs)
+    deployment.bronze_append(warehouse, inputs.batches())
+    return with_redeliveries(warehouse.deliveries().read())
+
+
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four dimensions and list their rows in one table."""
     warehouse = scratch_warehouse(Inputs(spark, data_dir), *DIMENSIONS)
@@ -147,14 +157,24 @@ def late_readings_merge(
     """Store what arrived before a date, merge in the rest, and show what became of each row."""
     inputs = Inputs(spark, data_dir)
     warehouse = scratch_warehouse(inputs, "dim_rack", "dim_facility")
-    raw = {feed: inputs.raw(feed) for feed in (SENSOR, POWER)}
-    arrived_early = F.col("loaded_at") < utc_midnight(second_load_from)
-    for load_id, belongs in (("first", arrived_early), ("second", ~arrived_early)):
-        load = {feed: rows.where(belongs) for feed, rows in raw.items()}
+    for load_id, arrived in zip(("first", "second"), arrival_periods(second_load_from)):
+        load = {feed: inputs.raw(feed, arrived) for feed in (SENSOR, POWER)}
         revision.merge_load(warehouse, load, load_id, keep_raw=False)
     return revision.merge_actions(warehouse, "second")
 
 
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Deploy and publish, merge a later load, and describe the tables by their SQL names alone."""
+    inputs = Inputs(spark, data_dir)
+    first, second = map(inputs.raw_feeds, arrival_periods(second_load_from))
+    warehouse = deployment.deploy(spark, data_dir, new_run_folder(spark), first)
+    warehouse.publish()
+    revision.merge_load(warehouse, second, "second")
+    return describe_columns(spark.newSession(), warehouse.tables())
+
+
 def rack_updates_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold, apply the rack inventory edits, and give the restated facility summary."""
     views = Views(spark, data_dir)
@@ -172,8 +192,7 @@ def _power_with_climate(views: Views, how: str) -> DataFrame:
 
 def _stored_silver(inputs: Inputs, feed: Feed, profile: Profile = Profile.INITIAL) -> DataFrame:
     table = scratch_warehouse(inputs, profile=profile).silver(feed)
-    table.load("first").replace(silver_rows(inputs.raw(feed), feed, profile))
-    return table.read()
+    return table.append(silver_rows(inputs.raw(feed), feed, profile), "first").read()
 
 
 def _stored_gold(

@@ -1,23 +1,37 @@
 """Revising a live warehouse with further loads and with edits to the rack inventory."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.operators.hierarchy import apply_rack_updates
+from coldaisle.functions.measures import value_when
+from coldaisle.operators.frames import join_null_safe
+from coldaisle.operators.gold import add_datacenter_days
+from coldaisle.operators.hierarchy import apply_rack_updates, facility_racks
 from coldaisle.operators.silver import silver_rows
-from coldaisle.operators.totals import RACK_HOUR, add_totals, rack_hour_totals
-from coldaisle.plans.deployment import Load, bronze_append, restate_gold
+from coldaisle.operators.totals import RACK_HOUR, rack_hour_totals
+from coldaisle.plans.deployment import Load, bronze_append, follow_dimensions, withdraw_load
 from coldaisle.plans.warehouse import Warehouse
-from coldaisle.schemas import POWER, SENSOR, Feed
+from coldaisle.schemas import FEEDS, POWER, SENSOR, Feed
 from coldaisle.session import run_together
-from coldaisle.sources import files
-from coldaisle.sources.tables import Day, Table
+from coldaisle.sources.batches import payloads_by_feed
+from coldaisle.sources.tables import LOAD_ID, Day, State
 
-# Told the layer and name of each table as soon as it reflects a load.
-RefreshListener = Callable[[str, str], None]
+# Told the name of each table as soon as it reflects a load.
+RefreshListener = Callable[[str], None]
+
+_TOTALLED = (SENSOR, POWER)
+
+
+@dataclass(frozen=True)
+class _Change:
+    """The days whose totals changed, and the totals added to them, unless all of them are new."""
+
+    days: set[Day]
+    added: DataFrame | None
 
 
 def merge_load(
@@ -26,66 +40,61 @@ def merge_load(
     load_id: str,
     *,
     keep_raw: bool = True,
-    on_refresh: RefreshListener = lambda layer, name: None,
+    on_refresh: RefreshListener = lambda name: None,
 ) -> None:
-    """Append a load to silver and revise the gold buckets that it touches, of whatever age.
+    """Append a load to silver and revise the gold rows that it touches, of whatever age.
+
+    The load's totals are appended to the stored ones, and only the gold rows that they change
+    are computed and written. Earlier readings are not read again, and no file is rewritten.
 
-    The load's totals are added to the stored ones, so earlier readings are not read again,
-    and days without new readings keep their files. A ``load_id`` that was tried before may
-    be partly counted already, so its days are recounted from silver instead. Rerunning a
-    merge is thus safe wherever it stopped.
+    A ``load_id`` that was tried before replaces its earlier version, which may be counted in
+    full, in part or not at all. So every day that any version has touched is recounted from
+    silver. Rerunning a merge is thus safe wherever it stopped.
 
     ``keep_raw=False`` skips bronze, for raw feeds that are archived elsewhere. A later
     deployment rebuilds from bronze, and so leaves such loads out.
     """
-    first_attempt = warehouse.begin_load(load_id)
-    days_of_earlier_attempt = _load_days(warehouse, load_id)
-    if keep_raw:
-        load = bronze_append(warehouse, load, load_id)
-
-    def append_silver(feed: Feed) -> None:
-        rows = silver_rows(load[feed], feed, warehouse.profile)
-        warehouse.silver(feed).load(load_id).replace(rows)
-        on_refresh("silver", feed.silver_table)
-
-    run_together(warehouse.spark, [partial(append_silver, feed) for feed in load])
-
-    days = _load_days(warehouse, load_id) | days_of_earlier_attempt
-    if not days or not warehouse.gold_tables:
-        return
-    totals = warehouse.totals()
-    if first_attempt:
-        revised = add_totals(totals.read_days(days), _load_totals(warehouse, load_id))
-    else:
-        silver = [warehouse.silver(feed).read_days(days) for feed in (SENSOR, POWER)]
-        revised = rack_hour_totals(*silver)
-    totals.replace_days(revised, days)
-    current = totals.read_days(days)
-
-    def revise_gold(name: str) -> None:
-        warehouse.gold(name).replace_days(warehouse.gold_rows(name, current), days)
-        on_refresh("gold", name)
-
-    run_together(warehouse.spark, [partial(revise_gold, name) for name in warehouse.gold_tables])
+    with warehouse.writing():
+        follow_dimensions(warehouse)
+        first_attempt = not warehouse.has_begun(load_id)
+        if keep_raw:
+            raw = bronze_append(warehouse, load, load_id)
+        else:
+            warehouse.begin_load(load_id)
+            raw = payloads_by_feed(load) if isinstance(load, DataFrame) else load
+        if not first_attempt:
+            _withdraw_from_silver(warehouse, load_id)
+
+        def append_silver(feed: Feed) -> State:
+            rows = silver_rows(raw[feed], feed, warehouse.profile)
+            added = warehouse.silver(feed).append(rows, load_id)
+            on_refresh(feed.silver_table)
+            return added
+
+        jobs = [partial(append_silver, feed) for feed in raw]
+        added = dict(zip(raw, run_together(warehouse.spark, jobs)))
+        readings = [added.get(feed) or State(warehouse.silver(feed)) for feed in _TOTALLED]
+        if warehouse.gold_tables:
+            update_totals = _append_totals if first_attempt else _recount_totals
+            _revise_gold(warehouse, update_totals(warehouse, readings, load_id), on_refresh)
 
 
 def merge_actions(warehouse: Warehouse, load_id: str) -> DataFrame:
-    """The stored rack table with what the latest load did to each row.
+    """The stored rack table with what the latest load did to each row, until the next compaction.
 
     ``merge_action`` is ``inserted`` where a feed's only readings came with the load,
     ``revised`` where the load added readings to an existing row, and ``kept`` elsewhere.
     """
-    added = _load_totals(warehouse, load_id).select(
-        *RACK_HOUR,
-        F.col("sensor_rows").alias("new_sensor_rows"),
-        F.col("power_rows").alias("new_power_rows"),
-    )
-    completed_the_pair = (F.col("sensor_rows") == F.col("new_sensor_rows")) | (
-        F.col("power_rows") == F.col("new_power_rows")
+    totals, is_new = warehouse.totals().state(), F.col(LOAD_ID).eqNullSafe(load_id)
+    sensor_before, power_before = (
+        F.sum(value_when(~is_new, name)) > 0 for name in ("sensor_rows", "power_rows")
     )
-    action = F.when(completed_the_pair, "inserted").otherwise("revised")
-    touched = added.join(warehouse.totals().read(), list(RACK_HOUR)).select(
-        *RACK_HOUR, action.alias("merge_action")
+    action = F.when(sensor_before & power_before, "revised").otherwise("inserted")
+    touched = (
+        totals.on(totals.holding(load_id).days())
+        .scan()
+        .groupBy(*RACK_HOUR)
+        .agg(F.when(F.bool_or(is_new), action).alias("merge_action"))
     )
     racks = warehouse.gold("rack_performance").read()
     return racks.join(touched, list(RACK_HOUR), "left").select(
@@ -96,27 +105,67 @@ def merge_actions(warehouse: Warehouse, load_id: str) -> DataFrame:
 def update_racks(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert inventory edits into the rack dimension and restate all history under it.
 
-    The old dimension is copied aside first and marked as being edited. A run that stopped
-    while replacing the dimension is therefore rerun from that copy.
+    All edits are kept, so a rack's newest one wins in whatever order they come, and applying
+    some of them again changes nothing.
     """
-    spark, dimension = warehouse.spark, warehouse.dimension("dim_rack")
-    before = Table(spark, f"{warehouse.root}/_state/dim_rack_before_edits", dimension.schema)
-    status = f"{before.path}.status"
-    if not files.exists(spark, status) or files.read_text(spark, status) != "editing":
-        before.replace(dimension.read())
-        files.write_text(spark, status, "editing")
-    dimension.replace(apply_rack_updates(before.read(), updates))
-    files.write_text(spark, status, "done")
-    restate_gold(warehouse)
+    dimension, edits = warehouse.dimension("dim_rack"), warehouse.rack_edits()
+    with warehouse.writing():
+        edits.append(updates)
+        dimension.replace(apply_rack_updates(dimension.read(), edits.read()))
+        follow_dimensions(warehouse)
 
 
-def _totalled_tables(warehouse: Warehouse, load_id: str) -> list[Table]:
-    return [warehouse.silver(feed).load(load_id) for feed in (SENSOR, POWER)]
+def _withdraw_from_silver(warehouse: Warehouse, load_id: str) -> None:
+    """The days are noted first, because a rerun could no longer learn them from silver."""
+    for feed in FEEDS:
+        holding = warehouse.silver(feed).state().holding(load_id)
+        warehouse.note_load_days(load_id, holding.days())
+        withdraw_load(holding, load_id)
 
 
-def _load_days(warehouse: Warehouse, load_id: str) -> set[Day]:
-    return set().union(*(table.days() for table in _totalled_tables(warehouse, load_id)))
+def _append_totals(warehouse: Warehouse, readings: list[State], load_id: str) -> _Change:
+    known_days = warehouse.totals().state().days()
+    added = warehouse.totals().append(rack_hour_totals(*map(State.read, readings)), load_id)
+    return _Change(added.days(), added.read() if added.days() & known_days else None)
 
 
-def _load_totals(warehouse: Warehouse, load_id: str) -> DataFrame:
-    return rack_hour_totals(*(table.read() for table in _totalled_tables(warehouse, load_id)))
+def _recount_totals(warehouse: Warehouse, readings: list[State], load_id: str) -> _Change:
+    days = warehouse.note_load_days(load_id, set().union(*map(State.days, readings)))
+    silver = [warehouse.silver(feed).state().on(days).scan() for feed in _TOTALLED]
+    warehouse.totals().replace_days(rack_hour_totals(*silver, split_by=[LOAD_ID]), days)
+    return _Change(days, None)
+
+
+def _revise_gold(warehouse: Warehouse, change: _Change, on_refresh: RefreshListener) -> None:
+    totals = warehouse.totals().read_days(change.days)
+
+    def revise(name: str) -> None:
+        if change.added is not None:
+            _revise_rows(warehouse, name, totals, change)
+        elif change.days:
+            warehouse.gold(name).replace_days(warehouse.gold_rows(name, totals), change.days)
+        on_refresh(name)
+
+    run_together(warehouse.spark, [partial(revise, name) for name in warehouse.gold_tables])
+
+
+def _revise_rows(warehouse: Warehouse, name: str, totals: DataFrame, change: _Change) -> None:
+    table, days, new = warehouse.gold(name), change.days, change.added
+
+    def rows_of(rack_hours: DataFrame) -> DataFrame:
+        keys = rack_hours.select(*RACK_HOUR)
+        return warehouse.gold_rows(name, join_null_safe(totals, keys, RACK_HOUR, "semi"))
+
+    if name == "datacenter_efficiency":
+        table.upsert(add_datacenter_days(table.read_days(days), warehouse.gold_rows(name, new)))
+    elif name == "facility_summary":
+        racks = facility_racks(warehouse.dimension("dim_rack").read())
+        touched = new.join(racks, "rack_id").select(*table.key).distinct()
+        # A rack that is listed twice also gives part of a row of its other facility.
+        rows = rows_of(touched.join(racks, "facility_id"))
+        table.upsert(join_null_safe(rows, touched, table.key, "semi"))
+    elif name == "rack_alerts":
+        doubted = join_null_safe(table.read_days(days), new.select(*RACK_HOUR), RACK_HOUR, "semi")
+        table.upsert(rows_of(new), withdrawn=doubted)
+    else:
+        table.upsert(rows_of(new))

@@ -1,8 +1,10 @@
 """The tables of a stored warehouse and where they lie."""
 
 import json
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle import schemas
 from coldaisle.operators import gold
 from coldaisle.operators.alerts import rack_alerts
+from coldaisle.operators.totals import RACK_HOUR, add_totals
+from coldaisle.plans.names import publish_names, refresh_names
 from coldaisle.schemas import DIMENSIONS, FEEDS, POWER, SENSOR, Feed, Profile
 from coldaisle.sources import files
-from coldaisle.sources.tables import Table, checked_load_id
+from coldaisle.sources.tables import LOAD_ID, Day, Table, checked_load_id
 
 LAYERS = ("bronze", "silver", "gold")
 
 _SETTINGS_FILE = "_warehouse.json"
+_WRITE_LOCKS: dict[str, threading.RLock] = {}
 
 
 @dataclass(frozen=True)
@@ -24,6 +29,7 @@ class GoldDefinition:
     """A gold table's inputs, and its rows as a function of profile, totals and dimensions."""
 
     schema: str
+    key: tuple[str, ...]
     feeds: tuple[Feed, ...]
     dimensions: tuple[str, ...]
     rows: Callable[..., DataFrame]
@@ -32,24 +38,28 @@ class GoldDefinition:
 GOLD_DEFINITIONS = {
     "rack_performance": GoldDefinition(
         schemas.RACK_PERFORMANCE,
+        key=(*gold.RACK, "time_window"),
         feeds=(SENSOR, POWER),
         dimensions=("dim_rack",),
         rows=lambda profile, *inputs: gold.rack_performance(*inputs),
     ),
     "facility_summary": GoldDefinition(
         schemas.FACILITY_SUMMARY,
+        key=("facility_id", "time_window"),
         feeds=(SENSOR, POWER),
         dimensions=("dim_rack", "dim_facility"),
         rows=lambda profile, *inputs: gold.facility_summary(*inputs, profile),
     ),
     "datacenter_efficiency": GoldDefinition(
         schemas.DATACENTER_EFFICIENCY,
+        key=("datacenter_id", "time_window"),
         feeds=(POWER,),
         dimensions=("dim_rack", "dim_facility"),
         rows=lambda profile, *inputs: gold.datacenter_efficiency(*inputs),
     ),
     "rack_alerts": GoldDefinition(
         schemas.RACK_ALERTS,
+        key=(*gold.RACK, "time_window"),
         feeds=(SENSOR, POWER),
         dimensions=("dim_rack",),
         rows=lambda profile, *inputs: rack_alerts(gold.rack_performance(*inputs)),
@@ -62,7 +72,7 @@ GOLD_TABLES = ("rack_performance", "facility_summary", "datacenter_efficiency")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables under ``<root>/<layer>/<table>``, to be written by one job at a time.
+    """Parquet tables under ``<root>/<layer>/<table>``.
 
     ``profile`` and ``gold_tables`` say which derived tables it keeps. They are stored with
     it, so that every later job follows the same definitions. ``generation`` changes with
@@ -123,26 +133,40 @@ class Warehouse:
         schema = schemas.silver_schema(feed, self.profile)
         return Table(self.spark, path, schema, "timestamp", by_load=True)
 
+    def deliveries(self) -> Table:
+        """What became of each delivered batch."""
+        return Table(self.spark, f"{self.root}/bronze/deliveries", schemas.DELIVERIES, by_load=True)
+
+    def refused_batches(self) -> Table:
+        """The batches that gave no rows, with their text unchanged and the reason."""
+        path = f"{self.root}/bronze/refused_batches"
+        return Table(self.spark, path, schemas.REFUSED_BATCHES, by_load=True)
+
     def totals(self) -> Table:
-        """Silver totalled per rack and hour, so that revising gold never rereads readings."""
+        """Each load totalled per rack and hour, so that revising gold never rereads readings."""
         path = f"{self.root}/_state/rack_hour_totals"
-        return Table(self.spark, path, schemas.RACK_HOUR_TOTALS, "time_window")
+        schema, key = schemas.RACK_HOUR_TOTALS, (*RACK_HOUR, LOAD_ID)
+        return Table(self.spark, path, schema, "time_window", by_load=True, key=key)
+
+    def rack_edits(self) -> Table:
+        """The inventory edits made since the rack dimension was last loaded."""
+        return Table(self.spark, f"{self.root}/_state/rack_edits", schemas.RACK_UPDATES)
 
     def dimension(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/gold/{name}", DIMENSIONS[name])
 
     def gold(self, name: str) -> Table:
-        path = f"{self.root}/gold/{name}"
-        return Table(self.spark, path, GOLD_DEFINITIONS[name].schema, "time_window")
+        path, definition = f"{self.root}/gold/{name}", GOLD_DEFINITIONS[name]
+        return Table(self.spark, path, definition.schema, "time_window", key=definition.key)
 
     def gold_rows(self, name: str, totals: DataFrame) -> DataFrame:
-        """What a gold table holds for these totals, under the stored dimensions."""
+        """What a gold table holds for these partial totals, under the stored dimensions."""
         definition = GOLD_DEFINITIONS[name]
         dimensions = [self.dimension(each).read() for each in definition.dimensions]
-        return definition.rows(self.profile, totals, *dimensions)
+        return definition.rows(self.profile, add_totals(totals), *dimensions)
 
     def tables(self) -> dict[tuple[str, str], Table]:
-        """Every table by layer and name."""
+        """The tables that are meant to be queried, by layer and name."""
         return {
             **{("bronze", feed.raw_table): self.bronze(feed) for feed in FEEDS},
             **{("silver", feed.silver_table): self.silver(feed) for feed in FEEDS},
@@ -150,22 +174,51 @@ class Warehouse:
             **{("gold", name): self.gold(name) for name in self.gold_tables},
         }
 
-    def register_views(self) -> None:
-        """Offer every table, as it is now, to Spark SQL under the name ``<layer>_<table>``."""
-        for (layer, name), table in self.tables().items():
-            table.read().createOrReplaceTempView(f"{layer}_{name}")
+    def landing_tables(self) -> list[Table]:
+        """The tables that hold loads as they were delivered."""
+        return [*map(self.bronze, FEEDS), self.deliveries(), self.refused_batches()]
+
+    def all_tables(self) -> list[Table]:
+        internal = [self.deliveries(), self.refused_batches(), self.totals(), self.rack_edits()]
+        return [*self.tables().values(), *internal]
+
+    def publish(self) -> None:
+        """Give each table the lasting SQL name ``<layer>.<table>``. Later jobs keep it current."""
+        with self.writing():
+            publish_names(self.tables())
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Take a turn at changing the warehouse. Readers never wait, and are never waited for.
+
+        Jobs and streams of this process take turns. If another process changes a table at the
+        same time, the later of the two writes fails, and its job can be rerun.
+        """
+        with _WRITE_LOCKS.setdefault(self.root, threading.RLock()):
+            yield
+            refresh_names(self.tables())
 
     def progress_folder(self, name: str) -> str:
         """A folder for bookkeeping that a reset discards."""
         return f"{self.root}/_state/generation-{self.generation}/{name}"
 
-    def begin_load(self, load_id: str) -> bool:
-        """Note that a load is about to be written. True if this is its first attempt."""
-        marker = f"{self.progress_folder('loads')}/{checked_load_id(load_id)}"
-        if files.exists(self.spark, marker):
-            return False
-        files.write_text(self.spark, marker, "")
-        return True
+    def begin_load(self, load_id: str) -> None:
+        """Note that a load is about to be written."""
+        files.make_folder(self.spark, self._load_folder(load_id))
+
+    def has_begun(self, load_id: str) -> bool:
+        return files.exists(self.spark, self._load_folder(load_id))
+
+    def note_load_days(self, load_id: str, days: Collection[Day]) -> set[Day]:
+        """Add to the days that some version of a load has touched, and return all of them."""
+        folder = self._load_folder(load_id)
+        files.publish_text(self.spark, f"{folder}/days-{uuid.uuid4().hex}", json.dumps(list(days)))
+        notes = [name for name in files.list_names(self.spark, folder) if name.startswith("days")]
+        noted = (json.loads(files.read_text(self.spark, f"{folder}/{name}")) for name in notes)
+        return set().union(*noted)
+
+    def _load_folder(self, load_id: str) -> str:
+        return f"{self.progress_folder('loads')}/{checked_load_id(load_id)}"
 
     def _saved(self) -> "Warehouse":
         settings = {

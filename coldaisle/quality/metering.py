@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import present, safe_ratio, settled
+from coldaisle.functions.measures import net_sum, present, safe_ratio, settled
 from coldaisle.operators.frames import join_null_safe
 from coldaisle.operators.gold import facility_summary
 from coldaisle.operators.hierarchy import facility_racks
@@ -71,7 +71,7 @@ def facility_power_reconciliation(
         totals[Profile.INITIAL]
         .join(facility_racks(dim_rack), "rack_id")
         .groupBy(*_FACILITY_HOUR)
-        .agg(F.sum(hourly_mean("power")).alias("metered_power_kw"))
+        .agg(net_sum(hourly_mean("power")).alias("metered_power_kw"))
     )
     both = join_null_safe(figures(Profile.INITIAL), figures(Profile.REFRESH), _FACILITY_HOUR)
     return join_null_safe(both, metered, _FACILITY_HOUR).select(

@@ -1,16 +1,18 @@
 """Checks on raw payloads: whether they can be read, what they hold, and when they arrive."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.measures import or_zero, present
+from coldaisle.functions.json_text import json_type, split_json
+from coldaisle.functions.measures import or_zero, present, value_when
 from coldaisle.functions.payload import (
-    accept_repeated_keys,
     computed_once,
     is_whole_json,
-    with_json_value,
+    payload_shape,
     with_payload_values,
 )
 from coldaisle.functions.time import SECOND, epoch_ms_to_timestamp, micros_between, utc_date
@@ -23,7 +25,7 @@ from coldaisle.operators.ranking import (
 )
 from coldaisle.operators.silver import reading_time, typed_readings
 from coldaisle.schemas import EPOCH_TIME_KEY, FRESHNESS_TARGET_SECONDS, Feed
-from coldaisle.session import checkpoint
+from coldaisle.session import checkpoint, send_code_with_tasks
 from coldaisle.sources.tables import save
 
 RawFeeds = Mapping[Feed, DataFrame]
@@ -34,7 +36,6 @@ def validate_payloads(raw: DataFrame, feed: Feed) -> DataFrame:
 
     ``bad_key`` names the alphabetically first number key whose value cannot be read.
     """
-    accept_repeated_keys(raw.sparkSession)
     readable = {key: F.col(key) for key in feed.number_keys}
     readable[EPOCH_TIME_KEY] = epoch_ms_to_timestamp(F.col(EPOCH_TIME_KEY))
     unreadable = [
@@ -88,20 +89,31 @@ def drop_repeated_payloads(raw: RawFeeds, folder: str) -> DataFrame:
 
 
 def payload_key_profile(raw: RawFeeds) -> DataFrame:
-    """The top-level keys and JSON types that each feed sends, how often and since when."""
-    parsed = with_json_value(_all_feeds(raw), "raw_payload", "content")
-    entries = F.try_variant_get("content", "$", "map<string, variant>").alias("entries")
-    objects = parsed.select("feed", "loaded_at", computed_once(entries)).where(present("entries"))
-    keys = objects.select(
-        "feed", "loaded_at", F.posexplode_outer("entries").alias("place", "payload_key", "value")
+    """The top-level keys and JSON types that each feed sends, how often and since when.
+
+    Payloads are counted by shape first, so only one of each shape is taken apart.
+    """
+    send_code_with_tasks()
+    typed_keys = F.arrow_udf(_typed_keys, "map<string, string>").asNondeterministic()
+    keys = (
+        _all_feeds(raw)
+        .groupBy("feed", payload_shape("raw_payload").cast("binary").alias("shape"))
+        .agg(
+            F.count("*").alias("payloads"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .withColumn("entries", typed_keys("shape"))
+        .where(present("entries"))
+        .select("*", F.posexplode_outer("entries").alias("place", "payload_key", "json_type"))
     )
     # Counting each object at its first key, or at its one keyless row, gives the feed's total.
     profile = checkpoint(
-        keys.groupBy("feed", "payload_key", _json_type("value").alias("json_type")).agg(
-            F.count("*").alias("payload_count"),
-            F.count_if(or_zero("place") == 0).alias("objects"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+        keys.groupBy("feed", "payload_key", "json_type").agg(
+            F.sum("payloads").alias("payload_count"),
+            F.sum(value_when(or_zero("place") == 0, "payloads")).alias("objects"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
     )
     # One row per feed, so it is safe to broadcast.
@@ -151,10 +163,15 @@ def _all_feeds(raw: RawFeeds) -> DataFrame:
     return stack("feed", {feed.name: rows for feed, rows in raw.items()})
 
 
-def _json_type(value: str) -> Column:
-    variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(variant_type == "VOID", "null")
-        .when(variant_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(variant_type))
-        .otherwise("number")
-    )
+def _typed_keys(payloads: pa.Array) -> pa.Array:
+    """Each object's JSON types by key, and null for any other text."""
+
+    def entries(kind: str | None, members: list[tuple[bytes, bytes]]) -> dict | None:
+        if kind != "object":
+            return None
+        names = (json.loads(key.decode(errors="replace")) for key, _ in members)
+        types = (json_type(value) for _, value in members)
+        return {name.encode(errors="replace"): each for name, each in zip(names, types)}
+
+    described = [entries(*split_json(text)) for text in payloads.to_pylist()]
+    return pa.array(described, pa.map_(pa.string(), pa.string()))

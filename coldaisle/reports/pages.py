@@ -27,9 +27,9 @@ def datacenter_report(
     warehouse: Warehouse, datacenters: Members = None, dates: DateRange = DEFAULT_DATES
 ) -> Report:
     """The executive view. Its default dates are those of all datacenters, chosen or not."""
-    table = warehouse.gold("datacenter_efficiency")
-    dates = dates.defaulting_to(table.read())
-    in_range = selection.filter_date_range(table.read_between(dates.start, dates.end), dates)
+    stored = warehouse.gold("datacenter_efficiency").state()
+    dates = dates.defaulting_to(stored.read())
+    in_range = selection.filter_date_range(stored.between(dates.start, dates.end).read(), dates)
     days = selection.filter_members(in_range, "datacenter_id", datacenters)
     return {
         "headline": figures.datacenter_kpis(days).select(

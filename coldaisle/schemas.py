@@ -111,10 +111,18 @@ FAULTY_STATUSES = (WARNING, FAULT, OFFLINE)
 RAW = "raw_payload string, loaded_at timestamp"
 BRONZE = f"{RAW}, batch_id bigint, element_index int"
 PAYLOAD_BATCHES = "batch_id bigint, feed string, payloads string, loaded_at timestamp"
+DELIVERIES = (
+    "batch_id bigint, feed string, loaded_at timestamp, outcome string, elements bigint, "
+    "non_objects bigint, digest binary"
+)
+REFUSED_BATCHES = f"{PAYLOAD_BATCHES}, outcome string"
 RACK_UPDATES = (
     "update_id bigint, rack_id string, facility_id string, position string, "
     "capacity_kw double, changed_at timestamp"
 )
+INCIDENT_TICKETS = (
+    "ticket_id bigint, rack_id string, started_at timestamp, ended_at timestamp, cause string"
+)
 
 DIMENSIONS = {
     "dim_datacenter": "datacenter_id string, name string, location string",
@@ -130,6 +138,7 @@ INPUTS = {
     **DIMENSIONS,
     "payload_batches": PAYLOAD_BATCHES,
     "rack_updates": RACK_UPDATES,
+    "incident_tickets": INCIDENT_TICKETS,
 }
 
 HEALTHY_SENSOR_READINGS = (

@@ -1 +1 @@
-"""Where rows come from and go to: input files, delivered batches, stored tables and load tests."""
+"""Where rows come from and go to: input files, delivered batches, inboxes and stored tables."""

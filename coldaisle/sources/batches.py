@@ -1,27 +1,92 @@
 """Delivered batches: JSON arrays of payloads, flattened into one raw row per reading."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.payload import with_json_value
+from coldaisle.functions.json_text import split_json
+from coldaisle.functions.measures import value_when
+from coldaisle.operators.frames import join_skewed
 from coldaisle.schemas import FEEDS, Feed
+from coldaisle.session import send_code_with_tasks
+
+LOADED = "loaded"
+
+_SPLIT = pa.struct({"json_type": pa.string(), "elements": pa.list_(pa.binary())})
+
+
+def open_batches(batches: DataFrame) -> DataFrame:
+    """Add ``elements``, each exactly as it was written, and the batch's ``outcome``.
+
+    That is the first that applies of ``unknown_feed``, ``not_json``, ``not_array``, ``empty``
+    and ``loaded``. No size, depth or length makes valid JSON invalid.
+    """
+    send_code_with_tasks()
+    # Being nondeterministic keeps Spark from copying the function into later filters.
+    split = F.arrow_udf(_split, "json_type string, elements array<binary>").asNondeterministic()
+    outcome = (
+        F.when(F.col("split.json_type").isNull(), "not_json")
+        .when(F.col("split.json_type") != "array", "not_array")
+        .when(F.size("split.elements") == 0, "empty")
+        .otherwise(LOADED)
+    )
+    known_feed = F.col("feed").isin([feed.name for feed in FEEDS])
+    return batches.withColumn("split", split(F.col("payloads").cast("binary"))).select(
+        *batches.columns,
+        F.col("split.elements").cast("array<string>").alias("elements"),
+        F.when(known_feed, outcome).otherwise("unknown_feed").alias("outcome"),
+    )
+
+
+def element_rows(opened: DataFrame) -> DataFrame:
+    """One row per element of opened batches, as ``element_index`` and ``raw_payload``."""
+    elements = F.posexplode("elements").alias("element_index", "raw_payload")
+    return opened.select("*", elements).drop("payloads", "elements", "outcome")
 
 
 def flatten_payloads(batches: DataFrame) -> DataFrame:
-    """One row per element of ``payloads``, as ``element_index`` and ``raw_payload``.
+    """One row per element of ``payloads``, whatever feed it is meant for.
 
     Elements are neither validated nor deduplicated. A text that is not, as a whole, a JSON
-    array gives no rows.
+    array gives no rows; :func:`open_batches` says why.
     """
-    carried = [name for name in batches.columns if name != "payloads"]
-    elements = F.try_variant_get("content", "$", "array<variant>")
-    return (
-        with_json_value(batches, "payloads", "content")
-        .select(*carried, F.posexplode(elements).alias("element_index", "element"))
-        .select(*carried, "element_index", F.to_json("element").alias("raw_payload"))
-    )
+    return element_rows(open_batches(batches))
 
 
 def payloads_by_feed(batches: DataFrame) -> dict[Feed, DataFrame]:
     """Each known feed's flattened payloads. Batches for other feeds are left out."""
     return {feed: flatten_payloads(batches.where(F.col("feed") == feed.name)) for feed in FEEDS}
+
+
+def deliveries(opened: DataFrame) -> DataFrame:
+    """What each opened batch puts into bronze, with a digest of its text if it is loaded."""
+    loaded = F.col("outcome") == LOADED
+    elements = F.when(loaded, F.col("elements")).otherwise(F.array())
+    non_objects = F.filter(elements, lambda element: ~element.startswith("{"))
+    return opened.select(
+        "batch_id",
+        "feed",
+        "loaded_at",
+        "outcome",
+        F.size(elements).cast("bigint").alias("elements"),
+        F.size(non_objects).cast("bigint").alias("non_objects"),
+        value_when(loaded, F.unhex(F.sha2("payloads", 256))).alias("digest"),
+    )
+
+
+def with_redeliveries(delivered: DataFrame) -> DataFrame:
+    """Replace the digest by ``redelivery_of``, the first other batch with that feed and text."""
+    content = ["feed", "digest"]
+    first = F.min(F.struct("loaded_at", "batch_id"))["batch_id"].alias("first_id")
+    repeats = value_when(F.col("first_id") != F.col("batch_id"), "first_id")
+    return (
+        join_skewed(delivered, delivered.groupBy(*content).agg(first), content, "left")
+        .withColumn("redelivery_of", repeats)
+        .drop("digest", "first_id")
+    )
+
+
+def _split(texts: pa.Array) -> pa.Array:
+    parts = (split_json(text.as_py()) for text in texts)
+    rows = [(kind, [value for _, value in members if kind == "array"]) for kind, members in parts]
+    return pa.array(rows, _SPLIT)

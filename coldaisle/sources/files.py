@@ -1,5 +1,7 @@
 """Listing folders and keeping small marker files on any file system that Spark can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,10 +24,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob pattern, without fetching all the others."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not in use yet."""
     file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+    if exists(spark, new_path):
+        raise FileExistsError(f"Another job has written {new_path}")
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
@@ -38,6 +49,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that readers see either whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

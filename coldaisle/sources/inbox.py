@@ -1,14 +1,18 @@
 """Folders into which input files keep arriving, and replaying a stored table as one."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldaisle.schemas import PAYLOAD_BATCHES, RAW
 from coldaisle.session import new_run_folder
-from coldaisle.sources.inputs import Inputs
+from coldaisle.sources import files
 
+BATCHES = "batches"
 FILES_PER_INCREMENT = 1000
 REPLAY_INCREMENTS = 3
 
@@ -24,24 +28,51 @@ class Inbox:
     files_per_increment: int = FILES_PER_INCREMENT
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows of present and future files, each with its file's time as ``arrived_at``."""
+        """The rows of present and future files, each with its ``file`` and ``arrived_at``."""
         limits = {"maxFilesPerTrigger": self.files_per_increment, "maxFileAge": _ANY_AGE}
-        rows = spark.readStream.schema(schema).options(**limits).parquet(self.path)
-        return rows.select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
+        return _with_arrival(spark.readStream.schema(schema).options(**limits).parquet(self.path))
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The same rows, of the files that are there now."""
+        return _with_arrival(spark.read.schema(schema).parquet(self.path))
 
-def replay(inputs: Inputs, name: str, increments: int = REPLAY_INCREMENTS) -> Inbox:
-    """An input table as an inbox that takes several increments to read.
 
-    A table with enough files is streamed where it lies. Only one with fewer files than
-    increments is first cut up by arrival time, into the shared folder.
+def arrivals(
+    spark: SparkSession,
+    inboxes: Mapping[str, Inbox],
+    read: Callable[[Inbox, SparkSession, str], DataFrame],
+) -> DataFrame:
+    """The rows of several inboxes, each with its ``feed``. Keys are feed names or ``BATCHES``."""
+    parts = [
+        read(inbox, spark, PAYLOAD_BATCHES)
+        if name == BATCHES
+        else read(inbox, spark, RAW).withColumn("feed", F.lit(name))
+        for name, inbox in inboxes.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def replay(
+    rows: DataFrame, folder: str | None = None, increments: int = REPLAY_INCREMENTS
+) -> Inbox:
+    """Deliver stored rows to an inbox, as files that take several increments to read.
+
+    The rows are copied in their stored order, without a shuffle, and arrive now. Without a
+    ``folder`` the inbox is a new one in the shared folder.
     """
-    rows = inputs.table(name)
-    file_count = len(rows.inputFiles())
-    if file_count >= increments:
-        return Inbox(inputs.path(name), min(ceil(file_count / increments), FILES_PER_INCREMENT))
-    inbox = Inbox(new_run_folder(inputs.spark), inputs.spark.sparkContext.defaultParallelism)
-    # The hash spreads rows that share one arrival time.
-    order = ["loaded_at", F.xxhash64(*rows.columns)]
-    rows.repartitionByRange(increments * inbox.files_per_increment, order).write.parquet(inbox.path)
-    return inbox
+    spark = rows.sparkSession
+    folder = folder or new_run_folder(spark)
+    earlier = set(files.list_names(spark, folder))
+    rows_per_file = ceil(rows.count() / increments)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    added = [name for name in set(files.list_names(spark, folder)) - earlier if name != "_SUCCESS"]
+    return Inbox(folder, min(max(len(added) // increments, 1), FILES_PER_INCREMENT))
+
+
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    """A row arrives when its file is last modified."""
+    return rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )

@@ -1,9 +1,13 @@
 """Reading the input tables with their declared schemas."""
 
 from dataclasses import dataclass
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coldaisle.functions.time import utc_midnight
 from coldaisle.schemas import DIMENSIONS, FEEDS, INPUTS, Feed
 
 
@@ -20,12 +24,12 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
 
-    def raw(self, feed: Feed) -> DataFrame:
-        """A feed's payloads, ready to be parsed on all cores."""
-        return spread(self.table(feed.raw_table))
+    def raw(self, feed: Feed, arrived: Column | str = "true") -> DataFrame:
+        """A feed's payloads, or those of one arrival period, ready to be parsed on all cores."""
+        return spread(self.table(feed.raw_table).where(arrived))
 
-    def raw_feeds(self) -> dict[Feed, DataFrame]:
-        return {feed: self.raw(feed) for feed in FEEDS}
+    def raw_feeds(self, arrived: Column | str = "true") -> dict[Feed, DataFrame]:
+        return {feed: self.raw(feed, arrived) for feed in FEEDS}
 
     def batches(self) -> DataFrame:
         """The delivered arrays of payloads, ready to be parsed on all cores."""
@@ -35,6 +39,12 @@ class Inputs:
         return {name: self.table(name) for name in DIMENSIONS}
 
 
+def arrival_periods(*first_days: date) -> list[Column]:
+    """Conditions on ``loaded_at`` that cut all time into periods, at these UTC midnights."""
+    started = [F.col("loaded_at") >= utc_midnight(day) for day in first_days]
+    return [begun & ~ended for begun, ended in pairwise([F.lit(True), *started, F.lit(False)])]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores if their scan would leave half of the cores idle.
 

@@ -1,41 +1,11 @@
 """The sources as one-call runs over an input folder."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldaisle.sources import batches
 from coldaisle.sources.inputs import Inputs
-from coldaisle.sources.synthetic import LoadTest, fleet_of
 
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every delivered batch as a row, whatever feed it is meant for."""
     return batches.flatten_payloads(Inputs(spark, data_dir).batches())
-
-
-def generate_sensor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test of the sensor feed for the listed racks, as large as the real feed."""
-    load_test, rows = _load_test_like(Inputs(spark, data_dir), "sensor_raw")
-    return load_test.generate_sensor_table(rows // 2)
-
-
-def generate_power_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test of the power feed for the listed racks, about as large as the real feed."""
-    load_test, rows = _load_test_like(Inputs(spark, data_dir), "power_raw")
-    return load_test.generate_power_table(round(rows / load_test.racks_per_facility))
-
-
-def generate_facility_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test of the weather feed for the listed facilities, as large as the real feed."""
-    load_test, rows = _load_test_like(Inputs(spark, data_dir), "facility_raw")
-    return load_test.generate_facility_table(rows)
-
-
-def _load_test_like(inputs: Inputs, raw_table: str) -> tuple[LoadTest, int]:
-    """A load test at the time of a feed's latest arrival, and that feed's number of rows."""
-    raw = inputs.table(raw_table)
-    rows, latest = raw.agg(F.count("*"), F.unix_seconds(F.max("loaded_at"))).first()
-    now = datetime.fromtimestamp(latest or 0, UTC)
-    return LoadTest(fleet_of(inputs.table("dim_rack")), now), rows

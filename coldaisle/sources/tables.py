@@ -1,14 +1,21 @@
-"""Stored tables: Parquet folders with a declared schema, partitioned by load and by day."""
+"""Stored tables: Parquet folders that are written once, and a list of the current ones.
 
+Spark writes every change into a new folder, and a new list then names it. Nothing is ever
+overwritten or deleted, so a read sees one whole state however long it takes, and a job that
+dies leaves the table as it was.
+"""
+
+import json
 import re
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldaisle.functions.time import date_literal, utc_date
+from coldaisle.functions.time import utc_date
 from coldaisle.schemas import column_names
 from coldaisle.sources import files
 
@@ -21,15 +28,25 @@ Day = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOAD_ID_FORM = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_CHANGE_COLUMNS = "revision bigint, withdrawn boolean"
+# Rows as their latest changes leave them. Within a revision, a row beats its withdrawal.
+_REVISED_ROWS = """
+SELECT {columns} FROM {{rows}} AS kept LEFT ANTI JOIN {{changes}} AS changed ON {same_key}
+UNION ALL
+SELECT {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY revision DESC, withdrawn) AS age
+    FROM {{changes}})
+WHERE age = 1 AND NOT withdrawn
+"""
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table. One that was never written reads as empty.
 
-    With ``time_column`` it has a folder per UTC day, so that reads and rewrites can leave
-    other days alone. With ``by_load`` it has a folder per load: appending is writing a
-    load's folder, and writing it again replaces it rather than doubling its rows.
+    With ``time_column`` its folders hold one UTC day each, so that reads and rewrites can leave
+    other days alone. With ``by_load`` each row remembers the load that brought it. With ``key``
+    single rows can be revised.
     """
 
     spark: SparkSession
@@ -37,90 +54,195 @@ class Table:
     schema: str
     time_column: str | None = None
     by_load: bool = False
+    key: tuple[str, ...] = ()
 
-    def load(self, load_id: str) -> "Table":
-        """The part of this table that holds one load."""
-        folder = f"{self.path}/{LOAD_ID}={checked_load_id(load_id)}"
-        return replace(self, path=folder, by_load=False)
-
-    def load_ids(self) -> set[str]:
-        """The loads that have a folder."""
-        return self._folder_values(LOAD_ID)
-
-    def days(self) -> set[Day]:
-        """The days that have a folder."""
-        values = self._folder_values(EVENT_DATE)
-        return {None if value == _NULL_PARTITION else value for value in values}
-
-    def scan(self) -> DataFrame:
-        """All rows, with the partition columns."""
-        types = {LOAD_ID: "string", EVENT_DATE: "date"}
-        schema = ", ".join([self.schema, *(f"{name} {types[name]}" for name in self._partitions)])
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+    def state(self) -> "State":
+        """The table as it is now."""
+        name = files.last_name(self.spark, f"{self.path}/_lists/[0-9]*")
+        if name is None:
+            return State(self)
+        listed = json.loads(files.read_text(self.spark, f"{self.path}/_lists/{name}"))
+        return State(self, int(name), tuple(listed["folders"]), listed["increment"])
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.scan().drop(*self._partitions)
+        return self.state().read()
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of some days. Without load folders, other days' files are not even listed."""
-        if self.by_load:
-            folder = F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(_NULL_PARTITION))
-            wanted = folder.isin([day or _NULL_PARTITION for day in days])
-            return self.scan().where(wanted).drop(*self._partitions)
-        paths = [self._day(day).path for day in self.days().intersection(days)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The rows of some days. Other days' files are not even listed."""
+        return self.state().on(days).read()
 
     def read_between(self, first: date | None, last: date | None) -> DataFrame:
         """The rows from one day to another, both included. None leaves that end open."""
-        bounds = date_literal(first or date.min), date_literal(last or date.max)
-        return self.scan().where(F.col(EVENT_DATE).between(*bounds)).drop(*self._partitions)
+        return self.state().between(first, last).read()
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> "State":
+        """Add rows, and return the part of the table that holds them."""
+        before = self.state()
+        added = self.write(rows.withColumn(LOAD_ID, F.lit(load_id).cast("string")))
+        return before.swap((), added).only(added)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table. They must not be read from the table itself."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        """Make these rows the whole table. They may be read from the table itself."""
+        before = self.state()
+        before.swap(before.folders, self.write(rows))
+
+    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
+        """Make these rows the content of the given days; other days keep their files."""
+        before = self.state()
+        before.swap(before.on(days).folders, self.write(rows))
 
     def empty(self) -> None:
         """Leave the table without rows."""
-        self.replace(self.scan().limit(0))
+        if (before := self.state()).folders:
+            before.swap(before.folders, ())
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make these rows the content of the given days; other days keep their files.
+    def upsert(
+        self, rows: DataFrame, withdrawn: DataFrame | None = None, increment: int | None = None
+    ) -> None:
+        """Revise rows by key, and drop those of ``withdrawn`` that they do not replace.
 
-        The rows may be read from this table, as Spark swaps the files only at the end.
+        Only these changes are written. Reads apply them until compaction folds them in.
         """
-        files_before = {day: self._day_files(day) for day in days}
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for day, names in files_before.items():
-            got_no_rows = names and names == self._day_files(day)
-            if got_no_rows:
-                self._day(day).empty()
+        before = self.state()
+        changes = rows.withColumn("withdrawn", F.lit(False))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
+        changes = changes.withColumn("revision", F.lit(before.version).cast("bigint"))
+        added = self._write(changes, "changes", f"{self.schema}, {_CHANGE_COLUMNS}")
+        replace(before, increment=increment).swap((), added)
+
+    def write(self, rows: DataFrame, file_count: int | None = None) -> list[str]:
+        """Put rows into new folders, which are not part of the table until they are swapped in."""
+        if LOAD_ID not in rows.columns:
+            rows = rows.withColumn(LOAD_ID, F.lit(None).cast("string"))
+        return self._write(rows, "rows", self.stored_schema, file_count)
+
+    def unused_folders(self) -> list[str]:
+        """The paths that the table no longer lists, or does not list yet."""
+        writes = [name for name in files.list_names(self.spark, self.path) if name != "_lists"]
+        folders = {folder for name in writes for folder in self._folders_of(name)}
+        return sorted(f"{self.path}/{folder}" for folder in folders - set(self.state().folders))
 
     @property
-    def _partitions(self) -> list[str]:
-        used = {LOAD_ID: self.by_load, EVENT_DATE: self.time_column}
-        return [name for name, is_used in used.items() if is_used]
-
-    def _folder_values(self, column: str) -> set[str]:
-        names = files.list_names(self.spark, self.path)
-        return {name.partition("=")[2] for name in names if name.startswith(f"{column}=")}
-
-    def _day(self, day: Day) -> "Table":
-        folder = f"{self.path}/{EVENT_DATE}={day or _NULL_PARTITION}"
-        return replace(self, path=folder, time_column=None)
-
-    def _day_files(self, day: Day) -> list[str]:
-        return files.list_names(self.spark, self._day(day).path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.time_column:
-            # Rebalancing splits a busy day over many tasks and gathers a quiet day's
-            # stragglers into one file.
-            rows = rows.withColumn(EVENT_DATE, utc_date(self.time_column))
-            rows = rows.hint("rebalance", *self._partitions)
-        stored = rows.select(*column_names(self.schema), *self._partitions)
-        return stored.write.mode("overwrite").partitionBy(self._partitions)
+    def stored_schema(self) -> str:
+        return f"{self.schema}, {LOAD_ID} string" if self.by_load else self.schema
+
+    def _write(
+        self, rows: DataFrame, kind: str, schema: str, file_count: int | None = None
+    ) -> list[str]:
+        name = f"{kind}-{uuid.uuid4().hex}"
+        days = {EVENT_DATE: utc_date(self.time_column)} if self.time_column else {}
+        rows = rows.select(*column_names(schema)).withColumns(days)
+        if file_count:
+            rows = rows.coalesce(file_count)
+        elif days and self.key:
+            # Rows with a key come out of a shuffle, with every day in every task. Readings come
+            # in arrival order, so they are written where they are and compacted later.
+            rows = rows.hint("rebalance", EVENT_DATE)
+        rows.write.partitionBy(*days).parquet(f"{self.path}/{name}")
+        return self._folders_of(name)
+
+    def _folders_of(self, name: str) -> list[str]:
+        if not self.time_column:
+            return [name]
+        inside = files.list_names(self.spark, f"{self.path}/{name}")
+        return [f"{name}/{day}" for day in inside if day.startswith(EVENT_DATE)]
+
+
+@dataclass(frozen=True)
+class State:
+    """A table, or some of its folders, at one moment. Later writes do not change it.
+
+    ``increment`` is the last increment of a stream that the table has taken in.
+    """
+
+    table: Table
+    version: int = 0
+    folders: tuple[str, ...] = ()
+    increment: int | None = None
+
+    def days(self) -> set[Day]:
+        return set(map(day_of, self.folders))
+
+    def paths(self) -> list[str]:
+        return [f"{self.table.path}/{folder}" for folder in self.folders]
+
+    def only(self, folders: Collection[str]) -> "State":
+        return replace(self, folders=tuple(folders))
+
+    def on(self, days: Collection[Day]) -> "State":
+        return self.only([folder for folder in self.folders if day_of(folder) in days])
+
+    def between(self, first: date | None, last: date | None) -> "State":
+        first, last = (first or date.min).isoformat(), (last or date.max).isoformat()
+        return self.on({day for day in self.days() if day and first <= day <= last})
+
+    def changes(self) -> "State":
+        """The folders that revise single rows of the others."""
+        return self.only([folder for folder in self.folders if folder.startswith("changes")])
+
+    def holding(self, load_id: str) -> "State":
+        """The folders with rows of a load. Parquet's statistics spare the others a scan."""
+        rows = self.scan().where(F.col(LOAD_ID) == load_id)
+        return self.only([row[0] for row in rows.select(self.folder_column()).distinct().collect()])
+
+    def folder_column(self) -> Column:
+        """The folder that a scanned row or file lies in."""
+        levels = "[^/]+/[^/]+" if self.table.time_column else "[^/]+"
+        return F.regexp_extract("_metadata.file_path", f"({levels})/[^/]+$", 1).alias("folder")
+
+    def scan(self) -> DataFrame:
+        """The rows as they were stored, with their load but without later changes."""
+        return self._rows()._parquet(self.table.stored_schema)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self._rows()._parquet(self.table.schema)
+        if not self.changes().folders:
+            return rows
+        changes = self.changes()._parquet(f"{self.table.schema}, {_CHANGE_COLUMNS}")
+        return self.table.spark.sql(self._revised_rows(), rows=rows, changes=changes)
+
+    def sql(self) -> str:
+        """A statement that gives the current rows in any session."""
+        rows = self._rows()._relation()
+        if not self.changes().folders:
+            return f"SELECT {', '.join(column_names(self.table.schema))} FROM {rows}"
+        return self._revised_rows().format(rows=rows, changes=self.changes()._relation())
+
+    def swap(self, old: Collection[str], new: Collection[str]) -> "State":
+        """Make a successor of this whole state current. It fails if another job already has."""
+        folders = (*sorted(set(self.folders) - set(old)), *new)
+        listed = json.dumps({"folders": folders, "increment": self.increment})
+        path = f"{self.table.path}/_lists/{self.version + 1:012d}"
+        files.publish_text(self.table.spark, path, listed)
+        return replace(self, version=self.version + 1, folders=folders)
+
+    def _rows(self) -> "State":
+        return self.only([folder for folder in self.folders if folder.startswith("rows")])
+
+    def _parquet(self, schema: str) -> DataFrame:
+        return self.table.spark.read.schema(schema).parquet(*self.paths())
+
+    def _relation(self) -> str:
+        if self.folders:
+            return f"parquet.`{self.table.path}/{{{','.join(self.folders)}}}`"
+        columns = map(str.split, self.table.schema.split(","))
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+        return f"(SELECT {nulls} LIMIT 0)"
+
+    def _revised_rows(self) -> str:
+        return _REVISED_ROWS.format(
+            columns=", ".join(column_names(self.table.schema)),
+            key=", ".join(self.table.key),
+            same_key=" AND ".join(f"kept.{name} <=> changed.{name}" for name in self.table.key),
+        )
+
+
+def day_of(folder: str) -> Day:
+    day = folder.partition(f"{EVENT_DATE}=")[2]
+    return None if day in ("", _NULL_PARTITION) else day
 
 
 def checked_load_id(load_id: str) -> str:

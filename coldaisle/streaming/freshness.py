@@ -2,74 +2,129 @@
 
 import json
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.functions.time import SECOND
+from coldaisle.functions.measures import or_zero
+from coldaisle.functions.time import SECOND, micros_between
 from coldaisle.plans.warehouse import GOLD_DEFINITIONS, Warehouse
 from coldaisle.schemas import FEEDS, FRESHNESS_TARGET_SECONDS
 from coldaisle.sources import files
+from coldaisle.sources.inbox import Inbox, arrivals
 
 _LOG_FOLDER = "refresh_log"
+_INBOX_FOLDER = "inboxes"
 _LOG_SCHEMA = (
-    "layer string, table_name string, input_rows bigint, arrived_us bigint, refreshed_us bigint"
+    "files array<string>, refreshes array<struct<"
+    "table_name string, input_rows bigint, arrived_us bigint, refreshed_us bigint>>"
 )
 _FEEDS_OF_TABLE = {
-    **{feed.silver_table: (feed,) for feed in FEEDS},
-    **{name: definition.feeds for name, definition in GOLD_DEFINITIONS.items()},
+    **{feed.silver_table: [feed.name] for feed in FEEDS},
+    **{name: [feed.name for feed in each.feeds] for name, each in GOLD_DEFINITIONS.items()},
 }
 
 
+def watch_inboxes(warehouse: Warehouse, inboxes: Mapping[str, Inbox]) -> None:
+    """Note where a stream's files arrive, so that the lag report sees them while it is down."""
+    for name, inbox in inboxes.items():
+        note = f"{warehouse.progress_folder(_INBOX_FOLDER)}/{name}"
+        files.write_text(warehouse.spark, note, inbox.path)
+
+
 class RefreshLog:
-    """Records, for one increment, when its files arrived and when each table caught up."""
+    """Records, for one increment, which files arrived when, and when each table caught up."""
 
     def __init__(self, warehouse: Warehouse, load_id: str, increment: DataFrame) -> None:
-        known = increment.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-        per_feed = known.groupBy("feed").agg(
-            F.count("*").alias("input_rows"), F.unix_micros(F.min("arrived_at")).alias("arrived_us")
-        )
-        self._arrivals = {row.feed: row for row in per_feed.collect()}
+        # At most one row for each feed and file, and an inbox bounds an increment's files.
+        self._arrivals = _by_file(increment).collect()
         self._spark = warehouse.spark
         self._path = f"{warehouse.progress_folder(_LOG_FOLDER)}/{load_id}.json"
-        self._entries: list[dict] = []
-        self.feeds = [feed for feed in FEEDS if feed.name in self._arrivals]
+        self._refreshes: list[dict] = []
+        self.feeds = [feed for feed in FEEDS if feed.name in {row.feed for row in self._arrivals}]
 
-    def note(self, layer: str, name: str) -> None:
+    def note(self, name: str) -> None:
         """Record that a table reflects the increment as of now, if any of it was its input."""
-        inputs = [self._arrivals[feed.name] for feed in _FEEDS_OF_TABLE[name] if feed in self.feeds]
-        if inputs:
-            entry = {
-                "layer": layer,
+        if inputs := [row for row in self._arrivals if row.feed in _FEEDS_OF_TABLE[name]]:
+            refresh = {
                 "table_name": name,
                 "input_rows": sum(row.input_rows for row in inputs),
                 "arrived_us": min(row.arrived_us for row in inputs),
                 "refreshed_us": time.time_ns() // 1000,
             }
-            self._entries.append(entry)
+            self._refreshes.append(refresh)
 
     def save(self) -> None:
-        files.write_text(self._spark, self._path, "\n".join(map(json.dumps, self._entries)))
+        """Count the increment as done. If it is a replay of one that was, that record stands."""
+        record = {"files": [row.file for row in self._arrivals], "refreshes": self._refreshes}
+        if not files.exists(self._spark, self._path):
+            files.publish_text(self._spark, self._path, json.dumps(record))
 
 
 def refresh_lag(warehouse: Warehouse, target_seconds: int = FRESHNESS_TARGET_SECONDS) -> DataFrame:
-    """One row per streamed table, with its lag over all refreshes and at the latest one.
+    """One row per silver and gold table: how long its input is waiting now, and has waited.
 
-    A refresh's lag runs from the arrival of its oldest file to the moment the table was
-    written, so time spent waiting behind a backlog counts.
+    A file arrives when it is last modified. ``current_lag_s`` is the age of the oldest file
+    that the table has not taken in, or 0, so it keeps growing while a stream is down. A
+    refresh's lag runs from the arrival of its oldest file to the moment the table was written.
+    A table is ``within_target`` if both its current lag and that of its last refresh are.
     """
-    folder = warehouse.progress_folder(_LOG_FOLDER)
-    files.make_folder(warehouse.spark, folder)
-    log = warehouse.spark.read.schema(_LOG_SCHEMA).json(folder, mode="DROPMALFORMED")
+    spark, folder = warehouse.spark, warehouse.progress_folder(_LOG_FOLDER)
+    files.make_folder(spark, folder)
+    log = spark.read.schema(_LOG_SCHEMA).json(folder, mode="FAILFAST")
     lag = (F.col("refreshed_us") - F.col("arrived_us")) / SECOND
-    return log.groupBy("layer", "table_name").agg(
-        F.count("*").alias("refreshes"),
-        F.sum("input_rows").alias("input_rows"),
-        F.timestamp_micros(F.max("refreshed_us")).alias("last_refreshed_at"),
-        F.max_by(lag, "refreshed_us").alias("last_lag_s"),
-        F.avg(lag).alias("avg_lag_s"),
-        F.max(lag).alias("max_lag_s"),
-        F.lit(target_seconds).alias("target_lag_s"),
-        F.count_if(lag > target_seconds).alias("late_refreshes"),
-        (F.max(lag) <= target_seconds).alias("within_target"),
+    history = (
+        log.select(F.inline("refreshes"))
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("refreshes"),
+            F.sum("input_rows").alias("input_rows"),
+            F.timestamp_micros(F.max("refreshed_us")).alias("last_refreshed_at"),
+            F.max_by(lag, "refreshed_us").alias("last_lag_s"),
+            F.avg(lag).alias("avg_lag_s"),
+            F.max(lag).alias("max_lag_s"),
+            F.count_if(lag > target_seconds).alias("late_refreshes"),
+        )
+    )
+    waited = micros_between(F.timestamp_micros(F.min("arrived_us")), F.now()) / SECOND
+    backlog = (
+        _table_feeds(warehouse)
+        .join(_pending_files(warehouse, log), "feed", "left")
+        .groupBy("layer", "table_name")
+        .agg(
+            F.count_distinct("file").alias("pending_files"),
+            or_zero(F.sum("input_rows")).alias("pending_rows"),
+            or_zero(waited).alias("current_lag_s"),
+        )
+    )
+    within_target = F.greatest("current_lag_s", "last_lag_s") <= target_seconds
+    return (
+        backlog.join(history, "table_name", "left")
+        .select(*backlog.columns, *history.columns[1:])
+        .fillna(0, ["refreshes", "input_rows", "late_refreshes"])
+        .withColumns({"target_lag_s": F.lit(target_seconds), "within_target": within_target})
     )
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    known = rows.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+    return known.groupBy("feed", "file").agg(
+        F.count("*").alias("input_rows"), F.unix_micros(F.min("arrived_at")).alias("arrived_us")
+    )
+
+
+def _table_feeds(warehouse: Warehouse) -> DataFrame:
+    kept = [(layer, name) for layer, name in warehouse.tables() if name in _FEEDS_OF_TABLE]
+    rows = [(layer, name, feed) for layer, name in kept for feed in _FEEDS_OF_TABLE[name]]
+    return warehouse.spark.sql(f"VALUES {', '.join(map(str, rows))} AS t(layer, table_name, feed)")
+
+
+def _pending_files(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+    spark, folder = warehouse.spark, warehouse.progress_folder(_INBOX_FOLDER)
+    names = files.list_names(spark, folder)
+    inboxes = {name: Inbox(files.read_text(spark, f"{folder}/{name}")) for name in names}
+    if not inboxes:
+        return _by_file(spark.createDataFrame([], "feed string, file string, arrived_at timestamp"))
+    consumed = log.select(F.explode("files").alias("file"))
+    return _by_file(arrivals(spark, inboxes, Inbox.read)).join(consumed, "file", "left_anti")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldaisle.functions.measures import fault_counts, present, value_when
-from coldaisle.functions.time import HOUR, offset_time, time_bucket, utc_date
+from coldaisle.functions.time import HOUR, micros_between, offset_time, time_bucket
 from coldaisle.operators.sequences import merge_spans
 from coldaisle.operators.silver import power_data, sensor_readings_all
 from coldaisle.schemas import FAULTY_STATUSES, NORMAL, RAW
 from coldaisle.sources import files
 from coldaisle.sources.inbox import Inbox
-from coldaisle.sources.tables import EVENT_DATE, Table
+from coldaisle.sources.tables import Table
+from coldaisle.streaming.repeats import FirstDeliveries
 from coldaisle.streaming.sinks import Revision, RevisingSink, days_of, start_stream
 
 SESSION_GAP = HOUR
@@ -28,16 +29,21 @@ WINDOW_STEP = "30 minutes"
 
 @dataclass(frozen=True)
 class Monitor:
-    """A live table: what is streamed from the raw payloads, and how it revises stored rows."""
+    """A live table: what is streamed from the raw payloads, and how it revises stored rows.
+
+    With ``drops_repeats`` the streamed rows have a ``digest``, and each of them counts once.
+    """
 
     name: str
     schema: str
+    key: tuple[str, ...]
     time_column: str | None
     changes: Callable[[DataFrame], DataFrame]
     revise: Callable[[Table, DataFrame], Revision]
+    drops_repeats: bool = False
 
     def table(self, spark: SparkSession, folder: str) -> Table:
-        return Table(spark, f"{folder}/table", self.schema, self.time_column)
+        return Table(spark, f"{folder}/table", self.schema, self.time_column, key=self.key)
 
     def start(
         self, spark: SparkSession, inbox: Inbox, folder: str, continuous: bool = True
@@ -46,7 +52,9 @@ class Monitor:
         table, progress = self.table(spark, folder), f"{folder}/progress-{self.name}"
         if files.exists(spark, table.path) and not files.exists(spark, progress):
             raise FileExistsError(f"{table.path} was not written by the {self.name} monitor")
-        sink = RevisingSink(table, progress, self.revise)
+        sink = RevisingSink(table, self.revise)
+        if self.drops_repeats:
+            sink = FirstDeliveries(f"{progress}/digests", sink)
         return start_stream(self.changes(inbox.stream(spark, RAW)), progress, sink, continuous)
 
 
@@ -73,28 +81,14 @@ def sensor_current_state(raw: DataFrame) -> DataFrame:
 
 def upsert_sensor_states(states: Table, changed: DataFrame) -> Revision:
     """Replace the stored states of the sensors that reported, and add those of new ones."""
-    unchanged = states.read().join(changed, ["sensor_id", "type"], "left_anti")
-    return Revision(unchanged.unionByName(changed))
+    return Revision(changed)
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """The power readings of a stream, each in the increment in which its text first arrives.
-
-    A copy can come at any later time, so streaming state keeps a digest of every payload.
-    This is an aggregate because ``dropDuplicates`` would shuffle all copies of a text to one
-    task. Within a stream, the current time is the same for a whole increment and its replays.
-    """
+def digested_power(raw: DataFrame) -> DataFrame:
+    """The usable power readings of a stream, each with a digest of its payload's text."""
     reading = ("rack_id", "timestamp", "power_kw")
     digested = raw.withColumn("digest", F.unhex(F.sha2("raw_payload", 256)))
-    return (
-        power_data(digested, *reading, "digest")
-        .where(present(*reading))
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy(*reading, "digest")
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .select(*reading)
-    )
+    return power_data(digested, *reading, "digest").where(present(*reading))
 
 
 def add_to_power_windows(windows: Table, readings: DataFrame) -> Revision:
@@ -111,6 +105,7 @@ def add_to_power_windows(windows: Table, readings: DataFrame) -> Revision:
     summed_kw = F.sum(F.col("avg_power_kw") * F.col("readings"))
     revised = (
         windows.read_days(days)
+        .join(added.select(*windows.key).distinct(), list(windows.key), "semi")
         .unionByName(added)
         .groupBy("rack_id", "window_start")
         .agg(
@@ -119,7 +114,7 @@ def add_to_power_windows(windows: Table, readings: DataFrame) -> Revision:
             F.max("max_power_kw").alias("max_power_kw"),
         )
     )
-    return Revision(revised, days)
+    return Revision(revised)
 
 
 def faulty_readings(raw: DataFrame) -> DataFrame:
@@ -140,18 +135,19 @@ def extend_fault_sessions(sessions: Table, faults: DataFrame) -> Revision:
         F.max("timestamp").alias("ended_at"),
         *fault_counts(),
     )
-    reach = [offset_time("timestamp", gap) for gap in (-SESSION_GAP, SESSION_GAP)]
-    days = days_of(faults, *reach)
     # A session is stored under its last day, which can lie well after the day it is reached on.
-    first_day, last_day = utc_date("started_at"), utc_date("ended_at")
-    reached = F.lit(sorted(days)).cast("array<date>")
-    not_ended = sessions.scan().where(F.col(EVENT_DATE) >= F.array_min(reached))
-    is_reached = F.exists(reached, lambda day: day.between(first_day, last_day))
-    days |= days_of(not_ended.where(is_reached), "ended_at")
-
-    spans = sessions.read_days(days).unionByName(pieces.drop("bucket"))
+    first_day = min(days_of(faults, offset_time("timestamp", -SESSION_GAP)))
+    stored = sessions.state()
+    not_ended = stored.on({day for day in stored.days() if day >= first_day}).read()
+    within_reach = [
+        F.col("old.sensor_id") == F.col("new.sensor_id"),
+        micros_between("old.ended_at", "new.started_at") <= SESSION_GAP,
+        micros_between("new.ended_at", "old.started_at") <= SESSION_GAP,
+    ]
+    reached = not_ended.alias("old").join(pieces.alias("new"), within_reach, "semi")
+    spans = reached.unionByName(pieces.drop("bucket"))
     counts = [F.sum(name).alias(name) for name in ("warnings", "faults", "offline")]
-    return Revision(merge_spans(spans, ["sensor_id"], SESSION_GAP, *counts), days)
+    return Revision(merge_spans(spans, ["sensor_id"], SESSION_GAP, *counts), withdrawn=reached)
 
 
 SENSOR_STATE = Monitor(
@@ -160,6 +156,7 @@ SENSOR_STATE = Monitor(
         "sensor_id string, type string, timestamp timestamp, rack_id string, status string, "
         "value double, last_normal_time timestamp, readings bigint"
     ),
+    key=("sensor_id", "type"),
     time_column=None,
     changes=sensor_current_state,
     revise=upsert_sensor_states,
@@ -170,6 +167,7 @@ FAULT_SESSIONS = Monitor(
         "sensor_id string, started_at timestamp, ended_at timestamp, warnings bigint, "
         "faults bigint, offline bigint"
     ),
+    key=("sensor_id", "ended_at"),
     time_column="ended_at",
     changes=faulty_readings,
     revise=extend_fault_sessions,
@@ -180,7 +178,9 @@ SLIDING_POWER = Monitor(
         "rack_id string, window_start timestamp, readings bigint, avg_power_kw double, "
         "max_power_kw double"
     ),
+    key=("rack_id", "window_start"),
     time_column="window_start",
-    changes=first_deliveries,
+    changes=digested_power,
     revise=add_to_power_windows,
+    drops_repeats=True,
 )

@@ -1,26 +1,33 @@
 """The streaming jobs as one-call runs: each replays an input folder and returns its table."""
 
 from collections.abc import Sequence
-from functools import partial
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coldaisle.plans.deployment import scratch_warehouse
+from coldaisle.operators.frames import join_null_safe
+from coldaisle.plans import stock
+from coldaisle.plans.deployment import compact_warehouse, scratch_warehouse
 from coldaisle.plans.warehouse import GOLD_DEFINITIONS, GOLD_TABLES, Warehouse
 from coldaisle.schemas import FACILITY, FEEDS, POWER, SENSOR, Feed, Profile
-from coldaisle.session import new_run_folder, run_together
+from coldaisle.session import new_run_folder
 from coldaisle.sources.inbox import replay
-from coldaisle.sources.inputs import Inputs
+from coldaisle.sources.inputs import Inputs, arrival_periods
 from coldaisle.streaming.freshness import refresh_lag
 from coldaisle.streaming.monitors import FAULT_SESSIONS, SENSOR_STATE, SLIDING_POWER, Monitor
-from coldaisle.streaming.warehouse import stream_batches, stream_feeds
+from coldaisle.streaming.warehouse import replay_feeds, stream_batches
+
+REPORT_DAYS = (date(2025, 4, 3), date(2025, 4, 6))
+COMPACTION_DAYS = (date(2025, 4, 5),)
 
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered batches through all layers, and give the facility summary."""
     inputs = Inputs(spark, data_dir)
     warehouse = scratch_warehouse(inputs, "dim_rack", "dim_facility", profile=Profile.REFRESH)
-    inbox = replay(inputs, "payload_batches")
+    inbox = replay(inputs.table("payload_batches"))
     stream_batches(warehouse, inbox, continuous=False).awaitTermination()
     return warehouse.gold("facility_summary").read()
 
@@ -65,6 +72,34 @@ def stream_refresh_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_lag(_streamed(Inputs(spark, data_dir), FEEDS, GOLD_TABLES))
 
 
+def report_during_refresh(
+    spark: SparkSession, data_dir: str, report_days: Sequence[date] = REPORT_DAYS
+) -> DataFrame:
+    """Begin reading gold on some days and at the end, and fetch it all after the stream is done."""
+    inputs, reads = Inputs(spark, data_dir), []
+    warehouse = scratch_warehouse(inputs, "dim_rack", "dim_facility")
+    for number, arrived in enumerate(arrival_periods(*report_days), start=1):
+        replay_feeds(warehouse, inputs, (SENSOR, POWER), arrived, increments=2)
+        reads.append(stock.gold_days(warehouse).select(F.lit(number).alias("read_number"), "*"))
+    return reduce(DataFrame.unionByName, reads)
+
+
+def silver_compaction(
+    spark: SparkSession, data_dir: str, compaction_days: Sequence[date] = COMPACTION_DAYS
+) -> DataFrame:
+    """Stream into silver, compacting on some days and at the end, and count each day's files."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = scratch_warehouse(inputs, gold_tables=())
+    for arrived in arrival_periods(*compaction_days):
+        replay_feeds(warehouse, inputs, FEEDS, arrived, increments=2)
+        before = stock.silver_files(warehouse).withColumnRenamed("files", "files_before")
+        compact_warehouse(warehouse)
+    after = stock.silver_files(warehouse)
+    after = after.withColumnsRenamed({"files": "files_after", "bytes": "bytes_after"})
+    days = join_null_safe(stock.silver_days(warehouse), before.drop("bytes"), stock.TABLE_DAY)
+    return join_null_safe(days, after, stock.TABLE_DAY)
+
+
 def stream_sensor_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per sensor and type."""
     return _monitored(Inputs(spark, data_dir), SENSOR, SENSOR_STATE)
@@ -83,9 +118,7 @@ def stream_rack_sliding_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed(inputs: Inputs, feeds: Sequence[Feed], gold_tables: tuple[str, ...]) -> Warehouse:
     dimensions = {name for table in gold_tables for name in GOLD_DEFINITIONS[table].dimensions}
     warehouse = scratch_warehouse(inputs, *dimensions, gold_tables=gold_tables)
-    replays = [partial(replay, inputs, feed.raw_table) for feed in feeds]
-    inboxes = dict(zip(feeds, run_together(inputs.spark, replays)))
-    stream_feeds(warehouse, inboxes, continuous=False, keep_raw=False).awaitTermination()
+    replay_feeds(warehouse, inputs, feeds)
     return warehouse
 
 
@@ -99,6 +132,6 @@ def _streamed_gold(inputs: Inputs, name: str, *feeds: Feed) -> DataFrame:
 
 def _monitored(inputs: Inputs, feed: Feed, monitor: Monitor) -> DataFrame:
     spark, folder = inputs.spark, new_run_folder(inputs.spark)
-    inbox = replay(inputs, feed.raw_table)
+    inbox = replay(inputs.table(feed.raw_table))
     monitor.start(spark, inbox, folder, continuous=False).awaitTermination()
     return monitor.table(spark, folder).read()

@@ -1,6 +1,5 @@
 """Starting a stream, and writing its increments into stored tables exactly once."""
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,12 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coldaisle.functions.time import utc_date
 from coldaisle.schemas import FRESHNESS_TARGET_SECONDS
-from coldaisle.sources import files
+from coldaisle.session import cached
+from coldaisle.sources.compaction import compact
 from coldaisle.sources.tables import Day, Table
 
 # A file can just miss a trigger, so waiting may use up only a small part of the target.
 TRIGGER_SECONDS = FRESHNESS_TARGET_SECONDS // 6
 
+# Every increment leaves small files, which slow down reads until they are merged.
+INCREMENTS_PER_COMPACTION = 30
+
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,72 +53,43 @@ def start_stream(
         return writer.start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep an increment's rows at hand while several jobs read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def days_of(rows: DataFrame, *instants: Column | str) -> set[Day]:
     """The UTC dates on which any of the given non-null instants fall."""
     dates = rows.select(F.explode(F.array(*map(utc_date, instants))).alias("day")).distinct()
     return {row.day for row in dates.select(F.col("day").cast("string")).collect()}
 
 
+def compaction_is_due(increment_id: int) -> bool:
+    return (increment_id + 1) % INCREMENTS_PER_COMPACTION == 0
+
+
 @dataclass(frozen=True)
 class Revision:
-    """New content for some days of a table or, without ``days``, for all of it."""
+    """New or changed rows of a table, and stored rows that are gone unless among those."""
 
     rows: DataFrame
-    days: set[Day] | None = None
+    withdrawn: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class RevisingSink:
-    """A table that each increment rewrites in part from its own earlier rows.
+    """A table in which each increment revises some rows, from the table's own earlier ones.
 
-    ``revise`` turns the table and an increment into a revision, which is staged before it is
-    published. A replayed increment publishes the staged rows again instead of computing new
-    ones, so it is neither applied twice nor built on a half-written table.
+    The table takes a revision and its increment's number in one step, so a replayed increment
+    is recognized and not applied twice.
     """
 
     table: Table
-    progress_folder: str
     revise: Callable[[Table, DataFrame], Revision]
 
     def __call__(self, increment: DataFrame, increment_id: int) -> None:
-        staged = Table(self.table.spark, f"{self.progress_folder}/staged", self.table.schema)
-        note = self._read_note()
         # A replayed increment is computed too, because that is what commits Spark's state.
         with cached(increment) as rows:
-            if rows.count() == 0:
-                return
-            if note.get("increment") != increment_id:
+            if rows.count() > 0 and self.table.state().increment != increment_id:
                 revision = self.revise(self.table, rows)
-                staged.replace(revision.rows)
-                days = None if revision.days is None else sorted(revision.days)
-                note = {"increment": increment_id, "days": days}
-                files.write_text(self.table.spark, self._note_path, json.dumps(note))
-        if note["days"] is None:
-            self.table.replace(staged.read())
-        else:
-            self.table.replace_days(staged.read(), note["days"])
-
-    @property
-    def _note_path(self) -> str:
-        return f"{self.progress_folder}/staged.json"
-
-    def _read_note(self) -> dict:
-        """Which increment is staged. A note that was cut off while written counts as none."""
-        if not files.exists(self.table.spark, self._note_path):
-            return {}
-        try:
-            return json.loads(files.read_text(self.table.spark, self._note_path))
-        except json.JSONDecodeError:
-            return {}
+                self.table.upsert(revision.rows, revision.withdrawn, increment_id)
+        if compaction_is_due(increment_id):
+            compact(self.table)
 
 
 @contextmanager

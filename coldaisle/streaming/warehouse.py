@@ -5,28 +5,28 @@ could never release streaming state. The running totals therefore live in the wa
 by day, and the stream itself is stateless.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coldaisle.operators.frames import stack
-from coldaisle.plans.revision import merge_load
+from coldaisle.plans.deployment import compact_warehouse
+from coldaisle.plans.revision import merge_load, update_racks
 from coldaisle.plans.warehouse import Warehouse
-from coldaisle.schemas import FEEDS, PAYLOAD_BATCHES, RAW, Feed
+from coldaisle.schemas import FEEDS, RACK_UPDATES, Feed
+from coldaisle.session import cached, run_together
 from coldaisle.sources import files
-from coldaisle.sources.batches import flatten_payloads
-from coldaisle.sources.inbox import Inbox
-from coldaisle.sources.inputs import spread
-from coldaisle.streaming.freshness import RefreshLog
-from coldaisle.streaming.sinks import cached, start_stream
+from coldaisle.sources.inbox import BATCHES, REPLAY_INCREMENTS, Inbox, arrivals, replay
+from coldaisle.sources.inputs import Inputs, spread
+from coldaisle.streaming.freshness import RefreshLog, watch_inboxes
+from coldaisle.streaming.sinks import compaction_is_due, start_stream
 
 
 def stream_batches(warehouse: Warehouse, inbox: Inbox, continuous: bool = True) -> StreamingQuery:
     """Carry arriving payload batches through bronze and silver into gold."""
-    batches = inbox.stream(warehouse.spark, PAYLOAD_BATCHES)
-    return _start(warehouse, "batches", batches, flatten_payloads, True, continuous)
+    return _start(warehouse, {BATCHES: inbox}, True, continuous)
 
 
 def stream_feeds(
@@ -37,35 +37,66 @@ def stream_feeds(
 ) -> StreamingQuery:
     """Keep silver and gold current as raw payloads arrive on any of the given feeds.
 
-    The feeds grow independently but share one query, so the warehouse has a single writer.
+    The feeds grow independently but share one query, so an increment revises gold once.
     Its progress belongs to that set of feeds, so they must be resumed together.
     ``keep_raw=False`` skips bronze, for inboxes that are themselves the raw archive.
     """
-    streams = {
-        feed.name: inboxes[feed].stream(warehouse.spark, RAW) for feed in FEEDS if feed in inboxes
-    }
-    name = "-".join(streams)
-    for earlier in files.list_names(warehouse.spark, warehouse.progress_folder("streams")):
-        if earlier != name and streams.keys() & earlier.split("-"):
-            raise ValueError(f"Streaming {name} would reload what was streamed as {earlier}")
-    return _start(warehouse, name, stack("feed", streams), lambda raw: raw, keep_raw, continuous)
+    named = {feed.name: inboxes[feed] for feed in FEEDS if feed in inboxes}
+    return _start(warehouse, named, keep_raw, continuous)
 
 
-def _start(
+def stream_rack_updates(
+    warehouse: Warehouse, inbox: Inbox, continuous: bool = True
+) -> StreamingQuery:
+    """Apply rack inventory edits as they arrive, taking turns with the streams of readings."""
+    return start_stream(
+        inbox.stream(warehouse.spark, RACK_UPDATES),
+        warehouse.progress_folder("streams/rack_updates"),
+        lambda edits, increment_id: update_racks(warehouse, edits),
+        continuous,
+    )
+
+
+def replay_feeds(
     warehouse: Warehouse,
-    name: str,
-    arrivals: DataFrame,
-    to_raw: Callable[[DataFrame], DataFrame],
-    keep_raw: bool,
-    continuous: bool,
+    inputs: Inputs,
+    feeds: Sequence[Feed],
+    arrived: Column | str = "true",
+    increments: int = REPLAY_INCREMENTS,
+) -> None:
+    """Stream archived raw feeds, or one arrival period of them, into silver and gold.
+
+    A later call with the same feeds resumes the same stream.
+    """
+
+    def deliver(feed: Feed) -> Inbox:
+        folder = warehouse.progress_folder(f"replayed/{feed.name}")
+        return replay(inputs.table(feed.raw_table).where(arrived), folder, increments)
+
+    inboxes = dict(zip(feeds, run_together(inputs.spark, [partial(deliver, f) for f in feeds])))
+    stream_feeds(warehouse, inboxes, continuous=False, keep_raw=False).awaitTermination()
+
+
+def _start(
+    warehouse: Warehouse, inboxes: Mapping[str, Inbox], keep_raw: bool, continuous: bool
 ) -> StreamingQuery:
+    name = "-".join(inboxes)
+    for earlier in files.list_names(warehouse.spark, warehouse.progress_folder("streams")):
+        if earlier != name and inboxes.keys() & earlier.split("-"):
+            raise ValueError(f"Streaming {name} would reload what was streamed as {earlier}")
+
     def merge_increment(increment: DataFrame, increment_id: int) -> None:
         load_id = f"stream-{name}-{increment_id:09d}"
         with cached(spread(increment)) as rows:
             log = RefreshLog(warehouse, load_id, rows)
-            load = {feed: to_raw(rows.where(F.col("feed") == feed.name)) for feed in log.feeds}
+            by_feed = {feed: rows.where(F.col("feed") == feed.name) for feed in log.feeds}
+            load = rows if name == BATCHES else by_feed
             merge_load(warehouse, load, load_id, keep_raw=keep_raw, on_refresh=log.note)
             log.save()
+        if compaction_is_due(increment_id):
+            compact_warehouse(warehouse)
 
+    watch_inboxes(warehouse, inboxes)
+    rows = arrivals(warehouse.spark, inboxes, Inbox.stream)
     progress = warehouse.progress_folder(f"streams/{name}")
-    return start_stream(arrivals, progress, merge_increment, continuous)
+    return start_stream(rows, progress, merge_increment, continuous)

@@ -1,11 +1,12 @@
-"""A user's way through the command line, from demo data to reports."""
+"""A user's way through the command line, from raw inputs to reports."""
 
 import pytest
 
 from coldaisle.cli import main
 from coldaisle.plans.warehouse import Warehouse
 from coldaisle.schemas import POWER, RAW, Profile
-from tests.telemetry import at, batch, power, write_file, write_inputs
+from tests.demo_fleet import DEMO_DIMENSIONS
+from tests.telemetry import at, batch, power, sensor, write_file, write_inputs
 from tests.warehouses import assert_holds_all_of
 
 
@@ -18,19 +19,26 @@ def run(spark, capsys):
     return command
 
 
-def test_from_demo_inputs_to_reports(spark, run, tmp_path):
-    inputs, root = tmp_path / "inputs", tmp_path / "warehouse"
-    run("demo", inputs, "--samples", 5000)
+def test_from_raw_inputs_to_reports(spark, run, tmp_path):
+    samples = [(rack, at(hour)) for rack, *_ in DEMO_DIMENSIONS["dim_rack"] for hour in range(47)]
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        sensor_raw=[sensor(*sample, 20) for sample in samples],
+        power_raw=[power(*sample, 10, 3) for sample in samples],
+        payload_batches=[batch(1, "sensor", [sensor(*sample, 21) for sample in 3 * samples])],
+        **DEMO_DIMENSIONS,
+    )
+    root = tmp_path / "warehouse"
     assert "rack_performance" in run("deploy", inputs, root)
     assert_holds_all_of(Warehouse.open(spark, str(root)), inputs)
-    assert "10000" in run("inventory", root)
+    assert " 235|" in run("inventory", root)
     assert "avg_pue" in run("datacenter-report", root, tmp_path / "a", "--datacenters", "DC01")
     scoped = run("facility-report", root, tmp_path / "b", "--datacenter", "DC02", "--whole-end-day")
     assert "F03" in scoped and "F01" not in scoped
     assert "anomalies" in run("rack-report", root, tmp_path / "c", "--start", "2020-01-01")
-    assert "Melbourne" in run("sql", root, "SELECT location FROM gold_dim_datacenter")
+    assert "Melbourne" in run("sql", root, "SELECT location FROM gold.dim_datacenter")
     assert "R002" in run("query", inputs, "rack_capacity_use", "--out", tmp_path / "d")
-    assert "40000" in run("reset", inputs, root, "--from-batches")
+    assert " 705|" in run("reset", inputs, root, "--from-batches")
 
 
 def test_loading_a_live_warehouse_in_every_way(spark, run, tmp_path):
@@ -46,8 +54,13 @@ def test_loading_a_live_warehouse_in_every_way(spark, run, tmp_path):
     run("deploy", inputs, root)
     run("merge", inputs, root, "--from-batches", "--load-id", "second")
     run("stream", root, "--power", inbox, "--once")
+    run("load-dimensions", inputs, root)
     run("update-racks", inputs, root)
-    assert "70.0" in run("sql", root, "SELECT total_power_kw FROM gold_datacenter_efficiency")
+    run("compact", root)
+    assert "silver/power_data" in run("unused", root)
+    assert "loaded" in run("deliveries", root)
+    assert "R1" not in run("audit", root, tmp_path / "findings")
+    assert "70.0" in run("sql", root, "SELECT total_power_kw FROM gold.datacenter_efficiency")
     assert "power_data" in run("lag", root)
     assert "R1" in run("monitor", inbox, tmp_path / "rolling", "sliding-power", "--once")
     run("reset", inputs, root, "--from-batches")

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from coldaisle.operators import alerts
 from coldaisle.plans.views import Views
 from coldaisle.schemas import Profile
-from coldaisle.sources.demo import DEMO_DIMENSIONS
 from tests.compare import assert_matches_definition, assert_same_rows, tuples
+from tests.demo_fleet import DEMO_DIMENSIONS
 from tests.telemetry import START, at, power, sensor, write_inputs
 
 TEN = at(10)
@@ -111,6 +111,12 @@ def test_power_that_cancels_out_gives_no_ratio_in_any_order(spark, tmp_path):
     assert tuples(views.datacenter_efficiency().select("pue", "efficiency")) == [(None, None)]
 
 
+def test_a_tiny_power_still_gives_a_ratio(spark, tmp_path):
+    power_raw = [power("R001", TEN, 5e-10, 1e-10)]
+    views = Views(spark, write_inputs(tmp_path, power_raw=power_raw, **DEMO_DIMENSIONS))
+    assert_same_rows(views.facility_summary().select("pue"), [(1.2,)])
+
+
 RACK_IDS = st.sampled_from(["A", "A", "B", None])
 FACILITY_IDS = st.sampled_from(["F", "F", "G", None])
 INSTANTS = st.sampled_from([at(0), at(0, minutes=59), at(24), None])

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldaisle.catalog import QUERIES
 from coldaisle.plans.deployment import scratch_warehouse
@@ -45,13 +46,20 @@ def test_an_input_with_enough_splits_is_not_shuffled(spark):
     assert spread(rows) is rows
 
 
-def test_reports_and_merges_read_only_their_days(spark, odd_dir, plan_of):
+def test_a_load_with_one_arrival_time_uses_all_cores(spark):
+    load = spark.range(0, 1000, numPartitions=1).withColumn("loaded_at", F.now())
+    tasks = spread(load).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
+def test_reports_and_merges_read_only_their_days(spark, odd_dir):
     views = Views(spark, odd_dir)
     warehouse = scratch_warehouse(views)
     table = warehouse.gold("rack_performance")
     table.replace(views.rack_performance())
     report = pages.rack_health_report(warehouse, DateRange(date(2025, 4, 2), date(2025, 4, 3)))
-    assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan_of(report["broken_sensors"]))
+    days = {path.split("/")[-2] for path in report["broken_sensors"].inputFiles()}
+    assert days and days <= {"event_date=2025-04-02", "event_date=2025-04-03"}
     listed = table.read_days({"2025-04-02", None}).inputFiles()
     assert listed and all("/event_date=2025-04-02/" in path for path in listed)
 

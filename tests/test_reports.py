@@ -11,8 +11,8 @@ from coldaisle.plans.deployment import load_dimensions
 from coldaisle.plans.warehouse import Warehouse
 from coldaisle.reports import figures, pages, queries, selection
 from coldaisle.reports.selection import DateRange
-from coldaisle.sources.demo import demo_dimensions
 from tests.compare import assert_same_rows, tuples
+from tests.demo_fleet import demo_dimensions
 from tests.telemetry import at, frame
 
 APRIL_1, APRIL_2, APRIL_3 = (date(2025, 4, day) for day in (1, 2, 3))

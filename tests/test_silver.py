@@ -3,10 +3,12 @@
 import json
 import math
 from datetime import UTC, date, datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from coldaisle.functions import time
+from coldaisle.functions.json_text import split_json
 from coldaisle.operators import silver
 from coldaisle.quality.payloads import payload_key_profile, validate_payloads
 from coldaisle.schemas import PAYLOAD_BATCHES, POWER, SENSOR
@@ -36,8 +38,19 @@ NOT_JSON = [
     '{"rack_id": "R1", "other": "bad \\q escape"}',
     '{"rack_id": "R1", "other": {"inner": [1, }}',
     '{"rack_id": "R1"} // remark',
+    '{"rack_id":"R1","power_kw":5},{"__end__":1}]} junk',
+    '{"rack_id": "R0"}], "items": [{"rack_id": "R1"}',
+    '{"rack_id": "R1"}, {}], "other": [1',
+    '{"rack_id": "R1", "other": "cut \\1}',
+    '{"rack_id": "R1", "other": --1}',
+    '{"rack_id": "R1", "other": 1.5.5}',
+    '{"rack_id": "R1", 7: 1}',
+    "1, 2",
+    '1], "other": [2',
 ]
 NOT_OBJECTS = ["null", "3", "true", '"text"', "[]", '[{"rack_id": "R1"}]', '[{"a": 1, "a": 2}]']
+# Valid values beyond what JSON parsers usually accept.
+OVERSIZED = ["[" * 1100 + "]" * 1100, '{"' + "k" * 60_000 + '": 1}', "9" * 1200]
 
 
 def read(spark, feed, column, payloads):
@@ -79,6 +92,24 @@ def test_keys_are_top_level_and_case_sensitive(spark):
     assert read(spark, SENSOR, "rack_id", expected) == expected
 
 
+def test_an_oversized_extra_value_costs_a_payload_nothing(spark):
+    payloads = [f'{{"extra": {value}, "rack_id": "R1", "timestamp_ms": 0}}' for value in OVERSIZED]
+    assert read(spark, SENSOR, "rack_id", payloads) == dict.fromkeys(payloads, "R1")
+    reasons = validate_payloads(raw_frame(spark, payloads + OVERSIZED), SENSOR).select("reason")
+    assert [row[0] for row in tuples(reasons)] == 3 * [None] + ["not_object", "no_id", "not_object"]
+    profile = payload_key_profile({SENSOR: raw_frame(spark, payloads)})
+    types = profile.where("payload_key = 'extra'").select("json_type")
+    assert_same_rows(types, [("array",), ("object",), ("number",)])
+
+
+def test_building_a_plan_changes_no_session_setting(spark):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    validate_payloads(raw_frame(fresh, ["{}"]), SENSOR)
+    flatten_payloads(frame(fresh, PAYLOAD_BATCHES, []))
+    assert fresh.conf.getAll == before
+
+
 def test_text_stands_as_written(spark):
     expected = {
         '" r1 "': " r1 ",
@@ -87,6 +118,9 @@ def test_text_stands_as_written(spark):
         '"e\\u0301"': "é",
         "17": "17",
         "2.5": "2.5",
+        "1.50": "1.50",
+        "1e2": "1e2",
+        "-0": "-0",
         "true": "true",
         "null": None,
     }
@@ -183,9 +217,35 @@ def test_flattening_keeps_every_element_as_the_same_json_value(spark):
     assert [(index, json.loads(text)) for index, text in rows] == list(enumerate(elements))
 
 
+def test_flattening_keeps_each_elements_own_text_whatever_its_size(spark):
+    elements = ["1e999", "1" * 45, '"a\\ud800b"', '{"b": 1.50 , "a":[ ]}', *OVERSIZED, "{}"]
+    batches = frame(spark, PAYLOAD_BATCHES, [(1, "power", f" [{' , '.join(elements)}] ", START)])
+    rows = flatten_payloads(batches).select("element_index", "raw_payload")
+    assert sorted(tuples(rows)) == list(enumerate(elements))
+
+
+def test_a_batch_of_140_megabytes_gives_all_of_its_rows(spark):
+    element = F.format_string('{"note": "%s"},', F.repeat(F.col("id").cast("string"), 70_000))
+    text = F.concat(F.lit("["), F.repeat(element, 2000), F.lit("{}]"))
+    batches = spark.range(1).select(F.lit("power").alias("feed"), text.alias("payloads"))
+    assert flatten_payloads(batches).count() == 2001
+
+
+def test_the_splitter_accepts_exactly_what_a_json_parser_does():
+    valid = '[{"a": [1, {"b": null}, []], "": {}}, -2.5e3, "x\\n", [[true]]]'
+    for place in range(len(valid) + 1):
+        for character, cut in product(["", *'0 -.,:e"\\{}[]\n'], (0, 1)):
+            text = valid[:place] + character + valid[place + cut :]
+            kind, members = split_json(text.encode())
+            try:
+                assert json.loads(text) == [json.loads(value) for _, value in members]
+            except json.JSONDecodeError:
+                assert kind is None
+
+
 def test_only_whole_arrays_of_known_feeds_are_loaded(spark):
     texts = [None, "", "[]", "[1, 2", "[1] x", "[1]]", "[1], [2]", '{"a": [1]}', '"[1]"']
-    rows = [(1, "sensor", text, START) for text in texts]
+    rows = [(1, "sensor", text, START) for text in [*texts, '[{"a": 1}],{"__end__":""}']]
     rows += [(2, "Sensor", "[1]", START), (3, "sensor", '[{"a": 1, "a": 2}]', START)]
     load = payloads_by_feed(frame(spark, PAYLOAD_BATCHES, rows))
     loaded = {feed.name: tuples(rows.select("batch_id")) for feed, rows in load.items()}

@@ -3,23 +3,30 @@
 import os
 import random
 import time
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
+from coldaisle.definitions import definition
 from coldaisle.plans import deployment
 from coldaisle.plans.warehouse import GOLD_TABLES
-from coldaisle.schemas import FEEDS, PAYLOAD_BATCHES, POWER, RAW, SENSOR, Profile
-from coldaisle.sources.demo import DEMO_DIMENSIONS
+from coldaisle.schemas import FEEDS, PAYLOAD_BATCHES, POWER, RACK_UPDATES, RAW, SENSOR, Profile
 from coldaisle.sources.inbox import Inbox, replay
 from coldaisle.sources.inputs import Inputs
 from coldaisle.streaming import queries
 from coldaisle.streaming.freshness import refresh_lag
 from coldaisle.streaming.monitors import FAULT_SESSIONS, SENSOR_STATE, SLIDING_POWER
-from coldaisle.streaming.warehouse import stream_batches, stream_feeds
+from coldaisle.streaming.warehouse import (
+    replay_feeds,
+    stream_batches,
+    stream_feeds,
+    stream_rack_updates,
+)
 from tests import odd_fleet
-from tests.compare import assert_matches_definition, assert_same_rows, tuples
+from tests.compare import assert_matches_definition, assert_same_rows, run_sql, tuples
+from tests.demo_fleet import DEMO_DIMENSIONS
 from tests.telemetry import START, at, batch, power, sensor, write_file, write_inputs
 from tests.warehouses import assert_holds_all_of, crash_in, delivered_payloads, files_of
 
@@ -82,7 +89,7 @@ def test_feeds_in_any_order_survive_a_restart_and_a_crash(spark, odd_dir, tmp_pa
     assert not warehouse.gold("facility_summary").read().isEmpty()
     for feed in FEEDS:
         deliveries[feed].add(rows[feed][1::2] if feed is POWER else rows[feed])
-    with crash_in("rack_performance", lose_days=True):
+    with crash_in("rack_performance", committed=False):
         catch_up()
     catch_up()
     assert_holds_all_of(warehouse, odd_dir)
@@ -95,7 +102,7 @@ def test_streamed_batches_end_as_a_reset_would_leave_them(spark, odd_dir, tmp_pa
     warehouse = deployment.scratch_warehouse(
         inputs, "dim_rack", "dim_facility", profile=Profile.REFRESH
     )
-    query = stream_batches(warehouse, replay(inputs, "payload_batches"), continuous=False)
+    query = stream_batches(warehouse, replay(inputs.table("payload_batches")), continuous=False)
     query.awaitTermination()
     assert len(query.recentProgress) > 1
     assert_holds_all_of(warehouse, expected)
@@ -123,8 +130,86 @@ def test_a_running_stream_fills_at_once_and_stays_fresh(demo_inputs, tmp_path):
     finally:
         query.stop()
     lags = refresh_lag(warehouse).select("table_name", "refreshes", "within_target")
-    assert_same_rows(lags, [(name, 2, True) for name in ("power_data", *GOLD_TABLES)])
-    assert refresh_lag(warehouse, target_seconds=0).where("within_target").isEmpty()
+    idle = [("sensor_readings", 0, True), ("facility_readings", 0, True)]
+    assert_same_rows(lags, idle + [(name, 2, True) for name in ("power_data", *GOLD_TABLES)])
+    assert refresh_lag(warehouse, target_seconds=0).where("within_target").count() == len(idle)
+
+
+def test_a_file_that_waits_for_a_stopped_stream_breaks_the_target(demo_inputs, tmp_path):
+    warehouse = deployment.scratch_warehouse(demo_inputs, "dim_rack", "dim_facility")
+    assert refresh_lag(warehouse).where("within_target AND refreshes = 0").count() == 6
+    deliveries = Deliveries(tmp_path / "inbox")
+    deliveries.add([sensor("R001", at(1), 20)])
+    stream_feeds(warehouse, {SENSOR: deliveries.inbox}, continuous=False).awaitTermination()
+    deliveries.add(2 * [sensor("R001", at(2), 20)], days_old=1 / 24)
+    behind = refresh_lag(warehouse).where("NOT within_target")
+    assert_same_rows(
+        behind.selectExpr("table_name", "pending_files", "pending_rows", "current_lag_s >= 3600"),
+        [(name, 1, 2, True) for name in ("sensor_readings", *GOLD_TABLES[:2])],
+    )
+
+
+def test_an_older_rack_edit_that_arrives_later_changes_nothing(demo_inputs, tmp_path):
+    warehouse = deployment.scratch_warehouse(demo_inputs, "dim_rack", "dim_facility")
+    readings, edits = Deliveries(tmp_path / "power"), Deliveries(tmp_path / "edits", RACK_UPDATES)
+    for hour, facility in [(30, "F03"), (5, "F02")]:
+        readings.add([power("R001", at(hour), 10, 3)])
+        edits.add([(hour, "R001", facility, None, None, at(hour))])
+    streams = [
+        stream_feeds(warehouse, {POWER: readings.inbox}, continuous=False),
+        stream_rack_updates(warehouse, edits.inbox, continuous=False),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+    summary = warehouse.gold("facility_summary").read().select("facility_id", "time_window")
+    assert_same_rows(summary, [("F03", at(5)), ("F03", at(30))])
+
+
+def test_streams_compact_their_tables_as_they_go(demo_inputs, tmp_path, monkeypatch, monitored):
+    monkeypatch.setattr("coldaisle.streaming.sinks.INCREMENTS_PER_COMPACTION", 2)
+    warehouse = deployment.scratch_warehouse(demo_inputs, gold_tables=())
+    deliveries = Deliveries(tmp_path / "power")
+    for kw in (10, 20):
+        deliveries.add([power("R001", at(1), kw)])
+        windows = monitored(SLIDING_POWER, power("R001", at(1), kw))
+    stream_feeds(warehouse, {POWER: deliveries.inbox}, continuous=False).awaitTermination()
+    for table in (warehouse.bronze(POWER), warehouse.silver(POWER), windows):
+        assert len(files_of(table)) == 1 and table.read().count() == 2
+
+
+def test_reads_begun_between_loads_show_just_the_loads_before(spark, odd_dir, tmp_path):
+    tables = odd_fleet.odd_tables()
+    for name in ("sensor_raw", "power_raw"):
+        tables[name] = [row for row in tables[name] if row[1] < at(24)]
+    reads = queries.report_during_refresh(spark, odd_dir, [date(2025, 4, 2)])
+    expected = [
+        row
+        for number, folder in enumerate([write_inputs(tmp_path, **tables), odd_dir], start=1)
+        for name in GOLD_TABLES
+        for row in tuples(
+            run_sql(
+                f"SELECT {number}, '{name}', time_window::DATE, count(*), sum(COLUMNS('power_kw')),"
+                f" avg(pue) FROM ({definition(f'gold_{name}')}) GROUP BY 3",
+                folder,
+            )
+        )
+    ]
+    assert {row[0] for row in expected} == {1, 2}
+    assert_same_rows(reads, expected)
+
+
+def test_silver_keeps_its_rows_through_two_compactions(spark, odd_dir):
+    days = tuples(queries.silver_compaction(spark, odd_dir, [date(2025, 4, 2)]))
+    assert all(after == 1 and size > 0 for *_, after, size in days)
+    assert any(before > 1 for *_, before, _, _ in days)
+    for feed in FEEDS:
+        expected = run_sql(
+            "SELECT timestamp::DATE, count(*), min(timestamp), max(timestamp),"
+            f" sum({feed.number_keys[0]}) FROM ({definition(f'silver_{feed.silver_table}')})"
+            " GROUP BY 1",
+            odd_dir,
+        )
+        assert_same_rows([row[1:6] for row in days if row[0] == feed.silver_table], expected)
 
 
 def test_a_reset_makes_a_stream_start_afresh(spark, demo_inputs, tmp_path):
@@ -191,11 +276,25 @@ def test_the_lag_report_covers_every_streamed_table(spark, odd_dir):
     assert all(row.refreshes > 1 and 0 < row.avg_lag_s <= row.max_lag_s for row in report.values())
 
 
-def test_a_table_with_enough_files_is_replayed_where_it_lies(spark, tmp_path):
-    for number in range(7):
-        write_file(tmp_path / "power_raw.parquet" / f"{number}.parquet", RAW, [("{}", START)])
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_replay_gives_the_same_from_one_file_as_from_many(spark, tmp_path, file_count):
+    rows = [power("R1", at(hour), hour) for hour in range(6)]
+    table = Deliveries(tmp_path / "power_raw.parquet")
+    for start in range(file_count):
+        table.add(rows[start::file_count], days_old=1)
     inputs = Inputs(spark, str(tmp_path))
-    assert replay(inputs, "power_raw") == Inbox(inputs.path("power_raw"), files_per_increment=3)
+    warehouse = deployment.scratch_warehouse(inputs, gold_tables=())
+    replay_feeds(warehouse, inputs, [POWER])
+    assert_same_rows(warehouse.silver(POWER).read().select("power_kw"), [(n,) for n in range(6)])
+    lag = refresh_lag(warehouse).where("table_name = 'power_data'").first()
+    assert lag.refreshes > 1 and lag.input_rows == 6 and lag.max_lag_s < 3600
+
+
+def test_a_monitor_writes_only_the_rows_that_change(monitored):
+    before = files_of(monitored(SENSOR_STATE, *(sensor(f"R{n}", at(1), 20) for n in range(9))))
+    table = monitored(SENSOR_STATE, sensor("R1", at(2), 21))
+    assert sum(pq.read_metadata(path).num_rows for path in files_of(table) - before) == 1
+    assert table.read().count() == 9
 
 
 def test_late_and_future_readings_never_overwrite_a_sensors_state(monitored):
@@ -212,9 +311,9 @@ def test_late_and_future_readings_never_overwrite_a_sensors_state(monitored):
 def test_a_late_fault_joins_sessions_across_midnight_exactly_once(monitored):
     table = monitored(FAULT_SESSIONS, fault(-60, "WARNING"), fault(60), fault(121, "Offline"))
     assert table.read().count() == 3
-    with crash_in("table", lose_days=True):
+    with crash_in("table", committed=False):
         monitored(FAULT_SESSIONS, fault(0), fault(90, "Normal"))
-    with crash_in("table", lose_days=False):
+    with crash_in("table", committed=True):
         monitored(FAULT_SESSIONS)
     assert_same_rows(
         monitored(FAULT_SESSIONS).read(),
@@ -222,19 +321,19 @@ def test_a_late_fault_joins_sessions_across_midnight_exactly_once(monitored):
     )
 
 
-def test_a_fault_inside_a_long_session_rewrites_only_that_sessions_day(monitored):
+def test_a_fault_inside_a_long_session_revises_only_that_session(monitored):
     five_days = [fault(minutes) for minutes in range(0, 5 * 24 * 60, 60)]
     table = monitored(FAULT_SESSIONS, *five_days, fault(20 * 24 * 60))
     before = files_of(table)
     monitored(FAULT_SESSIONS, fault(30))
     assert sorted(tuples(table.read().select("faults"))) == [(1,), (len(five_days) + 1,)]
-    assert [path.parent.name for path in files_of(table) & before] == ["event_date=2025-04-21"]
+    assert [path.parent.name for path in files_of(table) ^ before] == ["event_date=2025-04-05"]
 
 
 def test_a_redelivered_payload_counts_once_across_restarts_and_crashes(monitored):
     first, second = power("R1", at(minutes=40), 10), power("R1", at(1), 20)
     monitored(SLIDING_POWER, first, first)
-    with crash_in("table", lose_days=True):
+    with crash_in("table", committed=False):
         monitored(SLIDING_POWER, second)
     table = monitored(SLIDING_POWER, (first[0], at(500)), second)
     assert_same_rows(

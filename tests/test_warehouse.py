@@ -4,18 +4,22 @@ from datetime import date
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from coldaisle.plans import deployment, queries, revision
+from coldaisle.plans.stock import inventory
 from coldaisle.plans.warehouse import GOLD_TABLES, Warehouse
-from coldaisle.schemas import POWER, RACK_UPDATES, RAW, SENSOR, Profile
+from coldaisle.quality.audit import audit_gold
+from coldaisle.schemas import PAYLOAD_BATCHES, POWER, RACK_UPDATES, RAW, SENSOR, Profile
 from coldaisle.session import checkpoint, shared_folder
-from coldaisle.sources.batches import payloads_by_feed
-from coldaisle.sources.demo import DEMO_DIMENSIONS
+from coldaisle.sources.batches import payloads_by_feed, with_redeliveries
+from coldaisle.sources.compaction import compact
 from coldaisle.sources.inputs import Inputs
 from coldaisle.sources.tables import Table
 from tests import odd_fleet
-from tests.compare import assert_matches_definition, assert_same_rows, tuples
+from tests.compare import assert_matches_definition, assert_same_rows, defined_rows, tuples
+from tests.demo_fleet import DEMO_DIMENSIONS
 from tests.telemetry import at, frame, power, sensor, write_inputs
 from tests.warehouses import assert_holds_all_of, crash_in, delivered_payloads, files_of
 
@@ -72,12 +76,12 @@ def test_the_reset_run_reports_the_new_load_alone(spark, odd_dir, tmp_path):
     source = write_inputs(tmp_path / "new", **delivered, **odd_fleet.DIMENSIONS)
     fresh = deployment.deploy(spark, source, str(tmp_path / "fresh"), profile=Profile.REFRESH)
     assert_holds_all_of(fresh, source)
-    assert_same_rows(queries.reset_and_reload(spark, odd_dir), deployment.inventory(fresh))
+    assert_same_rows(queries.reset_and_reload(spark, odd_dir), inventory(fresh))
 
 
 def test_a_reset_of_absent_tables_is_no_error(spark, tmp_path):
     warehouse = deployment.reset_and_reload(spark, str(tmp_path), as_load(spark, LATE_LOAD))
-    stock = dict(tuples(deployment.inventory(warehouse).select("table_name", "row_count")))
+    stock = dict(tuples(inventory(warehouse).select("table_name", "row_count")))
     assert (stock["power_data"], stock["facility_raw"], stock["rack_performance"]) == (2, 0, 0)
 
 
@@ -96,6 +100,96 @@ def test_a_merge_revises_old_days_and_leaves_the_others_alone(spark, deployed, b
     )
 
 
+def test_one_late_reading_writes_one_row_per_table_and_rewrites_no_file(spark, deployed):
+    tables = [deployed.totals(), *map(deployed.gold, GOLD_TABLES)]
+    before = list(map(files_of, tables))
+    revision.merge_load(deployed, {POWER: frame(spark, RAW, [power("R001", at(49), 2, 1)])}, "late")
+    for table, old in zip(tables, before):
+        assert old < files_of(table)
+        assert [pq.read_metadata(path).num_rows for path in files_of(table) - old] == [1]
+
+
+def test_a_read_shows_a_table_as_it_was_when_the_read_began(spark, deployed):
+    reads = [deployed.gold(name).read() for name in GOLD_TABLES]
+    expected = [tuples(deployed.gold(name).read()) for name in GOLD_TABLES]
+    revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
+    deployment.compact_warehouse(deployed)
+    deployment.reset_and_reload(spark, deployed.root, {})
+    for rows, before in zip(reads, expected):
+        assert_same_rows(rows, before)
+
+
+def test_compaction_changes_no_row_and_survives_a_crash_and_a_replay(spark, deployed, both_loads):
+    revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
+    with crash_in("sensor_readings", committed=False):
+        deployment.compact_warehouse(deployed)
+    deployment.compact_warehouse(deployed)
+    assert_holds_all_of(deployed, both_loads)
+    compacted = list(map(files_of, deployed.all_tables()))
+    assert all(len(paths) == len({path.parent.name for path in paths}) for paths in compacted)
+    deployment.compact_warehouse(deployed)
+    assert list(map(files_of, deployed.all_tables())) == compacted
+    revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
+    assert deployed.bronze(SENSOR).read().count() == 5
+    assert_holds_all_of(deployed, both_loads)
+
+
+def test_compaction_leaves_large_files_alone_and_reports_the_merged_ones(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(0, 10_000, numPartitions=1))
+    [large] = files_of(table)
+    small = [table.append(spark.range(0, 2, numPartitions=2)).paths()[0] for _ in range(2)]
+    compact(table, target_bytes=large.stat().st_size)
+    assert large in files_of(table) and len(files_of(table)) == 2
+    assert table.read().count() == 10_004 and table.unused_folders() == sorted(small)
+
+
+def test_of_two_writes_from_one_state_the_later_fails(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    outdated = table.state()
+    table.append(spark.range(3))
+    with pytest.raises(FileExistsError, match="Another job"):
+        outdated.swap((), table.write(spark.range(5)))
+    assert table.read().count() == 3
+
+
+def test_every_batch_is_accounted_for_once_and_refused_ones_are_kept(spark, deployed):
+    first = [(1, "power", "[{}, 7]", at(2)), (2, "power", "[{}", at(0)), (3, "ups", "[1]", at(0))]
+    second = [(4, "power", "[{}, 7]", at(1)), (5, "sensor", "[ ]", at(0)), (6, "power", "7", at(0))]
+    for load_id, rows in [("a", first), ("b", second), ("a", first)]:
+        deployment.bronze_append(deployed, frame(spark, PAYLOAD_BATCHES, rows), load_id)
+    assert_same_rows(
+        with_redeliveries(deployed.deliveries().read()).drop("feed", "loaded_at"),
+        [
+            (1, "loaded", 2, 1, 4),
+            (2, "not_json", 0, 0, None),
+            (3, "unknown_feed", 0, 0, None),
+            (4, "loaded", 2, 1, None),
+            (5, "empty", 0, 0, None),
+            (6, "not_array", 0, 0, None),
+        ],
+    )
+    assert_same_rows(deployed.refused_batches().read().drop("outcome"), first[1:] + second[1:])
+    assert deployed.bronze(POWER).read().count() == len(FIRST_LOAD["power_raw"]) + 4
+
+
+def test_the_audit_finds_exactly_the_stale_rows(spark, deployed, tmp_path):
+    assert audit_gold(deployed, str(tmp_path / "before")).isEmpty()
+    silver = deployed.silver(POWER)
+    readings = [("R001", 10, None, None, 5, at(1)), ("R001", 10.000001, None, None, 3, at(50))]
+    silver.replace(frame(spark, silver.schema, [*readings, ("R004", 4.0, None, None, None, None)]))
+    findings = audit_gold(deployed, str(tmp_path / "after"))
+    assert_same_rows(
+        findings.where("table_name = 'datacenter_efficiency'").drop("table_name", "rack_id"),
+        [
+            ("DC01", None, at(0), "outdated", "cooling_kw,efficiency,it_load_kw,pue", 1.3, 1.5),
+            ("DC01", None, at(24), "left_over", None, 1.3, None),
+            ("DC02", None, None, "missing", None, None, None),
+        ],
+    )
+    assert findings.count() == 8
+
+
 def test_merging_a_load_again_counts_it_once(spark, deployed, both_loads):
     for load_id, tables in [("late", LATE_LOAD), ("late", LATE_LOAD), ("first", FIRST_LOAD)]:
         revision.merge_load(deployed, as_load(spark, tables), load_id)
@@ -110,12 +204,25 @@ def test_a_corrected_load_replaces_its_first_version_on_every_day(spark, deploye
     assert_holds_all_of(deployed, both_loads)
 
 
+@pytest.mark.parametrize("table_name", ["power_data", "rack_hour_totals"])
+def test_a_correction_that_crashed_leaves_no_stale_day(spark, deployed, both_loads, table_name):
+    def misdated(hour):
+        rows = [sensor("R001", at(hour), 20)], [power("R001", at(hour), 7)]
+        return as_load(spark, dict(zip(("sensor_raw", "power_raw"), rows)))
+
+    revision.merge_load(deployed, misdated(99), "late")
+    with crash_in(table_name, committed=True):
+        revision.merge_load(deployed, misdated(199), "late")
+    revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
+    assert_holds_all_of(deployed, both_loads)
+
+
 @pytest.mark.parametrize(
-    ("table_name", "lose_days"),
-    [("rack_hour_totals", False), ("rack_hour_totals", True), ("facility_summary", True)],
+    ("table_name", "committed"),
+    [("rack_hour_totals", True), ("rack_hour_totals", False), ("facility_summary", False)],
 )
-def test_a_merge_that_crashed_can_be_rerun(spark, deployed, both_loads, table_name, lose_days):
-    with crash_in(table_name, lose_days):
+def test_a_merge_that_crashed_can_be_rerun(spark, deployed, both_loads, table_name, committed):
+    with crash_in(table_name, committed):
         revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
     revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
     assert_holds_all_of(deployed, both_loads)
@@ -131,27 +238,58 @@ def test_rack_edits_restate_all_history_and_can_be_repeated(spark, deployed, tmp
     assert_holds_all_of(deployed, write_inputs(tmp_path / "edited", **FIRST_LOAD, **edited))
 
 
-def test_rack_edits_survive_a_crash_while_the_dimension_is_replaced(spark, deployed, monkeypatch):
+@pytest.mark.parametrize("committed", [False, True])
+def test_rack_edits_survive_a_crash_while_the_dimension_is_replaced(spark, deployed, committed):
     edits = frame(spark, RACK_UPDATES, [(1, "R006", "F03", "C3", 9.0, at(5))])
-    replace = Table.replace
-
-    def crashing(table, rows):
-        crashes = table.path.endswith("dim_rack")
-        replace(table, rows.limit(0) if crashes else rows)
-        if crashes:
-            raise OSError("simulated crash")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
-        patch.setattr(Table, "replace", crashing)
+    with crash_in("dim_rack", committed):
         revision.update_racks(deployed, edits)
     revision.update_racks(deployed, edits)
     assert deployed.dimension("dim_rack").read().count() == 6
 
 
-def test_views_offer_the_tables_to_sql(spark, deployed):
-    deployed.register_views()
-    statement = "SELECT count(*) FROM gold_rack_performance JOIN gold_dim_rack USING (rack_id)"
-    assert tuples(spark.sql(statement)) == [(2,)]
+def test_a_new_dimension_restates_all_history_even_if_its_job_dies(spark, deployed):
+    def move_to(datacenter):
+        table = deployed.dimension("dim_facility")
+        rows = frame(spark, table.schema, [("F01", datacenter, None, None)])
+        deployment.load_dimensions(deployed, {"dim_facility": rows})
+
+    def datacenters():
+        return tuples(deployed.gold("datacenter_efficiency").read().select("datacenter_id"))
+
+    move_to("DC02")
+    assert datacenters() == 3 * [("DC02",)]
+    with crash_in("datacenter_efficiency", committed=False):
+        move_to("DC03")
+    revision.merge_load(deployed, {}, "nothing")
+    assert datacenters() == 3 * [("DC03",)]
+
+
+def test_lasting_names_follow_a_merge_and_a_reset_in_any_session(spark, deployed):
+    before = list(map(files_of, deployed.all_tables()))
+    for _ in range(2):
+        deployed.publish()
+    assert list(map(files_of, deployed.all_tables())) == before
+    other = spark.newSession()
+    statement = "SELECT count(*) FROM gold.rack_performance JOIN gold.dim_rack USING (rack_id)"
+    assert tuples(other.sql(statement)) == [(2,)]
+    revision.merge_load(deployed, as_load(spark, LATE_LOAD), "late")
+    assert tuples(other.sql(statement)) == [(3,)]
+    assert_same_rows(other.table("gold.facility_summary"), deployed.gold("facility_summary").read())
+    deployment.reset_and_reload(spark, deployed.root, {})
+    assert tuples(other.sql(statement)) == [(0,)]
+    assert "status" not in other.table("silver.sensor_readings").columns
+
+
+def test_the_catalog_run_describes_all_tables_over_both_loads(spark, odd_dir):
+    columns = queries.warehouse_catalog(spark, odd_dir, date(2025, 4, 2)).toArrow()
+    sizes = ["layer", "table_name", "row_count"]
+    expected = defined_rows("first_deployment", odd_dir).select(sizes)
+    assert set(tuples(columns.select(sizes))) == set(tuples(expected))
+    raw = odd_fleet.odd_tables()["power_raw"]
+    assert [row[2:] for row in tuples(columns) if row[1] == "power_raw"] == [
+        ("raw_payload", 1, "string", len(raw), sum(text is None for text, _ in raw)),
+        ("loaded_at", 2, "timestamp", len(raw), 0),
+    ]
 
 
 def test_a_folder_with_other_tables_is_never_taken_over(spark, tmp_path):
@@ -168,7 +306,7 @@ def test_a_folder_with_other_tables_is_never_taken_over(spark, tmp_path):
 @pytest.mark.parametrize("load_id", ["", "..", "../silver", "a/b", "*"])
 def test_a_load_id_cannot_name_another_folder(spark, tmp_path, load_id):
     with pytest.raises(ValueError, match="load id"):
-        Table(spark, str(tmp_path), RAW, by_load=True).load(load_id)
+        Warehouse.open_or_create(spark, str(tmp_path)).begin_load(load_id)
 
 
 def test_replacing_days_empties_those_that_get_no_rows(spark, tmp_path):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from coldaisle.schemas import FACILITY, POWER, SENSOR, Profile
-from coldaisle.sources.tables import Table
+from coldaisle.sources.tables import State
 from tests.compare import assert_matches_definition, defined_rows, tuples
 
 
@@ -36,23 +36,25 @@ def delivered_payloads(data_dir):
 
 
 def files_of(table):
-    return {path.relative_to(table.path) for path in Path(table.path).rglob("*.parquet")}
+    """The table's current data files."""
+    return {path for folder in table.state().paths() for path in Path(folder).glob("*.parquet")}
 
 
 @contextmanager
-def crash_in(table_name, lose_days):
-    """Expect a job to die at the end of rewriting a table's days.
+def crash_in(table_name, committed):
+    """Expect a job to die while it changes a table.
 
-    With ``lose_days`` it dies at the worst moment, with the old files gone and no new ones.
+    Its files are written by then. With ``committed`` the table has taken them in as well.
     """
-    replace_days = Table.replace_days
+    swap = State.swap
 
-    def crashing(table, rows, days):
-        crashes = table.path.endswith(table_name)
-        replace_days(table, rows.limit(0) if crashes and lose_days else rows, days)
-        if crashes:
-            raise OSError("simulated crash")
+    def crashing(state, old, new):
+        if not state.table.path.endswith(table_name):
+            return swap(state, old, new)
+        if committed:
+            swap(state, old, new)
+        raise OSError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Table, "replace_days", crashing)
+        patch.setattr(State, "swap", crashing)
         yield
