@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from coldaisle.analytics.racks import rack_anomaly_episodes, rack_efficiency_slope
 from coldaisle.analytics.weather import with_situation
-from coldaisle.functions.measures import efficiency, holds, present, value_when
-from coldaisle.functions.time import HOUR, time_bucket, utc_date
+from coldaisle.functions.measures import efficiency, holds, net_sum, present, value_when
+from coldaisle.functions.time import DAY, HOUR, micros_between, offset_time, time_bucket, utc_date
 from coldaisle.operators.alerts import DEFAULT_LIMITS, AlertLimits
 from coldaisle.operators.frames import join_null_safe, join_skewed
 from coldaisle.operators.gold import RACK
@@ -37,6 +37,16 @@ CALIBRATION_VALID_DAYS = 365
 WARM_SPELL_C = 5.0
 HOT_SPOT_C = 5.0
 
+# What technicians write on a ticket as their finding.
+FINDINGS = (
+    "blocked_airflow",
+    "broken_sensor",
+    "cooling_imbalance",
+    "hardware_wear",
+    "no_fault_found",
+    "weather",
+)
+
 _FACILITY_HOUR = ["facility_id", "time_window"]
 
 
@@ -69,6 +79,34 @@ def anomaly_cause_diagnosis(
     return evidence.withColumn("likely_cause", _likely_cause()).drop("declining")
 
 
+def ticket_agreement(diagnoses: DataFrame, tickets: DataFrame) -> DataFrame:
+    """How many ``incidents`` of each ``likely_cause`` technicians gave each ``ticket_cause``.
+
+    An incident takes the finding of its rack's ticket that overlaps it longest, or null without
+    one. ``share`` is among the suggested cause's incidents that have a ticket. Tickets are kept
+    by hand, so case and outer spaces are ignored, one without a usable end lasts a day, and one
+    without a known finding is left out.
+    """
+    opened, closed = F.col("started_at"), F.col("ended_at")
+    findings = tickets.select(
+        "ticket_id",
+        F.upper(F.trim("rack_id")).alias("rack"),
+        opened.alias("opened"),
+        F.when(closed > opened, closed).otherwise(offset_time(opened, DAY)).alias("closed"),
+        F.regexp_replace(F.lower(F.trim("cause")), "[ -]+", "_").alias("cause"),
+    ).where(F.col("cause").isin(*FINDINGS))
+    overlap = micros_between(F.greatest("started_at", "opened"), F.least("ended_at", "closed"))
+    ticketed = value_when(present("ticket_cause"), "incidents")
+    return (
+        diagnoses.join(findings, [F.upper(F.trim("rack_id")) == F.col("rack"), overlap > 0], "left")
+        .groupBy(*RACK, "started_at", "likely_cause")
+        .agg(F.max_by("cause", F.struct(overlap, "ticket_id")).alias("ticket_cause"))
+        .groupBy("likely_cause", "ticket_cause")
+        .agg(F.count("*").alias("incidents"))
+        .withColumn("share", ticketed / F.sum(ticketed).over(Window.partitionBy("likely_cause")))
+    )
+
+
 def _likely_cause() -> Column:
     def mostly(hours: str) -> Column:
         return 2 * F.col(hours) > F.col("alert_hours")
@@ -122,7 +160,7 @@ def _hourly_power(power: DataFrame) -> DataFrame:
     possible = (cooling >= 0) & (cooling < draw)
     trusted = efficiency(F.sum(value_when(possible, draw)), F.sum(value_when(possible, cooling)))
     return power.groupBy("rack_id", _hour()).agg(
-        efficiency(F.sum(draw), F.sum(cooling)).alias("efficiency"),
+        efficiency(net_sum(draw), F.sum(cooling)).alias("efficiency"),
         trusted.alias("trusted_efficiency"),
     )
 

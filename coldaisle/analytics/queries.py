@@ -27,6 +27,12 @@ def anomaly_cause_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def diagnosis_ticket_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the suggested causes of incidents agree with what technicians found."""
+    tickets = Views(spark, data_dir).table("incident_tickets")
+    return diagnosis.ticket_agreement(anomaly_cause_diagnosis(spark, data_dir), tickets)
+
+
 def consistently_hot_racks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Racks that keep running hotter than the rest of their facility."""
     return racks.consistently_hot_racks(Views(spark, data_dir).rack_performance())

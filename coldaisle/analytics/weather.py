@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import present, value_when
-from coldaisle.functions.time import HOUR, micros_between, time_bucket
+from coldaisle.functions.time import HOUR, micros_between, offset_time, time_bucket
 from coldaisle.operators.frames import join_skewed
 from coldaisle.operators.hierarchy import facility_racks
-from coldaisle.operators.sequences import as_of_join, equal_value_runs, with_next_time
+from coldaisle.operators.sequences import as_of_join, equal_value_runs, merge_spans, with_next_time
 from coldaisle.schemas import FACILITY, HEAT_ALERT, NORMAL, PARTIAL_OUTAGE
 from coldaisle.session import checkpoint
 
@@ -91,7 +91,7 @@ def outage_episodes(weather: DataFrame, power: DataFrame, dim_rack: DataFrame) -
     outages = with_next_time(changes, facility, "started_at", "ended_at").where("outage")
     states = changes.withColumnRenamed("started_at", "timestamp")
     impact = (
-        as_of_join(_placed(power, dim_rack), states, "facility_id")
+        as_of_join(_in_outage_hours(_placed(power, dim_rack), outages), states, "facility_id")
         .where("state.outage")
         .groupBy(*facility, F.col("state.timestamp").alias("started_at"))
         .agg(
@@ -105,6 +105,20 @@ def outage_episodes(weather: DataFrame, power: DataFrame, dim_rack: DataFrame) -
     return episodes.fillna({"power_readings": 0, "racks": 0})
 
 
+def _in_outage_hours(readings: DataFrame, outages: DataFrame) -> DataFrame:
+    """The readings of the facility-hours that overlap an outage, which are usually few.
+
+    Outages are widened to whole hours and merged, so even a flapping supply leaves few spans.
+    """
+    last_hour = F.coalesce(time_bucket("ended_at", HOUR), F.timestamp_micros(F.lit(2**62)))
+    hours = outages.groupBy("facility_id", time_bucket("started_at", HOUR).alias("started_at")).agg(
+        offset_time(F.max(last_hour), HOUR).alias("ended_at")
+    )
+    spans = merge_spans(hours, ["facility_id"], 0).withColumnRenamed("facility_id", "affected")
+    inside = F.col("timestamp").between(F.col("started_at"), F.col("ended_at"))
+    return readings.join(spans, (F.col("facility_id") == F.col("affected")) & inside, "semi")
+
+
 def _per_hour(weather: DataFrame) -> GroupedData:
     return weather.groupBy("facility_id", time_bucket("timestamp", HOUR).alias("time_window"))
 

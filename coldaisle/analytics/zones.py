@@ -4,8 +4,12 @@ Any two racks of a facility may be linked, but their pairs never become rows. A
 is cut into blocks of bounded size, and each task correlates one tile, two blocks against
 each other, with a few matrix products. It gives back a single row per rack: its number of
 links and the least rack it reaches within the tile. Those rows are then chained into zones.
+
+A rack that provably has no link, because it has too few hours or a constant temperature, joins
+no tile. A tile's sums are added up over chunks of hours, so its matrices stay small too.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +25,8 @@ from coldaisle.operators.gold import RACK
 from coldaisle.session import checkpoint, send_code_with_tasks
 
 RACKS_PER_BLOCK = 1000
+HOURS_PER_CHUNK = 512
+PAIRS_PER_BATCH = 4096
 
 _TILE_SCHEMA = "facility_id string, rack_id string, reaches string, links bigint"
 
@@ -44,13 +50,17 @@ def thermal_zones(
 ) -> DataFrame:
     """Each rack's zone, named after its least rack, with the zone's size and the rack's links."""
     send_code_with_tasks()
+    moves = F.max("avg_temp_c") - F.min("avg_temp_c") >= TOLERANCE
     series = checkpoint(
         rack_hours.where(present("facility_id", "avg_temp_c"))
         .groupBy(*RACK)
-        .agg(F.collect_list(F.struct(epoch_hour("time_window"), "avg_temp_c")).alias("points"))
+        .agg(
+            F.collect_list(F.struct(epoch_hour("time_window"), "avg_temp_c")).alias("points"),
+            ((F.count("*") >= rule.min_shared_hours) & moves).alias("linkable"),
+        )
     )
     tiles = checkpoint(
-        _dealt_to_tiles(series, racks_per_block)
+        _dealt_to_tiles(series.where("linkable"), racks_per_block)
         .groupBy("facility_id", "low_block", "high_block")
         .applyInArrow(lambda tile: _link_tile(tile, rule), _TILE_SCHEMA)
     )
@@ -59,7 +69,9 @@ def thermal_zones(
     members = connected_components(tiles.select(node.alias("node"), reached.alias("root")))
     members = members.select("node.*", F.col("root.rack_id").alias("zone_id"))
     racks = (
-        tiles.groupBy(*RACK)
+        tiles.select(*RACK, "links")
+        .union(series.select(*RACK, F.lit(0)))
+        .groupBy(*RACK)
         .agg(F.sum("links").alias("links"))
         .join(members, list(RACK), "left")
         .withColumn("zone_id", F.coalesce("zone_id", "rack_id"))
@@ -91,12 +103,38 @@ def _dealt_to_tiles(series: DataFrame, racks_per_block: int) -> DataFrame:
     )
 
 
+class _Temperatures:
+    """A tile's series, as a row per rack and a column per hour that any of them has."""
+
+    def __init__(self, points: pa.ListArray):
+        hours, self._values = (field.to_numpy() for field in points.flatten().flatten())
+        self._rows = points.value_parent_indices().to_numpy()
+        self._columns = np.unique(hours, return_inverse=True)[1]
+        self.means = np.bincount(self._rows, self._values) / np.bincount(self._rows)
+
+    def chunks(self) -> Iterator[np.ndarray]:
+        """The matrix, some hours at a time, with NaN where a rack lacks an hour."""
+        chunk, column = np.divmod(self._columns, HOURS_PER_CHUNK)
+        for inside in np.split(np.argsort(chunk), np.cumsum(np.bincount(chunk))[:-1]):
+            matrix = np.full((len(self.means), column[inside].max() + 1), np.nan)
+            matrix[self._rows[inside], column[inside]] = self._values[inside]
+            yield matrix
+
+    def shared(self, pairs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Batches of pairs with both racks' values in a chunk; NaN unless both have the hour."""
+        for matrix in self.chunks() if pairs.size else ():
+            for start in range(0, pairs.shape[1], PAIRS_PER_BATCH):
+                batch = slice(start, start + PAIRS_PER_BATCH)
+                values = matrix[pairs[:, batch]]
+                yield batch, np.where(np.isfinite(values).all(axis=0), values, np.nan)
+
+
 def _link_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     tile = tile.sort_by("rack_id")
-    temps = _temperature_matrix(tile["points"].combine_chunks())
+    temps = _Temperatures(tile["points"].combine_chunks())
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    linked = np.zeros((len(temps), len(temps)), dtype=bool)
-    linked[np.ix_(left, right)] = _correlated(temps[left], temps[right], rule)
+    linked = np.zeros((len(tile), len(tile)), dtype=bool)
+    linked[np.ix_(left, right)] = _correlated(temps, left, right, rule)
     linked |= linked.T
     np.fill_diagonal(linked, False)
     return pa.table(
@@ -109,45 +147,50 @@ def _link_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     )
 
 
-def _temperature_matrix(points: pa.ListArray) -> np.ndarray:
-    """A row per rack and a column per hour that any of them has; NaN where one lacks it."""
-    hours, values = (field.to_numpy() for field in points.flatten().flatten())
-    all_hours, columns = np.unique(hours, return_inverse=True)
-    matrix = np.full((len(points), len(all_hours)), np.nan)
-    matrix[points.value_parent_indices().to_numpy(), columns] = values
-    return matrix
+def _correlated(
+    temps: _Temperatures, left: np.ndarray, right: np.ndarray, rule: LinkRule
+) -> np.ndarray:
+    """For each left and right rack, whether they correlate over the hours that both have."""
 
+    def sums(matrix: np.ndarray) -> np.ndarray:
+        has = np.isfinite(matrix)
+        centred = np.where(has, matrix - temps.means[:, None], 0)
+        has_x, has_y, x, y = 1.0 * has[left], 1.0 * has[right].T, centred[left], centred[right].T
+        return np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
 
-def _correlated(left: np.ndarray, right: np.ndarray, rule: LinkRule) -> np.ndarray:
-    """For each left and right row, whether they correlate over the hours that both have."""
-    has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1)[:, None]) for side in (left, right))
-    shared = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
+    shared, sum_x, sum_y, squares_x, squares_y, products = sum(map(sums, temps.chunks()))
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x = squares_x - sum_x * sum_x / shared
         spread_y = squares_y - sum_y * sum_y / shared
-        correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    moves_x, moves_y = (np.ptp(side, axis=1) >= TOLERANCE for side in (x, y))
-    eligible = (shared >= rule.min_shared_hours) & np.outer(moves_x, moves_y)
+        correlation = (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+    eligible = shared >= rule.min_shared_hours
     certain = (
         (spread_x > _DOUBT * (squares_x + _DOUBT))
         & (spread_y > _DOUBT * (squares_y + _DOUBT))
         & (np.abs(correlation - rule.min_correlation) > _DOUBT)
     )
     linked = eligible & (correlation >= rule.min_correlation)
-    for row, column in np.argwhere(eligible & ~certain):
-        linked[row, column] = _pair_correlates(left[row], right[column], rule)
+    rows, columns = np.nonzero(eligible & ~certain)
+    doubtful = np.stack([left[rows], right[columns]])
+    exact = _exact_correlations(temps, doubtful, shared[rows, columns])
+    linked[rows, columns] = exact.round(DECIMALS) >= rule.min_correlation
     return linked
 
 
-def _pair_correlates(x: np.ndarray, y: np.ndarray, rule: LinkRule) -> bool:
-    shared = np.isfinite(x) & np.isfinite(y)
-    x, y = x[shared], y[shared]
-    if min(np.ptp(x), np.ptp(y)) < TOLERANCE:
-        return False
-    return round(np.corrcoef(x, y)[0, 1], DECIMALS) >= rule.min_correlation
+def _exact_correlations(temps: _Temperatures, pairs: np.ndarray, hours: np.ndarray) -> np.ndarray:
+    """Each pair's correlation around its own means; NaN if a side is constant in their hours."""
+    means, squares, products = np.zeros(pairs.shape), np.zeros(pairs.shape), np.zeros(len(hours))
+    lows, highs = np.full(pairs.shape, np.nan), np.full(pairs.shape, np.nan)
+    for batch, values in temps.shared(pairs):
+        means[:, batch] += np.nansum(values, axis=2) / hours[batch]
+        lows[:, batch] = np.fmin(lows[:, batch], np.fmin.reduce(values, axis=2))
+        highs[:, batch] = np.fmax(highs[:, batch], np.fmax.reduce(values, axis=2))
+    for batch, values in temps.shared(pairs):
+        centred = values - means[:, batch, None]
+        squares[:, batch] += np.nansum(centred**2, axis=2)
+        products[batch] += np.nansum(centred.prod(axis=0), axis=1)
+    both_move = (highs - lows >= TOLERANCE).all(axis=0)
+    return products / np.sqrt(np.where(both_move, squares.prod(axis=0), np.nan))
 
 
 def _least_reached(linked: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import DECIMALS, finite, present
 from coldaisle.functions.time import hour_of_day
+from coldaisle.models.evaluation import NotConverged
 from coldaisle.session import checkpoint, run_together
 from coldaisle.sources.tables import save
 
@@ -74,8 +75,11 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     layout = vectors.repartition(ceil(racks / _RACKS_PER_PARTITION), "rack_id")
     ordered = checkpoint(layout.sortWithinPartitions("rack_id"))
     learners = [
-        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-6, maxIter=200) for seed in _SEEDS
+        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-6, maxIter=500) for seed in _SEEDS
     ]
     fits = run_together(profiles.sparkSession, [partial(each.fit, ordered) for each in learners])
+    fits = [fit for fit in fits if fit.summary.numIter < fit.getMaxIter()]
+    if not fits:
+        raise NotConverged("The clusters did not settle from any seed")
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost / racks, DECIMALS))
     return best.transform(ordered).withColumnRenamed("prediction", "cluster")

@@ -4,16 +4,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.functions.measures import present, sum_or_zero
+from coldaisle.operators.ranking import with_running_count
 from coldaisle.sources.tables import save
 
 logger = logging.getLogger(__name__)
 
-# Probabilities are ranked in this many steps, which bounds the one ordered pass of the ROC area.
-ROC_STEPS = 100_000
+
+class NotConverged(ArithmeticError):
+    """A fit used up its steps before it settled."""
 
 
 @dataclass(frozen=True)
@@ -50,19 +52,20 @@ def absolute_errors(scores: DataFrame, actual: str, predicted: str, baseline: st
 def classification_quality(scores: DataFrame, label: str) -> DataFrame:
     """One row: the ROC area of ``probability``, and its squared error beside a constant guess's."""
     error = F.col("probability") - F.col(label).cast("double")
-    steps = scores.groupBy(F.floor(F.col("probability") * ROC_STEPS).alias("step")).agg(
+    steps = scores.groupBy("probability").agg(
         F.count_if(label).cast("double").alias("positives"),
-        F.count_if(~F.col(label)).cast("double").alias("negatives"),
+        F.count_if(~F.col(label)).alias("negatives"),
         F.sum(error * error).alias("squared_error"),
     )
-    # A positive beats the negatives of lower steps, and half of those in its own.
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    ranked = with_running_count(steps, [F.col("probability")], F.col("negatives"), "reached")
+    # A positive beats the negatives of lower probabilities, and half of those that tie with it.
+    beaten = F.col("reached") - F.col("negatives") / 2
     positives, negatives = sum_or_zero("positives"), sum_or_zero("negatives")
     rows, pairs = positives + negatives, positives * negatives
-    return steps.withColumn("beaten", beaten).agg(
+    return ranked.agg(
         rows.cast("bigint").alias("rows"),
         positives.cast("bigint").alias("positives"),
-        F.try_divide(F.sum(F.col("positives") * F.col("beaten")), pairs).alias("roc_auc"),
+        F.try_divide(F.sum(F.col("positives") * beaten), pairs).alias("roc_auc"),
         F.try_divide(F.sum("squared_error"), rows).alias("model_mse"),
         F.try_divide(pairs, rows * rows).alias("baseline_mse"),
     )

@@ -13,7 +13,7 @@ from coldaisle.analytics.sensors import faulty_count, sensor_days
 from coldaisle.analytics.weather import with_situation
 from coldaisle.functions.measures import clamp, or_zero, present
 from coldaisle.functions.time import HOUR, date_literal, epoch_hour, offset_time, utc_midnight
-from coldaisle.models.evaluation import ModelRun, classification_quality, publish_run
+from coldaisle.models.evaluation import ModelRun, NotConverged, classification_quality, publish_run
 from coldaisle.operators.alerts import DEFAULT_LIMITS, AlertLimits
 from coldaisle.operators.gold import RACK
 from coldaisle.session import checkpoint
@@ -108,8 +108,10 @@ def _classify(
     vector = array_to_vector(F.array(*numbers)).alias("features")
     prior = examples.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias(label))
     training = examples.where(trains).unionByName(prior, allowMissingColumns=True)
-    learner = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50, aggregationDepth=3)
+    learner = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=500, aggregationDepth=3)
     fitted = learner.fit(training.select(vector, F.col(label).cast("double").alias("label")))
+    if fitted.summary.totalIterations >= learner.getMaxIter():
+        raise NotConverged(f"The {label} model did not settle")
     fitted.save(f"{folder}/model")
 
     model = LogisticRegressionModel.load(f"{folder}/model")

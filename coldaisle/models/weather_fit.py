@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.analytics.weather import with_hourly_weather
 from coldaisle.functions.measures import TOLERANCE, present
+from coldaisle.models.evaluation import NotConverged
 from coldaisle.session import send_code_with_tasks
 
 MIN_POINTS = 24
@@ -16,7 +17,6 @@ HUBER_DELTA = 0.02
 
 _RELATIVE_GAP = 1e-6
 _ABSOLUTE_GAP = 1e-14
-_MAX_STEPS = 20_000
 _LINE_FIELDS = ("intercept", "slope", "loss")
 
 
@@ -43,27 +43,30 @@ def robust_pue_weather_fit(facility_hours: DataFrame, weather: DataFrame) -> Dat
     )
 
 
-def huber_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+def huber_line(x: np.ndarray, y: np.ndarray, max_steps: int = 200_000) -> tuple:
     """The intercept, slope and loss of the best line, by reweighted least squares.
 
     Each step's weighted residuals also bound the least loss from below, through the dual
-    problem. The search ends once the loss is provably close to that bound.
+    problem. The search ends once the loss is provably close to that bound. Readings so large
+    that the loss overflows have no line.
     """
     weights = np.ones(len(x))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         mean_x, mean_y = np.average(x, weights=weights), np.average(y, weights=weights)
         dx, dy = x - mean_x, y - mean_y
         slope = (weights * dx) @ dy / ((weights * dx) @ dx)
         residuals = dy - slope * dx
         capped = np.clip(residuals, -HUBER_DELTA, HUBER_DELTA)
         loss = capped @ (residuals - capped / 2)
+        if not np.isfinite(loss):
+            return None, None, None
 
         dual = weights * residuals
         dual *= HUBER_DELTA / max(HUBER_DELTA, np.abs(dual).max())
         if loss - dual @ (residuals - dual / 2) <= _RELATIVE_GAP * loss + _ABSOLUTE_GAP:
-            break
+            return mean_y - slope * mean_x, slope, loss
         weights = HUBER_DELTA / np.maximum(HUBER_DELTA, np.abs(residuals))
-    return mean_y - slope * mean_x, slope, loss
+    raise NotConverged(f"No best line within {max_steps} steps")
 
 
 def _fit_lines(coordinates: pa.Array) -> pa.Array:

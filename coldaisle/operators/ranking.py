@@ -25,13 +25,20 @@ def percentile_place(percent: int) -> Place:
 
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in an order that has no ties."""
+    return with_running_count(rows, order, F.lit(1), name)
+
+
+def with_running_count(
+    rows: DataFrame, order: Sequence[Column], count: Column, name: str
+) -> DataFrame:
+    """Add up a count over all rows up to and including each, in an order that has no ties."""
     sliced = _sliced(rows, order)
-    # One count per shuffle partition, however many rows there are.
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    # One sum per shuffle partition, however many rows there are.
+    sizes = dict(sliced.groupBy("_slice").agg(F.sum(count)).collect())
     offsets = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
-    rows_before = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("_slice")]
-    within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.select(*rows.columns, (rows_before + within_slice).alias(name))
+    before_slice = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("_slice")]
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.select(*rows.columns, (before_slice + F.sum(count).over(so_far)).alias(name))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

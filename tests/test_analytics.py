@@ -7,10 +7,10 @@ from datetime import date
 
 import pytest
 
+from coldaisle.analytics import diagnosis, queries, racks, sensors, sketches, zones
 from coldaisle.analytics import power as power_analyses
-from coldaisle.analytics import queries, racks, sensors, sketches, zones
 from coldaisle.plans.views import Views
-from coldaisle.schemas import DIMENSIONS
+from coldaisle.schemas import DIMENSIONS, INCIDENT_TICKETS
 from tests.compare import assert_matches_definition, assert_same_rows, defined_rows, tuples
 from tests.telemetry import at, frame, power, sensor, weather, write_inputs
 
@@ -126,6 +126,37 @@ def test_a_zone_follows_a_chain_of_links_across_blocks(spark):
     assert_same_rows(found, alone + linked)
 
 
+def test_zones_do_not_depend_on_how_hours_are_cut_into_chunks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(zones, "HOURS_PER_CHUNK", 7)
+    found = zones.thermal_zones(Views(spark, odd_dir).rack_performance())
+    assert_matches_definition(found, "thermal_zones", odd_dir)
+
+
+def test_a_correlation_of_exactly_the_limit_links_two_racks(spark):
+    temps = {"a": [1, 1, -1, -1], "b": [7, 1, -1, -7], "c": [7.000001, 1, -1, -7.000001]}
+    rows = [("F", rack, at(h), 20 + temps[rack][h % 4]) for rack in temps for h in range(1200)]
+    found = zones.thermal_zones(frame(spark, RACK_TEMPERATURES, rows))
+    assert_same_rows(found.select("rack_id", "links"), [("a", 1), ("b", 2), ("c", 1)])
+
+
+def test_each_incident_is_held_against_the_ticket_that_overlaps_it_most(spark):
+    schema = "rack_id string, started_at timestamp, ended_at timestamp"
+    incidents = [(None, "A", at(hour), at(hour + 2), "weather") for hour in (0, 10, 20, 60)]
+    tickets = [
+        (1, "A", at(1.5), at(10), "hardware_wear"),
+        (2, " a", at(0), at(1), "Blocked airflow"),
+        (3, "A", at(19), None, "weather"),
+        (4, "A", at(60), at(62), "see the notes"),
+        (5, "B", at(0), at(99), "weather"),
+    ]
+    found = diagnosis.ticket_agreement(
+        frame(spark, f"facility_id string, {schema}, likely_cause string", incidents),
+        frame(spark, INCIDENT_TICKETS, tickets),
+    )
+    expected = [("blocked_airflow", 1, 0.5), ("weather", 1, 0.5), (None, 2, None)]
+    assert_same_rows(found, [("weather", *row) for row in expected])
+
+
 def test_each_planted_cause_is_diagnosed(spark, tmp_path):
     sensor_raw, power_raw = [], []
     homes = {rack: "F1" for rack in ("calm", "blocked", "worn", "uneven", "spike", "meter", "old")}

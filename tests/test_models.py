@@ -114,6 +114,17 @@ def test_glitches_barely_move_a_huber_line():
     assert huber_line(x, y)[:2] == pytest.approx((1.2, 0.01), abs=0.005)
 
 
+def test_a_line_that_has_not_settled_is_an_error():
+    with pytest.raises(evaluation.NotConverged):
+        huber_line(np.arange(5.0), np.array([1, 1.1, 9, 1.3, 1.4]), max_steps=1)
+
+
+def test_the_roc_area_tells_the_tiniest_probabilities_apart(spark, many_partitions):
+    rows = [(1e-9 * number, number >= 30) for number in range(40)]
+    scores = frame(spark, "probability double, label boolean", rows)
+    assert evaluation.classification_quality(scores, "label").first().roc_auc == 1
+
+
 def test_clusters_are_tight_and_their_stored_means_are_true(spark, sample_dir, tmp_path):
     rows = defined_rows("silver_power_data", sample_dir).to_pandas()
     rows = rows[rows.power_kw > 0].dropna(subset=["rack_id", "timestamp"])
