@@ -27,6 +27,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def runs(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut pieces into consecutive runs, each within ``limit`` plus the size of its last piece."""
+    starts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // limit, prepend=-1)).tolist()
+    return list(map(slice, starts, [*starts[1:], len(sizes)]))
+
+
 def list_array(values, sizes) -> pa.Array:
     """Cut values into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)

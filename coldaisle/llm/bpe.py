@@ -2,8 +2,9 @@
 
 1. Texts are split into pre-tokens, or words. A block of texts lists its distinct words, and
    notes for each position the slot of the word that stands there.
-2. The word lists are exploded and shuffled by word. Even the commonest word adds only one
-   row per block. Each distinct word is encoded once, and its ids go to every slot that asked.
+2. The word lists are exploded and shuffled into buckets by the words' hash, one parcel per
+   block and bucket. Even the commonest word travels only once per block. A bucket encodes each
+   of its distinct words once, and answers every parcel with the ids of its words.
 3. The ids are joined back to their blocks and reassembled by position. Blocks are stored
    bucketed, so neither texts nor positions are ever shuffled.
 
@@ -13,12 +14,14 @@ to the tasks.
 
 import base64
 import heapq
+import math
 import os
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cache, partial
 from itertools import count
 from pathlib import Path
 
@@ -30,14 +33,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.llm.arrays import list_array, offsets
-from coldaisle.llm.frames import utf8
+from coldaisle.llm.arrays import list_array, offsets, runs
+from coldaisle.llm.frames import MIN_ROW_BYTES, utf8
 from coldaisle.session import new_run_folder, send_code_with_tasks
 
 # The pre-token pattern that goes with the 50,000-token byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-POSITIONS_PER_BATCH = 1 << 17
+WORDS_PER_BUCKET = 100_000
+POSITIONS_AT_ONCE = 1 << 17
+
+# UTF-8 never uses this byte.
+_BETWEEN_WORDS = b"\xff"
+_ADDRESS = "block long, bucket long"
 
 
 @dataclass(frozen=True)
@@ -73,26 +81,31 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
     """
     send_code_with_tasks()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    token_type = np.min_scalar_type(max(vocabulary.ranks.values()))
+    # The type's greatest value is no id, and marks where a word's ids end.
+    token_type = np.min_scalar_type(max(vocabulary.ranks.values()) + 1)
     blocks = _store_bucketed(
         docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
             partial(_split_blocks, pattern=vocabulary.pattern, block_bytes=block_bytes),
             f"block long, doc_ids array<{id_type}>, sizes array<long>, slots binary,"
-            " words array<binary>",
+            " words binary, word_count long",
         )
     )
-    encoded = (
-        blocks.select("block", F.posexplode("words").alias("slot", "word"))
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(
-            partial(_encode_sorted_words, ranks=vocabulary.ranks, token_type=token_type),
-            "block long, slot int, ids binary",
-        )
+    listed_words = blocks.agg(F.sum("word_count")).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(listed_words / WORDS_PER_BUCKET), 4 * cores)
+
+    def encode_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer_parcels(parcels, vocabulary.ranks, token_type)
+
+    answers = (
+        blocks.select("block", "words")
+        .mapInArrow(partial(_explode_words, buckets=buckets), f"{_ADDRESS}, words binary")
+        .groupBy("bucket")
+        .applyInArrow(encode_bucket, f"{_ADDRESS}, ids binary")
     )
-    joined = blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block"))
+    joined = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return joined.applyInArrow(
-        lambda block, words: _reassemble(block, words, token_type),
+        lambda block, parcels: _reassemble(block, _word_ids(block, parcels, buckets, token_type)),
         f"doc_id {id_type}, ids array<int>",
     )
 
@@ -103,9 +116,11 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     token_bytes = pa.array(vocabulary.ranks.keys(), pa.binary())
 
     def join_tokens(lists: pa.Array) -> pa.Array:
-        tokens = token_bytes.take(pc.index_in(lists.flatten(), token_ids))
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pc.if_else(lists.is_valid(), pc.binary_join(list_array(tokens, sizes), b""), None)
+        sizes, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+        for run in runs(sizes, POSITIONS_AT_ONCE):
+            tokens = token_bytes.take(pc.index_in(lists[run].flatten(), token_ids))
+            texts.append(pc.binary_join(list_array(tokens, sizes[run]), b""))
+        return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
 
     send_code_with_tasks()
     return F.arrow_udf(join_tokens, "binary")(ids)
@@ -146,8 +161,7 @@ class _Block:
         words = self._splitter.findall(text.decode(errors="replace"), concurrent=False)
         self._slots.append(np.fromiter(map(self._slot_of.__getitem__, words), "<u4", len(words)))
         self._doc_ids.append(doc_id)
-        # Even an empty text takes some memory.
-        self.text_bytes += max(len(text), 256)
+        self.text_bytes += max(len(text), MIN_ROW_BYTES)
 
     def as_row(self, number: int) -> pa.RecordBatch:
         # The slots are stored one byte plane after the other, which compresses far better.
@@ -157,7 +171,8 @@ class _Block:
             "doc_ids": list_array(pa.concat_arrays(self._doc_ids), [len(self._doc_ids)]),
             "sizes": pa.array([list(map(len, self._slots))], pa.list_(pa.int64())),
             "slots": pa.array([planes.tobytes()], pa.binary()),
-            "words": pa.array([list(map(str.encode, self._slot_of))], pa.list_(pa.binary())),
+            "words": pa.array([_BETWEEN_WORDS.join(map(str.encode, self._slot_of))], pa.binary()),
+            "word_count": pa.array([len(self._slot_of)], pa.int64()),
         }
         return pa.record_batch(columns)
 
@@ -195,32 +210,55 @@ def _store_bucketed(blocks: DataFrame) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _encode_sorted_words(
+def _words_by_bucket(packed: pa.Scalar, buckets: int) -> pa.RecordBatch:
+    """A block's words with their ``slot`` and ``bucket``, in the order in which they travel."""
+    words = packed.as_py().split(_BETWEEN_WORDS) if packed.as_buffer().size else []
+    homes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
+    slots = np.argsort(homes, kind="stable")
+    travelling = pa.array(words, pa.binary()).take(slots)
+    return pa.record_batch({"slot": slots, "bucket": homes[slots], "word": travelling})
+
+
+def _explode_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for block, packed in (row for batch in batches for row in zip(*batch.columns)):
+        words = _words_by_bucket(packed, buckets)
+        used, sizes = np.unique(words["bucket"], return_counts=True)
+        parcels = pc.binary_join(list_array(words["word"], sizes), _BETWEEN_WORDS)
+        sender = np.full(len(used), block.as_py())
+        yield pa.record_batch({"block": sender, "bucket": used, "words": parcels})
+
+
+def _answer_parcels(
     batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], token_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    # Equal words arrive together, so remembering one spares a word that spans two batches.
-    @lru_cache(maxsize=1)
+    end_of_word = np.iinfo(token_type).max
+
+    @cache
     def packed_ids(word: bytes) -> bytes:
-        return np.array(merge_word(word, ranks), token_type).tobytes()
+        return np.array([*merge_word(word, ranks), end_of_word], token_type).tobytes()
 
     for batch in batches:
-        words = batch["word"].dictionary_encode()
-        ids = pa.array(map(packed_ids, words.dictionary.to_pylist()), pa.binary())
-        yield batch.drop_columns("word").append_column("ids", ids.take(words.indices))
-
-
-def _reassemble(block: pa.Table, words: pa.Table, token_type: np.dtype) -> pa.Table:
-    packed = words.sort_by("slot")["ids"].combine_chunks()
-    word_sizes = pc.binary_length(packed).to_numpy() // token_type.itemsize
-    flat = pc.binary_join(list_array(packed, [len(packed)]), b"")[0].as_py()
-    word_ids = list_array(np.frombuffer(flat, token_type).astype(np.int32), word_sizes)
-    planes = np.frombuffer(block["slots"][0].as_py(), np.uint8).reshape(4, -1)
-    doc_ids, bounds = block["doc_ids"][0].values, offsets(block["sizes"][0].values.to_numpy())
-    firsts = np.flatnonzero(np.diff(bounds[:-1] // POSITIONS_PER_BATCH, prepend=-1)).tolist()
-    batches = []
-    for first, last in zip(firsts, [*firsts[1:], len(doc_ids)]):
-        slots = planes[:, bounds[first] : bounds[last]].T.flatten().view("<u4")
-        sizes = np.diff(offsets(word_sizes[slots])[bounds[first : last + 1] - bounds[first]])
+        parcels = (words.as_py().split(_BETWEEN_WORDS) for words in batch["words"])
+        ids = pa.array([b"".join(map(packed_ids, words)) for words in parcels], pa.binary())
+        yield batch.drop_columns("words").append_column("ids", ids)
+
+
+def _word_ids(block: pa.Table, parcels: pa.Table, buckets: int, token_type: np.dtype) -> pa.Array:
+    """The ids of the word in each of a block's slots."""
+    marked = np.frombuffer(b"".join(parcels.sort_by("bucket")["ids"].to_pylist()), token_type)
+    ends = marked == np.iinfo(token_type).max
+    ids = list_array(marked[~ends].astype(np.int32), np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+    return ids.take(pc.sort_indices(_words_by_bucket(block["words"][0], buckets)["slot"]))
+
+
+def _reassemble(block: pa.Table, word_ids: pa.Array) -> pa.Table:
+    planes = np.frombuffer(block["slots"][0].as_buffer(), np.uint8).reshape(4, -1)
+    doc_ids, doc_sizes = block["doc_ids"][0].values, block["sizes"][0].values.to_numpy()
+    word_sizes, doc_bounds, batches = word_ids.value_lengths().to_numpy(), offsets(doc_sizes), []
+    for run in runs(doc_sizes, POSITIONS_AT_ONCE):
+        bounds = doc_bounds[run.start : run.stop + 1]
+        slots = planes[:, bounds[0] : bounds[-1]].T.flatten().view("<u4")
+        sizes = np.diff(offsets(word_sizes[slots])[bounds - bounds[0]])
         ids = list_array(word_ids.take(slots).flatten(), sizes)
-        batches.append(pa.record_batch({"doc_id": doc_ids[first:last], "ids": ids}))
+        batches.append(pa.record_batch({"doc_id": doc_ids[run], "ids": ids}))
     return pa.Table.from_batches(batches)

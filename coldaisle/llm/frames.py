@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldaisle.llm.arrays import runs
 from coldaisle.session import new_run_folder, send_code_with_tasks
 
 SLICE_BYTES = 1 << 19
+# Even an empty text takes some memory to work on.
+MIN_ROW_BYTES = 256
 
 
 def utf8(name: str) -> Column:
@@ -20,11 +22,8 @@ def utf8(name: str) -> Column:
 
 def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """Consecutive runs of whole texts, each within ``SLICE_BYTES`` plus its last text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    runs = (np.cumsum(sizes) - sizes) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:end].to_pylist()
+    sizes = pc.binary_length(texts).to_numpy().clip(min=MIN_ROW_BYTES)
+    return (texts[run].to_pylist() for run in runs(sizes, SLICE_BYTES))
 
 
 def map_texts(
