@@ -12,7 +12,7 @@ from coldaisle.llm import bpe, queries
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose
 
-TEXTS = ["It's 2025, we'll see:  two\n\n lines  ", "<|endoftext|>", "Ⅷ ½ ٣ a\u200db \x1f x", " " * 99]
+TEXTS = ["It's 2025, we'll see:  two\n\n lines  ", "<|endoftext|>", "Ⅷ ½ ٣ a\u200db \x1f x"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def expected_ids(vocabulary):
 def test_ids_equal_the_librarys_and_decode_to_the_text(
     spark, many_partitions, vocabulary, expected_ids, block_bytes
 ):
-    texts, ids = odd_rows(*TEXTS, *map(prose, range(20)))
+    texts, ids = odd_rows(*TEXTS, " " * 99, *map(prose, range(20)))
     encoded = bpe.encode(documents(spark, texts, ids), vocabulary, block_bytes)
     assert_same_rows(
         encoded.withColumn("decoded", bpe.decode("ids", vocabulary)),
@@ -61,7 +61,8 @@ def test_null_and_unknown_ids_decode_to_null(spark, vocabulary):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_has_no_tokens(spark, vocabulary, texts):
-    encoded = queries.with_token_digests(bpe.encode(documents(spark, texts), vocabulary), vocabulary)
+    encoded = bpe.encode(documents(spark, texts), vocabulary)
+    encoded = queries.with_token_digests(encoded, vocabulary)
     nothing = hashlib.sha256().hexdigest()
     assert_same_rows(encoded, [(doc_id, [], 0, nothing, nothing) for doc_id in range(len(texts))])
 

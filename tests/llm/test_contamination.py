@@ -22,7 +22,8 @@ def least_edits(passage, text):
     for wanted in passage:
         previous, row = row, [row[0] + 1]
         for place, found in enumerate(text):
-            row.append(min(previous[place] + (wanted != found), previous[place + 1] + 1, row[-1] + 1))
+            replaced = previous[place] + (wanted != found)
+            row.append(min(replaced, previous[place + 1] + 1, row[-1] + 1))
     return min(row)
 
 
@@ -41,7 +42,7 @@ def search(passages, texts, rule=MatchRule()):
 
 @pytest.mark.parametrize("error_rate", [0, 0.1, 0.25])
 @pytest.mark.parametrize("characters_at_once", [150, 1 << 17])
-def test_exactly_the_copies_within_the_budget_are_found(monkeypatch, error_rate, characters_at_once):
+def test_just_the_copies_within_the_budget_are_found(monkeypatch, error_rate, characters_at_once):
     monkeypatch.setattr(contamination, "CHARACTERS_AT_ONCE", characters_at_once)
     draw = random.Random(2)
 

@@ -61,8 +61,8 @@ def test_ordinary_text_is_confidently_unknown_and_a_hint_alone_is_not_confirmed(
 
 
 def test_odd_rows_and_late_paragraphs_get_their_result_without_python(spark, model, capsys):
-    two = f"{prose(3)}.\nAll rights reserved.\r\n{prose(4, 50_000)}\n\nReleased under the MIT License"
-    texts, ids = odd_rows(two)
+    start = f"{prose(3)}.\nAll rights reserved.\r\n{prose(4, 50_000)}"
+    texts, ids = odd_rows(f"{start}\n\nReleased under the MIT License")
     scanned = licenses.scan_licenses(documents(spark, texts, ids), model)
     stated = (["MIT", "proprietary"], [1, 3])
     assert_same_rows(

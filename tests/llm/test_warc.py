@@ -21,7 +21,7 @@ HEADERS = {
 }
 GOOD = warc_format.format_record(HEADERS, b"body")
 HTML = [*ODD_TEXTS, *ODD_TEXTS, "a\r\n\r\nWARC/1.1\r\n\r\n", *map(prose, range(400))]
-PAGES = [(n, f"http://example.org/é\r\n{n}" if n % 7 else None, html) for n, html in enumerate(HTML)]
+PAGES = [(n, f"http://a.example/é\r\n{n}" if n % 7 else None, html) for n, html in enumerate(HTML)]
 PAGES += [PAGES[4], PAGES[14], (None, "http://example.org/", "One")]
 
 
@@ -31,7 +31,8 @@ def expected_index(pages, min_revisit_bytes=0):
         first = min(n for n, _, other in pages if (other or "") == (html or "") and n is not None)
         revisit = page_id not in (first, None) and len(payload) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", first) if revisit else ("response", None))
+        kind = ("revisit", first) if revisit else ("response", None)
+        yield page_id, len(payload), digest, *kind
 
 
 def read(*frames):
