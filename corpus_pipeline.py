@@ -3,8 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again,
-so a lost executor costs a part of one stage at most. ``coldaisle.llm.stages`` says how the
-filters treat null, empty and repeated rows.
+so a lost executor costs a part of one stage at most.
+
+In every stage a null text counts as empty, a long text is judged whole, and no rows give no
+rows. The filters return rows unchanged, with all of their columns, whatever those are called.
+Of a group of duplicates exactly one row stays: that with the least id, and one without an id
+only if no other has one. The other stages treat each of several equal rows alike.
 """
 
 import argparse
