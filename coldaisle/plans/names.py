@@ -23,10 +23,12 @@ def publish_names(tables: TablesByName) -> None:
         _point_at(table, layer, name)
 
 
-def refresh_names(tables: TablesByName) -> None:
+def refresh_names(spark: SparkSession, tables: TablesByName) -> None:
     """Bring the names that point at these tables up to date."""
+    if not spark.catalog.databaseExists("gold"):
+        return
     for (layer, name), table in tables.items():
-        if _shown(table.spark, layer, name).rpartition(" version ")[0] == table.path:
+        if _shown(spark, layer, name).rpartition(" version ")[0] == table.path:
             _point_at(table, layer, name)
 
 

@@ -196,7 +196,7 @@ class Warehouse:
         """
         with _WRITE_LOCKS.setdefault(self.root, threading.RLock()):
             yield
-            refresh_names(self.tables())
+            refresh_names(self.spark, self.tables())
 
     def progress_folder(self, name: str) -> str:
         """A folder for bookkeeping that a reset discards."""
