@@ -46,7 +46,7 @@ def read_archives(
     spark: SparkSession,
     folder: str,
     strict: bool = True,
-    max_loaded_bytes: int = 128 << 20,
+    max_loaded_bytes: int = 256 << 20,
     max_record_bytes: int = 1 << 30,
 ) -> DataFrame:
     """One row per record of the folder's ``*.warc.zst`` files, with its headers, lengths and
