@@ -157,10 +157,14 @@ def _land(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], load_id: str) ->
 
 def _land_batches(warehouse: Warehouse, batches: DataFrame, load_id: str) -> dict:
     with cached(open_batches(batches)) as opened:
-        warehouse.deliveries().append(deliveries(opened), load_id)
-        warehouse.refused_batches().append(opened.where(F.col("outcome") != LOADED), load_id)
         raw = {feed: element_rows(opened.where(F.col("feed") == feed.name)) for feed in FEEDS}
-        return _land(warehouse, raw, load_id)
+        refused = opened.where(F.col("outcome") != LOADED)
+        jobs = [
+            partial(_land, warehouse, raw, load_id),
+            partial(warehouse.deliveries().append, deliveries(opened), load_id),
+            partial(warehouse.refused_batches().append, refused, load_id),
+        ]
+        return run_together(warehouse.spark, jobs)[0]
 
 
 def _store_dimensions(warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:

@@ -66,8 +66,8 @@ def merge_load(
             _withdraw_from_silver(warehouse, load_id)
 
         def append_silver(feed: Feed) -> State:
-            rows = silver_rows(raw[feed], feed, warehouse.profile)
-            added = warehouse.silver(feed).append(rows, load_id)
+            table, rows = warehouse.silver(feed), silver_rows(raw[feed], feed, warehouse.profile)
+            added = table.append(table.gathered_by_day(rows), load_id)
             on_refresh(feed.silver_table)
             return added
 

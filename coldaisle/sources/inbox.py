@@ -63,10 +63,10 @@ def replay(
     spark = rows.sparkSession
     folder = folder or new_run_folder(spark)
     earlier = set(files.list_names(spark, folder))
-    rows_per_file = ceil(rows.count() / increments)
+    rows_per_file = ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
     rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     added = [name for name in set(files.list_names(spark, folder)) - earlier if name != "_SUCCESS"]
-    return Inbox(folder, min(max(len(added) // increments, 1), FILES_PER_INCREMENT))
+    return Inbox(folder, min(ceil(len(added) / increments), FILES_PER_INCREMENT))
 
 
 def _with_arrival(rows: DataFrame) -> DataFrame:

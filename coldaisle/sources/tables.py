@@ -118,6 +118,11 @@ class Table:
             rows = rows.withColumn(LOAD_ID, F.lit(None).cast("string"))
         return self._write(rows, "rows", self.stored_schema, file_count)
 
+    def gathered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Split a busy day over many tasks, and bring a quiet day's stragglers into one file."""
+        dated = rows.withColumn(EVENT_DATE, utc_date(self.time_column))
+        return dated.hint("rebalance", EVENT_DATE)
+
     def unused_folders(self) -> list[str]:
         """The paths that the table no longer lists, or does not list yet."""
         writes = [name for name in files.list_names(self.spark, self.path) if name != "_lists"]
@@ -137,9 +142,9 @@ class Table:
         if file_count:
             rows = rows.coalesce(file_count)
         elif days and self.key:
-            # Rows with a key come out of a shuffle, with every day in every task. Readings come
-            # in arrival order, so they are written where they are and compacted later.
-            rows = rows.hint("rebalance", EVENT_DATE)
+            # Rows with a key come out of a shuffle, with every day in every task. Readings in
+            # bulk come in arrival order, so they are written where they are.
+            rows = self.gathered_by_day(rows)
         rows.write.partitionBy(*days).parquet(f"{self.path}/{name}")
         return self._folders_of(name)
 

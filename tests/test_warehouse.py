@@ -1,5 +1,6 @@
 """Deploying, resetting and revising a stored warehouse."""
 
+import shutil
 from datetime import date
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -33,10 +34,17 @@ LATE_LOAD = {
 }
 
 
+@pytest.fixture(scope="module")
+def first_deployment(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("deployment")
+    source = write_inputs(folder / "first", **FIRST_LOAD, **DEMO_DIMENSIONS)
+    return deployment.deploy(spark, source, str(folder / "warehouse"), load_id="first")
+
+
 @pytest.fixture
-def deployed(spark, tmp_path):
-    source = write_inputs(tmp_path / "first", **FIRST_LOAD, **DEMO_DIMENSIONS)
-    return deployment.deploy(spark, source, str(tmp_path / "warehouse"), load_id="first")
+def deployed(spark, first_deployment, tmp_path):
+    """A test's own copy of the warehouse with the first load."""
+    return Warehouse.open(spark, shutil.copytree(first_deployment.root, f"{tmp_path}/warehouse"))
 
 
 @pytest.fixture
