@@ -65,10 +65,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _one_row_each(docs: DataFrame, staying: DataFrame) -> DataFrame:
-    """One row for each key in ``staying``. Both steps share a single shuffle of the texts."""
+    """One row for each key in ``staying``.
+
+    Both steps share a single shuffle of the texts. For that the key is compared as text: as a
+    struct, Spark would cast it for the join and shuffle again.
+    """
     key = _unused_name()
-    keys = stored(staying.select(F.col("doc_id").alias(key)).distinct())
-    once = docs.withColumn(key, _row_key()).dropDuplicates([key])
+    keys = stored(staying.select(F.col("doc_id").cast("string").alias(key)).distinct())
+    once = docs.withColumn(key, _row_key().cast("string")).dropDuplicates([key])
     return once.join(keys, key, "left_semi").drop(key)
 
 

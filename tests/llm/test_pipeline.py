@@ -53,6 +53,12 @@ def test_one_row_per_group_stays_whatever_the_ids(spark, drop):
     assert_same_rows(kept, [(5, first), (5, second), (7, third), (None, "no id"), (8, None)])
 
 
+def test_staying_texts_are_shuffled_once(spark, many_partitions, capsys):
+    stages.drop_exact_duplicates(stored(documents(spark, ["a", "a", "b"]))).explain()
+    texts, keys = capsys.readouterr().out.split("FileScan")[:2]
+    assert texts.count("Exchange") == keys.count("Exchange") == 1
+
+
 def test_a_leak_costs_no_other_text_of_its_id(spark, folder):
     docs = documents(spark, [ITEM, "clean", "clean", ITEM, None], [1, 1, 1, None, None])
     kept = corpus_pipeline.decontaminate(spark, docs, folder)
