@@ -9,7 +9,7 @@ from coldaisle.operators.totals import rack_hour_totals
 from coldaisle.plans.warehouse import Warehouse
 from coldaisle.schemas import POWER, SENSOR
 from coldaisle.session import checkpoint
-from coldaisle.sources.tables import Table, save
+from coldaisle.sources.tables import save
 
 # Figures may differ by this share of the expected one, or by this much below 1.
 AUDIT_TOLERANCE = 1e-6
@@ -22,22 +22,25 @@ def audit_gold(warehouse: Warehouse, folder: str) -> DataFrame:
 
     The stored totals are not trusted: silver is totalled afresh. The warehouse is not changed.
     """
-    silver = [warehouse.silver(feed).read() for feed in (SENSOR, POWER)]
+    # Reads that begin between two writes see silver and gold at the same moment.
+    with warehouse.writing():
+        silver = [warehouse.silver(feed).read() for feed in (SENSOR, POWER)]
+        gold = {name: warehouse.gold(name).read() for name in warehouse.gold_tables}
     totals = checkpoint(rack_hour_totals(*silver))
     findings = {
-        name: _differences(warehouse.gold(name), warehouse.gold_rows(name, totals))
-        for name in warehouse.gold_tables
+        name: _differences(stored, warehouse.gold_rows(name, totals), warehouse.gold(name).key)
+        for name, stored in gold.items()
     }
     return save(stack("table_name", findings), folder)
 
 
-def _differences(table: Table, expected: DataFrame) -> DataFrame:
-    figures = sorted(set(expected.columns) - set(table.key))
-    sides = {"stored": table.read(), "expected": expected}
+def _differences(stored: DataFrame, expected: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    figures = sorted(set(expected.columns) - set(key))
+    sides = {"stored": stored, "expected": expected}
     row = F.struct(*(F.col(name).cast("double").alias(name) for name in figures))
     side_by_side = (
         stack("side", sides)
-        .groupBy(*table.key)
+        .groupBy(*key)
         .agg(*(F.max(F.when(F.col("side") == side, row)).alias(side) for side in sides))
     )
     differing = F.concat_ws(",", *(F.when(_differs(name), name) for name in figures))
@@ -48,7 +51,7 @@ def _differences(table: Table, expected: DataFrame) -> DataFrame:
     )
     no_id = F.lit(None).cast("string")
     return side_by_side.where(problem.isNotNull()).select(
-        *(name if name in table.key else no_id.alias(name) for name in _ID_COLUMNS),
+        *(name if name in key else no_id.alias(name) for name in _ID_COLUMNS),
         "time_window",
         problem.alias("problem"),
         F.when(problem == "outdated", differing).alias("differing_columns"),
