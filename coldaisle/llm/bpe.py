@@ -8,8 +8,8 @@
 3. The ids are joined back to their blocks and reassembled by position. Blocks are stored
    bucketed, so neither texts nor positions are ever shuffled.
 
-Decoding joins ids to the token-byte table, which is as small as the vocabulary and so travels
-to the tasks.
+Decoding joins ids to the token-byte table. That is as small as the vocabulary and travels with
+the plan, so the join needs no shuffle, no row per token and no Python.
 """
 
 import base64
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.llm.arrays import list_array, offsets, runs
-from coldaisle.llm.frames import MIN_ROW_BYTES, utf8
+from coldaisle.llm.frames import MIN_ROW_BYTES, constant, utf8
 from coldaisle.session import new_run_folder, send_code_with_tasks
 
 # The pre-token pattern that goes with the 50,000-token byte-level rank files.
@@ -112,18 +112,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null if it is null or has an unknown id."""
-    token_ids = pa.array(vocabulary.ranks.values(), pa.int32())
-    token_bytes = pa.array(vocabulary.ranks.keys(), pa.binary())
+    return join_bytes(ids, {rank: token for token, rank in vocabulary.ranks.items()})
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        sizes, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
-        for run in runs(sizes, POSITIONS_AT_ONCE):
-            tokens = token_bytes.take(pc.index_in(lists[run].flatten(), token_ids))
-            texts.append(pc.binary_join(list_array(tokens, sizes[run]), b""))
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
 
-    send_code_with_tasks()
-    return F.arrow_udf(join_tokens, "binary")(ids)
+def join_bytes(ids: Column | str, table: Mapping[int, bytes]) -> Column:
+    """Join each id to its bytes in a table, and concatenate those in order.
+
+    Ids are small and dense, so the table is an array and the join is a lookup by position.
+    """
+    rows = (table.get(number) for number in range(max(table) + 1))
+    by_id = constant([row and base64.b64encode(row).decode() for row in rows], "array<binary>")
+    pieces = F.transform(ids, lambda number: F.get(by_id.cast("array<string>"), number))
+
+    def concatenated(found: Column) -> Column:
+        return F.when(F.forall(found, F.isnotnull), F.array_join(found, ""))
+
+    # Inside a one-item array, the pieces are looked up once although they are used twice.
+    return F.transform(F.array(pieces), concatenated)[0].cast("binary")
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

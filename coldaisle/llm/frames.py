@@ -1,5 +1,6 @@
 """The DataFrame plumbing that the corpus operators share."""
 
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,6 +21,11 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary")
 
 
+def constant(value: object, sql_type: str) -> Column:
+    """A nested constant in one call. Spark parses it once, while it optimizes the plan."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """Consecutive runs of whole texts, each within ``SLICE_BYTES`` plus its last text."""
     sizes = pc.binary_length(texts).to_numpy().clip(min=MIN_ROW_BYTES)

@@ -8,7 +8,6 @@ prediction is confirmed if the paragraph holds most of one of that family's noti
 The fitted model is a few literal arrays, so scanning is a projection: no shuffle, no Python.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldaisle.llm.frames import stored
+from coldaisle.llm.frames import constant, stored
 from coldaisle.llm.license_notices import LEAD_INS, LOOKALIKES, NOTICES
 from coldaisle.operators.frames import join_null_safe
 
@@ -57,7 +56,7 @@ class LicenseModel:
         """
         top = F.array_max("logits")
         odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-        notices = F.get(_literal(self.templates, "array<array<array<string>>>"), "best")
+        notices = F.get(constant(self.templates, "array<array<array<string>>>"), "best")
         shares = F.transform(
             notices, lambda notice: F.size(F.array_intersect(notice, "terms")) / F.size(notice)
         )
@@ -68,7 +67,7 @@ class LicenseModel:
                 "doc_id",
                 "paragraph",
                 "text",
-                F.get(_literal(self.families, "array<string>"), "best").alias("family"),
+                F.get(constant(self.families, "array<string>"), "best").alias("family"),
                 (1 / odds).alias("probability"),
                 F.coalesce(F.array_max(shares), F.lit(0.0)).alias("similarity"),
             )
@@ -77,10 +76,10 @@ class LicenseModel:
 
     def with_logits(self, rows: DataFrame) -> DataFrame:
         """Add the model's ``terms`` that each ``text`` holds, and one of ``logits`` per family."""
-        weights = _literal(dict(zip(self.terms, self.weights)), "map<string, array<double>>")
+        weights = constant(dict(zip(self.terms, self.weights)), "map<string, array<double>>")
         logits = F.aggregate(
             "terms",
-            _literal(self.intercepts, "array<double>"),
+            constant(self.intercepts, "array<double>"),
             lambda sums, term: F.zip_with(sums, weights[term], lambda so_far, more: so_far + more),
         )
         return _bind(_with_terms(rows, self.terms), "logits", logits)
@@ -145,11 +144,6 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", pieces).where(F.col("text").rlike(r"\S"))
 
 
-def _literal(value: object, sql_type: str) -> Column:
-    """A nested constant in one call. Spark parses it once, while it optimizes the plan."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
-
-
 def _bind(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once, not again in every later filter."""
     return rows.withColumn(name, F.explode(F.array(value)))
@@ -176,7 +170,7 @@ def _with_terms(rows: DataFrame, vocabulary: Sequence[str] | None = None) -> Dat
 
 
 def _sentences(spark: SparkSession, by_label: Sequence[Sequence[str]]) -> DataFrame:
-    groups = F.posexplode(_literal(by_label, "array<array<string>>")).alias("label", "texts")
+    groups = F.posexplode(constant(by_label, "array<array<string>>")).alias("label", "texts")
     one_row = spark.range(0, 1, numPartitions=1)
     return one_row.select(groups).select("label", F.explode("texts").alias("text"))
 
@@ -198,7 +192,7 @@ def _ordinary_paragraphs(docs: DataFrame, notices: list[list[str]], limit: int)
         .agg(drawn.alias("text"))
     )
     suspect = F.exists(
-        _literal(notices, "array<array<string>>"),
+        constant(notices, "array<array<string>>"),
         lambda notice: 2 * F.size(F.array_intersect(notice, "terms")) >= F.size(notice),
     )
     return (

@@ -1,8 +1,5 @@
 """The corpus operators as one-call jobs over a folder of ``<table>.parquet`` inputs."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,16 +96,11 @@ def language_model(docs: DataFrame) -> LanguageModel:
 def with_token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Add ``n_tokens``, ``ids_sha256`` of the ids as little-endian 32-bit words, and
     ``decoded_sha256``, with which a copy of the tokens can be checked against its text."""
-
-    @F.arrow_udf("string")
-    def sha256_of_words(lists: pa.Array) -> pa.Array:
-        words = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in words], pa.string())
-
+    words = {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()}
     return encoded.withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": sha256_of_words("ids"),
+            "ids_sha256": F.sha2(bpe.join_bytes("ids", words), 256),
             "decoded_sha256": F.sha2(bpe.decode("ids", vocabulary), 256),
         }
     )
