@@ -2,7 +2,8 @@
 
 Beside its own weight, every term has a short vector of factors, and any two terms of a text
 add the dot product of theirs (Rendle, "Factorization Machines", ICDM 2010). So the model can
-learn that two terms are toxic together although each is harmless alone.
+learn that two terms are toxic together although each is harmless alone. The terms are words and
+their stems, which carry what was learned of a word over to its unseen inflections.
 
 A few terms decide among millions, so the model is grown by grafting (Perkins, Lacker and
 Theiler, JMLR 2003). Spark ranks all terms of the sample by how much they would mend the
@@ -12,6 +13,7 @@ The commonest terms are always tried too, because a term may matter in pairs onl
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,18 @@ from coldaisle.llm.frames import map_texts, stored
 from coldaisle.llm.training import Weights, labelled_sample, minimize, sigmoid
 
 TERM_BITS = 40
-STEM_BYTES = 5
+STEM_BYTES = (3, 4, 5, 6, 7)
 FACTORS = 4
 GRAFTS = 3
 TERMS_PER_GRAFT = 256
 COMMON_TERMS = 32
 BATCH_EXAMPLES = 1024
-# Penalties in nats of the whole sample's likelihood. A term pays the first two times the root
-# of the number of clean examples that hold it, which is how its chance evidence grows.
+# Penalties in nats of the whole sample's likelihood, which ``_costs`` scales for each term.
 WEIGHT_LASSO = 0.3
+WEIGHT_RIDGE = 0.1
 FACTOR_RIDGE = 0.25
-WEIGHT_RIDGE = 0.02
 
+_TERM_LISTS = "array<struct<term long, value float>>"
 _IN_WORD = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
 
@@ -51,15 +53,32 @@ class ToxicityModel:
         """``doc_id`` and ``score``, the probability that the text is toxic.
 
         Null and empty texts score like any text without a known term. Texts of any length
-        are read whole, and a term counts once however often it occurs. Every row gets a
-        result, whatever its id. Columns besides ``doc_id`` and ``text`` are ignored.
+        are read whole. Equal texts get equal scores. Every row gets a result, whatever its id.
+        Columns besides ``doc_id`` and ``text`` are ignored.
         """
-        scores = map_texts(lambda texts: self.probabilities(hashed_terms(texts)), "double")
-        return docs.select("doc_id", scores.alias("score"))
+        return docs.select("doc_id", map_texts(self._scores, "double").alias("score"))
 
     def probabilities(self, term_lists: pa.Array) -> pa.Array:
-        rows, columns = _known_terms(term_lists, self.terms)
-        return pa.array(sigmoid(_forward(self.weights, rows, columns, len(term_lists))[1]))
+        entries = _Entries.of(_known_terms(term_lists, self.terms))
+        return pa.array(sigmoid(_forward(self.weights, entries)[1]))
+
+    def _scores(self, texts: list[bytes]) -> pa.Array:
+        return self.probabilities(hashed_terms(texts, among=self.terms))
+
+
+class _Entries(NamedTuple):
+    """A sparse matrix of ``texts`` rows, with a column for each of a model's terms."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, lists: pa.Array) -> "_Entries":
+        places, values = (field.to_numpy() for field in lists.flatten().flatten())
+        rows = pc.list_parent_indices(lists).to_numpy()
+        return cls(rows, places.astype(np.intp), values, len(lists))
 
 
 def train_toxicity_model(
@@ -67,7 +86,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 30_000,
     factors: int = FACTORS,
-    steps: int = 400,
+    steps: int = 250,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents.
@@ -79,7 +98,7 @@ def train_toxicity_model(
         labelled_sample(docs, labels, max_examples, seed).select(
             "doc_id",
             F.col("label").cast("double"),
-            map_texts(hashed_terms, "array<long>").alias("terms"),
+            map_texts(hashed_terms, _TERM_LISTS).alias("terms"),
         )
     )
     random, no_terms = np.random.default_rng(seed), np.zeros(0, np.int64)
@@ -90,29 +109,42 @@ def train_toxicity_model(
     return model
 
 
-def hashed_terms(texts: list[bytes]) -> pa.Array:
-    """Each text's distinct terms: its lower-cased words, and the stems of the longer ones."""
+def hashed_terms(texts: list[bytes], among: np.ndarray | None = None) -> pa.Array:
+    """Each text's distinct terms, or those ``among`` some: its lower-cased words and their stems.
+
+    A term's ``value`` is 1 if it occurs once, and grows with the logarithm of its count.
+    """
     decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
     plain = pc.replace_substring_regex(pc.utf8_lower(decoded), _WIDE_PUNCTUATION, " ")
     data, starts, sizes, counts = find_words(plain.cast(pa.binary()).to_pylist(), _IN_WORD)
-    spans, long = SpanHashes(data), sizes > STEM_BYTES
-    hashes = np.concatenate([spans.of(starts, sizes), ~spans.of(starts[long], STEM_BYTES)])
-    owners = np.repeat(np.arange(len(texts)), counts)
-    owners = np.concatenate([owners, owners[long]])
-    keys = np.sort(owners << TERM_BITS | (hashes >> (64 - TERM_BITS)).astype(np.int64))
-    keys = keys[np.diff(keys, prepend=-1) > 0]
-    return list_array(keys % (1 << TERM_BITS), np.bincount(keys >> TERM_BITS, minlength=len(texts)))
+    spans, owners = SpanHashes(data), np.repeat(np.arange(len(texts)), counts)
+
+    def keyed(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        terms = (hashes >> (64 - TERM_BITS)).astype(np.int64)
+        keys = rows << TERM_BITS | terms
+        return keys if among is None else keys[np.asarray(pc.is_in(terms, pa.array(among)))]
+
+    found = [keyed(owners, spans.of(starts, sizes))]
+    for stem in STEM_BYTES:
+        longer = sizes > stem
+        found.append(keyed(owners[longer], ~spans.of(starts[longer], stem)))
+    keys, repeats = np.unique(np.concatenate(found), return_counts=True)
+    fields = [keys % (1 << TERM_BITS), np.log2(1 + repeats).astype(np.float32)]
+    per_text = np.bincount(keys >> TERM_BITS, minlength=len(texts))
+    return list_array(pa.StructArray.from_arrays(fields, ["term", "value"]), per_text)
 
 
-def _known_terms(term_lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The list, and the place in ``terms``, of every listed term that is among them."""
-    places = pc.index_in(term_lists.flatten(), pa.array(terms))
-    rows = pc.list_parent_indices(term_lists).filter(places.is_valid())
-    return rows.to_numpy(), places.drop_null().to_numpy()
+def _known_terms(term_lists: pa.Array, terms: np.ndarray) -> pa.Array:
+    """Each list's entries for ``terms``, as their ``place`` among those and their ``value``."""
+    listed, values = term_lists.flatten().flatten()
+    places = pc.index_in(listed, pa.array(terms)).cast(pa.int16())
+    known = pa.StructArray.from_arrays([places, values], ["place", "value"])
+    rows = pc.list_parent_indices(term_lists).filter(places.is_valid()).to_numpy()
+    return list_array(known.filter(places.is_valid()), np.bincount(rows, minlength=len(term_lists)))
 
 
 def _common_terms(sample: DataFrame) -> np.ndarray:
-    counts = sample.select(F.explode("terms").alias("term")).groupBy("term").count()
+    counts = sample.select(F.explode("terms.term").alias("term")).groupBy("term").count()
     return _top_terms(counts, "count", COMMON_TERMS)
 
 
@@ -123,11 +155,12 @@ def _promising_terms(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
     def probability(term_lists: pa.Array) -> pa.Array:
         return model.probabilities(term_lists)
 
-    chance = F.col("chance")
-    gain = F.sum(F.col("label") - chance) ** 2 / (F.sum(chance * (1 - chance)) + 1)
+    chance, value = F.col("chance"), F.col("value")
+    slope = F.sum((F.col("label") - chance) * value)
+    gain = slope * slope / (F.sum(chance * (1 - chance) * value * value) + 1)
     gains = (
         sample.withColumn("chance", probability.asNondeterministic()("terms"))
-        .select("label", "chance", F.explode("terms").alias("term"))
+        .select("label", "chance", F.inline("terms"))
         .groupBy("term")
         .agg(F.round(gain, 6).alias("gain"), F.count("*").alias("texts"))
         .where((F.col("texts") > 1) & ~F.col("term").isin(model.terms.tolist()))
@@ -145,37 +178,59 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.array(sums).reshape(values.shape[1], count).T
 
 
-def _forward(
-    weights: Weights, rows: np.ndarray, columns: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's summed factors and its logit. All pairs add up to (sum² - squares) / 2."""
-    sums = _sum_by(rows, weights["factors"][columns], count)
-    single = weights["linear"] - np.square(weights["factors"], dtype=np.float64).sum(axis=1) / 2
-    singles = np.bincount(rows, single[columns], count)
+def _forward(weights: Weights, entries: _Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's summed factors and its logit.
+
+    A term's weight counts by its value, and a pair counts once. All pairs add up to
+    (sum² - squares) / 2.
+    """
+    rows, columns, values, texts = entries
+    sums = _sum_by(rows, weights["factors"][columns], texts)
+    squares = np.square(weights["factors"], dtype=np.float64).sum(axis=1)
+    singles = np.bincount(rows, weights["linear"][columns] * values - squares[columns] / 2, texts)
     return sums, weights["bias"] + singles + np.square(sums).sum(axis=1) / 2
 
 
-def _gradient(
-    weights: Weights, rows: np.ndarray, columns: np.ndarray, targets: np.ndarray
-) -> Weights:
+def _gradient(weights: Weights, entries: _Entries, targets: np.ndarray) -> Weights:
     """Of the mean cross-entropy, without the penalties."""
-    sums, logits = _forward(weights, rows, columns, len(targets))
-    error, terms = (sigmoid(logits) - targets) / len(targets), len(weights["linear"])
-    linear = np.bincount(columns, error[rows], terms)
+    rows, columns, values, texts = entries
+    sums, logits = _forward(weights, entries)
+    error, terms = (sigmoid(logits) - targets) / texts, len(weights["linear"])
     with_all = _sum_by(columns, (error[:, None] * sums)[rows], terms)
-    factors = with_all - linear[:, None] * weights["factors"]
-    return {"bias": error.sum(), "linear": linear, "factors": factors}
+    with_itself = np.bincount(columns, error[rows], terms)[:, None] * weights["factors"]
+    linear = np.bincount(columns, error[rows] * values, terms)
+    return {"bias": error.sum(), "linear": linear, "factors": with_all - with_itself}
+
+
+def _costs(lists: pa.Array, targets: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """What each term pays for its weight, and for its factors.
+
+    Chance evidence for a weight grows with the root of the term's use in clean examples, and
+    that for its factors with the root of the number of pairs that it forms. A weight costs
+    less the more toxic examples it can explain.
+    """
+    clean_use, toxic_texts, pairs = np.zeros((3, terms))
+    for start in range(0, len(lists), BATCH_EXAMPLES):
+        rows, columns, values, _ = _Entries.of(lists[start : start + BATCH_EXAMPLES])
+        toxic = targets[start + rows]
+        clean_use += np.bincount(columns, (1 - toxic) * values * values, terms)
+        toxic_texts += np.bincount(columns, toxic, terms)
+        pairs += np.bincount(columns, np.bincount(rows)[rows], terms)
+    return np.sqrt((clean_use + 1) / np.maximum(toxic_texts, 1)), np.sqrt(pairs + 1)
 
 
 def _fit(
     sample: DataFrame, terms: np.ndarray, factors: int, steps: int, random: np.random.Generator
 ) -> ToxicityModel:
-    """Fit on the given terms, and keep those that end up with some weight."""
+    """Fit on the given terms, and keep those that end up with some weight.
+
+    The weights are fitted alone first, and then together with the factors. Pairs far outnumber
+    terms, so from a cold start they would learn by heart what single terms can explain.
+    """
 
-    @F.arrow_udf("array<smallint>")
+    @F.arrow_udf("array<struct<place smallint, value float>>")
     def places(term_lists: pa.Array) -> pa.Array:
-        rows, columns = _known_terms(term_lists, terms)
-        return list_array(columns.astype(np.int16), np.bincount(rows, minlength=len(term_lists)))
+        return _known_terms(term_lists, terms)
 
     examples = sample.select("doc_id", "label", places("terms").alias("places")).toArrow()
     examples = examples.sort_by("doc_id")
@@ -183,27 +238,29 @@ def _fit(
     start = {
         "bias": np.log([(targets.sum() + 1) / ((1 - targets).sum() + 1)]),
         "linear": np.zeros(len(terms)),
-        "factors": random.normal(0, 0.05, (len(terms), factors)),
+        "factors": np.zeros((len(terms), 0)),
     }
     if not len(targets):
         return ToxicityModel(terms, start | {"bias": np.array([-np.inf])})
-    in_clean = lists.filter(targets == 0).flatten().to_numpy()
-    costs = np.sqrt(np.bincount(in_clean, minlength=len(terms)) + 1)
+    weight_costs, factor_costs = _costs(lists, targets, len(terms))
 
     def batch_gradient(weights: Weights) -> Weights:
         chosen = random.choice(len(targets), min(BATCH_EXAMPLES, len(targets)), replace=False)
-        batch = lists.take(chosen)
-        rows, columns = pc.list_parent_indices(batch).to_numpy(), batch.flatten().to_numpy()
-        slopes = _gradient(weights, rows, columns.astype(np.intp), targets[chosen])
+        slopes = _gradient(weights, _Entries.of(lists.take(chosen)), targets[chosen])
         signs = weights["linear"] / (np.abs(weights["linear"]) + 0.01)
-        linear = WEIGHT_LASSO * costs * signs + WEIGHT_RIDGE * weights["linear"]
-        paired = FACTOR_RIDGE * costs[:, None] * weights["factors"]
+        ridge = WEIGHT_RIDGE * weight_costs * weights["linear"]
+        linear = weight_costs * (WEIGHT_LASSO * signs + ridge)
+        paired = FACTOR_RIDGE * factor_costs[:, None] * weights["factors"]
         return slopes | {
             "linear": slopes["linear"] + linear / len(targets),
             "factors": slopes["factors"] + paired / len(targets),
         }
 
-    weights = minimize(start, batch_gradient, steps if len(terms) else 0, rate=0.2)
+    if not len(terms):
+        return ToxicityModel(terms, start)
+    additive = minimize(start, batch_gradient, steps, rate=0.2)
+    faint = {"factors": random.normal(0, 0.01, (len(terms), factors))}
+    weights = minimize(additive | faint, batch_gradient, steps, rate=0.02)
     used = np.abs(weights["linear"]) + np.linalg.norm(weights["factors"], axis=1) > 0.1
     kept = {"linear": weights["linear"][used], "factors": weights["factors"][used]}
     return ToxicityModel(terms[used], weights | kept)

@@ -133,6 +133,38 @@ def test_factors_learn_pairs_that_additive_weights_cannot(spark):
     assert_scores_every_odd_row(spark, model)
 
 
+def test_an_insult_is_toxic_only_beside_a_group_and_in_inflections_never_seen(spark):
+    def text(seed, insult, group):
+        return f"{prose(seed, 20)} {insult * f'vermin{seed}'} {prose(-seed, 20)} {group * 'orcs'}"
+
+    cases = [(n % 2, n // 2 % 2) for n in range(400)]
+    docs = documents(spark, [text(n + 1, *case) for n, case in enumerate(cases)])
+    taught = labels(spark, [(n, insult * group) for n, (insult, group) in enumerate(cases[:300])])
+    scores = by_id(toxicity.train_toxicity_model(docs, taught, steps=150).score(docs))
+    assert all((scores[n][0] >= 0.5) == all(cases[n]) for n in range(300, 400))
+
+
+def test_repeats_raise_a_terms_value_and_unwanted_terms_are_left_out():
+    [[once], thrice, nothing] = toxicity.hashed_terms([b"rat", b"Rat, ox RAT rat", b""]).to_pylist()
+    assert once["value"] == 1 and len(thrice) == 2 and nothing == []
+    kept = toxicity.hashed_terms([b"rat ox rat rat", b"ox"], among=np.array([once["term"]]))
+    assert kept.to_pylist() == [[once | {"value": 2}], []]
+
+
+def test_the_factorization_machines_gradient_is_that_of_its_loss():
+    draw = np.random.default_rng(0)
+    rows, columns = np.nonzero(draw.random((8, 6)) < 0.5)
+    entries, targets = toxicity._Entries(rows, columns, draw.random(len(rows)), 8), np.arange(8) % 2
+    shapes = {"bias": 1, "linear": 6, "factors": (6, 3)}
+    weights = {name: draw.normal(size=shape) for name, shape in shapes.items()}
+
+    def loss(weights):
+        logits = toxicity._forward(weights, entries)[1]
+        return (np.logaddexp(0, logits) - targets * logits).mean()
+
+    assert_gradient_fits(weights, toxicity._gradient(weights, entries, targets), loss)
+
+
 def test_without_examples_scores_are_neutral(spark):
     nothing, docs = (documents(spark, []), labels(spark, [])), documents(spark, ["a word", None])
     assert tuples(quality.train_quality_model(*nothing).score(docs)) == [(0, 0.5), (1, 0.5)]
