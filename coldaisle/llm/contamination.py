@@ -17,11 +17,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldaisle.llm.arrays import offsets, ranges
-from coldaisle.llm.frames import map_texts, stored
+from coldaisle.llm.frames import DOCUMENT_KEY, map_texts, stored, text_hash
 from coldaisle.operators.frames import join_null_safe
 
 CHARACTERS_AT_ONCE = 1 << 17
@@ -74,13 +74,14 @@ def benchmark_matches(
 
     ``benchmark`` has an integer ``item_id`` and ``text``. The result has ``doc_id``,
     ``item_id``, the stretch's ``start`` and ``end`` as character offsets from 0 in the
-    original text, and the ``edits`` of its closest passage. Overlapping passages of an item
-    form one stretch.
+    original text, the ``edits`` of its closest passage, and the document's ``text_hash``.
+    Overlapping passages of an item form one stretch.
 
     Null and empty texts, on either side, match nothing. Texts of any length are searched
-    whole. Of equally close alignments the earliest counts. A repeated item counts once, and
-    a repeated document gives its rows again. Null ids are carried along. Other columns are
-    ignored. The documents are read once per ``block_passages`` passages.
+    whole. Of equally close alignments the earliest counts. A repeated item or document counts
+    once. Null ids are carried along. Other columns are ignored.
+
+    The documents are read once per ``block_passages`` passages, which does not change the result.
     """
 
     def cut(items: list[bytes]) -> pa.Array:
@@ -97,16 +98,21 @@ def benchmark_matches(
     def search(block: int) -> DataFrame:
         members = passages.where(F.pmod(F.xxhash64("item_id", "passage"), blocks) == block)
         found = map_texts(PassageIndex(members.collect(), rule).search, _MATCHES)
-        return stored(docs.select("doc_id", F.inline(found)))
+        searched = docs.select("doc_id", text_hash(), found.alias("found"))
+        return stored(searched.select(*DOCUMENT_KEY, F.inline("found")))
 
-    return reduce(DataFrame.union, map(search, range(blocks)))
+    return _joined_stretches(reduce(DataFrame.union, map(search, range(blocks))))
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """For every row of ``docs``: whether it is ``contaminated``, and by which ``matches``."""
-    stretch = F.struct("start", "end", "item_id", "edits")
-    found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(stretch)).alias("matches"))
-    return join_null_safe(docs.select("doc_id"), found, ["doc_id"], "left").select(
+    """For every row of ``docs``: whether it is ``contaminated``, and by which ``matches``.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts
+    are clean, and no rows give no rows.
+    """
+    stretches = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "edits")))
+    found = matches.groupBy(DOCUMENT_KEY).agg(stretches.alias("matches"))
+    return join_null_safe(docs.select("doc_id", text_hash()), found, DOCUMENT_KEY, "left").select(
         "doc_id",
         F.col("matches").isNotNull().alias("contaminated"),
         F.coalesce("matches", F.array()).alias("matches"),
@@ -137,7 +143,7 @@ class PassageIndex:
         self.q = int((self.lengths // (self.budgets + 1)).min(initial=rule.max_gram_chars))
         self.needed = self.lengths + 1 - (self.budgets + 1) * self.q
         # A band starts every 2**band_bits diagonals and reaches ``overlap`` into the next.
-        self.overlap = int(self.budgets.max(initial=0))
+        self.overlap = int(rule.passage_chars * rule.error_rate + 1e-9)
         self.band_bits = self.overlap.bit_length() + 1
         self.band_width = (1 << self.band_bits) + self.overlap
         self.reach = rule.passage_chars + self.band_width
@@ -259,5 +265,20 @@ class PassageIndex:
         return map(tuple, found.T[edits <= self.budgets[passages]].tolist())
 
 
+def _joined_stretches(parts: DataFrame) -> DataFrame:
+    """Join the overlapping stretches that different blocks found of one item in one text."""
+    pair = [*DOCUMENT_KEY, "item_id"]
+    in_order = Window.partitionBy(pair).orderBy("start", "end", "edits")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.distinct()
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy(*pair, "stretch")
+        .agg(*(F.min(name).alias(name) for name in ("start", "edits")), F.max("end").alias("end"))
+        .select("doc_id", "item_id", "start", "end", "edits", "text_hash")
+    )
+
+
 def _code_points(text: bytes) -> np.ndarray:
     return np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")

@@ -14,6 +14,7 @@ from coldaisle.session import new_run_folder, send_code_with_tasks
 SLICE_BYTES = 1 << 19
 # Even an empty text takes some memory to work on.
 MIN_ROW_BYTES = 256
+DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 
 def utf8(name: str) -> Column:
@@ -21,6 +22,11 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary")
 
 
+def text_hash() -> Column:
+    """Tells apart the texts of rows that share a ``doc_id`` or have none."""
+    return F.xxhash64(utf8("text")).alias("text_hash")
+
+
 def constant(value: object, sql_type: str) -> Column:
     """A nested constant in one call. Spark parses it once, while it optimizes the plan."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -16,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldaisle.llm.frames import constant, stored
+from coldaisle.llm.frames import DOCUMENT_KEY, constant, stored, text_hash
 from coldaisle.llm.license_notices import LEAD_INS, LOOKALIKES, NOTICES
 from coldaisle.operators.frames import join_null_safe
 
@@ -88,21 +88,24 @@ class LicenseModel:
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """For every row of ``docs``: its confirmed ``families``, and the ``statements`` of them.
 
-    Both are sorted, and empty if the text is null, empty or states no known licence. Rows
-    that share an id share their findings.
+    Both are sorted, and empty if the text is null, empty or states no known licence. Each row
+    is judged by its own text, even if its id is null or repeated. No rows give no rows.
     """
+    keyed = docs.select(F.struct("doc_id", text_hash()).alias("doc_id"), "text")
     statement = F.struct("paragraph", "family", "probability", "similarity")
     found = (
-        model.classify(docs)
+        model.classify(keyed)
         .where("confirmed")
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("family")).alias("families"),
             F.sort_array(F.collect_set(statement)).alias("statements"),
         )
+        .select("doc_id.*", "families", "statements")
     )
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("families", "statements"))
-    return join_null_safe(docs.select("doc_id"), found, ["doc_id"], "left").select("doc_id", *lists)
+    judged = join_null_safe(keyed.select("doc_id.*"), found, DOCUMENT_KEY, "left")
+    return judged.select("doc_id", *lists)
 
 
 def train_license_model(

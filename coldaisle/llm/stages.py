@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.llm.contamination import MatchRule, benchmark_matches
-from coldaisle.llm.frames import stored, utf8
+from coldaisle.llm.frames import stored, text_hash
 from coldaisle.llm.language import UNDETERMINED, LanguageModel
 from coldaisle.llm.recipes import exact_duplicates
 from coldaisle.llm.simhash import near_duplicates
@@ -53,11 +53,8 @@ def drop_contaminated(
 
 def _row_key() -> Column:
     """Orders rows by id, with null last, and tells different texts under one id apart."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").alias("id"),
-        F.xxhash64(utf8("text")).alias("text_hash"),
-    )
+    doc_id = F.col("doc_id")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), text_hash())
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

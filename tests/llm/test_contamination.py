@@ -79,9 +79,8 @@ def test_copies_are_located_despite_case_and_punctuation(spark, block_passages):
     matches = contamination.benchmark_matches(
         docs, benchmark(spark, items), block_passages=block_passages
     )
-    spans = matches.groupBy("doc_id", "item_id", "edits").agg({"start": "min", "end": "max"})
     assert_same_rows(
-        spans.select("doc_id", "item_id", "edits", "min(start)", "max(end)"),
+        matches.select("doc_id", "item_id", "edits", "start", "end"),
         [
             *((doc_id, 7, 0, 5, 5 + len(shouted)) for doc_id in (0, None)),
             (1, 7, 0, len(filler) + 1, len(texts[1])),
@@ -91,11 +90,28 @@ def test_copies_are_located_despite_case_and_punctuation(spark, block_passages):
     assert_same_rows(report.drop("matches"), [(each, each in (0, 1, None)) for each in ids])
 
 
+@pytest.mark.parametrize("block_passages", [2, 1000])
+def test_two_copies_in_a_text_are_two_stretches_in_blocks_of_any_size(spark, block_passages):
+    text = f"{ITEM} {prose(6)} {ITEM}"
+    matches = contamination.benchmark_matches(
+        documents(spark, [text]), benchmark(spark, [(1, ITEM)]), block_passages=block_passages
+    )
+    expected = [(0, len(ITEM)), (len(text) - len(ITEM), len(text))]
+    assert_same_rows(matches.select("start", "end"), expected)
+
+
+def test_a_clean_text_stays_clean_beside_a_copy_with_the_same_id(spark):
+    docs = documents(spark, [ITEM, prose(7), ITEM, prose(8)], [1, 1, None, None])
+    matches = contamination.benchmark_matches(docs, benchmark(spark, [(1, ITEM)]))
+    report = contamination.contamination_report(docs, matches).drop("matches")
+    assert_same_rows(report, [(1, True), (1, False), (None, True), (None, False)])
+
+
 def test_an_item_without_an_id_is_still_searched_for(spark):
     matches = contamination.benchmark_matches(
         documents(spark, [ITEM]), benchmark(spark, [(None, ITEM)])
     )
-    assert tuples(matches) == [(0, None, 0, len(ITEM), 0)]
+    assert tuples(matches.drop("text_hash")) == [(0, None, 0, len(ITEM), 0)]
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, ITEM)]), ([ITEM, None], [])])

@@ -73,6 +73,13 @@ def test_odd_rows_and_late_paragraphs_get_their_result_without_python(spark, mod
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_texts_with_the_same_id_keep_their_own_licences(spark, model):
+    texts = ["All rights reserved.", "Released under the MIT License.", "All rights reserved.", ""]
+    scanned = licenses.scan_licenses(documents(spark, texts, [1, 1, None, None]), model)
+    expected = [(1, ["proprietary"]), (1, ["MIT"]), (None, ["proprietary"]), (None, [])]
+    assert_same_rows(scanned.select("doc_id", "families"), expected)
+
+
 def test_an_empty_corpus_still_gives_a_model(spark):
     nothing = documents(spark, [])
     model = licenses.train_license_model(nothing, {"MIT": NOTICES["MIT"]})
