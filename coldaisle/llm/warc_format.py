@@ -6,6 +6,7 @@ Every record is then a frame of its own. Other skippable frames may stand betwee
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
@@ -100,15 +101,16 @@ def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
         try:
             if magic in SKIPPABLE_MAGICS:
                 size = int.from_bytes(_take(stream, 4), "little")
-                if size > MAX_DICTIONARY_BYTES:
-                    raise ArchiveError("oversized skippable frame")
-                content = _take(stream, size)
-                if magic == DICTIONARY_FRAME_MAGIC:
-                    decompressor = _with_dictionary(content)
+                if magic != DICTIONARY_FRAME_MAGIC:
+                    _skip(stream, size)
+                elif size > MAX_DICTIONARY_BYTES:
+                    raise ArchiveError("oversized dictionary")
+                else:
+                    decompressor = _with_dictionary(_take(stream, size))
                 continue
             if magic != FRAME_MAGIC:
                 raise ArchiveError("not a Zstandard frame")
-            frame = _rest_of_frame(stream, start)
+            frame = _gathered(_frame_parts(stream, start), max_record_bytes)
         except (ArchiveError, zstandard.ZstdError) as fault:
             yield Record(offset, error=f"unreadable from here on: {fault}")
             return
@@ -125,22 +127,36 @@ def _take(stream: BinaryIO, size: int) -> bytes:
     return data
 
 
-def _rest_of_frame(stream: BinaryIO, magic: bytes) -> bytes:
+def _skip(stream: BinaryIO, size: int) -> None:
+    for done in range(0, size, io.DEFAULT_BUFFER_SIZE):
+        _take(stream, min(size - done, io.DEFAULT_BUFFER_SIZE))
+
+
+def _frame_parts(stream: BinaryIO, magic: bytes) -> Iterator[bytes]:
     """Follow the frame's block headers to its end, without decompressing anything."""
     header = magic + _take(stream, 1)
     header += _take(stream, zstandard.frame_header_size(header) - len(header))
-    parts, last = [header], False
+    yield header
+    last = False
     while not last:
-        parts.append(_take(stream, 3))
-        fields = int.from_bytes(parts[-1], "little")
+        block_header = _take(stream, 3)
+        fields = int.from_bytes(block_header, "little")
         last, one_repeated_byte = fields & 1, (fields >> 1) & 3 == 1
-        parts.append(_take(stream, 1 if one_repeated_byte else fields >> 3))
-    parts.append(_take(stream, 4 * zstandard.get_frame_parameters(header).has_checksum))
-    return b"".join(parts)
+        yield block_header + _take(stream, 1 if one_repeated_byte else fields >> 3)
+    yield _take(stream, 4 * zstandard.get_frame_parameters(header).has_checksum)
+
+
+def _gathered(parts: Iterator[bytes], limit: int) -> bytearray:
+    """Read all parts, but hold no more of them than it takes to exceed the limit."""
+    frame = bytearray()
+    for part in parts:
+        if len(frame) <= limit:
+            frame += part
+    return frame
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> bytes:
-    if zstandard.frame_content_size(frame) > limit:
+    if max(len(frame), zstandard.frame_content_size(frame)) > limit:
         raise ArchiveError(f"frame of more than {limit} bytes")
     return decompressor.decompress(frame, max_output_size=limit)
 

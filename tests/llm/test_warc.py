@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import io
+import random
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
@@ -106,6 +108,19 @@ def test_damaged_frames_are_reported():
     assert "not a Zstandard frame" in read(frame, b"junk", frame)[-1].error
 
 
+def test_oversized_and_foreign_frames_are_passed_over_in_bounded_memory():
+    size, good = warc_format.MAX_DICTIONARY_BYTES + 1, zstandard.compress(GOOD)
+    foreign = struct.pack("<II", 0x184D2A5E, size) + bytes(size)
+    oversized = zstandard.compress(random.Random(0).randbytes(size))
+    stream = io.BytesIO(foreign + good + oversized + good + foreign[:-1])
+    tracemalloc.start()
+    before, large, after, cut = warc_format.read_archive(stream, max_record_bytes=1 << 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert before.payload == after.payload == b"body" and peak < 4 << 20
+    assert "more than" in large.error and "truncated" in cut.error
+
+
 def test_plain_dictionaries_unsized_frames_and_folded_headers_are_read():
     samples = [warc_format.format_record(HEADERS, prose(seed).encode()) for seed in range(200)]
     dictionary = zstandard.train_dictionary(4096, samples)
