@@ -13,7 +13,6 @@ The commonest terms are always tried too, because a term may matter in pairs onl
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,28 +58,13 @@ class ToxicityModel:
         return docs.select("doc_id", map_texts(self._scores, "double").alias("score"))
 
     def probabilities(self, term_lists: pa.Array) -> pa.Array:
-        entries = _Entries.of(_known_terms(term_lists, self.terms))
-        return pa.array(sigmoid(_forward(self.weights, entries)[1]))
+        values = _as_matrix(_known_terms(term_lists, self.terms), len(self.terms))
+        return pa.array(sigmoid(_forward(self.weights, values.astype(np.float64))[2]).round(9))
 
     def _scores(self, texts: list[bytes]) -> pa.Array:
         return self.probabilities(hashed_terms(texts, among=self.terms))
 
 
-class _Entries(NamedTuple):
-    """A sparse matrix of ``texts`` rows, with a column for each of a model's terms."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    texts: int
-
-    @classmethod
-    def of(cls, lists: pa.Array) -> "_Entries":
-        places, values = (field.to_numpy() for field in lists.flatten().flatten())
-        rows = pc.list_parent_indices(lists).to_numpy()
-        return cls(rows, places.astype(np.intp), values, len(lists))
-
-
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -93,6 +77,8 @@ def train_toxicity_model(
 
     ``labels`` has ``doc_id`` and a ``label`` of 1 for toxic and 0 for clean. Without any,
     every text scores 0. With ``factors=0`` the model is a plain logistic regression.
+
+    Only the values of the few hundred terms on trial are gathered for fitting, never the texts.
     """
     sample = stored(
         labelled_sample(docs, labels, max_examples, seed).select(
@@ -173,49 +159,45 @@ def _top_terms(terms: DataFrame, measure: str, count: int) -> np.ndarray:
     return np.array([row.term for row in best.collect()], np.int64)
 
 
-def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    sums = [np.bincount(groups, column, count) for column in values.T]
-    return np.array(sums).reshape(values.shape[1], count).T
+def _as_matrix(lists: pa.Array, terms: int) -> np.ndarray:
+    """Lists of known terms as their values by text and term."""
+    matrix = np.zeros((len(lists), terms), np.float32)
+    places, values = (field.to_numpy() for field in lists.flatten().flatten())
+    matrix[pc.list_parent_indices(lists).to_numpy(), places] = values
+    return matrix
 
 
-def _forward(weights: Weights, entries: _Entries) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's summed factors and its logit.
+def _forward(weights: Weights, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which terms each text holds, the sum of their factors, and the text's logit.
 
     A term's weight counts by its value, and a pair counts once. All pairs add up to
     (sum² - squares) / 2.
     """
-    rows, columns, values, texts = entries
-    sums = _sum_by(rows, weights["factors"][columns], texts)
-    squares = np.square(weights["factors"], dtype=np.float64).sum(axis=1)
-    singles = np.bincount(rows, weights["linear"][columns] * values - squares[columns] / 2, texts)
-    return sums, weights["bias"] + singles + np.square(sums).sum(axis=1) / 2
+    held = np.minimum(values, 1)
+    sums = held @ weights["factors"]
+    pairs = np.square(sums).sum(axis=1) - held @ np.square(weights["factors"]).sum(axis=1)
+    return held, sums, weights["bias"] + values @ weights["linear"] + pairs / 2
 
 
-def _gradient(weights: Weights, entries: _Entries, targets: np.ndarray) -> Weights:
+def _gradient(weights: Weights, values: np.ndarray, targets: np.ndarray) -> Weights:
     """Of the mean cross-entropy, without the penalties."""
-    rows, columns, values, texts = entries
-    sums, logits = _forward(weights, entries)
-    error, terms = (sigmoid(logits) - targets) / texts, len(weights["linear"])
-    with_all = _sum_by(columns, (error[:, None] * sums)[rows], terms)
-    with_itself = np.bincount(columns, error[rows], terms)[:, None] * weights["factors"]
-    linear = np.bincount(columns, error[rows] * values, terms)
-    return {"bias": error.sum(), "linear": linear, "factors": with_all - with_itself}
+    held, sums, logits = _forward(weights, values)
+    error = ((sigmoid(logits) - targets) / len(targets)).astype(values.dtype)
+    factors = held.T @ (error[:, None] * sums) - (error @ held)[:, None] * weights["factors"]
+    return {"bias": error.sum(), "linear": error @ values, "factors": factors}
 
 
-def _costs(lists: pa.Array, targets: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _costs(values: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each term pays for its weight, and for its factors.
 
     Chance evidence for a weight grows with the root of the term's use in clean examples, and
     that for its factors with the root of the number of pairs that it forms. A weight costs
     less the more toxic examples it can explain.
     """
-    clean_use, toxic_texts, pairs = np.zeros((3, terms))
-    for start in range(0, len(lists), BATCH_EXAMPLES):
-        rows, columns, values, _ = _Entries.of(lists[start : start + BATCH_EXAMPLES])
-        toxic = targets[start + rows]
-        clean_use += np.bincount(columns, (1 - toxic) * values * values, terms)
-        toxic_texts += np.bincount(columns, toxic, terms)
-        pairs += np.bincount(columns, np.bincount(rows)[rows], terms)
+    held = values > 0
+    clean_use = np.einsum("e,et,et->t", 1 - targets, values, values)
+    toxic_texts = np.einsum("e,et->t", targets, held)
+    pairs = np.einsum("e,et->t", held.sum(axis=1), held)
     return np.sqrt((clean_use + 1) / np.maximum(toxic_texts, 1)), np.sqrt(pairs + 1)
 
 
@@ -234,7 +216,7 @@ def _fit(
 
     examples = sample.select("doc_id", "label", places("terms").alias("places")).toArrow()
     examples = examples.sort_by("doc_id")
-    targets, lists = examples["label"].to_numpy(), examples["places"].combine_chunks()
+    targets = examples["label"].to_numpy()
     start = {
         "bias": np.log([(targets.sum() + 1) / ((1 - targets).sum() + 1)]),
         "linear": np.zeros(len(terms)),
@@ -242,11 +224,14 @@ def _fit(
     }
     if not len(targets):
         return ToxicityModel(terms, start | {"bias": np.array([-np.inf])})
-    weight_costs, factor_costs = _costs(lists, targets, len(terms))
+    if not len(terms):
+        return ToxicityModel(terms, start)
+    values = _as_matrix(examples["places"].combine_chunks(), len(terms))
+    weight_costs, factor_costs = _costs(values, targets)
 
     def batch_gradient(weights: Weights) -> Weights:
         chosen = random.choice(len(targets), min(BATCH_EXAMPLES, len(targets)), replace=False)
-        slopes = _gradient(weights, _Entries.of(lists.take(chosen)), targets[chosen])
+        slopes = _gradient(weights, values[chosen], targets[chosen])
         signs = weights["linear"] / (np.abs(weights["linear"]) + 0.01)
         ridge = WEIGHT_RIDGE * weight_costs * weights["linear"]
         linear = weight_costs * (WEIGHT_LASSO * signs + ridge)
@@ -256,8 +241,6 @@ def _fit(
             "factors": slopes["factors"] + paired / len(targets),
         }
 
-    if not len(terms):
-        return ToxicityModel(terms, start)
     additive = minimize(start, batch_gradient, steps, rate=0.2)
     faint = {"factors": random.normal(0, 0.01, (len(terms), factors))}
     weights = minimize(additive | faint, batch_gradient, steps, rate=0.02)

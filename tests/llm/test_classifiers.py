@@ -153,16 +153,15 @@ def test_repeats_raise_a_terms_value_and_unwanted_terms_are_left_out():
 
 def test_the_factorization_machines_gradient_is_that_of_its_loss():
     draw = np.random.default_rng(0)
-    rows, columns = np.nonzero(draw.random((8, 6)) < 0.5)
-    entries, targets = toxicity._Entries(rows, columns, draw.random(len(rows)), 8), np.arange(8) % 2
+    values, targets = np.log2(1 + draw.poisson(1, (8, 6))), np.arange(8) % 2
     shapes = {"bias": 1, "linear": 6, "factors": (6, 3)}
     weights = {name: draw.normal(size=shape) for name, shape in shapes.items()}
 
     def loss(weights):
-        logits = toxicity._forward(weights, entries)[1]
+        logits = toxicity._forward(weights, values)[2]
         return (np.logaddexp(0, logits) - targets * logits).mean()
 
-    assert_gradient_fits(weights, toxicity._gradient(weights, entries, targets), loss)
+    assert_gradient_fits(weights, toxicity._gradient(weights, values, targets), loss)
 
 
 def test_without_examples_scores_are_neutral(spark):
