@@ -1,13 +1,13 @@
 """Finding benchmark text in documents, even after small edits.
 
-Benchmark items are cut into overlapping passages. By the q-gram lemma, a passage of m
+A passage starts at every character of a benchmark item. By the q-gram lemma, a passage of m
 characters and a copy with k edits share at least m + 1 - (k + 1) q of their q-grams, on at
 most k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of
 diagonals, and only bands that reach this bound are aligned (Rasmussen, Stoye and Myers,
 "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006). The
 filter loses no match and the alignment admits no false one.
 
-Documents are searched where they lie. The passages go to them in blocks of bounded size.
+Documents are searched where they lie. The items go to them in blocks of bounded size.
 """
 
 import math
@@ -20,19 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldaisle.llm.arrays import offsets, ranges
+from coldaisle.llm.arrays import offsets, ranges, runs
 from coldaisle.llm.frames import DOCUMENT_KEY, map_texts, stored, text_hash
 from coldaisle.operators.frames import join_null_safe
 
 CHARACTERS_AT_ONCE = 1 << 17
 HITS_AT_ONCE = 1 << 20
-BANDS_AT_ONCE = 1 << 12
+BANDS_AT_ONCE = 1 << 11
+SECTION_PASSAGES = 1 << 12
 
 _MATCHES = "array<struct<item_id long, start long, end long, edits int>>"
 _MATCH = pa.struct(
     {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
 )
 _SPACE = ord(" ")
+_LOW_HALF = 0xFFFFFFFF
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -42,7 +44,7 @@ class MatchRule:
 
     Case is ignored, and each run of characters other than letters and digits is one space.
     A copy is within ``error_rate`` edits per character of a passage. Passages are
-    ``passage_chars`` long and overlap by half. A shorter item is one passage, but an item
+    ``passage_chars`` long and start at any offset. A shorter item is one passage, but an item
     under ``min_chars`` is not searched for, because clean texts would hold it by chance.
     """
 
@@ -55,13 +57,13 @@ class MatchRule:
         if not (0 <= self.error_rate < 1 and 2 <= self.min_chars <= self.passage_chars):
             raise ValueError("Need 0 <= error_rate < 1 and 2 <= min_chars <= passage_chars")
 
-    def passages(self, item: bytes) -> list[str]:
+    def sections(self, item: bytes, passages: int = SECTION_PASSAGES) -> list[str]:
+        """The folded item, in pieces that overlap so far that each passage lies whole in one."""
         text = fold(_code_points(item))[0].tobytes().decode("utf-32-le").strip()
         if len(text) < self.min_chars:
             return []
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [text[start : start + self.passage_chars] for start in starts]
+        starts = range(0, max(len(text) - self.passage_chars, 0) + 1, passages)
+        return [text[start : start + passages + self.passage_chars - 1] for start in starts]
 
 
 def benchmark_matches(
@@ -81,22 +83,28 @@ def benchmark_matches(
     whole. Of equally close alignments the earliest counts. A repeated item or document counts
     once. Null ids are carried along. Other columns are ignored.
 
-    The documents are read once per ``block_passages`` passages, which does not change the result.
+    The documents are read once per block of benchmark text as long as ``block_passages``
+    passages end to end, which does not change the result.
     """
+    block_chars = block_passages * rule.passage_chars
+    # Blocks are dealt by hash, and come out even only if each holds several sections.
+    section_passages = min(SECTION_PASSAGES, math.ceil(block_chars / 8))
 
     def cut(items: list[bytes]) -> pa.Array:
-        return pa.array(map(rule.passages, items), pa.list_(pa.string()))
+        pieces = [rule.sections(item, section_passages) for item in items]
+        return pa.array(pieces, pa.list_(pa.string()))
 
-    passages = stored(
+    sections = stored(
         benchmark.select(
             F.col("item_id").cast("long"),
-            F.explode(map_texts(cut, "array<string>")).alias("passage"),
+            F.explode(map_texts(cut, "array<string>")).alias("section"),
         ).distinct()
     )
-    blocks = max(math.ceil(passages.count() / block_passages), 1)
+    characters = sections.agg(F.sum(F.length("section"))).first()[0]
+    blocks = math.ceil((characters or 1) / block_chars)
 
     def search(block: int) -> DataFrame:
-        members = passages.where(F.pmod(F.xxhash64("item_id", "passage"), blocks) == block)
+        members = sections.where(F.pmod(F.xxhash64("item_id", "section"), blocks) == block)
         found = map_texts(PassageIndex(members.collect(), rule).search, _MATCHES)
         searched = docs.select("doc_id", text_hash(), found.alias("found"))
         return stored(searched.select(*DOCUMENT_KEY, F.inline("found")))
@@ -132,30 +140,10 @@ def fold(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PassageIndex:
-    """The q-grams of one block of passages, by hash. A collision can only add a candidate."""
+    """Finds the passages of one block of sections, each given with the id of its item."""
 
-    def __init__(self, passages: list[tuple[int | None, str]], rule: MatchRule):
-        self.item_ids = [item_id for item_id, _ in passages]
-        texts = np.array([text for _, text in passages], f"<U{rule.passage_chars}")
-        self.points = texts.view("<u4").reshape(len(texts), rule.passage_chars)
-        self.lengths = np.strings.str_len(texts)
-        self.budgets = (self.lengths * rule.error_rate + 1e-9).astype(np.int64)
-        self.q = int((self.lengths // (self.budgets + 1)).min(initial=rule.max_gram_chars))
-        self.needed = self.lengths + 1 - (self.budgets + 1) * self.q
-        # A band starts every 2**band_bits diagonals and reaches ``overlap`` into the next.
-        self.overlap = int(rule.passage_chars * rule.error_rate + 1e-9)
-        self.band_bits = self.overlap.bit_length() + 1
-        self.band_width = (1 << self.band_bits) + self.overlap
-        self.reach = rule.passage_chars + self.band_width
-
-        grams = self.lengths - self.q + 1
-        places = ranges(np.arange(len(texts)) * rule.passage_chars, grams)
-        self.slot_bits = min(len(places).bit_length() + 3, 22)
-        slots = self._slots(self.points.ravel())[places]
-        by_slot = places[np.argsort(slots)].astype(np.int32)
-        self.passage_of, self.offset_of = np.divmod(by_slot, rule.passage_chars)
-        entries = np.bincount(slots, minlength=1 << self.slot_bits)
-        self.occupied, self.first_entry = entries > 0, offsets(entries).astype(np.int32)
+    def __init__(self, sections: list[tuple[int | None, str]], rule: MatchRule):
+        self.grams = _GramIndex(sections, rule)
 
     def search(self, texts: list[bytes]) -> pa.Array:
         """Each text's list of matching stretches."""
@@ -164,7 +152,7 @@ class PassageIndex:
         folded, origins = fold(np.concatenate(points))
         bounds = np.searchsorted(origins, firsts)
         # Texts are searched as one line, with gaps so wide that no band holds copies from two.
-        gap = np.zeros(self.band_width, folded.dtype)
+        gap = np.zeros(self.grams.band_width, folded.dtype)
         pieces = np.split(folded, bounds[1:-1])
         line = np.concatenate([gap, *(part for piece in pieces for part in (piece, gap))])
         shifts = len(gap) * np.arange(1, len(bounds) + 1)
@@ -172,12 +160,11 @@ class PassageIndex:
 
         stretches = [[] for _ in texts]
         latest = {}
-        for start, end, edits, passage in sorted(self._verified(line)):
+        for start, end, edits, item_id in sorted(self._copies(line), key=lambda copy: copy[:3]):
             row = np.searchsorted(gap_starts, start, side="right") - 1
             first = max(start - shifts[row], bounds[row])
             last = min(end - shifts[row], bounds[row + 1] - 1) - 1
             start, end = origins[first] - firsts[row], origins[last] + 1 - firsts[row]
-            item_id = self.item_ids[passage]
             before = latest.get((row, item_id))
             if before and start <= before["end"]:
                 before.update(end=max(end, before["end"]), edits=min(edits, before["edits"]))
@@ -187,21 +174,80 @@ class PassageIndex:
                 stretches[row].append(stretch)
         return pa.array(stretches, pa.list_(_MATCH))
 
-    def _verified(self, line: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Start, end, edits and passage of each copy: the best that overlapping bands found."""
-        bands = np.unique(np.concatenate(list(self._dense_bands(line, 0, len(line)))))
+    def _copies(self, line: np.ndarray) -> Iterator[tuple[int, int, int, int | None]]:
+        yield from self.grams.copies(line)
+
+
+class _GramIndex:
+    """The q-grams of some sections, each once, by hash. A collision can only add a candidate.
+
+    The sections lie end to end, and a passage is known by the place at which it starts.
+    Neighbouring passages form a group, whose core is the text that all of them hold. A copy of
+    any of them copies the core with no more edits, so one alignment can rule out the group.
+    """
+
+    def __init__(self, sections: list[tuple[int | None, str]], rule: MatchRule):
+        self.item_ids = [item_id for item_id, _ in sections]
+        self.points = _code_points("".join(text for _, text in sections).encode())
+        sizes = np.array([len(text) for _, text in sections], np.int64)
+        self.starts = offsets(sizes)[:-1]
+        self.lengths = np.minimum(sizes, rule.passage_chars)
+        self.last_passages = self.starts + sizes - self.lengths
+        self.budgets = (self.lengths * rule.error_rate + 1e-9).astype(np.int64)
+        self.q = int((self.lengths // (self.budgets + 1)).min(initial=rule.max_gram_chars))
+        self.needed = self.lengths + 1 - (self.budgets + 1) * self.q
+        # A band starts every 2**band_bits diagonals and reaches ``overlap`` into the next.
+        self.overlap = int(rule.passage_chars * rule.error_rate + 1e-9)
+        self.band_bits = (2 * self.overlap).bit_length()
+        self.band_width = (1 << self.band_bits) + self.overlap
+        self.reach = rule.passage_chars + self.band_width
+
+        passages = ranges(self.starts, sizes - self.lengths + 1)
+        within = passages - self.starts[self._section_of(passages)]
+        leaders = np.flatnonzero(within % (rule.passage_chars // 2) == 0)
+        self.group_starts = passages[leaders]
+        self.group_sizes = np.diff(leaders, append=len(passages))
+
+        places = ranges(self.starts, sizes - self.q + 1)
+        self.slot_bits = min(len(places).bit_length() + 4, 22)
+        slots = self._slots(self.points)[places]
+        self.place_of = places[np.argsort(slots)].astype(np.int32)
+        entries = np.bincount(slots, minlength=1 << self.slot_bits)
+        self.occupied, self.first_entry = entries > 0, offsets(entries).astype(np.int32)
+
+    def copies(self, line: np.ndarray) -> Iterator[tuple[int, int, int, int | None]]:
+        """Start, end, least edits and item of each run of overlapping copies from a section."""
+        passages, starts, ends, edits = self._verified(line)
+        sections = self._section_of(passages)
+        order = np.lexsort((starts, sections))
+        sections, starts, ends, edits = (each[order] for each in (sections, starts, ends, edits))
+        reached = np.maximum.accumulate((sections << 32) + ends)
+        after_gap = np.ones(len(starts), bool)
+        after_gap[1:] = (sections[1:] << 32) + starts[1:] >= reached[:-1]
+        firsts = np.flatnonzero(after_gap)
+        return zip(
+            starts[firsts].tolist(),
+            np.maximum.reduceat(ends, firsts).tolist(),
+            np.minimum.reduceat(edits, firsts).tolist(),
+            (self.item_ids[section] for section in sections[firsts]),
+        )
+
+    def _verified(self, line: np.ndarray) -> np.ndarray:
+        """Passages, starts, ends and edits of the copies: the best that overlapping bands found."""
+        candidates = np.unique(np.concatenate(list(self._dense_bands(line, 0, len(line)))))
         aligned = (
-            match
-            for start in range(0, len(bands), BANDS_AT_ONCE)
-            for match in self._align(line, bands[start : start + BANDS_AT_ONCE])
+            matches
+            for start in range(0, len(candidates), BANDS_AT_ONCE)
+            for matches in self._align_groups(line, candidates[start : start + BANDS_AT_ONCE])
         )
-        copies = []
-        for passage, start, end, edits in sorted(aligned):
-            if not copies or copies[-1][3] != passage or start - copies[-1][0] > 2 * self.overlap:
-                copies.append((start, end, edits, passage))
-            elif edits < copies[-1][2]:
-                copies[-1] = (start, end, edits, passage)
-        return copies
+        found = np.concatenate([np.zeros((4, 0), np.int64), *aligned], axis=1)
+        passages, starts, _, edits = found = found[:, np.lexsort(found[::-1])]
+        apart = np.diff(starts, prepend=0) > 2 * self.overlap
+        is_new = apart | (np.diff(passages, prepend=-1) > 0)
+        return found[:, np.lexsort((edits, np.cumsum(is_new)))[is_new]]
+
+    def _section_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, side="right") - 1
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(points) - self.q + 1, 0), np.uint32)
@@ -213,8 +259,8 @@ class PassageIndex:
     def _dense_bands(self, line: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
         """The bands with enough shared q-grams for a copy that starts in ``[start, end)``.
 
-        A band and its passage are packed into one number. A range with too many characters
-        or hits for one go is halved.
+        A band and its group of passages are packed into one number. A range with too many
+        characters or hits for one go is halved.
         """
         if end - start <= CHARACTERS_AT_ONCE:
             slots = self._slots(line[start : end + self.reach])
@@ -230,29 +276,55 @@ class PassageIndex:
         yield from self._dense_bands(line, middle, end)
 
     def _count(self, positions: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        diagonals = positions - self.offset_of.take(entries)
-        bands = (diagonals >> self.band_bits << 32) + self.passage_of.take(entries)
+        """Each band with the groups in which a single passage holds enough of its hits."""
+        places = self.place_of.take(entries)
+        diagonals = positions - places
+        votes = (diagonals >> self.band_bits << 32) + places
         also_in_previous = (diagonals & ((1 << self.band_bits) - 1)) < self.overlap
-        votes = np.sort(np.concatenate([bands, bands[also_in_previous] - (1 << 32)]))
-        fewest = int(self.needed.min(initial=len(votes) + 1))
-        often = votes[fewest - 1 :]
-        often = np.unique(often[often == votes[: len(often)]])
-        shared = np.searchsorted(votes, often, side="right") - np.searchsorted(votes, often)
-        return often[shared >= self.needed[often & 0xFFFFFFFF]]
-
-    def _align(self, line: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Passage, start, end and edits of each band's best alignment, if within the budget.
+        votes = np.sort(np.concatenate([votes, votes[also_in_previous] - (1 << 32)]))
+        ahead = votes[int(self.needed.min(initial=len(votes) + 1)) - 1 :]
+        firsts = np.flatnonzero(ahead - votes[: len(ahead)] < self.reach)
+        bands, places = votes[firsts] >> 32 << 32, votes[firsts] & _LOW_HALF
+        sections = self._section_of(places)
+        lasts = firsts + self.needed[sections] - 1
+        ends = votes.take(lasts, mode="clip") - bands + self.q
+        earliest = np.maximum(ends - self.lengths[sections], self.starts[sections])
+        latest = np.minimum(places, self.last_passages[sections])
+        dense = (lasts < len(votes)) & (earliest <= latest)
+        low, high = np.searchsorted(self.group_starts, [earliest[dense], latest[dense]], "right")
+        return np.unique(ranges(bands[dense] + low - 1, high - low + 1))
+
+    def _align_groups(self, line: np.ndarray, candidates: np.ndarray) -> Iterator[np.ndarray]:
+        """Passages, starts, ends and edits of these groups' alignments within the budget."""
+        groups, lowest = candidates & _LOW_HALF, candidates >> 32 << self.band_bits
+        firsts, sizes = self.group_starts[groups], self.group_sizes[groups]
+        sections = self._section_of(firsts)
+        lengths, budgets = self.lengths[sections], self.budgets[sections]
+        cores = self._align(line, lowest, firsts + sizes - 1, lengths - sizes + 1)
+        close = np.flatnonzero(cores[3] <= budgets)
+        for run in runs(sizes[close], BANDS_AT_ONCE):
+            part = close[run]
+            owners, passages = np.repeat(part, sizes[part]), ranges(firsts[part], sizes[part])
+            found = self._align(line, lowest[owners], passages, lengths[owners])
+            yield found[:, found[3] <= budgets[owners]]
+
+    def _align(
+        self, line: np.ndarray, lowest: np.ndarray, places: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Places, starts, ends and edits of the best alignments in the bands from ``lowest`` up.
 
         All bands advance together, one passage character per step. A cell holds its edits
         times the band's width, plus the diagonal on which its alignment began.
         """
-        passages, lowest = bands & 0xFFFFFFFF, bands >> 32 << self.band_bits
-        lengths, edit = self.lengths[passages], np.int32(self.band_width)
-        texts = line.take(lowest + np.arange(self.reach)[:, None], mode="clip")
-        diagonals = np.arange(self.band_width, dtype=np.int32)[:, None]
-        cells = np.repeat(diagonals, len(bands), axis=1)
+        cell_type = np.min_scalar_type(self.reach * self.band_width)
+        edit, lowest = cell_type.type(self.band_width), lowest + places
+        steps = np.arange(lengths.max() + self.band_width)[:, None]
+        texts = line.take(lowest + steps, mode="clip")
+        passages = self.points.take(places + steps[: lengths.max()], mode="clip")
+        diagonals = np.arange(self.band_width, dtype=cell_type)[:, None]
+        cells = np.repeat(diagonals, len(places), axis=1)
         final = np.empty_like(cells)
-        for step, wanted in enumerate(self.points[passages].T.copy()):
+        for step, wanted in enumerate(passages):
             deleted = cells[1:] + edit
             cells += (texts[step : step + self.band_width] != wanted) * edit
             np.minimum(cells[:-1], deleted, out=cells[:-1])
@@ -261,8 +333,7 @@ class PassageIndex:
             done = np.flatnonzero(lengths == step + 1)
             final[:, done] = cells[:, done]
         edits, began = np.divmod(final.min(axis=0), edit)
-        found = np.stack([passages, lowest + began, lowest + final.argmin(axis=0) + lengths, edits])
-        return map(tuple, found.T[edits <= self.budgets[passages]].tolist())
+        return np.stack([places, lowest + began, lowest + final.argmin(axis=0) + lengths, edits])
 
 
 def _joined_stretches(parts: DataFrame) -> DataFrame:

@@ -60,6 +60,41 @@ def test_just_the_copies_within_the_budget_are_found(monkeypatch, error_rate, ch
         assert all(0 <= match["start"] < match["end"] <= len(text) for match in found)
 
 
+@pytest.mark.parametrize("block_passages", [5, 1000])
+def test_an_excerpt_is_found_at_every_offset(spark, block_passages):
+    texts = [f"{'0' * 20}{ITEM[start : start + 80]}{'0' * 20}" for start in range(len(ITEM) - 79)]
+    matches = contamination.benchmark_matches(
+        documents(spark, texts), benchmark(spark, [(1, ITEM)]), block_passages=block_passages
+    )
+    covering = matches.where("start <= 20 AND end >= 100").select("doc_id", "edits")
+    assert_same_rows(covering, [(doc_id, 0) for doc_id in range(len(texts))])
+
+
+@pytest.mark.parametrize("error_rate", [0, 0.1, 0.25])
+def test_edited_excerpts_count_by_the_closest_passage_at_any_offset(monkeypatch, error_rate):
+    monkeypatch.setattr(contamination, "CHARACTERS_AT_ONCE", 150)
+    draw = random.Random(3)
+    items = ["".join(draw.choices("abcd", k=size)) for size in (31, 70)]
+    starts = ((item, start) for item in items for start in range(len(item) - 27))
+    texts = [edited(item[start : start + 32], draw.randrange(8), draw) for item, start in starts]
+    rule = MatchRule(passage_chars=30, error_rate=error_rate)
+    for text, found in zip(texts, search(items, texts, rule)):
+        distances = enumerate(
+            min(least_edits(item[start : start + 30], text) for start in range(len(item) - 29))
+            for item in items
+        )
+        expected = [(n, edits) for n, edits in distances if edits <= 30 * error_rate]
+        assert sorted((match["item_id"], match["edits"]) for match in found) == expected
+
+
+def test_a_copy_with_the_fewest_shared_grams_is_found_across_any_band_border():
+    item = "".join(random.Random(4).choices("abcdefghijklm", k=150))
+    copy = "x".join(item[start : min(start + 9, 103)] for start in range(23, 103, 9))
+    for shift in range(40):
+        [[match]] = search([item], ["0" * shift + copy])
+        assert match["edits"] == 8
+
+
 def test_a_passage_split_over_two_texts_is_in_neither():
     assert search([ITEM[:80]], [ITEM[:40], ITEM[40:80]]) == [[], []]
 
