@@ -10,9 +10,11 @@ filter loses no match and the alignment admits no false one.
 Documents are searched where they lie. The items go to them in blocks of bounded size.
 """
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -29,6 +31,7 @@ HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 11
 SECTION_PASSAGES = 1 << 12
 
+_Copy = tuple[int, int, int, int | None]
 _MATCHES = "array<struct<item_id long, start long, end long, edits int>>"
 _MATCH = pa.struct(
     {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
@@ -36,6 +39,7 @@ _MATCH = pa.struct(
 _SPACE = ord(" ")
 _LOW_HALF = 0xFFFFFFFF
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,9 @@ class MatchRule:
 
     Case is ignored, and each run of characters other than letters and digits is one space.
     A copy is within ``error_rate`` edits per character of a passage. Passages are
-    ``passage_chars`` long and start at any offset. A shorter item is one passage, but an item
-    under ``min_chars`` is not searched for, because clean texts would hold it by chance.
+    ``passage_chars`` long and start at any offset. A shorter item is one passage. An item
+    under ``min_chars`` must occur without edits and as whole words, because clean texts would
+    come close to it by chance.
     """
 
     passage_chars: int = 80
@@ -60,7 +65,7 @@ class MatchRule:
     def sections(self, item: bytes, passages: int = SECTION_PASSAGES) -> list[str]:
         """The folded item, in pieces that overlap so far that each passage lies whole in one."""
         text = fold(_code_points(item))[0].tobytes().decode("utf-32-le").strip()
-        if len(text) < self.min_chars:
+        if not text:
             return []
         starts = range(0, max(len(text) - self.passage_chars, 0) + 1, passages)
         return [text[start : start + passages + self.passage_chars - 1] for start in starts]
@@ -81,7 +86,8 @@ def benchmark_matches(
 
     Null and empty texts, on either side, match nothing. Texts of any length are searched
     whole. Of equally close alignments the earliest counts. A repeated item or document counts
-    once. Null ids are carried along. Other columns are ignored.
+    once. Null ids are carried along. Other columns are ignored. Items without a letter or digit
+    leave nothing to search for, and their number is logged as a warning.
 
     The documents are read once per block of benchmark text as long as ``block_passages``
     passages end to end, which does not change the result.
@@ -94,12 +100,14 @@ def benchmark_matches(
         pieces = [rule.sections(item, section_passages) for item in items]
         return pa.array(pieces, pa.list_(pa.string()))
 
-    sections = stored(
+    items = stored(
         benchmark.select(
-            F.col("item_id").cast("long"),
-            F.explode(map_texts(cut, "array<string>")).alias("section"),
-        ).distinct()
+            F.col("item_id").cast("long"), map_texts(cut, "array<string>").alias("sections")
+        )
     )
+    if unsearched := items.where(F.size("sections") == 0).count():
+        _LOG.warning("%d benchmark items hold no letter or digit and are not searched", unsearched)
+    sections = stored(items.select("item_id", F.explode("sections").alias("section")).distinct())
     characters = sections.agg(F.sum(F.length("section"))).first()[0]
     blocks = math.ceil((characters or 1) / block_chars)
 
@@ -140,10 +148,22 @@ def fold(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PassageIndex:
-    """Finds the passages of one block of sections, each given with the id of its item."""
+    """Finds the passages of one block of sections, each given with the id of its item.
+
+    Short items are sought with a space on either side. They are indexed apart, by the length
+    of their grams, so that they do not shorten the grams of all others.
+    """
 
     def __init__(self, sections: list[tuple[int | None, str]], rule: MatchRule):
-        self.grams = _GramIndex(sections, rule)
+        long, short = [], defaultdict(list)
+        for item_id, text in sections:
+            if len(text) >= rule.min_chars:
+                long.append((item_id, text))
+            else:
+                short[min(len(text) + 2, rule.max_gram_chars)].append((item_id, f" {text} "))
+        exact = replace(rule, passage_chars=rule.min_chars + 1, error_rate=0)
+        self.grams = _GramIndex(long, rule)
+        self.exact_grams = [_GramIndex(items, exact) for items in short.values()]
 
     def search(self, texts: list[bytes]) -> pa.Array:
         """Each text's list of matching stretches."""
@@ -152,7 +172,7 @@ class PassageIndex:
         folded, origins = fold(np.concatenate(points))
         bounds = np.searchsorted(origins, firsts)
         # Texts are searched as one line, with gaps so wide that no band holds copies from two.
-        gap = np.zeros(self.grams.band_width, folded.dtype)
+        gap = np.array([0] * self.grams.band_width + [_SPACE], folded.dtype)
         pieces = np.split(folded, bounds[1:-1])
         line = np.concatenate([gap, *(part for piece in pieces for part in (piece, gap))])
         shifts = len(gap) * np.arange(1, len(bounds) + 1)
@@ -174,8 +194,10 @@ class PassageIndex:
                 stretches[row].append(stretch)
         return pa.array(stretches, pa.list_(_MATCH))
 
-    def _copies(self, line: np.ndarray) -> Iterator[tuple[int, int, int, int | None]]:
+    def _copies(self, line: np.ndarray) -> Iterator[_Copy]:
         yield from self.grams.copies(line)
+        for index in self.exact_grams:
+            yield from index.copies(line, padding=1)
 
 
 class _GramIndex:
@@ -215,9 +237,10 @@ class _GramIndex:
         entries = np.bincount(slots, minlength=1 << self.slot_bits)
         self.occupied, self.first_entry = entries > 0, offsets(entries).astype(np.int32)
 
-    def copies(self, line: np.ndarray) -> Iterator[tuple[int, int, int, int | None]]:
+    def copies(self, line: np.ndarray, padding: int = 0) -> Iterator[_Copy]:
         """Start, end, least edits and item of each run of overlapping copies from a section."""
         passages, starts, ends, edits = self._verified(line)
+        starts, ends = starts + padding, ends - padding
         sections = self._section_of(passages)
         order = np.lexsort((starts, sections))
         sections, starts, ends, edits = (each[order] for each in (sections, starts, ends, edits))

@@ -95,6 +95,25 @@ def test_a_copy_with_the_fewest_shared_grams_is_found_across_any_band_border():
         assert match["edits"] == 8
 
 
+def test_short_items_match_as_whole_words_and_without_edits(spark, caplog):
+    items = [(1, "Who won?"), (2, "7"), (3, "?!"), (4, None), (5, ITEM)]
+    texts = ["who won", "So: WHO, won? Who won!", "7 7", "who wont", "who win", "77", "who", "won"]
+    matches = contamination.benchmark_matches(documents(spark, texts), benchmark(spark, items))
+    assert_same_rows(
+        matches.select("doc_id", "item_id", "start", "end"),
+        [(0, 1, 0, 7), (1, 1, 4, 12), (1, 1, 14, 21), (2, 2, 0, 1), (2, 2, 2, 3)],
+    )
+    assert "2 benchmark items hold no letter or digit" in caplog.text
+
+
+def test_an_item_of_any_length_matches_itself():
+    items = ["".join(random.Random(size).choices("abcdefgh", k=size)) for size in range(1, 90)]
+    expected = [
+        [{"item_id": n, "start": 0, "end": len(item), "edits": 0}] for n, item in enumerate(items)
+    ]
+    assert search(items, items) == expected
+
+
 def test_a_passage_split_over_two_texts_is_in_neither():
     assert search([ITEM[:80]], [ITEM[:40], ITEM[40:80]]) == [[], []]
 
@@ -119,10 +138,11 @@ def test_copies_are_located_despite_case_and_punctuation(spark, block_passages):
         [
             *((doc_id, 7, 0, 5, 5 + len(shouted)) for doc_id in (0, None)),
             (1, 7, 0, len(filler) + 1, len(texts[1])),
+            (3, 10, 0, 0, len(texts[3])),
         ],
     )
     report = contamination.contamination_report(docs, matches)
-    assert_same_rows(report.drop("matches"), [(each, each in (0, 1, None)) for each in ids])
+    assert_same_rows(report.drop("matches"), [(each, each in (0, 1, 3, None)) for each in ids])
 
 
 @pytest.mark.parametrize("block_passages", [2, 1000])
