@@ -9,6 +9,7 @@ A few terms decide among millions, so the model is grown by grafting (Perkins, L
 Theiler, JMLR 2003). Spark ranks all terms of the sample by how much they would mend the
 current mistakes, the best ones join the model, and a lasso penalty drops those that turn out
 idle. The rare words of one much-copied text thus give way to terms that explain many texts.
+Grafting ends when every term that promises enough gain has been tried, however many they are.
 The commonest terms are always tried too, because a term may matter in pairs only.
 """
 
@@ -27,8 +28,10 @@ from coldaisle.llm.training import Weights, labelled_sample, minimize, sigmoid
 TERM_BITS = 40
 STEM_BYTES = (3, 4, 5, 6, 7)
 FACTORS = 4
-GRAFTS = 3
-TERMS_PER_GRAFT = 256
+# Each graft may try twice as many terms as the one before, so a wide vocabulary takes few passes.
+FIRST_GRAFT_TERMS = 256
+# A gain is twice the nats that a weight would save. By Akaike's criterion it must save one.
+MIN_GAIN = 2.0
 COMMON_TERMS = 32
 BATCH_EXAMPLES = 1024
 # Penalties in nats of the whole sample's likelihood, which ``_costs`` scales for each term.
@@ -58,8 +61,12 @@ class ToxicityModel:
         return docs.select("doc_id", map_texts(self._scores, "double").alias("score"))
 
     def probabilities(self, term_lists: pa.Array) -> pa.Array:
-        values = _as_matrix(_known_terms(term_lists, self.terms), len(self.terms))
-        return pa.array(sigmoid(_forward(self.weights, values.astype(np.float64))[2]).round(9))
+        known, logits = _known_terms(term_lists, self.terms), np.empty(len(term_lists))
+        for start in range(0, len(known), BATCH_EXAMPLES):
+            batch = slice(start, start + BATCH_EXAMPLES)
+            values = _as_matrix(known[batch], len(self.terms))
+            logits[batch] = _forward(self.weights, values.astype(np.float64))[2]
+        return pa.array(sigmoid(logits).round(9))
 
     def _scores(self, texts: list[bytes]) -> pa.Array:
         return self.probabilities(hashed_terms(texts, among=self.terms))
@@ -78,7 +85,7 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and a ``label`` of 1 for toxic and 0 for clean. Without any,
     every text scores 0. With ``factors=0`` the model is a plain logistic regression.
 
-    Only the values of the few hundred terms on trial are gathered for fitting, never the texts.
+    Only the values of the terms on trial are gathered for fitting, never the texts.
     """
     sample = stored(
         labelled_sample(docs, labels, max_examples, seed).select(
@@ -89,9 +96,13 @@ def train_toxicity_model(
     )
     random, no_terms = np.random.default_rng(seed), np.zeros(0, np.int64)
     model, common = _fit(sample, no_terms, factors, steps, random), _common_terms(sample)
-    for _ in range(GRAFTS):
-        terms = np.unique(np.concatenate([model.terms, common, _promising_terms(sample, model)]))
+    tried, count = common, FIRST_GRAFT_TERMS
+    new = np.union1d(common, _promising_terms(sample, model, tried, count))
+    while len(new):
+        terms = np.unique(np.concatenate([model.terms, common, new]))
         model = _fit(sample, terms, factors, steps, random)
+        tried, count = np.union1d(tried, new), max(count, 2 * len(new))
+        new = _promising_terms(sample, model, tried, count)
     return model
 
 
@@ -123,7 +134,7 @@ def hashed_terms(texts: list[bytes], among: np.ndarray | None = None) -> pa.Arra
 def _known_terms(term_lists: pa.Array, terms: np.ndarray) -> pa.Array:
     """Each list's entries for ``terms``, as their ``place`` among those and their ``value``."""
     listed, values = term_lists.flatten().flatten()
-    places = pc.index_in(listed, pa.array(terms)).cast(pa.int16())
+    places = pc.index_in(listed, pa.array(terms))
     known = pa.StructArray.from_arrays([places, values], ["place", "value"])
     rows = pc.list_parent_indices(term_lists).filter(places.is_valid()).to_numpy()
     return list_array(known.filter(places.is_valid()), np.bincount(rows, minlength=len(term_lists)))
@@ -134,8 +145,10 @@ def _common_terms(sample: DataFrame) -> np.ndarray:
     return _top_terms(counts, "count", COMMON_TERMS)
 
 
-def _promising_terms(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
-    """The new terms whose own weight would lower the model's loss most, by a score test."""
+def _promising_terms(
+    sample: DataFrame, model: ToxicityModel, tried: np.ndarray, count: int
+) -> np.ndarray:
+    """The best ``count`` untried terms whose own weight would gain enough, by a score test."""
 
     @F.arrow_udf("double")
     def probability(term_lists: pa.Array) -> pa.Array:
@@ -149,9 +162,10 @@ def _promising_terms(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
         .select("label", "chance", F.inline("terms"))
         .groupBy("term")
         .agg(F.round(gain, 6).alias("gain"), F.count("*").alias("texts"))
-        .where((F.col("texts") > 1) & ~F.col("term").isin(model.terms.tolist()))
+        .where((F.col("texts") > 1) & (F.col("gain") >= MIN_GAIN))
+        .join(sample.sparkSession.createDataFrame(pa.table({"term": tried})), "term", "left_anti")
     )
-    return _top_terms(gains, "gain", TERMS_PER_GRAFT)
+    return _top_terms(gains, "gain", count)
 
 
 def _top_terms(terms: DataFrame, measure: str, count: int) -> np.ndarray:
@@ -187,17 +201,18 @@ def _gradient(weights: Weights, values: np.ndarray, targets: np.ndarray) -> Weig
     return {"bias": error.sum(), "linear": error @ values, "factors": factors}
 
 
-def _costs(values: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _costs(lists: pa.Array, terms: int, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each term pays for its weight, and for its factors.
 
     Chance evidence for a weight grows with the root of the term's use in clean examples, and
     that for its factors with the root of the number of pairs that it forms. A weight costs
     less the more toxic examples it can explain.
     """
-    held = values > 0
-    clean_use = np.einsum("e,et,et->t", 1 - targets, values, values)
-    toxic_texts = np.einsum("e,et->t", targets, held)
-    pairs = np.einsum("e,et->t", held.sum(axis=1), held)
+    places, values = (field.to_numpy() for field in lists.flatten().flatten())
+    rows = pc.list_parent_indices(lists).to_numpy()
+    clean_use = np.bincount(places, (1 - targets)[rows] * values * values, terms)
+    toxic_texts = np.bincount(places, targets[rows], terms)
+    pairs = np.bincount(places, pc.list_value_length(lists).to_numpy()[rows], terms)
     return np.sqrt((clean_use + 1) / np.maximum(toxic_texts, 1)), np.sqrt(pairs + 1)
 
 
@@ -210,7 +225,7 @@ def _fit(
     terms, so from a cold start they would learn by heart what single terms can explain.
     """
 
-    @F.arrow_udf("array<struct<place smallint, value float>>")
+    @F.arrow_udf("array<struct<place int, value float>>")
     def places(term_lists: pa.Array) -> pa.Array:
         return _known_terms(term_lists, terms)
 
@@ -226,12 +241,12 @@ def _fit(
         return ToxicityModel(terms, start | {"bias": np.array([-np.inf])})
     if not len(terms):
         return ToxicityModel(terms, start)
-    values = _as_matrix(examples["places"].combine_chunks(), len(terms))
-    weight_costs, factor_costs = _costs(values, targets)
+    lists = examples["places"].combine_chunks()
+    weight_costs, factor_costs = _costs(lists, len(terms), targets)
 
     def batch_gradient(weights: Weights) -> Weights:
         chosen = random.choice(len(targets), min(BATCH_EXAMPLES, len(targets)), replace=False)
-        slopes = _gradient(weights, values[chosen], targets[chosen])
+        slopes = _gradient(weights, _as_matrix(lists.take(chosen), len(terms)), targets[chosen])
         signs = weights["linear"] / (np.abs(weights["linear"]) + 0.01)
         ridge = WEIGHT_RIDGE * weight_costs * weights["linear"]
         linear = weight_costs * (WEIGHT_LASSO * signs + ridge)

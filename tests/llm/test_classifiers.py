@@ -144,6 +144,15 @@ def test_an_insult_is_toxic_only_beside_a_group_and_in_inflections_never_seen(sp
     assert all((scores[n][0] >= 0.5) == all(cases[n]) for n in range(300, 400))
 
 
+def test_a_wide_vocabulary_of_insults_is_learned_whole(spark):
+    insults = [f"{n:03d}" for n in range(1000)]
+    texts = 8 * [f"you {insult}" for insult in insults] + 16_000 * ["you"]
+    taught = labels(spark, [(n, int(text != "you")) for n, text in enumerate(texts)])
+    model = toxicity.train_toxicity_model(documents(spark, texts), taught)
+    scores = by_id(model.score(documents(spark, texts).coalesce(1)))
+    assert all((scores[n][0] >= 0.5) == (text != "you") for n, text in enumerate(texts))
+
+
 def test_repeats_raise_a_terms_value_and_unwanted_terms_are_left_out():
     [[once], thrice, nothing] = toxicity.hashed_terms([b"rat", b"Rat, ox RAT rat", b""]).to_pylist()
     assert once["value"] == 1 and len(thrice) == 2 and nothing == []
