@@ -71,8 +71,9 @@ def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that claim to be healthy but keep sending the same value."""
-    readings = Views(spark, data_dir).healthy_readings("sensor_id", "type", "value", "timestamp")
-    return sensors.stuck_sensor_runs(readings)
+    views = Views(spark, data_dir)
+    readings = views.healthy_readings("sensor_id", "type", "value", "timestamp")
+    return sensors.stuck_sensor_runs(readings, expected_rows=views.table(SENSOR.raw_table).count())
 
 
 def sensor_faults_by_calibration_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,7 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         views.facility_readings("facility_id", "power_status", "timestamp"),
         views.power_data("rack_id", "power_kw", "voltage_v", "timestamp"),
         views.table("dim_rack"),
+        weather_rows=views.table(FACILITY.raw_table).count(),
     )
 
 

@@ -30,18 +30,17 @@ def sensor_reporting_gaps(
     )
 
 
-def stuck_sensor_runs(readings: DataFrame, min_points: int = 6) -> DataFrame:
+def stuck_sensor_runs(
+    readings: DataFrame, min_points: int = 6, expected_rows: int | None = None
+) -> DataFrame:
     """Runs in which a sensor sends exactly the same value again and again.
 
-    Readings at the same instant are one point, with their greatest value.
+    Readings at the same instant are one point, with their greatest value. Giving their rough
+    number as ``expected_rows`` saves counting them.
     """
     series = ["sensor_id", "type"]
-    points = (
-        readings.where(present(*series, "timestamp", "value"))
-        .groupBy(*series, "timestamp")
-        .agg(F.max("value").alias("value"))
-    )
-    return equal_value_runs(points, series, "value", min_points)
+    complete = readings.where(present(*series, "timestamp", "value"))
+    return equal_value_runs(complete, series, "value", min_points, expected_rows)
 
 
 def sensor_days(readings: DataFrame, dim_sensor: DataFrame) -> DataFrame:

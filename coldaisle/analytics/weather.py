@@ -73,21 +73,21 @@ def power_with_latest_weather(
     )
 
 
-def outage_episodes(weather: DataFrame, power: DataFrame, dim_rack: DataFrame) -> DataFrame:
+def outage_episodes(
+    weather: DataFrame, power: DataFrame, dim_rack: DataFrame, weather_rows: int | None = None
+) -> DataFrame:
     """Each facility's outages, with the power and voltage that its racks saw meanwhile.
 
     An outage lasts until the next reading of normal supply, and has no end without one.
+    Giving the rough number of ``weather_rows`` saves counting them.
     """
     facility = ["facility_id"]
     status = F.col("power_status")
-    instants = (
-        weather.where(present("facility_id", "timestamp") & status.isin(NORMAL, PARTIAL_OUTAGE))
-        .groupBy(*facility, "timestamp")
-        .agg(F.bool_or(status == PARTIAL_OUTAGE).alias("outage"))
-    )
-    changes = checkpoint(
-        equal_value_runs(instants, facility, "outage").select(*facility, "started_at", "outage")
-    )
+    supply = weather.where(
+        present("facility_id", "timestamp") & status.isin(NORMAL, PARTIAL_OUTAGE)
+    ).withColumn("outage", status == PARTIAL_OUTAGE)
+    runs = equal_value_runs(supply, facility, "outage", expected_rows=weather_rows)
+    changes = checkpoint(runs.select(*facility, "started_at", "outage"))
     outages = with_next_time(changes, facility, "started_at", "ended_at").where("outage")
     states = changes.withColumnRenamed("started_at", "timestamp")
     impact = (

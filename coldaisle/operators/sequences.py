@@ -6,6 +6,7 @@ For that step a row is keyed by the hour that it lies inside of, which is null a
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from coldaisle.operators.frames import join_skewed
 from coldaisle.session import checkpoint
 
 EVENTS_PER_TASK = 2_000_000
+READINGS_PER_TASK = 400_000
 
 
 def with_next_time(points: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
@@ -31,17 +33,31 @@ def with_next_time(points: DataFrame, keys: Sequence[str], time: str, name: str)
 
 
 def equal_value_runs(
-    points: DataFrame, keys: Sequence[str], value: str, min_points: int = 1
+    readings: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    min_points: int = 1,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """The maximal runs of consecutive points with one value.
 
-    A series has at most one point per ``timestamp``, and no null values. A run comes with
-    its value, ``started_at``, ``ended_at`` and its length in ``points``.
+    Readings of a series at one ``timestamp`` are one point, with their greatest value. No value
+    may be null. A run comes with its value, ``started_at``, ``ended_at`` and length in ``points``.
+
+    Readings compress so well that tasks sized by shuffled bytes would each sort millions of
+    them. So the number of tasks follows ``expected_rows``, which is counted unless given.
     """
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy("timestamp")
+    expected_rows = readings.count() if expected_rows is None else expected_rows
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(expected_rows / READINGS_PER_TASK))
+    hour = Window.partitionBy(*keys, "_hour")
+    in_hour = hour.orderBy("timestamp")
     previous = F.lag(value).over(in_hour)
     pieces = (
-        points.withColumn("_hour", time_bucket("timestamp", HOUR))
+        readings.withColumn("_hour", time_bucket("timestamp", HOUR))
+        .repartition(tasks, *keys, "_hour")
+        .withColumn("_next_time", F.lead("timestamp").over(hour.orderBy("timestamp", value)))
+        .where(~F.col("_next_time").eqNullSafe(F.col("timestamp")))
         .withColumns(
             {
                 "_changed": previous != F.col(value),
@@ -65,7 +81,8 @@ def equal_value_runs(
     edges = Window.partitionBy(*keys, "_inside_hour").orderBy("started_at")
     continues = F.col("_opens") & F.lag(value).over(edges).eqNullSafe(F.col(value))
     return (
-        pieces.withColumn("_starts", ~continues)
+        pieces.repartition(tasks, *keys, "_inside_hour")
+        .withColumn("_starts", ~continues)
         .withColumn("_run", F.count_if("_starts").over(edges))
         .groupBy(*keys, "_inside_hour", "_run", value)
         .agg(

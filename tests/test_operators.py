@@ -91,6 +91,22 @@ def test_runs_are_stitched_across_hours(spark, chance, min_points):
     assert_same_rows(runs, expected)
 
 
+def test_more_readings_make_more_tasks_for_runs_not_larger_ones(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sequences, "READINGS_PER_TASK", 100, raising=False)
+    readings = spark.range(3000).select(
+        (F.col("id") % 1000).alias("key"),
+        F.timestamp_seconds("id").alias("timestamp"),
+        (F.col("id") % 2).alias("value"),
+    )
+    runs = sequences.equal_value_runs(readings, ["key"], "value")
+    runs.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and all(", 30)" in line for line in shuffles)
+    shares = runs.groupBy(F.spark_partition_id()).agg(F.sum("points").alias("points")).collect()
+    assert sum(share.points for share in shares) == 3000
+    assert max(share.points for share in shares) <= 200
+
+
 def test_spans_merge_up_to_and_including_the_gap(spark):
     minutes = [(0, 100), (10, 20), (10, 10), (110, 111), (122, 123)]
     spans = [(None, at(minutes=start), at(minutes=end)) for start, end in minutes]
