@@ -10,6 +10,7 @@ from coldaisle.sources.inputs import Inputs
 from tests.compare import tuples
 from tests.odd_fleet import odd_tables
 from tests.telemetry import raw_frame
+from tests.warehouses import executed_plans
 
 RAW_COLUMNS = ["raw_payload", "loaded_at"]
 
@@ -25,6 +26,14 @@ def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, odd_dir, tmp_p
         assert Counter(written) == Counter(odd_tables()[feed.raw_table])
 
 
+def test_payloads_are_filed_as_they_come_without_being_sorted(spark, odd_dir, tmp_path):
+    before = spark.conf.getAll
+    payloads.quarantine_payloads(Inputs(spark, odd_dir).raw_feeds(), str(tmp_path / "checked"))
+    plan = executed_plans(spark, 1)[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == before
+
+
 def test_the_cleaned_copy_has_each_text_once_with_its_first_arrival(spark, odd_dir, tmp_path):
     payloads.drop_repeated_payloads(Inputs(spark, odd_dir).raw_feeds(), str(tmp_path / "cleaned"))
     for feed in FEEDS:

@@ -40,6 +40,13 @@ def files_of(table):
     return {path for folder in table.state().paths() for path in Path(folder).glob("*.parquet")}
 
 
+def executed_plans(spark, count):
+    """The physical plans of the session's latest jobs. A write has no ``explain`` of its own."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+    return [jobs.apply(place).physicalPlanDescription() for place in range(jobs.size())]
+
+
 @contextmanager
 def crash_in(table_name, committed):
     """Expect a job to die while it changes a table.
