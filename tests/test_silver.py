@@ -3,12 +3,13 @@
 import json
 import math
 from datetime import UTC, date, datetime
-from itertools import product
+from itertools import permutations, product
 
 from pyspark.sql import functions as F
 
 from coldaisle.functions import time
 from coldaisle.functions.json_text import split_json
+from coldaisle.functions.payload import _marked_object
 from coldaisle.operators import silver
 from coldaisle.quality.payloads import payload_key_profile, validate_payloads
 from coldaisle.schemas import PAYLOAD_BATCHES, POWER, SENSOR
@@ -197,6 +198,38 @@ def test_plain_and_nearly_plain_payloads_read_as_a_json_parser_reads_them(spark)
     assert_same_rows(rows, list(map(parsed, payloads)))
 
 
+def test_plain_payloads_in_any_key_order_do_not_need_the_json_parser(spark, monkeypatch):
+    def parse_nothing(text, keys):
+        return _marked_object(F.lit(None).cast("string"), keys)
+
+    monkeypatch.setattr("coldaisle.functions.payload._marked_object", parse_nothing)
+    members = ['"facility_id":"F"', '"rack_id": "R-é"', '"unit":"%"', '"value":-1.50']
+    payloads = ["{" + ", ".join(order) + "}" for order in permutations(members)]
+    rows = silver.typed_readings(raw_frame(spark, payloads), SENSOR, "rack_id", "value")
+    assert tuples(rows) == 24 * [("R-é", -1.5)]
+
+
+def test_reordered_and_repeated_keys_read_as_a_json_parser_reads_them(spark):
+    plain = '{"value":3, "rack_id":"R1","status":7,"value": -10.5,"rack_id":"R 2"}'
+    payloads = {
+        plain[:place] + character + plain[place + cut :]
+        for place in range(len(plain) + 1)
+        for character in ["", *'0 -.,:e"\\{}\n$𝐑']
+        for cut in (0, 1)
+    }
+
+    def parsed(text):
+        try:
+            keys = json.loads(text, parse_int=float)
+        except json.JSONDecodeError:
+            return text, None, None
+        return text, keys.get("rack_id"), keys.get("value")
+
+    columns = ("raw_payload", "rack_id", "value")
+    rows = silver.typed_readings(raw_frame(spark, payloads), SENSOR, *columns)
+    assert_same_rows(rows, list(map(parsed, payloads)))
+
+
 def test_a_payload_cut_off_inside_a_character_reads_as_nulls(spark):
     cut_off = '{"facility_id":"F","rack_id":"é'.encode()[:-1]
     raw = spark.range(1).select(F.lit(cut_off).cast("string").alias("raw_payload"))
