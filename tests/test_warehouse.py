@@ -22,7 +22,13 @@ from tests import odd_fleet
 from tests.compare import assert_matches_definition, assert_same_rows, defined_rows, tuples
 from tests.demo_fleet import DEMO_DIMENSIONS
 from tests.telemetry import at, frame, power, sensor, write_inputs
-from tests.warehouses import assert_holds_all_of, crash_in, delivered_payloads, files_of
+from tests.warehouses import (
+    assert_holds_all_of,
+    crash_in,
+    delivered_payloads,
+    executed_plans,
+    files_of,
+)
 
 FIRST_LOAD = {
     "sensor_raw": [sensor("R001", at(hour), 20) for hour in (1, 25, 49)],
@@ -346,3 +352,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize("time_column", [None, "loaded_at"])
+def test_a_loads_folders_are_found_without_a_pattern_search_per_row(spark, tmp_path, time_column):
+    table = Table(spark, str(tmp_path / "raw"), RAW, time_column, by_load=True)
+    rows = frame(spark, RAW, [("{}", at(1)), ("{}", at(25)), ("{}", None)])
+    table.append(rows, "first")
+    second = table.append(rows, "second")
+    assert sorted(table.state().holding("second").folders) == sorted(second.folders)
+    plan = executed_plans(spark, 1)[0]
+    assert "file_path" in plan and "regexp" not in plan
