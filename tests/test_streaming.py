@@ -11,6 +11,7 @@ import pytest
 
 from coldaisle.definitions import definition
 from coldaisle.plans import deployment
+from coldaisle.plans.revision import merge_load
 from coldaisle.plans.warehouse import GOLD_TABLES
 from coldaisle.schemas import FEEDS, PAYLOAD_BATCHES, POWER, RACK_UPDATES, RAW, SENSOR, Profile
 from coldaisle.sources.inbox import Inbox, replay
@@ -110,6 +111,36 @@ def test_streamed_batches_end_as_a_reset_would_leave_them(spark, odd_dir, tmp_pa
     assert_matches_definition(summary, "gold_facility_summary_refresh", expected)
 
 
+def test_an_increments_payloads_are_not_held_in_memory(demo_inputs, tmp_path, monkeypatch, capsys):
+    def explained_merge(warehouse, load, *arguments, **options):
+        load[POWER].explain()
+        merge_load(warehouse, load, *arguments, **options)
+
+    monkeypatch.setattr("coldaisle.streaming.warehouse.merge_load", explained_merge)
+    warehouse = deployment.scratch_warehouse(demo_inputs, gold_tables=())
+    deliveries = Deliveries(tmp_path / "inbox")
+    deliveries.add([power("R001", at(hour), 10, 3) for hour in range(9)])
+    inboxes = {POWER: deliveries.inbox}
+    stream_feeds(warehouse, inboxes, continuous=False, keep_raw=False).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "InMemoryRelation" not in plan
+    assert warehouse.silver(POWER).read().count() == 9
+
+
+def test_only_the_stream_writes_in_small_tasks(spark, demo_inputs, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+
+    def note_task_size(warehouse, load, *arguments, **options):
+        seen.append(load[POWER].sparkSession.conf.get(setting))
+
+    monkeypatch.setattr("coldaisle.streaming.warehouse.merge_load", note_task_size)
+    warehouse = deployment.scratch_warehouse(demo_inputs, gold_tables=())
+    deliveries = Deliveries(tmp_path / "inbox")
+    deliveries.add([power("R001", at(1), 10, 3)])
+    stream_feeds(warehouse, {POWER: deliveries.inbox}, continuous=False).awaitTermination()
+    assert seen == ["16m"] and spark.conf.get(setting, None) is None
+
+
 def test_a_running_stream_fills_at_once_and_stays_fresh(demo_inputs, tmp_path):
     warehouse = deployment.scratch_warehouse(demo_inputs, "dim_rack", "dim_facility")
     deliveries = Deliveries(tmp_path / "inbox", PAYLOAD_BATCHES)
